@@ -34,7 +34,7 @@ def safe_double(c) -> Column:
 def valid_date(text) -> Column:
     """A date when the text is a valid ``yyyy-MM-dd`` date, otherwise null."""
     t = _col(text)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def image_url(path, base: str = DEFAULT_IMAGE_BASE) -> Column:

@@ -77,22 +77,13 @@ def daily_snapshot(landed: DataFrame) -> DataFrame:
     )
 
 
-def latest_date_of(df: DataFrame, col: str = "load_date") -> DataFrame:
-    """A one-row frame holding the greatest value of ``col`` (the data's own 'today')."""
-    return df.agg(F.max(col).alias("latest"))
-
-
 def latest_snapshot(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows of the most recent chart day in the data, ignoring the clock.
 
-    The latest day is a one-row aggregate joined back by broadcast, so the plan never
-    collects it to the driver.
+    The latest day is a scalar subquery inside the plan, never collected by hand.
     """
-    latest = latest_date_of(snapshot)
-    return (
-        snapshot.join(F.broadcast(latest), snapshot["load_date"] == latest["latest"], "left_semi")
-        .select("load_date", "id", "popularity")
-    )
+    latest = snapshot.agg(F.max("load_date")).scalar()
+    return snapshot.filter(F.col("load_date") == latest).select("load_date", "id", "popularity")
 
 
 def approx_daily_titles(snapshot: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -104,34 +104,33 @@ def rank_history(ranked: DataFrame, seed: DataFrame | None = None, carry_leavers
     return actives.unionByName(leavers).select(*FACT_COLUMNS)
 
 
-def _day_frame(snapshot: DataFrame, day) -> DataFrame:
-    """A one-row frame ``day``: the given date, or the latest date of the snapshot."""
+def day_value(snapshot: DataFrame, day=None) -> F.Column:
+    """The day to build: a given date, or the latest date of the snapshot as a scalar subquery."""
     if day is None:
-        return snapshot.agg(F.max("load_date").alias("day"))
+        return snapshot.agg(F.max("load_date")).scalar()
     if isinstance(day, str):
         day = _dt.date.fromisoformat(day)
-    return snapshot.sparkSession.range(1).select(F.lit(day).cast("date").alias("day"))
+    return F.lit(day).cast("date") if not isinstance(day, F.Column) else day
 
 
-def previous_day(fact: DataFrame, day_frame: DataFrame) -> DataFrame:
+def previous_day(fact: DataFrame, day: F.Column) -> DataFrame:
     """Ranks of calendar day ``day - 1`` from the fact, leaver rows included (rank null).
 
-    Columns: ``content_id, prev_rank, prev_date``.
+    Columns: ``content_id, prev_rank, prev_date``. The date filter reaches the scan,
+    so a fact stored by ``load_date`` reads one partition.
     """
-    d = F.broadcast(day_frame)
-    return fact.join(d, fact["load_date"] == F.date_sub(d["day"], 1), "left_semi").select(
+    return fact.filter(F.col("load_date") == F.date_sub(day, 1)).select(
         "content_id", F.col("rank").alias("prev_rank"), F.col("load_date").alias("prev_date")
     )
 
 
-def rank_movement(ranked: DataFrame, prev: DataFrame, day_frame: DataFrame) -> DataFrame:
+def rank_movement(ranked: DataFrame, prev: DataFrame, day: F.Column) -> DataFrame:
     """Active rows of a day compared with the previous day's ranks.
 
     ``rank_change = rank - prev_rank`` (negative is a rise), 0 for a joiner; a title
     that was absent or a leaver the day before is a joiner.
     """
-    d = F.broadcast(day_frame)
-    today = ranked.join(d, ranked["load_date"] == d["day"], "left_semi")
+    today = ranked.filter(F.col("load_date") == day)
     joined = today.join(prev.select("content_id", "prev_rank"), "content_id", "left")
     return joined.select(
         "load_date",
@@ -144,27 +143,25 @@ def rank_movement(ranked: DataFrame, prev: DataFrame, day_frame: DataFrame) -> D
     )
 
 
-def leavers(snapshot: DataFrame, prev: DataFrame, day_frame: DataFrame) -> DataFrame:
+def leavers(snapshot: DataFrame, prev: DataFrame, day: F.Column) -> DataFrame:
     """Titles in the previous day's fact but missing from the day's snapshot.
 
     ``prev`` is ``previous_day`` output; each leaver row is dated the day after it.
     """
-    d = F.broadcast(day_frame)
-    today_ids = snapshot.join(d, snapshot["load_date"] == d["day"], "left_semi").select(F.col("id").alias("content_id"))
+    today_ids = snapshot.filter(F.col("load_date") == day).select(F.col("id").alias("content_id"))
     gone = prev.join(today_ids, "content_id", "left_anti")
     return gone.select(*_leaver_rows(F.date_add(F.col("prev_date"), 1), F.col("content_id")))
 
 
-def fact_for_day(snapshot: DataFrame, ranked: DataFrame, fact: DataFrame, day_frame: DataFrame) -> DataFrame:
+def fact_for_day(snapshot: DataFrame, ranked: DataFrame, fact: DataFrame, day: F.Column) -> DataFrame:
     """One day's complete fact partition: ranked titles plus leavers."""
-    prev = previous_day(fact, day_frame)
-    return rank_movement(ranked, prev, day_frame).unionByName(leavers(snapshot, prev, day_frame)).select(*FACT_COLUMNS)
+    prev = previous_day(fact, day)
+    return rank_movement(ranked, prev, day).unionByName(leavers(snapshot, prev, day)).select(*FACT_COLUMNS)
 
 
 def chart_movers(fact: DataFrame) -> DataFrame:
     """Who rose, fell, held, joined and left on the latest day of the fact."""
-    latest = fact.agg(F.max("load_date").alias("day"))
-    day = fact.join(F.broadcast(latest), fact["load_date"] == latest["day"], "left_semi")
+    day = fact.filter(F.col("load_date") == fact.agg(F.max("load_date")).scalar())
     movement = (
         F.when(F.col("is_new_joiner"), F.lit("joined"))
         .when(F.col("is_leaver"), F.lit("left"))

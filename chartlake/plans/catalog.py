@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartlake.operators import calendar as cal
+from chartlake.operators import chart, documents, measures, profile, ranking
 from chartlake.operators import popularity as pop
-from chartlake.operators import ranking
+from chartlake.plans import model
+from chartlake.sources import payloads
 from chartlake.sources.tables import read_raw
 
 
@@ -49,7 +52,7 @@ def rank_history(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest_day(spark: SparkSession, root: str):
     snap = daily_snapshot(spark, root)
-    return snap, ranking._day_frame(snap, None)
+    return snap, ranking.day_value(snap)
 
 
 def previous_day(spark: SparkSession, root: str) -> DataFrame:
@@ -85,3 +88,232 @@ def fact_for_day(spark: SparkSession, root: str) -> DataFrame:
 def chart_movers_latest(spark: SparkSession, root: str) -> DataFrame:
     """Who rose, fell, held, joined and left on the latest chart day."""
     return ranking.chart_movers(rank_history(spark, root))
+
+
+# ---------------------------------------------------------------- chart pages and ids
+
+def chart_entries(spark: SparkSession, root: str) -> DataFrame:
+    """Every chart page parsed into one row per list entry."""
+    return chart.chart_entries(read_raw(spark, root, "chart_pulls"))
+
+
+def map_external_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every chart entry with its secondary id."""
+    entries, links = model.chart_inputs(spark, root)
+    return chart.map_external_ids(entries, links)
+
+
+def content_ids(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct charted title: the input of enrichment."""
+    entries, links = model.chart_inputs(spark, root)
+    return chart.content_ids(entries, links)
+
+
+def validate_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Content ids marked valid or rejected."""
+    return chart.validate_ids(content_ids(spark, root))
+
+
+def current_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The current document of every title, secondary id and season key."""
+    return payloads.current_payloads(model.all_fetches(spark, root))
+
+
+# ---------------------------------------------------------------- enrichment staging
+
+def _docs(spark: SparkSession, root: str):
+    return model.inputs_from_raw(spark, root)
+
+
+def content_detail(spark: SparkSession, root: str) -> DataFrame:
+    """The 19-column title row of every enriched title."""
+    return model.staging_from_raw(spark, root).content_detail
+
+
+def extract_companies(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_companies(_docs(spark, root).docs)
+
+
+def extract_networks(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_networks(_docs(spark, root).docs)
+
+
+def extract_genres(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_genres(_docs(spark, root).docs)
+
+
+def extract_interests(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_interests(_docs(spark, root).docs)
+
+
+def extract_directors(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_directors(_docs(spark, root).docs)
+
+
+def extract_cast(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_cast(_docs(spark, root).docs)
+
+
+def extract_creators(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_creators(_docs(spark, root).docs)
+
+
+def extract_seasons(spark: SparkSession, root: str) -> DataFrame:
+    return documents.extract_seasons(_docs(spark, root).docs).drop("secondary_id")
+
+
+def extract_episodes(spark: SparkSession, root: str) -> DataFrame:
+    inp = _docs(spark, root)
+    return documents.extract_episodes(documents.extract_seasons(inp.docs), inp.current)
+
+
+def match_episodes(spark: SparkSession, root: str) -> DataFrame:
+    return model.staging_from_raw(spark, root).content_episode
+
+
+def union_credits(spark: SparkSession, root: str) -> DataFrame:
+    return model.staging_from_raw(spark, root).content_person
+
+
+def enrichment_errors(spark: SparkSession, root: str) -> DataFrame:
+    inp = _docs(spark, root)
+    return documents.enrichment_errors(inp.validated, inp.current)
+
+
+# ---------------------------------------------------------------- star schema
+
+def _gold(spark: SparkSession, root: str) -> dict:
+    return model.gold_tables(model.staging_from_raw(spark, root))
+
+
+def dim_content(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["dim_content"]
+
+
+def dim_person(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["dim_person"]
+
+
+def dim_genre(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["dim_genre"]
+
+
+def dim_interest(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["dim_interest"]
+
+
+def dim_company(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["dim_company"]
+
+
+def dim_network(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["dim_network"]
+
+
+def dim_season(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["dim_season"]
+
+
+def dim_episode(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["dim_episode"]
+
+
+def bridge_genre(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["bridge_genre"]
+
+
+def bridge_company(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["bridge_company"]
+
+
+def bridge_interest(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["bridge_interest"]
+
+
+def bridge_network(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["bridge_network"]
+
+
+def bridge_person(spark: SparkSession, root: str) -> DataFrame:
+    return _gold(spark, root)["bridge_person"]
+
+
+# ---------------------------------------------------------------- model measures
+
+def _model(spark: SparkSession, root: str) -> model.Model:
+    return model.model_from_raw(spark, root)
+
+
+def _measure(fn):
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return fn(_model(spark, root))
+    run.__name__ = fn.__name__
+    run.__doc__ = fn.__doc__
+    return run
+
+
+latest_date = _measure(measures.latest_date)
+popularity_today = _measure(measures.popularity_today)
+rank_today = _measure(measures.rank_today)
+rank_change_today = _measure(measures.rank_change_today)
+max_popularity_today = _measure(measures.max_popularity_today)
+min_popularity_today = _measure(measures.min_popularity_today)
+total_content = _measure(measures.total_content)
+title_totals = _measure(measures.title_totals)
+roi = _measure(measures.roi)
+quick_watch = _measure(measures.quick_watch)
+binge_worthy = _measure(measures.binge_worthy)
+global_reach = _measure(measures.global_reach)
+oncoming = _measure(measures.oncoming)
+risers = _measure(measures.risers)
+series_runtime = _measure(measures.series_runtime)
+avg_episode_runtime = _measure(measures.avg_episode_runtime)
+avg_series_score = _measure(measures.avg_series_score)
+episode_votes = _measure(measures.episode_votes)
+air_date_range = _measure(measures.air_date_range)
+network_count = _measure(measures.network_count)
+company_count = _measure(measures.company_count)
+typewise_score = _measure(measures.typewise_score)
+genre_list = _measure(measures.genre_list)
+interest_list = _measure(measures.interest_list)
+top_cast = _measure(measures.top_cast)
+top_networks = _measure(measures.top_networks)
+top_companies = _measure(measures.top_companies)
+popularity_trend = _measure(measures.popularity_trend)
+date_rollup = _measure(measures.date_rollup)
+popularity_previous = _measure(measures.popularity_previous)
+type_rank_today = _measure(measures.type_rank_today)
+type_rank_previous = _measure(measures.type_rank_previous)
+type_rank_change = _measure(measures.type_rank_change)
+hidden_gems_rank = _measure(measures.hidden_gems_rank)
+genre_slice_totals = _measure(measures.genre_slice_totals)
+conform_titles = _measure(profile.conform_titles)
+conform_credits = _measure(profile.conform_credits)
+release_countdown = _measure(profile.release_countdown)
+episode_labels = _measure(profile.episode_labels)
+episode_profile = _measure(profile.episode_profile)
+season_order = _measure(profile.season_order)
+content_profile = _measure(profile.content_profile)
+leaderboard = _measure(profile.leaderboard)
+measure_cards = _measure(profile.measure_cards)
+
+# The long daily serial is the usual drill-through example.
+DEFAULT_DETAIL_IDS = ("tt9000000001",)
+
+
+def title_details(spark: SparkSession, root: str, ids=DEFAULT_DETAIL_IDS) -> DataFrame:
+    """Drill-through rows of the chosen titles, their seasons and episodes."""
+    return profile.title_details(_model(spark, root), list(ids))
+
+
+def calendar_for(spark: SparkSession, root: str) -> DataFrame:
+    """A calendar of the whole years covering the titles' release dates."""
+    titles = profile.conform_titles(_model(spark, root))
+    return cal.calendar_for(titles, "release_date")
+
+
+def with_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Every fact row with the calendar's year, month name and weekday."""
+    fact = model.fact_from_raw(spark, root)
+    out = cal.with_calendar(fact, "load_date", cal.calendar(spark), ["year", "month_name", "weekday"])
+    return out.select("load_date", "content_id", "year", "month_name", "weekday")
