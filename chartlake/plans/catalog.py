@@ -9,12 +9,16 @@ folder and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chartlake.operators import calendar as cal
 from chartlake.operators import chart, documents, measures, profile, ranking
 from chartlake.operators import popularity as pop
-from chartlake.plans import model
+from chartlake.plans import jobs, model
+from chartlake.session import scratch_path
 from chartlake.sources import payloads
 from chartlake.sources.tables import read_raw
 
@@ -317,3 +321,75 @@ def with_calendar(spark: SparkSession, root: str) -> DataFrame:
     fact = model.fact_from_raw(spark, root)
     out = cal.with_calendar(fact, "load_date", cal.calendar(spark), ["year", "month_name", "weekday"])
     return out.select("load_date", "content_id", "year", "month_name", "weekday")
+
+
+# ---------------------------------------------------------------- jobs over a scratch folder
+#
+# These run the batch jobs end to end over the raw tables and write under a fresh
+# folder of the session's checkpoint folder, returning what the job wrote.
+
+def land_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Landing job for popularity readings; returns the landed rows."""
+    out = scratch_path(spark, "landed-popularity")
+    jobs.land_popularity(spark, root, out, out + "-quarantine")
+    return spark.read.parquet(out).select("load_date", "id", "type", "secondary_id", "popularity")
+
+
+def land_content_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Landing job for chart pages; returns the landed content-id rows."""
+    out = scratch_path(spark, "landed-content-ids")
+    jobs.land_content_ids(spark, root, out, errors_path=out + "-errors")
+    return spark.read.parquet(out).select("chart_date", "id", "type", "secondary_id")
+
+
+def enrich_titles(spark: SparkSession, root: str) -> DataFrame:
+    """Enrichment job; returns the written title rows."""
+    staging = scratch_path(spark, "staging")
+    jobs.enrich_titles(spark, root, staging)
+    return jobs.detail_summary(spark, staging)
+
+
+def build_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Enrichment then gold build; returns each written table's row count."""
+    staging = scratch_path(spark, "staging")
+    gold = scratch_path(spark, "gold")
+    jobs.enrich_titles(spark, root, staging)
+    return jobs.build_star_schema(spark, staging, gold)
+
+
+def build_daily_fact(spark: SparkSession, root: str) -> DataFrame:
+    """The daily fact job for the latest day, after the earlier days' runs wrote their partitions."""
+    fact_path = scratch_path(spark, "fact")
+    history = model.fact_from_raw(spark, root)
+    jobs.write_fact_history(spark, history.filter(F.col("load_date") < history.agg(F.max("load_date")).scalar()), fact_path)
+    return jobs.build_daily_fact(spark, root, fact_path)
+
+
+def restate_fact_from_day(spark: SparkSession, root: str, late_window_days: int = 3) -> DataFrame:
+    """Late-data restatement: the fact known before the last few days of landings is
+    restated from the first chart day those later landings touch."""
+    fact_path = scratch_path(spark, "fact")
+    pulls = read_raw(spark, root, "popularity_pulls")
+    cutoff = pulls.agg(F.max("ingested_at")).first()[0] - _dt.timedelta(days=late_window_days)
+    early = pop.land_popularity(pulls.filter(F.col("ingested_at") <= F.lit(cutoff)))
+    stale = ranking.rank_history(ranking.daily_rank(pop.daily_snapshot(early)))
+    jobs.write_fact_history(spark, stale, fact_path)
+    late = pop.land_popularity(pulls.filter(F.col("ingested_at") > F.lit(cutoff)))
+    from_day = late.agg(F.min("load_date")).first()[0]
+    if from_day is None:
+        return jobs.read_fact(spark, fact_path).limit(0)
+    return jobs.restate_fact_from_day(spark, root, fact_path, from_day)
+
+
+def daily_run(spark: SparkSession, root: str) -> DataFrame:
+    """The whole daily run into a fresh folder; returns every written table's row count."""
+    return jobs.daily_run(spark, root, scratch_path(spark, "daily-run"))
+
+
+def load_model(spark: SparkSession, root: str) -> DataFrame:
+    """Run the daily jobs, expose the fourteen gold tables as views and list them with row counts."""
+    out = scratch_path(spark, "daily-run")
+    jobs.daily_run(spark, root, out)
+    m = model.load_model(spark, out + "/gold", out + "/fact_popularity")
+    m.register()
+    return jobs.model_inventory(spark, m)

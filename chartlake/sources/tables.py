@@ -10,6 +10,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlake import schemas
@@ -66,12 +67,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
-def write_overwrite(df: DataFrame, path: str) -> None:
-    """Replace a whole table with Snappy Parquet, also when ``df`` is empty."""
+def write_overwrite(df: DataFrame, path: str, observation=None) -> None:
+    """Replace a whole table with Snappy Parquet, also when ``df`` is empty.
+
+    With an ``Observation``, its row count is filled in by the write itself.
+    """
+    if observation is not None:
+        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, cluster_by: tuple = ()) -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str, cluster_by: tuple = (), observation=None) -> None:
     """Replace only the partitions present in ``df``; other partitions are untouched.
 
     With ``cluster_by``, rows are range-partitioned on the partition column and those
@@ -80,6 +86,9 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, cluster_by: t
     """
     if cluster_by:
         df = df.repartitionByRange(partition_col, *cluster_by)
+    if observation is not None:
+        # Observed after the exchange, so the range sampler's pass is not counted.
+        df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
