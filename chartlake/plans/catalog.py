@@ -365,7 +365,7 @@ def build_daily_fact(spark: SparkSession, root: str) -> DataFrame:
     return jobs.build_daily_fact(spark, root, fact_path)
 
 
-def restate_fact_from_day(spark: SparkSession, root: str, late_window_days: int = 3) -> DataFrame:
+def restate_fact_from_day(spark: SparkSession, root: str, late_window_days: int = 10) -> DataFrame:
     """Late-data restatement: the fact known before the last few days of landings is
     restated from the first chart day those later landings touch."""
     fact_path = scratch_path(spark, "fact")

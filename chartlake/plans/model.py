@@ -10,7 +10,8 @@ query does not read.
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,42 +70,72 @@ def default_run_ts(current: DataFrame):
     return current.agg(F.max("fetched_at")).scalar()
 
 
-@dataclass
+class Tables(Mapping):
+    """A name -> DataFrame mapping whose frames are built on first access.
+
+    Building a DataFrame in PySpark analyses its plan at once, so a model of fifteen
+    deep plans is only built as far as a query actually reads it.
+    """
+
+    def __init__(self, factories: dict[str, Callable[[], DataFrame]]):
+        self._factories = dict(factories)
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            self._built[name] = self._factories[name]()
+        return self._built[name]
+
+    def __iter__(self):
+        return iter(self._factories)
+
+    def __len__(self) -> int:
+        return len(self._factories)
+
+    def __setitem__(self, name: str, value) -> None:
+        self._factories[name] = value if callable(value) else (lambda v=value: v)
+        self._built.pop(name, None)
+
+
 class Staging:
-    """The nine staging tables of the enrichment job."""
-
-    content_detail: DataFrame
-    content_person: DataFrame
-    content_production: DataFrame
-    content_network: DataFrame
-    content_genre: DataFrame
-    content_interest: DataFrame
-    content_season: DataFrame
-    content_episode: DataFrame
-    content_error: DataFrame
+    """The nine staging tables of the enrichment job, by attribute or ``tables()``."""
+
+    def __init__(self, tables: Mapping):
+        self._tables = tables
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name.startswith("_"):
+            raise AttributeError(name)
+        try:
+            return self._tables[name]
+        except KeyError:
+            raise AttributeError(name) from None
 
     def tables(self) -> dict[str, DataFrame]:
-        return {n: getattr(self, n) for n in STAGING_NAMES}
+        return {n: self._tables[n] for n in STAGING_NAMES}
 
 
 def staging_from_inputs(inp: Inputs, run_ts=None, image_base: str = DEFAULT_IMAGE_BASE) -> Staging:
     docs = inp.docs
-    detail = documents.content_detail(docs, default_run_ts(inp.current) if run_ts is None else run_ts)
-    seasons = documents.extract_seasons(docs, image_base)
-    episodes = documents.extract_episodes(seasons, inp.current, image_base)
-    return Staging(
-        content_detail=detail,
-        content_person=documents.union_credits(
-            documents.extract_directors(docs), documents.extract_cast(docs), documents.extract_creators(docs)
-        ),
-        content_production=documents.extract_companies(docs, image_base),
-        content_network=documents.extract_networks(docs, image_base),
-        content_genre=documents.extract_genres(docs),
-        content_interest=documents.extract_interests(docs),
-        content_season=seasons.drop("secondary_id"),
-        content_episode=documents.match_episodes(episodes, docs),
-        content_error=documents.enrichment_errors(inp.validated, inp.current),
+
+    def seasons() -> DataFrame:
+        return documents.extract_seasons(docs, image_base)
+
+    t = Tables({})
+    t["content_detail"] = lambda: documents.content_detail(docs, default_run_ts(inp.current) if run_ts is None else run_ts)
+    t["content_person"] = lambda: documents.union_credits(
+        documents.extract_directors(docs), documents.extract_cast(docs), documents.extract_creators(docs)
     )
+    t["content_production"] = lambda: documents.extract_companies(docs, image_base)
+    t["content_network"] = lambda: documents.extract_networks(docs, image_base)
+    t["content_genre"] = lambda: documents.extract_genres(docs)
+    t["content_interest"] = lambda: documents.extract_interests(docs)
+    t["content_season"] = lambda: seasons().drop("secondary_id")
+    t["content_episode"] = lambda: documents.match_episodes(
+        documents.extract_episodes(seasons(), inp.current, image_base), docs
+    )
+    t["content_error"] = lambda: documents.enrichment_errors(inp.validated, inp.current)
+    return Staging(t)
 
 
 def staging_from_raw(spark: SparkSession, root: str, run_ts=None, image_base: str = DEFAULT_IMAGE_BASE) -> Staging:
@@ -113,36 +144,33 @@ def staging_from_raw(spark: SparkSession, root: str, run_ts=None, image_base: st
 
 def read_staging(spark: SparkSession, root: str) -> Staging:
     """Read written staging tables; the optional ones may be absent."""
-    tables = {}
+    t = Tables({})
     for name, ddl in schemas.STAGING.items():
         path = table_path(root, name)
-        tables[name] = read_optional(spark, path, ddl) if name in OPTIONAL_STAGING else read_table(spark, path, ddl)
-    return Staging(**tables)
-
-
-def gold_tables(stg: Staging) -> dict[str, DataFrame]:
-    """The eight dimensions and five bridges built from staging."""
-    content = star.dim_content(stg.content_detail)
-    person = star.dim_person(stg.content_person)
-    genre = star.dim_genre(stg.content_genre)
-    interest = star.dim_interest(stg.content_interest)
-    company = star.dim_company(stg.content_production)
-    network = star.dim_network(stg.content_network)
-    return {
-        "dim_content": content,
-        "dim_person": person,
-        "dim_genre": genre,
-        "dim_episode": star.dim_episode(stg.content_episode),
-        "dim_season": star.dim_season(stg.content_season),
-        "dim_company": company,
-        "dim_interest": interest,
-        "dim_network": network,
-        "bridge_genre": star.bridge_genre(stg.content_genre, content, genre),
-        "bridge_person": star.bridge_person(stg.content_person, content, person),
-        "bridge_company": star.bridge_company(stg.content_production, content, company),
-        "bridge_interest": star.bridge_interest(stg.content_interest, content, interest),
-        "bridge_network": star.bridge_network(stg.content_network, content, network),
-    }
+        if name in OPTIONAL_STAGING:
+            t[name] = lambda p=path, d=ddl: read_optional(spark, p, d)
+        else:
+            t[name] = lambda p=path, d=ddl: read_table(spark, p, d)
+    return Staging(t)
+
+
+def gold_tables(stg: Staging) -> Tables:
+    """The eight dimensions and five bridges built from staging, built on first access."""
+    g = Tables({})
+    g["dim_content"] = lambda: star.dim_content(stg.content_detail)
+    g["dim_person"] = lambda: star.dim_person(stg.content_person)
+    g["dim_genre"] = lambda: star.dim_genre(stg.content_genre)
+    g["dim_episode"] = lambda: star.dim_episode(stg.content_episode)
+    g["dim_season"] = lambda: star.dim_season(stg.content_season)
+    g["dim_company"] = lambda: star.dim_company(stg.content_production)
+    g["dim_interest"] = lambda: star.dim_interest(stg.content_interest)
+    g["dim_network"] = lambda: star.dim_network(stg.content_network)
+    g["bridge_genre"] = lambda: star.bridge_genre(stg.content_genre, g["dim_content"], g["dim_genre"])
+    g["bridge_person"] = lambda: star.bridge_person(stg.content_person, g["dim_content"], g["dim_person"])
+    g["bridge_company"] = lambda: star.bridge_company(stg.content_production, g["dim_content"], g["dim_company"])
+    g["bridge_interest"] = lambda: star.bridge_interest(stg.content_interest, g["dim_content"], g["dim_interest"])
+    g["bridge_network"] = lambda: star.bridge_network(stg.content_network, g["dim_content"], g["dim_network"])
+    return g
 
 
 def fact_from_raw(spark: SparkSession, root: str) -> DataFrame:
@@ -151,17 +179,19 @@ def fact_from_raw(spark: SparkSession, root: str) -> DataFrame:
     return ranking.rank_history(ranking.daily_rank(popularity.daily_snapshot(landed)))
 
 
-@dataclass
 class Model:
     """The fourteen gold tables that measures read, by name."""
 
-    tables: dict[str, DataFrame] = field(default_factory=dict)
+    def __init__(self, tables: Mapping):
+        self.tables = tables
 
     def __getattr__(self, name: str) -> DataFrame:
-        tables = self.__dict__.get("tables", {})
-        if name in tables:
-            return tables[name]
-        raise AttributeError(name)
+        if name.startswith("_") or name == "tables":
+            raise AttributeError(name)
+        try:
+            return self.tables[name]
+        except KeyError:
+            raise AttributeError(name) from None
 
     @property
     def fact(self) -> DataFrame:
@@ -179,17 +209,26 @@ class Model:
 
 def model_from_raw(spark: SparkSession, root: str, run_ts=None, image_base: str = DEFAULT_IMAGE_BASE) -> Model:
     """The model composed lazily from raw tables (no table is written)."""
-    gold = gold_tables(staging_from_raw(spark, root, run_ts, image_base))
-    gold["fact_popularity"] = fact_from_raw(spark, root)
+    inputs: list = []
+
+    def staging() -> Staging:
+        if not inputs:
+            inputs.append(staging_from_raw(spark, root, run_ts, image_base))
+        return inputs[0]
+
+    lazy_staging = Staging(Tables({n: (lambda n=n: getattr(staging(), n)) for n in STAGING_NAMES}))
+    gold = gold_tables(lazy_staging)
+    gold["fact_popularity"] = lambda: fact_from_raw(spark, root)
     return Model(gold)
 
 
 def load_model(spark: SparkSession, gold_root: str, fact_path: str | None = None) -> Model:
     """The model read from written gold tables; the fact is discovered by ``load_date`` partitions."""
-    tables = {name: read_table(spark, table_path(gold_root, name), ddl) for name, ddl in schemas.GOLD.items()}
+    tables = Tables({
+        name: (lambda p=table_path(gold_root, name), d=ddl: read_table(spark, p, d)) for name, ddl in schemas.GOLD.items()
+    })
     fact_path = fact_path or table_path(gold_root, "fact_popularity")
-    fact = read_optional(spark, fact_path, schemas.FACT)
-    tables["fact_popularity"] = fact.select(*schemas.FACT_COLUMNS)
+    tables["fact_popularity"] = lambda: read_optional(spark, fact_path, schemas.FACT).select(*schemas.FACT_COLUMNS)
     return Model(tables)
 
 
