@@ -138,3 +138,65 @@ def daily_content_ids(entries: DataFrame, links: DataFrame) -> DataFrame:
 def rejected_entries(entries: DataFrame) -> DataFrame:
     """Entries without a usable id, sent to the landing job's error output."""
     return entries.filter(F.col("id").isNull() | (F.col("id") == ""))
+
+
+# Reference SQL (DuckDB) for page parsing and id lookup, used by the tests.
+CHART_ENTRIES_SQL = """
+WITH pages AS (
+    SELECT pull_id, list_kind, CAST(timezone('UTC', fetched_at) AS DATE) AS chart_date,
+           json_extract(body, '$[*]') AS elems
+    FROM chart_pulls
+    WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+),
+top AS (
+    SELECT pull_id, list_kind, chart_date, unnest(elems) AS e, generate_subscripts(elems, 1) AS i FROM pages
+),
+inner_items AS (
+    SELECT pull_id, list_kind, chart_date, i, e AS item, 0 AS j FROM top WHERE json_type(e) = 'OBJECT'
+    UNION ALL
+    SELECT pull_id, list_kind, chart_date, i, unnest(json_extract(e, '$[*]')) AS item,
+           generate_subscripts(json_extract(e, '$[*]'), 1) AS j
+    FROM top WHERE json_type(e) = 'ARRAY'
+)
+SELECT pull_id, list_kind, chart_date,
+       CAST(row_number() OVER (PARTITION BY pull_id ORDER BY i, j) AS INTEGER) AS position,
+       json_extract_string(item, '$.id') AS id, json_extract_string(item, '$.type') AS type
+FROM inner_items
+WHERE json_type(item) = 'OBJECT'
+"""
+
+SECONDARY_LOOKUP_SQL = """
+SELECT id_key, secondary_id FROM (
+    SELECT lower(trim(id)) AS id_key, secondary_id,
+           row_number() OVER (PARTITION BY lower(trim(id)) ORDER BY looked_up_at DESC, secondary_id DESC) AS rn
+    FROM id_links WHERE secondary_id IS NOT NULL AND secondary_id <> ''
+) WHERE rn = 1
+"""
+
+MAP_EXTERNAL_IDS_SQL = f"""
+SELECT e.pull_id, e.position, e.id, e.type, l.secondary_id
+FROM ({CHART_ENTRIES_SQL}) e LEFT JOIN ({SECONDARY_LOOKUP_SQL}) l ON lower(trim(e.id)) = l.id_key
+"""
+
+CONTENT_IDS_SQL = f"""
+WITH t AS (SELECT NULLIF(id, '') AS id, max(type) AS type FROM ({CHART_ENTRIES_SQL}) e GROUP BY 1)
+SELECT t.id, t.type, CASE WHEN t.id IS NOT NULL THEN l.secondary_id END AS secondary_id
+FROM t LEFT JOIN ({SECONDARY_LOOKUP_SQL}) l ON lower(trim(t.id)) = l.id_key
+"""
+
+VALIDATE_IDS_SQL = f"""
+SELECT coalesce(NULLIF(id, ''), 'UNKNOWN') AS content_id, type, secondary_id,
+       coalesce(id <> '' AND secondary_id <> '' AND type <> '', false) AS is_valid,
+       CASE WHEN coalesce(id <> '' AND secondary_id <> '' AND type <> '', false) THEN NULL
+            ELSE 'missing_required_fields' END AS error
+FROM ({CONTENT_IDS_SQL}) c
+"""
+
+LAND_CONTENT_IDS_SQL = f"""
+WITH d AS (
+    SELECT chart_date, id, max(type) AS type FROM ({CHART_ENTRIES_SQL}) e
+    WHERE id IS NOT NULL AND id <> '' GROUP BY 1, 2
+)
+SELECT d.chart_date, d.id, d.type, l.secondary_id
+FROM d LEFT JOIN ({SECONDARY_LOOKUP_SQL}) l ON lower(trim(d.id)) = l.id_key
+"""

@@ -95,3 +95,26 @@ def approx_daily_titles(snapshot: DataFrame, rsd: float = 0.01) -> DataFrame:
     return snapshot.groupBy("load_date").agg(
         F.approx_count_distinct("id", rsd=rsd).cast("double").alias("titles_approx")
     )
+
+
+# Reference SQL (DuckDB, raw tables registered as views) for the landing and snapshot
+# rules above, used by the tests to check the DataFrame operators.
+LANDED_POPULARITY_SQL = """
+SELECT CAST(timezone('UTC', TRY_CAST(NULLIF(trim(loaded_at), '') AS TIMESTAMPTZ)) AS DATE) AS load_date,
+       id, type, secondary_id,
+       CAST(CAST(CAST(popularity AS VARCHAR) AS DECIMAL(18,3)) AS DECIMAL(10,2)) AS popularity
+FROM popularity_pulls
+WHERE id IS NOT NULL AND id <> ''
+  AND TRY_CAST(NULLIF(trim(loaded_at), '') AS TIMESTAMPTZ) IS NOT NULL
+"""
+
+DAILY_SNAPSHOT_SQL = f"""
+SELECT load_date, id, max(type) AS type, max(popularity) AS popularity
+FROM ({LANDED_POPULARITY_SQL}) landed
+GROUP BY load_date, id
+"""
+
+LATEST_SNAPSHOT_SQL = f"""
+WITH s AS ({DAILY_SNAPSHOT_SQL})
+SELECT load_date, id, popularity FROM s WHERE load_date = (SELECT max(load_date) FROM s)
+"""

@@ -170,3 +170,66 @@ def chart_movers(fact: DataFrame) -> DataFrame:
         .otherwise(F.lit("held"))
     )
     return day.select("content_id", "rank", "rank_change", movement.alias("movement"))
+
+
+# Reference SQL (DuckDB) for the daily rank and the whole fact, used by the tests.
+DAILY_RANK_SQL = """
+SELECT load_date, id AS content_id,
+       CAST(row_number() OVER (PARTITION BY load_date ORDER BY popularity DESC NULLS LAST, id) AS INTEGER) AS rank,
+       popularity
+FROM ({snapshot}) snap
+"""
+
+RANK_HISTORY_SQL = """
+WITH r AS ({ranked}),
+days AS (SELECT DISTINCT load_date FROM r),
+runs AS (
+    SELECT load_date, max(load_date) OVER (PARTITION BY run_id) AS run_end
+    FROM (SELECT load_date, load_date - CAST(row_number() OVER (ORDER BY load_date) AS INTEGER) AS run_id FROM days) d
+),
+a AS (
+    SELECT r.*, runs.run_end,
+           lag(r.load_date) OVER w AS prev_date, lag(r.rank) OVER w AS prev_rank, lead(r.load_date) OVER w AS next_date
+    FROM r JOIN runs USING (load_date)
+    WINDOW w AS (PARTITION BY r.content_id, runs.run_end ORDER BY r.load_date)
+),
+active AS (
+    SELECT load_date, content_id, rank, popularity,
+           CAST(CASE WHEN prev_date = load_date - 1 THEN rank - prev_rank ELSE 0 END AS INTEGER) AS rank_change,
+           NOT coalesce(prev_date = load_date - 1, false) AS is_new_joiner,
+           false AS is_leaver
+    FROM a
+),
+gone AS (
+    SELECT CAST(g.d AS DATE) AS load_date, a.content_id, CAST(NULL AS INTEGER) AS rank,
+           CAST(0 AS DECIMAL(10,2)) AS popularity, 999 AS rank_change, false AS is_new_joiner, true AS is_leaver
+    FROM a, generate_series(CAST(a.load_date + 1 AS TIMESTAMP), CAST(coalesce(a.next_date - 1, a.run_end) AS TIMESTAMP), INTERVAL 1 DAY) g(d)
+    WHERE a.load_date + 1 <= coalesce(a.next_date - 1, a.run_end)
+)
+SELECT * FROM active UNION ALL SELECT * FROM gone
+"""
+
+
+def daily_rank_sql(snapshot_sql: str) -> str:
+    return DAILY_RANK_SQL.format(snapshot=snapshot_sql)
+
+
+def rank_history_sql(snapshot_sql: str) -> str:
+    return RANK_HISTORY_SQL.format(ranked=daily_rank_sql(snapshot_sql))
+
+
+def chart_movers_sql(snapshot_sql: str) -> str:
+    return f"""
+WITH f AS ({rank_history_sql(snapshot_sql)})
+SELECT content_id, rank, rank_change,
+       CASE WHEN is_new_joiner THEN 'joined' WHEN is_leaver THEN 'left' WHEN rank_change < 0 THEN 'rose'
+            WHEN rank_change > 0 THEN 'fell' ELSE 'held' END AS movement
+FROM f WHERE load_date = (SELECT max(load_date) FROM f)
+"""
+
+
+def previous_day_sql(snapshot_sql: str) -> str:
+    return f"""
+WITH f AS ({rank_history_sql(snapshot_sql)})
+SELECT content_id, rank AS prev_rank FROM f WHERE load_date = (SELECT max(load_date) FROM f) - 1
+"""

@@ -46,3 +46,28 @@ def current_payloads(fetches: DataFrame) -> DataFrame:
         "attempts",
         F.col("_cur.body").alias("body"),
     )
+
+
+# Reference SQL (DuckDB) for choosing current documents, used by the tests.
+CURRENT_PAYLOADS_SQL = """
+WITH f AS (
+    SELECT 'primary' AS source, id AS key, fetched_at, http_status, body FROM title_docs
+    UNION ALL SELECT 'secondary', secondary_id, fetched_at, http_status, body FROM detail_docs
+    UNION ALL SELECT 'season', doc_key, fetched_at, http_status, body FROM season_docs
+),
+g AS (SELECT source, key, count(*) AS attempts FROM f GROUP BY 1, 2),
+ok AS (
+    SELECT * FROM (
+        SELECT source, key, fetched_at, body,
+               row_number() OVER (PARTITION BY source, key ORDER BY fetched_at DESC, body DESC NULLS LAST) AS rn
+        FROM f WHERE http_status = 200
+    ) WHERE rn = 1
+)
+SELECT g.source, g.key, ok.fetched_at,
+       CASE WHEN ok.key IS NULL THEN 'failed'
+            WHEN NOT coalesce(json_valid(ok.body), false) OR json_type(ok.body) <> 'OBJECT' THEN 'malformed'
+            WHEN len(json_keys(ok.body)) = 0 THEN 'empty'
+            ELSE 'ok' END AS status,
+       g.attempts, ok.body
+FROM g LEFT JOIN ok ON g.source = ok.source AND g.key IS NOT DISTINCT FROM ok.key
+"""
