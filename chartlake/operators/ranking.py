@@ -38,7 +38,7 @@ def daily_rank(snapshot: DataFrame) -> DataFrame:
 
 
 def day_runs(days: DataFrame) -> DataFrame:
-    """Map each chart day to its run of consecutive days: ``load_date, run_id, run_end``.
+    """Map each chart day to its run of consecutive days: ``load_date, run_id, run_end, run_start``.
 
     The input holds one row per distinct day, so this tiny table is ranked in one
     partition and broadcast back; its size is the number of chart days.
@@ -47,7 +47,10 @@ def day_runs(days: DataFrame) -> DataFrame:
     runs = days.select("load_date").distinct().withColumn(
         "run_id", F.date_sub(F.col("load_date"), F.row_number().over(w).cast("int"))
     )
-    return runs.withColumn("run_end", F.max("load_date").over(Window.partitionBy("run_id")))
+    by_run = Window.partitionBy("run_id")
+    return runs.withColumn("run_end", F.max("load_date").over(by_run)).withColumn(
+        "run_start", F.min("load_date").over(by_run)
+    )
 
 
 def _leaver_rows(dates: F.Column, content_id: F.Column) -> list:
@@ -159,6 +162,28 @@ def fact_for_day(snapshot: DataFrame, ranked: DataFrame, fact: DataFrame, day: F
     return rank_movement(ranked, prev, day).unionByName(leavers(snapshot, prev, day)).select(*FACT_COLUMNS)
 
 
+def fact_of_day(ranked: DataFrame, day: F.Column) -> DataFrame:
+    """The complete fact of one day in closed form, without building earlier days.
+
+    Within the run of consecutive chart days that holds ``day``, a title is a leaver
+    on ``day`` exactly when it was ranked on some earlier day of the run and is not
+    ranked on ``day``; an active title's previous rank is its rank on ``day - 1``.
+    So the day needs only a distinct set of ids over its run, not the history of
+    leaver rows. A day without a snapshot has no rows.
+    """
+    runs = day_runs(ranked.select("load_date"))
+    start = runs.filter(F.col("load_date") == day).agg(F.max("run_start")).scalar()
+    today = ranked.filter(F.col("load_date") == day)
+    yesterday = ranked.filter(F.col("load_date") == F.date_sub(day, 1)).select(
+        "content_id", F.col("rank").alias("prev_rank"), F.col("load_date").alias("prev_date")
+    )
+    active = rank_movement(today, yesterday, day)
+    seen = ranked.filter((F.col("load_date") >= start) & (F.col("load_date") < day)).select("content_id").distinct()
+    gone = seen.join(today.select("content_id"), "content_id", "left_anti")
+    leaving = gone.select(*_leaver_rows(day, F.col("content_id")))
+    return active.unionByName(leaving).select(*FACT_COLUMNS)
+
+
 def chart_movers(fact: DataFrame) -> DataFrame:
     """Who rose, fell, held, joined and left on the latest day of the fact."""
     day = fact.filter(F.col("load_date") == fact.agg(F.max("load_date")).scalar())

@@ -56,42 +56,47 @@ def rank_history(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest_day(spark: SparkSession, root: str):
     snap = daily_snapshot(spark, root)
-    return snap, ranking.day_value(snap)
+    return snap, ranking.daily_rank(snap), ranking.day_value(snap)
+
+
+def _previous_fact(ranked: DataFrame, day) -> DataFrame:
+    """The fact of ``day - 1`` as ``content_id, prev_rank, prev_date``."""
+    prev = ranking.fact_of_day(ranked, F.date_sub(day, 1))
+    return ranking.previous_day(prev, day)
 
 
 def previous_day(spark: SparkSession, root: str) -> DataFrame:
     """The fact's ranks of the calendar day before the latest chart day."""
-    snap, day = _latest_day(spark, root)
-    fact = ranking.rank_history(ranking.daily_rank(snap))
-    return ranking.previous_day(fact, day).select("content_id", "prev_rank")
+    _, ranked, day = _latest_day(spark, root)
+    return _previous_fact(ranked, day).select("content_id", "prev_rank")
 
 
 def rank_movement(spark: SparkSession, root: str) -> DataFrame:
     """Active rows of the latest day compared with the day before."""
-    snap, day = _latest_day(spark, root)
-    ranked = ranking.daily_rank(snap)
-    fact = ranking.rank_history(ranked)
-    return ranking.rank_movement(ranked, ranking.previous_day(fact, day), day)
+    _, ranked, day = _latest_day(spark, root)
+    return ranking.rank_movement(ranked, _previous_fact(ranked, day), day)
 
 
 def leavers(spark: SparkSession, root: str) -> DataFrame:
     """Leaver rows of the latest day."""
-    snap, day = _latest_day(spark, root)
-    fact = ranking.rank_history(ranking.daily_rank(snap))
-    return ranking.leavers(snap, ranking.previous_day(fact, day), day)
+    snap, ranked, day = _latest_day(spark, root)
+    return ranking.leavers(snap, _previous_fact(ranked, day), day)
 
 
 def fact_for_day(spark: SparkSession, root: str) -> DataFrame:
     """The latest day's complete fact partition, against the previous day's fact."""
-    snap, day = _latest_day(spark, root)
-    ranked = ranking.daily_rank(snap)
-    fact = ranking.rank_history(ranked)
-    return ranking.fact_for_day(snap, ranked, fact, day)
+    snap, ranked, day = _latest_day(spark, root)
+    prev_fact = ranking.fact_of_day(ranked, F.date_sub(day, 1))
+    return ranking.fact_for_day(snap, ranked, prev_fact, day)
 
 
 def chart_movers_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Who rose, fell, held, joined and left on the latest chart day."""
-    return ranking.chart_movers(rank_history(spark, root))
+    """Who rose, fell, held, joined and left on the latest chart day.
+
+    Only the latest day's fact is built (in closed form), not the whole history.
+    """
+    _, ranked, day = _latest_day(spark, root)
+    return ranking.chart_movers(ranking.fact_of_day(ranked, day))
 
 
 # ---------------------------------------------------------------- chart pages and ids
@@ -129,25 +134,29 @@ def _docs(spark: SparkSession, root: str):
     return model.inputs_from_raw(spark, root)
 
 
+def _staging(spark: SparkSession, root: str) -> model.Staging:
+    return model.built_model(spark, root).staging
+
+
 def content_detail(spark: SparkSession, root: str) -> DataFrame:
     """The 19-column title row of every enriched title."""
-    return model.staging_from_raw(spark, root).content_detail
+    return _staging(spark, root).content_detail
 
 
 def extract_companies(spark: SparkSession, root: str) -> DataFrame:
-    return documents.extract_companies(_docs(spark, root).docs)
+    return _staging(spark, root).content_production
 
 
 def extract_networks(spark: SparkSession, root: str) -> DataFrame:
-    return documents.extract_networks(_docs(spark, root).docs)
+    return _staging(spark, root).content_network
 
 
 def extract_genres(spark: SparkSession, root: str) -> DataFrame:
-    return documents.extract_genres(_docs(spark, root).docs)
+    return _staging(spark, root).content_genre
 
 
 def extract_interests(spark: SparkSession, root: str) -> DataFrame:
-    return documents.extract_interests(_docs(spark, root).docs)
+    return _staging(spark, root).content_interest
 
 
 def extract_directors(spark: SparkSession, root: str) -> DataFrame:
@@ -163,7 +172,7 @@ def extract_creators(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_seasons(spark: SparkSession, root: str) -> DataFrame:
-    return documents.extract_seasons(_docs(spark, root).docs).drop("secondary_id")
+    return _staging(spark, root).content_season
 
 
 def extract_episodes(spark: SparkSession, root: str) -> DataFrame:
@@ -172,22 +181,21 @@ def extract_episodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def match_episodes(spark: SparkSession, root: str) -> DataFrame:
-    return model.staging_from_raw(spark, root).content_episode
+    return _staging(spark, root).content_episode
 
 
 def union_credits(spark: SparkSession, root: str) -> DataFrame:
-    return model.staging_from_raw(spark, root).content_person
+    return _staging(spark, root).content_person
 
 
 def enrichment_errors(spark: SparkSession, root: str) -> DataFrame:
-    inp = _docs(spark, root)
-    return documents.enrichment_errors(inp.validated, inp.current)
+    return _staging(spark, root).content_error
 
 
 # ---------------------------------------------------------------- star schema
 
-def _gold(spark: SparkSession, root: str) -> dict:
-    return model.gold_tables(model.staging_from_raw(spark, root))
+def _gold(spark: SparkSession, root: str):
+    return model.built_model(spark, root).tables
 
 
 def dim_content(spark: SparkSession, root: str) -> DataFrame:
@@ -245,7 +253,7 @@ def bridge_person(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- model measures
 
 def _model(spark: SparkSession, root: str) -> model.Model:
-    return model.model_from_raw(spark, root)
+    return model.built_model(spark, root)
 
 
 def _measure(fn):

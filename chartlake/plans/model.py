@@ -182,11 +182,12 @@ def fact_from_raw(spark: SparkSession, root: str) -> DataFrame:
 class Model:
     """The fourteen gold tables that measures read, by name."""
 
-    def __init__(self, tables: Mapping):
+    def __init__(self, tables: Mapping, staging: "Staging | None" = None):
         self.tables = tables
+        self.staging = staging
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name == "tables":
+        if name.startswith("_") or name in ("tables", "staging"):
             raise AttributeError(name)
         try:
             return self.tables[name]
@@ -234,3 +235,29 @@ def load_model(spark: SparkSession, gold_root: str, fact_path: str | None = None
 
 def as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
+_BUILT: dict[tuple, "Model"] = {}
+
+
+def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
+    """The model as the daily jobs store it: staging and gold written once, then read.
+
+    The enrichment and gold build write their tables under a fresh folder of the
+    session's checkpoint folder the first time a session asks for the model of
+    ``root``; later queries in the same session read those tables, as reports read
+    the stored gold tables. The fact is written by load date in the same folder.
+    """
+    from chartlake.plans import jobs
+    from chartlake.session import scratch_path
+
+    key = (spark.sparkContext.applicationId, root, run_ts)
+    if key not in _BUILT:
+        out = scratch_path(spark, "model")
+        jobs.enrich_titles(spark, root, f"{out}/staging", run_ts)
+        jobs.build_star_schema(spark, f"{out}/staging", f"{out}/gold")
+        jobs.write_fact_history(spark, fact_from_raw(spark, root), f"{out}/fact_popularity")
+        m = load_model(spark, f"{out}/gold", f"{out}/fact_popularity")
+        m.staging = read_staging(spark, f"{out}/staging")
+        _BUILT[key] = m
+    return _BUILT[key]

@@ -77,17 +77,19 @@ def write_overwrite(df: DataFrame, path: str, observation=None) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, cluster_by: tuple = (), observation=None) -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str, cluster_by: tuple = (), observation=None,
+                     buckets: int = 8) -> None:
     """Replace only the partitions present in ``df``; other partitions are untouched.
 
-    With ``cluster_by``, rows are range-partitioned on the partition column and those
-    columns, so each task writes few files and one very large partition value is
-    still spread over many tasks. An empty ``df`` replaces nothing.
+    With ``cluster_by``, rows are hash-partitioned on the partition column plus a
+    bucket of those columns, so each task writes few files and one very large
+    partition value is still spread over ``buckets`` tasks. An empty ``df`` replaces
+    nothing.
     """
     if cluster_by:
-        df = df.repartitionByRange(partition_col, *cluster_by)
+        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cluster_by]), F.lit(buckets))
+        df = df.repartition(F.col(partition_col), bucket)
     if observation is not None:
-        # Observed after the exchange, so the range sampler's pass is not counted.
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (
         df.write.mode("overwrite")
