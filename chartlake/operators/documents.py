@@ -274,3 +274,174 @@ def enrichment_errors(validated: DataFrame, current: DataFrame) -> DataFrame:
         "content_id", F.explode(F.array_compact(F.array(primary_error, secondary_error))).alias("error")
     )
     return rejects.unionByName(errs).distinct()
+
+
+# Reference SQL (DuckDB, raw tables registered as views) for the enrichment staging
+# tables, used by the tests. ``{validated}`` and ``{current}`` are filled with the
+# reference SQL of ``validate_ids`` and ``current_payloads``.
+ENRICHED_DOCS_SQL = """
+SELECT v.content_id, v.type AS content_type, v.secondary_id, p.body AS p, s.body AS s,
+       (SELECT max(fetched_at) FROM ({current}) c) AS run_ts
+FROM ({validated}) v
+JOIN ({current}) p ON p.source = 'primary' AND p.status = 'ok' AND p.key = v.content_id
+LEFT JOIN ({current}) s ON s.source = 'secondary' AND s.status = 'ok' AND s.key = v.secondary_id
+WHERE v.is_valid
+"""
+
+CONTENT_DETAIL_SQL = """
+SELECT content_id, content_type,
+       json_extract_string(p, '$.primaryTitle') AS primary_title,
+       json_extract_string(p, '$.originalTitle') AS original_title,
+       json_extract_string(p, '$.releaseDate') AS release_date,
+       json_extract_string(p, '$.trailer') AS trailer,
+       CAST(json_extract_string(p, '$.runtimeMinutes') AS BIGINT) AS runtime_minutes,
+       json_extract_string(p, '$.primaryImage') AS content_poster,
+       TRY_CAST(trim(json_extract_string(p, '$.averageRating')) AS DOUBLE) AS average_rating,
+       CAST(json_extract_string(p, '$.numVotes') AS BIGINT) AS vote_count,
+       json_extract_string(s, '$.homepage') AS content_homepage,
+       json_extract_string(s, '$.overview') AS overview,
+       json_extract_string(s, '$.original_language') AS original_language,
+       json_extract_string(s, '$.status') AS status,
+       json_extract_string(s, '$.tagline') AS tagline,
+       CAST(json_extract_string(s, '$.budget') AS BIGINT) AS budget,
+       CAST(json_extract_string(s, '$.revenue') AS BIGINT) AS revenue,
+       run_ts AS created_at, run_ts AS updated_at
+FROM ({docs}) d
+"""
+
+_IMAGE = "CASE WHEN nullif({x}, '') IS NOT NULL THEN '{base}' || {x} END"
+
+EXTRACT_COMPANIES_SQL = """
+SELECT content_id, CAST(json_extract_string(c, '$.id') AS BIGINT) AS company_id,
+       json_extract_string(c, '$.name') AS company_name, {logo} AS company_poster
+FROM (SELECT content_id, unnest(json_extract(s, '$.production_companies[*]')) AS c FROM ({docs}) d WHERE s IS NOT NULL) x
+"""
+
+EXTRACT_NETWORKS_SQL = """
+SELECT content_id, CAST(json_extract_string(n, '$.id') AS BIGINT) AS network_id, {logo} AS network_poster,
+       json_extract_string(n, '$.name') AS network_name
+FROM (SELECT content_id, unnest(json_extract(s, '$.networks[*]')) AS n FROM ({docs}) d WHERE s IS NOT NULL) x
+"""
+
+EXTRACT_GENRES_SQL = """
+SELECT content_id, unnest(json_extract_string(p, '$.genres[*]')) AS genre_name FROM ({docs}) d
+"""
+
+EXTRACT_INTERESTS_SQL = """
+SELECT content_id, unnest(json_extract_string(p, '$.interests[*]')) AS interest_name FROM ({docs}) d
+"""
+
+EXTRACT_DIRECTORS_SQL = """
+SELECT content_id, json_extract_string(x, '$.id') AS person_id, json_extract_string(x, '$.fullName') AS person_name,
+       json_extract_string(x, '$.url') AS person_homepage, CAST(NULL AS VARCHAR) AS person_poster,
+       'director' AS role_type, CAST(NULL AS VARCHAR[]) AS character_names, CAST(NULL AS BIGINT) AS order_no
+FROM (SELECT content_id, unnest(json_extract(p, '$.directors[*]')) AS x FROM ({docs}) d) y
+"""
+
+EXTRACT_CAST_SQL = """
+SELECT content_id, json_extract_string(x, '$.id') AS person_id, json_extract_string(x, '$.fullName') AS person_name,
+       json_extract_string(x, '$.url') AS person_homepage, json_extract_string(x, '$.primaryImage') AS person_poster,
+       json_extract_string(x, '$.job') AS role_type, json_extract_string(x, '$.characters[*]') AS character_names,
+       CAST(i AS BIGINT) AS order_no
+FROM (SELECT content_id, unnest(json_extract(p, '$.cast[*]')) AS x,
+             generate_subscripts(json_extract(p, '$.cast[*]'), 1) AS i FROM ({docs}) d) y
+"""
+
+EXTRACT_CREATORS_SQL = """
+SELECT content_id, json_extract_string(x, '$.id') AS person_id, json_extract_string(x, '$.name') AS person_name,
+       CAST(NULL AS VARCHAR) AS person_homepage, CAST(NULL AS VARCHAR) AS person_poster,
+       'creator' AS role_type, CAST(NULL AS VARCHAR[]) AS character_names, CAST(i AS BIGINT) AS order_no
+FROM (SELECT content_id, unnest(json_extract(s, '$.created_by[*]')) AS x,
+             generate_subscripts(json_extract(s, '$.created_by[*]'), 1) AS i FROM ({docs}) d WHERE s IS NOT NULL) y
+"""
+
+SEASON_ROWS_SQL = """
+SELECT content_id, secondary_id, CAST(json_extract_string(x, '$.season_number') AS BIGINT) AS season_number,
+       json_extract_string(x, '$.air_date') AS air_date,
+       CAST(json_extract_string(x, '$.episode_count') AS BIGINT) AS episode_count,
+       json_extract_string(x, '$.name') AS name, json_extract_string(x, '$.overview') AS overview,
+       {poster} AS poster_path
+FROM (SELECT content_id, secondary_id, unnest(json_extract(s, '$.seasons[*]')) AS x
+      FROM ({docs}) d WHERE s IS NOT NULL AND content_type = 'tvSeries') y
+"""
+
+EXTRACT_EPISODES_SQL = """
+SELECT content_id, season_number, CAST(json_extract_string(e, '$.episode_number') AS BIGINT) AS episode_number,
+       {still} AS still_path, json_extract_string(e, '$.episode_type') AS episode_type,
+       json_extract_string(e, '$.air_date') AS air_date
+FROM (
+    SELECT sr.content_id, sr.season_number, unnest(json_extract(c.body, '$.episodes[*]')) AS e
+    FROM ({seasons}) sr
+    JOIN ({current}) c ON c.source = 'season' AND c.status = 'ok'
+         AND c.key = sr.secondary_id || '/season/' || CAST(sr.season_number AS VARCHAR)
+) y
+"""
+
+MATCH_EPISODES_SQL = """
+WITH prim AS (
+    SELECT content_id, CAST(json_extract_string(e, '$.seasonNumber') AS BIGINT) AS sn,
+           CAST(json_extract_string(e, '$.episodeNumber') AS BIGINT) AS en, i, e
+    FROM (SELECT content_id, unnest(json_extract(p, '$.episodes[*]')) AS e,
+                 generate_subscripts(json_extract(p, '$.episodes[*]'), 1) AS i FROM ({docs}) d) y
+),
+first_prim AS (
+    SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY content_id, sn, en ORDER BY i) AS rn FROM prim) WHERE rn = 1
+)
+SELECT ep.content_id, ep.season_number, ep.episode_number,
+       json_extract_string(f.e, '$.primaryTitle') AS primary_title,
+       json_extract_string(f.e, '$.originalTitle') AS original_title,
+       CAST(json_extract_string(f.e, '$.runtimeMinutes') AS BIGINT) AS runtime_minutes,
+       TRY_CAST(trim(json_extract_string(f.e, '$.averageRating')) AS DOUBLE) AS average_rating,
+       CAST(json_extract_string(f.e, '$.numVotes') AS BIGINT) AS vote_count,
+       ep.still_path, ep.episode_type, ep.air_date
+FROM ({episodes}) ep
+LEFT JOIN first_prim f ON f.content_id = ep.content_id
+     AND f.sn IS NOT DISTINCT FROM ep.season_number AND f.en IS NOT DISTINCT FROM ep.episode_number
+"""
+
+ENRICHMENT_ERRORS_SQL = """
+WITH v AS ({validated}), cur AS ({current}),
+errs AS (
+    SELECT content_id, 'missing_required_fields' AS error FROM v WHERE NOT is_valid
+    UNION ALL
+    SELECT v.content_id, CASE WHEN p.status IS NULL OR p.status IN ('failed', 'empty') THEN 'primary_empty'
+                              WHEN p.status = 'malformed' THEN 'malformed_payload' END
+    FROM v LEFT JOIN cur p ON p.source = 'primary' AND p.key = v.content_id WHERE v.is_valid
+    UNION ALL
+    SELECT v.content_id, 'malformed_payload'
+    FROM v JOIN cur s ON s.source = 'secondary' AND s.key = v.secondary_id WHERE v.is_valid AND s.status = 'malformed'
+)
+SELECT DISTINCT content_id, error FROM errs WHERE error IS NOT NULL
+"""
+
+
+def staging_sql(validated_sql: str, current_sql: str, image_base: str = DEFAULT_IMAGE_BASE) -> dict[str, str]:
+    """Reference SQL of every staging table, composed from the id and payload SQL."""
+    docs = ENRICHED_DOCS_SQL.format(validated=validated_sql, current=current_sql)
+
+    def image(x: str) -> str:
+        return _IMAGE.format(x=x, base=image_base)
+
+    seasons = SEASON_ROWS_SQL.format(docs=docs, poster=image("json_extract_string(x, '$.poster_path')"))
+    episodes = EXTRACT_EPISODES_SQL.format(
+        seasons=seasons, current=current_sql, still=image("json_extract_string(e, '$.still_path')")
+    )
+    directors = EXTRACT_DIRECTORS_SQL.format(docs=docs)
+    cast = EXTRACT_CAST_SQL.format(docs=docs)
+    creators = EXTRACT_CREATORS_SQL.format(docs=docs)
+    return {
+        "docs": docs,
+        "content_detail": CONTENT_DETAIL_SQL.format(docs=docs),
+        "extract_companies": EXTRACT_COMPANIES_SQL.format(docs=docs, logo=image("json_extract_string(c, '$.logo_path')")),
+        "extract_networks": EXTRACT_NETWORKS_SQL.format(docs=docs, logo=image("json_extract_string(n, '$.logo_path')")),
+        "extract_genres": EXTRACT_GENRES_SQL.format(docs=docs),
+        "extract_interests": EXTRACT_INTERESTS_SQL.format(docs=docs),
+        "extract_directors": directors,
+        "extract_cast": cast,
+        "extract_creators": creators,
+        "extract_seasons": f"SELECT * EXCLUDE (secondary_id) FROM ({seasons}) s",
+        "extract_episodes": episodes,
+        "match_episodes": MATCH_EPISODES_SQL.format(docs=docs, episodes=episodes),
+        "union_credits": f"{directors} UNION ALL {cast} UNION ALL {creators}",
+        "enrichment_errors": ENRICHMENT_ERRORS_SQL.format(validated=validated_sql, current=current_sql),
+    }
