@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chartlake import schemas
 from chartlake.functions import episode_key, season_key
@@ -38,7 +37,7 @@ def dedupe(df: DataFrame, keys: list[str], columns: list[str] | None = None) ->
 
 
 def _names(ddl: str) -> list[str]:
-    return [f.name for f in T._parse_datatype_string(ddl).fields]
+    return schemas.column_names(ddl)
 
 
 def dim_content(detail: DataFrame) -> DataFrame:
@@ -129,3 +128,65 @@ def bridge_person(credits: DataFrame, content: DataFrame, person: DataFrame) ->
     """Distinct credit rows over all five columns, so one person may hold several roles."""
     cols = ["content_id", "person_id", "role_type", "character_names", "order_no"]
     return bridge(credits, cols, (content, "content_id"), (person, "person_id"))
+
+
+# Reference SQL (DuckDB) for the dimensions and bridges, used by the tests. Each
+# ``{name}`` placeholder is filled with the staging table's reference SQL.
+def dedupe_sql(source: str, keys: list[str], columns: list[str]) -> str:
+    rest = [c for c in columns if c not in keys]
+    nulls = " + ".join(f"CAST({c} IS NULL AS INTEGER)" for c in rest) or "0"
+    order = ", ".join([f"{nulls} ASC"] + [f"{c} ASC NULLS LAST" for c in rest])
+    part = ", ".join(keys)
+    cols = ", ".join(columns)
+    return f"""
+SELECT {cols} FROM (
+    SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order}) AS _rn FROM ({source}) s
+) WHERE _rn = 1
+"""
+
+
+def _sql_key(*parts: str) -> str:
+    pieces = []
+    for i, p in enumerate(parts):
+        if i == 0:
+            pieces.append(p)
+        else:
+            tag = "_S" if i == 1 else "_E"
+            pieces.append(f"'{tag}' || CASE WHEN length(CAST({p} AS VARCHAR)) < 2 THEN lpad(CAST({p} AS VARCHAR), 2, '0') ELSE CAST({p} AS VARCHAR) END")
+    return " || ".join(pieces)
+
+
+def gold_sql(stg: dict[str, str]) -> dict[str, str]:
+    """Reference SQL of every dimension and bridge, from the staging reference SQL."""
+    content_cols = _names(schemas.CONTENT_DETAIL)
+    episode_cols = _names(schemas.CONTENT_EPISODE)
+    season_cols = ["content_id", "season_number", "air_date", "episode_count", "name", "overview", "poster_path"]
+    dim = {
+        "dim_content": dedupe_sql(stg["content_detail"], ["content_id"], content_cols),
+        "dim_person": dedupe_sql(stg["union_credits"], ["person_id"], ["person_id", "person_name", "person_homepage", "person_poster"]),
+        "dim_genre": f"SELECT DISTINCT genre_name FROM ({stg['extract_genres']}) g",
+        "dim_interest": f"SELECT DISTINCT interest_name FROM ({stg['extract_interests']}) i",
+        "dim_company": dedupe_sql(stg["extract_companies"], ["company_id"], ["company_id", "company_name", "company_poster"]),
+        "dim_network": dedupe_sql(stg["extract_networks"], ["network_id"], ["network_id", "network_name", "network_poster"]),
+    }
+    seasons = dedupe_sql(stg["extract_seasons"], ["content_id", "season_number"], season_cols)
+    dim["dim_season"] = f"SELECT {_sql_key('content_id', 'season_number')} AS season_key, * FROM ({seasons}) s"
+    episodes = dedupe_sql(stg["match_episodes"], ["content_id", "season_number", "episode_number"], episode_cols)
+    dim["dim_episode"] = (
+        f"SELECT {_sql_key('content_id', 'season_number', 'episode_number')} AS episode_key, "
+        f"{_sql_key('content_id', 'season_number')} AS season_key, * FROM ({episodes}) e"
+    )
+
+    def bridge_sql(source: str, cols: list[str], *dims: tuple[str, str]) -> str:
+        conds = " AND ".join(f"{k} IN (SELECT {k} FROM ({dim[d]}) x WHERE {k} IS NOT NULL)" for d, k in dims)
+        return f"SELECT DISTINCT {', '.join(cols)} FROM ({source}) s WHERE {conds}"
+
+    content = ("dim_content", "content_id")
+    dim["bridge_genre"] = bridge_sql(stg["extract_genres"], ["content_id", "genre_name"], content, ("dim_genre", "genre_name"))
+    dim["bridge_interest"] = bridge_sql(stg["extract_interests"], ["content_id", "interest_name"], content, ("dim_interest", "interest_name"))
+    dim["bridge_company"] = bridge_sql(stg["extract_companies"], ["content_id", "company_id"], content, ("dim_company", "company_id"))
+    dim["bridge_network"] = bridge_sql(stg["extract_networks"], ["content_id", "network_id"], content, ("dim_network", "network_id"))
+    dim["bridge_person"] = bridge_sql(
+        stg["union_credits"], ["content_id", "person_id", "role_type", "character_names", "order_no"], content, ("dim_person", "person_id")
+    )
+    return dim

@@ -178,3 +178,19 @@ GOLD = {
     "bridge_interest": BRIDGE_INTEREST,
     "bridge_network": BRIDGE_NETWORK,
 }
+
+
+def column_names(ddl: str) -> list[str]:
+    """Top-level column names of a DDL schema string, without needing a Spark session."""
+    names, depth, start = [], 0, 0
+    for i, ch in enumerate(ddl + ","):
+        if ch in "<(":
+            depth += 1
+        elif ch in ">)":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            part = ddl[start:i].strip()
+            if part:
+                names.append(part.split()[0].strip("`"))
+            start = i + 1
+    return names
