@@ -52,7 +52,7 @@ def strictly_greater_rank(df: DataFrame, groups: list[str], value: str, name: st
     hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
-    cond = [df[g].eqNullSafe(ranks[g]) for g in groups] + [df[value] == ranks[value]]
+    cond = [df[g].eqNullSafe(ranks[g]) for g in groups] + [df[value].eqNullSafe(ranks[value])]
     return df.join(ranks, cond, "left").select(df["*"], ranks[name])
 
 
@@ -352,13 +352,16 @@ def type_rank_today(m) -> DataFrame:
 def type_rank_previous(m, missing_rank: int | None = 1) -> DataFrame:
     """Within-type rank on each title's own last chart date before the latest day.
 
-    On that date a title without a fact row counts as 0, which never beats a title's
-    own popularity, so only titles with a row that day are counted. A title with no
+    On that date a title without a fact row, or with a null popularity, counts as 0,
+    which never beats a title's own popularity, so only titles with a row that day
+    are counted. A title with no
     earlier fact row gets ``missing_rank``.
     """
     titles = m.dim_content.select("content_id", "content_type")
     before = m.fact.filter(F.col("load_date") < m.latest()).join(titles, "content_id")
-    per_day = before.groupBy("load_date", "content_id", "content_type").agg(F.max("popularity").alias("_p"))
+    per_day = before.groupBy("load_date", "content_id", "content_type").agg(
+        F.coalesce(F.max("popularity"), F.lit(0).cast("decimal(10,2)")).alias("_p")
+    )
     ranked = strictly_greater_rank(per_day, ["load_date", "content_type"], "_p", "_rank")
     last = ranked.groupBy("content_id").agg(F.max(F.struct("load_date", "_rank")).alias("_l"))
     out = titles.join(last, "content_id", "left")
@@ -410,3 +413,176 @@ def genre_slice_totals(m) -> DataFrame:
         sums["popularity_today"],
         sums["total_votes"],
     )
+
+
+# Reference SQL (DuckDB) for the measures, used by the tests. ``gold`` maps table
+# names to their reference SQL and ``fact`` is the fact's reference SQL.
+VALID_DATE_SQL = "CASE WHEN regexp_full_match({x}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN TRY_CAST({x} AS DATE) END"
+
+DURATION_SQL = (
+    "CASE WHEN {m} IS NULL THEN '-' WHEN {m} < 60 THEN CAST({m} AS VARCHAR) || 'm' "
+    "WHEN {m} % 60 = 0 THEN CAST({m} // 60 AS VARCHAR) || 'h' "
+    "ELSE CAST({m} // 60 AS VARCHAR) || 'h ' || CAST({m} % 60 AS VARCHAR) || 'm' END"
+)
+
+
+def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
+    """Reference SQL of the model measures over the gold and fact reference SQL."""
+    g = gold
+    head = (
+        f"WITH fact AS ({fact}), c AS ({g['dim_content']}), L AS (SELECT max(load_date) AS d FROM fact), "
+        f"today AS (SELECT fact.* FROM fact, L WHERE fact.load_date = L.d), "
+        f"eps AS (SELECT s.content_id AS title_id, e.* FROM ({g['dim_episode']}) e JOIN ({g['dim_season']}) s USING (season_key)), "
+        f"stats AS (SELECT title_id AS content_id, CAST(sum(runtime_minutes) AS BIGINT) AS series_runtime, "
+        f"  count(DISTINCT CASE WHEN runtime_minutes IS NOT NULL THEN episode_key END) AS rt_n, "
+        f"  sum(CAST(round(average_rating * 1000) AS BIGINT)) AS s1000, count(average_rating) AS score_n, "
+        f"  CAST(sum(vote_count) AS BIGINT) AS episode_votes, "
+        f"  min({VALID_DATE_SQL.format(x='air_date')}) AS earliest_air_date, max({VALID_DATE_SQL.format(x='air_date')}) AS latest_air_date "
+        f"  FROM eps GROUP BY 1), "
+        f"stats2 AS (SELECT *, CASE WHEN rt_n > 0 THEN CAST((2 * series_runtime + rt_n) // (2 * rt_n) AS BIGINT) END AS avg_episode_runtime, "
+        f"  CASE WHEN score_n > 0 THEN CAST((2 * s1000 + 100 * score_n) // (200 * score_n) AS DOUBLE) / 10 END AS avg_series_score FROM stats), "
+        f"titles AS (SELECT c.*, stats2.series_runtime, stats2.avg_episode_runtime, stats2.avg_series_score, stats2.episode_votes, "
+        f"  stats2.earliest_air_date, stats2.latest_air_date FROM c LEFT JOIN stats2 USING (content_id)) "
+    )
+
+    def by_type_count(flag: str, name: str) -> str:
+        return head + f"SELECT content_type, CAST(count(DISTINCT CASE WHEN {flag} THEN content_id END) AS BIGINT) AS {name} FROM titles, L GROUP BY content_type"
+
+    def per_title(cols: str) -> str:
+        return head + f"SELECT content_id, {cols} FROM titles"
+
+    def fact_by_type(expr: str, name: str) -> str:
+        return head + f"SELECT c.content_type, {expr} AS {name} FROM today LEFT JOIN c USING (content_id) GROUP BY 1"
+
+    def names(bridge: str, dim: str | None, key: str | None, name: str, out: str, limit: int | None) -> str:
+        src = f"SELECT b.content_id, d.{name} FROM ({g[bridge]}) b JOIN ({g[dim]}) d USING ({key})" if dim else f"SELECT content_id, {name} FROM ({g[bridge]}) b"
+        lim = f"WHERE rn <= {limit}" if limit else ""
+        return head + (
+            f", pairs AS (SELECT DISTINCT content_id, {name} FROM ({src}) x WHERE {name} IS NOT NULL), "
+            f"ranked AS (SELECT *, row_number() OVER (PARTITION BY content_id ORDER BY {name}) AS rn FROM pairs), "
+            f"lists AS (SELECT content_id, string_agg({name}, ', ' ORDER BY {name}) AS {out} FROM ranked {lim} GROUP BY 1) "
+            f"SELECT c.content_id, lists.{out} FROM c LEFT JOIN lists USING (content_id)"
+        )
+
+    type_today = head + (
+        ", p AS (SELECT content_id, max(popularity) AS p FROM today GROUP BY 1) "
+        "SELECT content_id, content_type, CAST(rank() OVER (PARTITION BY content_type ORDER BY coalesce(p.p, 0) DESC) AS INTEGER) "
+        "AS type_rank_today FROM c LEFT JOIN p USING (content_id)"
+    )
+    type_prev = head + (
+        ", before AS (SELECT f.load_date, f.content_id, c.content_type, max(f.popularity) AS p FROM fact f JOIN c USING (content_id), L "
+        "WHERE f.load_date < L.d GROUP BY 1, 2, 3), "
+        "before0 AS (SELECT load_date, content_id, content_type, coalesce(p, 0) AS p FROM before), "
+        "r AS (SELECT *, rank() OVER (PARTITION BY load_date, content_type ORDER BY p DESC) AS rk, "
+        "row_number() OVER (PARTITION BY content_id ORDER BY load_date DESC) AS last FROM before0) "
+        "SELECT c.content_id, CAST(coalesce(r.rk, 1) AS INTEGER) AS type_rank_previous FROM c LEFT JOIN r ON r.content_id = c.content_id AND r.last = 1"
+    )
+    change = (
+        f"SELECT t.content_id, CAST(t.type_rank_today - p.type_rank_previous AS INTEGER) AS type_rank_change, "
+        f"CASE WHEN t.type_rank_today - p.type_rank_previous < 0 THEN '+' || CAST(p.type_rank_previous - t.type_rank_today AS VARCHAR) "
+        f"WHEN t.type_rank_today - p.type_rank_previous > 0 THEN '-' || CAST(t.type_rank_today - p.type_rank_previous AS VARCHAR) ELSE '' END "
+        f"AS movement_label FROM ({type_today}) t JOIN ({type_prev}) p USING (content_id)"
+    )
+    countdown = (
+        "CASE WHEN e IS NULL THEN NULL ELSE coalesce(nullif(concat_ws(' ', "
+        "CASE WHEN y > 0 THEN CAST(y AS VARCHAR) || ' yrs' END, CASE WHEN mo > 0 THEN CAST(mo AS VARCHAR) || ' mths' END, "
+        "CASE WHEN dd > 0 THEN CAST(dd AS VARCHAR) || ' days' END), ''), 'Same Day') END"
+    )
+    release = head + (
+        f", rd AS (SELECT content_id, L.d AS s, {VALID_DATE_SQL.format(x='release_date')} AS e FROM c, L), "
+        "ym AS (SELECT *, year(e) - year(s) - CASE WHEN make_date(year(e), month(s), 1) + CAST(day(s) - 1 AS INTEGER) > e THEN 1 ELSE 0 END AS y, "
+        "(month(e) - month(s) + 12 - CASE WHEN day(e) < day(s) THEN 1 ELSE 0 END) % 12 AS mo FROM rd), "
+        "ymd AS (SELECT *, CAST(e - CAST(s + to_months(CAST(12 * y + mo AS INTEGER)) AS DATE) AS BIGINT) AS dd FROM ym) "
+        f"SELECT content_id, {countdown} AS days_left FROM ymd"
+    )
+    episode_type = (
+        ", top AS (SELECT content_id, max(season_number) AS top FROM ({ep}) e GROUP BY 1) "
+        "SELECT e.*, CASE WHEN e.episode_type IS NULL THEN '-' WHEN e.episode_type = 'standard' THEN 'Normal' "
+        "WHEN e.episode_type = 'mid_season' THEN 'Mid-Season' WHEN e.episode_type = 'finale' THEN "
+        "CASE WHEN c.status = 'Ended' AND e.season_number = top.top THEN 'Final' ELSE 'Season Final' END END AS type_display "
+        "FROM ({ep}) e LEFT JOIN top USING (content_id) LEFT JOIN c USING (content_id)"
+    ).format(ep=g["dim_episode"])
+    labelled = head + episode_type
+    return {
+        "latest_date": f"SELECT max(load_date) AS latest_date FROM ({fact}) f",
+        "popularity_today": fact_by_type("CAST(sum(today.popularity) AS DECIMAL(20,2))", "popularity_today"),
+        "rank_today": fact_by_type("CAST(sum(today.rank) AS BIGINT)", "rank_today"),
+        "rank_change_today": fact_by_type("CAST(sum(today.rank_change) AS BIGINT)", "rank_change_today"),
+        "max_popularity_today": head + "SELECT max(popularity) AS max_popularity_today FROM today",
+        "min_popularity_today": head + "SELECT min(CASE WHEN NOT is_leaver THEN popularity END) AS min_popularity_today FROM today",
+        "total_content": head + "SELECT content_type, CAST(count(DISTINCT content_id) AS BIGINT) AS total_content FROM c GROUP BY 1",
+        "title_totals": head + "SELECT content_type, CAST(sum(vote_count) AS BIGINT) AS total_votes, CAST(sum(budget) AS BIGINT) AS total_budget, "
+        "CAST(sum(revenue) AS BIGINT) AS total_revenue FROM c GROUP BY 1",
+        "roi": head + "SELECT content_type, CASE WHEN sum(budget) <> 0 THEN (CAST(sum(coalesce(revenue, 0)) AS DOUBLE) - sum(budget)) / sum(budget) END AS roi FROM c GROUP BY 1",
+        "quick_watch": by_type_count("runtime_minutes IS NOT NULL AND runtime_minutes <= 90 AND average_rating >= 7", "quick_watch"),
+        "global_reach": by_type_count("revenue >= 500000000", "global_reach"),
+        "oncoming": by_type_count(f"{VALID_DATE_SQL.format(x='release_date')} > L.d", "oncoming"),
+        "binge_worthy": by_type_count(
+            "avg_episode_runtime > 0 AND avg_episode_runtime <= 45 AND series_runtime > 0 AND series_runtime <= 480 AND average_rating >= 7",
+            "binge_worthy"),
+        "risers": head + ", rose AS (SELECT DISTINCT content_id FROM today WHERE rank_change < 0) "
+        "SELECT content_type, CAST(nullif(count(DISTINCT rose.content_id), 0) AS BIGINT) AS risers FROM c LEFT JOIN rose USING (content_id) GROUP BY 1",
+        "series_runtime": per_title("series_runtime"),
+        "avg_episode_runtime": per_title("avg_episode_runtime"),
+        "avg_series_score": per_title("avg_series_score"),
+        "episode_votes": per_title("episode_votes"),
+        "air_date_range": per_title("earliest_air_date, latest_air_date"),
+        "typewise_score": per_title("CASE WHEN upper(content_type) LIKE '%MOVIE%' THEN 'Movie' ELSE 'TV-Series' END AS type_label, "
+                                    "CASE WHEN upper(content_type) LIKE '%MOVIE%' THEN average_rating ELSE avg_series_score END AS typewise_score"),
+        "network_count": head + f", n AS (SELECT network_id, count(*) AS k FROM ({g['bridge_network']}) b GROUP BY 1) "
+        f"SELECT d.network_id, CAST(coalesce(n.k, 0) AS BIGINT) AS network_count FROM ({g['dim_network']}) d LEFT JOIN n USING (network_id)",
+        "company_count": head + f", n AS (SELECT content_id, count(*) AS k, count(DISTINCT company_id) AS dk FROM ({g['bridge_company']}) b GROUP BY 1) "
+        "SELECT c.content_id, CAST(CASE WHEN n.dk = 1 THEN n.k END AS BIGINT) AS company_count FROM c LEFT JOIN n USING (content_id)",
+        "genre_list": names("bridge_genre", None, None, "genre_name", "genres", None),
+        "interest_list": names("bridge_interest", None, None, "interest_name", "sub_genres", None),
+        "top_networks": names("bridge_network", "dim_network", "network_id", "network_name", "networks", 3),
+        "top_companies": names("bridge_company", "dim_company", "company_id", "company_name", "production_companies", 3),
+        "top_cast": head + f", cr AS (SELECT b.content_id, b.order_no, p.person_name FROM ({g['bridge_person']}) b JOIN ({g['dim_person']}) p USING (person_id) "
+        "WHERE lower(b.role_type) IN ('actor', 'actress') AND b.order_no IS NOT NULL), "
+        "rk AS (SELECT *, rank() OVER (PARTITION BY content_id ORDER BY order_no) AS r FROM cr), "
+        "lst AS (SELECT content_id, string_agg(person_name, ', ' ORDER BY order_no, person_name) AS cast FROM rk WHERE r <= 3 GROUP BY 1) "
+        "SELECT c.content_id, lst.cast FROM c LEFT JOIN lst USING (content_id)",
+        "popularity_trend": head + "SELECT f.load_date, c.content_type, CAST(sum(f.popularity) AS DECIMAL(20,2)) AS popularity "
+        "FROM fact f LEFT JOIN c USING (content_id) GROUP BY 1, 2",
+        "date_rollup": f"SELECT CASE grouping(year, quarter, month, day) WHEN 0 THEN 'day' WHEN 1 THEN 'month' WHEN 3 THEN 'quarter' "
+        f"WHEN 7 THEN 'year' ELSE 'all' END AS level, year, quarter, month, day, CAST(sum(popularity) AS DECIMAL(20,2)) AS popularity "
+        f"FROM (SELECT CAST(year(load_date) AS INTEGER) AS year, CAST(quarter(load_date) AS INTEGER) AS quarter, "
+        f"CAST(month(load_date) AS INTEGER) AS month, load_date AS day, popularity FROM ({fact}) f) x GROUP BY ROLLUP (year, quarter, month, day)",
+        "popularity_previous": head + ", b AS (SELECT content_id, load_date, popularity FROM fact, L WHERE load_date < L.d), "
+        "m AS (SELECT content_id, max(load_date) AS previous_date FROM b GROUP BY 1) "
+        "SELECT m.content_id, m.previous_date, max(b.popularity) AS popularity_previous FROM m JOIN b ON b.content_id = m.content_id "
+        "AND b.load_date = m.previous_date GROUP BY 1, 2",
+        "type_rank_today": type_today,
+        "type_rank_previous": type_prev,
+        "type_rank_change": change,
+        "hidden_gems_rank": head + ", gems AS (SELECT content_id, CAST(dense_rank() OVER (ORDER BY coalesce(vote_count, 0)) AS INTEGER) AS hidden_gems_rank "
+        "FROM c WHERE average_rating >= 7) SELECT c.content_id, gems.hidden_gems_rank FROM c LEFT JOIN gems USING (content_id)",
+        "genre_slice_totals": head + f", pairs AS (SELECT DISTINCT genre_name, content_id FROM ({g['bridge_genre']}) b), "
+        "tp AS (SELECT content_id, sum(popularity) AS p FROM today GROUP BY 1), "
+        "s AS (SELECT pairs.genre_name, count(DISTINCT pairs.content_id) AS total_content, CAST(sum(tp.p) AS DECIMAL(20,2)) AS popularity_today, "
+        "CAST(sum(c.vote_count) AS BIGINT) AS total_votes FROM pairs LEFT JOIN tp USING (content_id) LEFT JOIN c USING (content_id) GROUP BY 1) "
+        f"SELECT d.genre_name, CAST(coalesce(s.total_content, 0) AS BIGINT) AS total_content, s.popularity_today, s.total_votes "
+        f"FROM ({g['dim_genre']}) d LEFT JOIN s ON d.genre_name IS NOT DISTINCT FROM s.genre_name",
+        "conform_titles": head + f"SELECT content_id, content_type, primary_title, {VALID_DATE_SQL.format(x='release_date')} AS release_date, "
+        "upper(original_language) AS original_language FROM c",
+        "conform_credits": f"SELECT content_id, person_id, role_type, order_no, "
+        f"list_aggr(list_transform(string_split(replace(role_type, '_', ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), 'string_agg', ' ') AS role_label, "
+        f"array_to_string(character_names, ', ') AS characters_text FROM ({g['bridge_person']}) b",
+        "release_countdown": release,
+        "episode_labels": f"SELECT episode_key, content_id, season_number, type_display FROM ({labelled}) x",
+        "episode_profile": f"SELECT episode_key, {DURATION_SQL.format(m='runtime_minutes')} AS runtime_display, type_display, "
+        f"strftime({VALID_DATE_SQL.format(x='air_date')}, '%d-%m-%Y') AS air_date_label FROM ({labelled}) x",
+        "season_order": f"SELECT season_key, content_id, name, CAST(row_number() OVER (PARTITION BY content_id ORDER BY season_number NULLS LAST, season_key) AS INTEGER) AS ordinal, "
+        f"strftime({VALID_DATE_SQL.format(x='air_date')}, '%d-%m-%Y') AS air_date_label, "
+        f"CASE WHEN length(overview) >= 300 THEN substr(overview, 1, 300) || '..' ELSE overview END AS overview_short FROM ({g['dim_season']}) s",
+        "leaderboard": f"WITH t AS ({type_today}), ch AS ({change}), c AS ({g['dim_content']}) "
+        "SELECT t.content_id, t.content_type, c.primary_title, t.type_rank_today, ch.type_rank_change, ch.movement_label "
+        "FROM t JOIN c USING (content_id) LEFT JOIN ch USING (content_id) WHERE t.type_rank_today <= 10",
+        "title_details": f"WITH c AS ({g['dim_content']}), s AS ({g['dim_season']}), e AS ({g['dim_episode']}) "
+        "SELECT c.content_id, c.primary_title, s.season_key, s.season_number, s.name AS season_name, e.episode_key, e.episode_number, "
+        "e.primary_title AS episode_title FROM c LEFT JOIN s ON s.content_id = c.content_id LEFT JOIN e ON e.season_key = s.season_key "
+        "WHERE c.content_id IN ('tt9000000001')",
+        "with_calendar": f"SELECT f.load_date, f.content_id, CASE WHEN f.load_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN CAST(year(f.load_date) AS INTEGER) END AS year, "
+        "CASE WHEN f.load_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN monthname(f.load_date) END AS month_name, "
+        f"CASE WHEN f.load_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN CAST(dayofweek(f.load_date) + 1 AS INTEGER) END AS weekday FROM ({fact}) f",
+    }
