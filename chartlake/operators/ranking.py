@@ -23,18 +23,55 @@ from chartlake.schemas import FACT_COLUMNS
 LEAVER_CHANGE = 999
 
 
-def daily_rank(snapshot: DataFrame) -> DataFrame:
+# Largest chart day, in rows, that is ranked inside one window partition.
+MAX_WINDOW_ROWS = 5_000_000
+
+
+def _rank_order() -> list:
+    return [F.col("load_date").asc(), F.col("popularity").desc_nulls_last(), F.col("content_id").asc()]
+
+
+def daily_rank(snapshot: DataFrame, max_window_rows: int | None = MAX_WINDOW_ROWS) -> DataFrame:
     """Rank each day's titles 1..N by popularity descending, nulls last, ties by id.
 
-    Films and series are ranked together. The window is partitioned by day; after
-    the snapshot has collapsed readings, a day holds one row per charted title.
+    Films and series are ranked together. Days up to ``max_window_rows`` rows are
+    ranked in a window per day. When the largest day is bigger (checked with one
+    small aggregate), ``ranged_daily_rank`` numbers rows across many tasks instead.
+    ``None`` skips the check and always uses the window.
     """
-    w = Window.partitionBy("load_date").orderBy(F.col("popularity").desc_nulls_last(), F.col("content_id").asc())
-    return (
-        snapshot.select("load_date", F.col("id").alias("content_id"), "popularity")
-        .withColumn("rank", F.row_number().over(w).cast("int"))
-        .select("load_date", "content_id", "rank", "popularity")
-    )
+    keyed = snapshot.select("load_date", F.col("id").alias("content_id"), "popularity")
+    if max_window_rows is not None:
+        largest = keyed.groupBy("load_date").count().agg(F.max("count")).first()[0] or 0
+        if largest > max_window_rows:
+            return ranged_daily_rank(keyed)
+    w = Window.partitionBy("load_date").orderBy(*_rank_order()[1:])
+    return keyed.withColumn("rank", F.row_number().over(w).cast("int")).select("load_date", "content_id", "rank", "popularity")
+
+
+def ranged_daily_rank(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Daily ranks for days too large for one task: a distributed row numbering.
+
+    Rows are range-partitioned and sorted on (day, popularity desc, id), so a day,
+    and even a block of equal popularity, spreads over many tasks. The sorted rows
+    are checkpointed (the numbering reads them twice and must see the same
+    partitions), each task's rows per day are counted, and a running sum over that
+    small table (partitions plus days rows, broadcast) gives every task its offset.
+    """
+    spark = keyed.sparkSession
+    from chartlake.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    ordered = keyed.repartitionByRange(n, *_rank_order()).sortWithinPartitions(*_rank_order())
+    tagged = ordered.select(
+        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
+    ).checkpoint(eager=True)
+    counts = tagged.groupBy("_pid", "load_date").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
+    before = Window.partitionBy("load_date").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    ranked = tagged.join(F.broadcast(offsets), ["_pid", "load_date"])
+    rank = (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("int")
+    return ranked.select("load_date", "content_id", rank.alias("rank"), "popularity")
 
 
 def day_runs(days: DataFrame) -> DataFrame:

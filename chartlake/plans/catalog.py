@@ -401,3 +401,15 @@ def load_model(spark: SparkSession, root: str) -> DataFrame:
     m = model.load_model(spark, out + "/gold", out + "/fact_popularity")
     m.register()
     return jobs.model_inventory(spark, m)
+
+
+def fetch_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The fetch-with-retry logic replayed over the recorded fetch tables.
+
+    Every title, secondary id and season key is looked up; attempt ``i`` gets the
+    key's ``i``-th recorded answer, so the result shows which keys a five-attempt
+    fetch would have resolved and how many attempts each took.
+    """
+    from chartlake.sources.fetch import replay_recorded
+
+    return replay_recorded(model.all_fetches(spark, root))

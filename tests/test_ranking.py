@@ -185,3 +185,20 @@ def test_one_day_in_closed_form_equals_history_for_every_day(spark, sf001):
     for d in days_to_check:
         got = _rows(ranking.fact_of_day(ranked, F.lit(d).cast("date")))
         assert got == [r for r in history if r[0] == d], d
+
+
+def test_ranged_rank_equals_window_rank(spark, sf001):
+    snap = catalog.daily_snapshot(spark, sf001)
+    window = sorted(tuple(r) for r in ranking.daily_rank(snap, max_window_rows=None).collect())
+    ranged = sorted(tuple(r) for r in ranking.daily_rank(snap, max_window_rows=0).collect())
+    assert ranged == window
+
+
+def test_ranged_rank_spreads_one_huge_tie(spark):
+    # Made-up day where most titles share one popularity value.
+    rows = [(D(2024, 1, 1), f"t{i:04d}", 5 if i % 10 else 7) for i in range(2000)] + [(D(2024, 1, 2), "x", None)]
+    snap = _snapshot(spark, rows)
+    keyed = snap.select("load_date", F.col("id").alias("content_id"), "popularity")
+    ranged = sorted(tuple(r) for r in ranking.ranged_daily_rank(keyed, partitions=16).collect())
+    window = sorted(tuple(r) for r in ranking.daily_rank(snap, max_window_rows=None).collect())
+    assert ranged == window
