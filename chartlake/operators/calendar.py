@@ -57,3 +57,23 @@ def with_calendar(df: DataFrame, col: str, cal: DataFrame, attrs: list[str]) ->
     """
     picked = cal.select(F.col("date").alias("_cal_date"), *attrs)
     return df.join(F.broadcast(picked), F.to_date(df[col]) == picked["_cal_date"], "left").drop("_cal_date")
+
+
+DATE_LEVELS = {0: "day", 1: "month", 3: "quarter", 7: "year", 15: "all"}
+
+
+def date_rollup(df: DataFrame, col: str, aggs: list) -> DataFrame:
+    """Aggregates at year, quarter, month and day of a date column, with subtotals.
+
+    ``level`` names the grain of each row (``day``, ``month``, ``quarter``, ``year``,
+    ``all``); columns finer than the level are null. One ``rollup`` computes every
+    level in one shuffle.
+    """
+    d = F.to_date(F.col(col))
+    keyed = df.select(
+        F.year(d).alias("year"), F.quarter(d).alias("quarter"), F.month(d).alias("month"), d.alias("day"), "*"
+    )
+    rolled = keyed.rollup("year", "quarter", "month", "day").agg(*aggs, F.grouping_id().alias("_g"))
+    level = F.coalesce(*[F.when(F.col("_g") == g, F.lit(name)) for g, name in DATE_LEVELS.items()])
+    return rolled.select(level.alias("level"), "year", "quarter", "month", "day", *[c for c in rolled.columns if c not in
+                                                                                   ("year", "quarter", "month", "day", "_g")])

@@ -200,3 +200,22 @@ WITH d AS (
 SELECT d.chart_date, d.id, d.type, l.secondary_id
 FROM d LEFT JOIN ({SECONDARY_LOOKUP_SQL}) l ON lower(trim(d.id)) = l.id_key
 """
+
+
+def union_charts(movies: DataFrame, series: DataFrame) -> DataFrame:
+    """Both most-popular lists in one table; duplicates (titles on both lists) are kept."""
+    return movies.unionByName(series)
+
+
+def popularity_snapshot(ids: DataFrame, found: DataFrame, run_ts) -> DataFrame:
+    """Raw popularity rows of one run: ``id, type, secondary_id, popularity, loaded_at``.
+
+    ``ids`` are the charted titles with their secondary ids, ``found`` the secondary
+    lookups that answered (``secondary_id, popularity``); titles whose lookup failed
+    are dropped. Every row carries the one run time as ISO-8601 UTC text.
+    """
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.lit(run_ts).cast("timestamp").cast("timestamp_ntz"))
+    stamp = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    return ids.join(found, "secondary_id").select(
+        "id", "type", "secondary_id", F.col("popularity").cast("double"), stamp.alias("loaded_at")
+    )

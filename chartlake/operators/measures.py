@@ -105,22 +105,10 @@ def popularity_trend(m) -> DataFrame:
 
 def date_rollup(m) -> DataFrame:
     """Popularity of the fact at day, month, quarter, year and overall levels."""
-    f = m.fact.select(
-        F.year("load_date").alias("year"),
-        F.quarter("load_date").alias("quarter"),
-        F.month("load_date").alias("month"),
-        F.col("load_date").alias("day"),
-        "popularity",
-    )
-    rolled = f.rollup("year", "quarter", "month", "day").agg(
-        F.sum("popularity").cast(SUM_POPULARITY).alias("popularity"),
-        F.grouping_id().alias("_g"),
-    )
-    level = (
-        F.when(F.col("_g") == 0, "day").when(F.col("_g") == 1, "month").when(F.col("_g") == 3, "quarter")
-        .when(F.col("_g") == 7, "year").otherwise("all")
-    )
-    return rolled.select(level.alias("level"), "year", "quarter", "month", "day", "popularity")
+    from chartlake.operators.calendar import date_rollup as rollup
+
+    return rollup(m.fact.select("load_date", "popularity"), "load_date",
+                  [F.sum("popularity").cast(SUM_POPULARITY).alias("popularity")])
 
 
 def popularity_previous(m) -> DataFrame:

@@ -181,3 +181,67 @@ def title_details(m, ids: list[str]) -> DataFrame:
     return rows.select(
         "content_id", "primary_title", "season_key", "season_number", "season_name", "episode_key", "episode_number", "episode_title"
     )
+
+
+# Display names of the reporting model's columns, per table.
+DISPLAY_NAMES = {
+    "dim_content": {
+        "content_type": "Type", "primary_title": "Title", "original_title": "Original Title", "overview": "Overview",
+        "release_date": "Release Date", "runtime_minutes": "Runtime (Min.)", "status": "Status",
+        "original_language": "Language", "trailer": "Trailer", "content_poster": "Poster", "average_rating": "Score",
+        "vote_count": "Total Vote", "content_homepage": "Homepage", "tagline": "Tagline", "budget": "Budget",
+        "revenue": "Revenue",
+    },
+    "dim_episode": {
+        "air_date": "Air Date", "average_rating": "Score", "episode_number": "Episode No", "season_number": "Season No.",
+        "primary_title": "Title", "original_title": "Original Title", "runtime_minutes": "Runtime (Min.)",
+        "still_path": "Poster", "vote_count": "Total Vote", "episode_type": "Episode Type",
+    },
+    "dim_season": {
+        "air_date": "Air Date", "episode_count": "Total Episodes", "name": "Name", "overview": "Overview",
+        "poster_path": "Poster", "season_number": "Season No.",
+    },
+    "dim_person": {"person_name": "Name", "person_homepage": "Homepage", "person_poster": "Poster"},
+    "dim_company": {"company_name": "Prod. Companies", "company_poster": "Poster"},
+    "dim_network": {"network_name": "Networks", "network_poster": "Poster"},
+    "dim_genre": {"genre_name": "Genres"},
+    "dim_interest": {"interest_name": "Sub Genres"},
+    "fact_popularity": {"popularity": "Popularity", "rank": "Rank", "rank_change": "Rank Change"},
+}
+
+
+def conform(m, display_names: bool = False):
+    """The model as the reporting layer imports it.
+
+    Release, air and load dates become dates (only valid ``yyyy-MM-dd`` text), the
+    language is upper-cased, credits get readable roles and character text; with
+    ``display_names`` the columns take their report names.
+    """
+    from chartlake.plans.model import Model, Tables
+
+    t = Tables({name: (lambda n=name: m.tables[n]) for name in m.tables})
+    t["dim_content"] = lambda: m.dim_content.withColumns({
+        "release_date": valid_date("release_date"), "original_language": F.upper("original_language"),
+    })
+    t["dim_episode"] = lambda: m.dim_episode.withColumn("air_date", valid_date("air_date"))
+    t["dim_season"] = lambda: m.dim_season.withColumn("air_date", valid_date("air_date"))
+    t["bridge_person"] = lambda: m.bridge_person.withColumns({
+        "role_type": role_label("role_type"), "character_names": characters_text("character_names"),
+    })
+    if display_names:
+        plain = t
+        t = Tables({name: (lambda n=name: plain[n]) for name in plain})
+        for name, renames in DISPLAY_NAMES.items():
+            if name in plain:
+                t[name] = lambda n=name, r=renames: plain[n].withColumnsRenamed(r)
+    return Model(t, parent=m.parent, predicates=m.predicates)
+
+
+def sort_by_value(df: DataFrame, label: str, value: str, partition: list | None = None) -> DataFrame:
+    """Order a label by its numeric companion and emit the 1-based ordinal of that order.
+
+    Runtime labels sort by minutes and season names by season number; with
+    ``partition`` the ordinal restarts per group.
+    """
+    w = Window.partitionBy(*(partition or [])).orderBy(F.col(value).asc_nulls_last(), F.col(label))
+    return df.withColumn(f"{label}_order", F.dense_rank().over(w).cast("int"))

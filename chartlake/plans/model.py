@@ -182,12 +182,20 @@ def fact_from_raw(spark: SparkSession, root: str) -> DataFrame:
 class Model:
     """The fourteen gold tables that measures read, by name."""
 
-    def __init__(self, tables: Mapping, staging: "Staging | None" = None):
+    def __init__(self, tables: Mapping, staging: "Staging | None" = None, parent: "Model | None" = None,
+                 predicates: dict | None = None):
         self.tables = tables
         self.staging = staging
+        self.parent = parent
+        self.predicates = predicates or {}
+
+    @property
+    def root(self) -> "Model":
+        """The unsliced model (itself when not sliced)."""
+        return self.parent.root if self.parent is not None else self
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_") or name in ("tables", "staging"):
+        if name.startswith("_") or name in ("tables", "staging", "parent", "predicates"):
             raise AttributeError(name)
         try:
             return self.tables[name]
@@ -199,8 +207,8 @@ class Model:
         return self.tables["fact_popularity"]
 
     def latest(self) -> F.Column:
-        """The greatest load date of the whole fact, as a scalar subquery."""
-        return self.fact.agg(F.max("load_date")).scalar()
+        """The greatest load date of the whole (unsliced) fact, as a scalar subquery."""
+        return self.root.fact.agg(F.max("load_date")).scalar()
 
     def register(self, prefix: str = "") -> None:
         """Expose every table as a temporary view for SQL."""
@@ -261,3 +269,69 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
         m.staging = read_staging(spark, f"{out}/staging")
         _BUILT[key] = m
     return _BUILT[key]
+
+
+# Bridge, its dimension and the dimension column each slicing predicate filters on.
+SLICE_BRIDGES = {
+    "genres": ("bridge_genre", "dim_genre", "genre_name"),
+    "interests": ("bridge_interest", "dim_interest", "interest_name"),
+    "networks": ("bridge_network", "dim_network", "network_name"),
+    "companies": ("bridge_company", "dim_company", "company_name"),
+    "persons": ("bridge_person", "dim_person", "person_name"),
+}
+SLICE_KEYS = {"genres": "genre_name", "interests": "interest_name", "networks": "network_id",
+              "companies": "company_id", "persons": "person_id"}
+
+
+def slice_model(m: Model, genres=None, interests=None, networks=None, companies=None, persons=None,
+                titles=None, types=None, dates=None) -> Model:
+    """The model restricted the way a report filter restricts it.
+
+    Each predicate is a list of values (names for genres, interests, networks,
+    companies and persons; ids for titles; content types; load dates, or a
+    ``(first, last)`` pair of dates). Predicates on different tables intersect: the
+    chosen titles are those meeting all of them, found with semi joins, so no title
+    is counted twice. The fact, seasons, episodes and bridges keep only the chosen
+    titles; the people and companies left are those linked to them. ``latest`` and
+    other measures that ignore filters read the unsliced ``root``.
+    """
+    spark = m.dim_content.sparkSession
+    chosen = m.dim_content.select("content_id")
+    preds = dict(genres=genres, interests=interests, networks=networks, companies=companies, persons=persons)
+    for name, values in preds.items():
+        if values is None:
+            continue
+        bridge, dim, col = SLICE_BRIDGES[name]
+        key = SLICE_KEYS[name]
+        picked = m.tables[dim].filter(F.col(col).isin(list(values))).select(key)
+        linked = m.tables[bridge].join(picked, key, "left_semi").select("content_id")
+        chosen = chosen.join(linked, "content_id", "left_semi")
+    if titles is not None:
+        chosen = chosen.filter(F.col("content_id").isin(list(titles)))
+    if types is not None:
+        chosen = chosen.join(m.dim_content.filter(F.col("content_type").isin(list(types))), "content_id", "left_semi")
+    fact = m.fact
+    if dates is not None:
+        if isinstance(dates, tuple) and len(dates) == 2:
+            fact = fact.filter(F.col("load_date").between(F.lit(dates[0]).cast("date"), F.lit(dates[1]).cast("date")))
+        else:
+            fact = fact.filter(F.col("load_date").isin(list(dates)))
+        chosen = chosen.join(fact.select("content_id"), "content_id", "left_semi")
+
+    def keep(df: DataFrame) -> DataFrame:
+        return df.join(chosen, "content_id", "left_semi")
+
+    t = Tables({})
+    t["dim_content"] = lambda: keep(m.dim_content)
+    t["fact_popularity"] = lambda: keep(fact)
+    t["dim_season"] = lambda: keep(m.dim_season)
+    t["dim_episode"] = lambda: m.dim_episode.join(t["dim_season"].select("season_key"), "season_key", "left_semi")
+    for bridge in ("bridge_genre", "bridge_interest", "bridge_network", "bridge_company", "bridge_person"):
+        t[bridge] = lambda b=bridge: keep(m.tables[b])
+    t["dim_genre"] = lambda: m.dim_genre
+    t["dim_interest"] = lambda: m.dim_interest
+    t["dim_network"] = lambda: m.dim_network
+    t["dim_company"] = lambda: m.dim_company.join(t["bridge_company"].select("company_id"), "company_id", "left_semi")
+    t["dim_person"] = lambda: m.dim_person.join(t["bridge_person"].select("person_id"), "person_id", "left_semi")
+    predicates = {k: v for k, v in dict(preds, titles=titles, types=types, dates=dates).items() if v is not None}
+    return Model(t, parent=m, predicates=predicates)

@@ -7,6 +7,7 @@ empty table; every other failure (corrupt file, permission, schema clash) is rai
 from __future__ import annotations
 
 import os
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,14 @@ from pyspark.sql import types as T
 from chartlake import schemas
 
 
+@dataclass
+class WriteCount:
+    """Where a table was written and how many rows."""
+
+    location: str
+    rows: int
+
+
 def _schema(schema) -> T.StructType:
     if isinstance(schema, T.StructType):
         return schema
