@@ -413,3 +413,16 @@ def fetch_payloads(spark: SparkSession, root: str) -> DataFrame:
     from chartlake.sources.fetch import replay_recorded
 
     return replay_recorded(model.all_fetches(spark, root))
+
+
+def upsert_dimensions(spark: SparkSession, root: str, since: str = "2026-08-01 00:00:00") -> DataFrame:
+    """Dimensions built from documents fetched up to ``since``, then merged with the later fetches.
+
+    Both builds stamp titles with the same run time (the latest fetch), so the merged
+    tables equal a full rebuild. Returns the merged title dimension.
+    """
+    run_ts = model.all_fetches(spark, root).agg(F.max("fetched_at")).first()[0]
+    stored = scratch_path(spark, "stored-gold")
+    jobs.enrich_titles(spark, root, f"{stored}/staging", run_ts, fetched_until=since)
+    jobs.build_star_schema(spark, f"{stored}/staging", f"{stored}/gold")
+    return jobs.upsert_dimensions(spark, root, stored, since, scratch_path(spark, "merged-gold"), run_ts)

@@ -86,14 +86,14 @@ def land_content_ids(spark: SparkSession, raw_root: str, out_path: str, days: li
 
 # ---------------------------------------------------------------- enrichment
 
-def enrich_titles(spark: SparkSession, raw_root: str, staging_root: str, run_ts=None) -> dict[str, int]:
+def enrich_titles(spark: SparkSession, raw_root: str, staging_root: str, run_ts=None, fetched_until=None) -> dict[str, int]:
     """Write the nine staging tables from content ids and fetched documents.
 
     Documents are parsed once: the parsed frame is checkpointed to the session's
     checkpoint folder and every staging table is derived from it. Every table is
     overwritten on every run, also when empty. Returns row counts per table.
     """
-    inp = model.inputs_from_raw(spark, raw_root)
+    inp = model.inputs_from_raw(spark, raw_root, fetched_until)
     docs = inp.docs.checkpoint(eager=True)
     current = inp.current.checkpoint(eager=True)
     inp = model.Inputs(inp.entries, inp.ids, inp.validated, current, docs)
@@ -232,3 +232,95 @@ def model_inventory(spark: SparkSession, m) -> DataFrame:
     """Every registered model table with its row count, through SQL over the views."""
     parts = [f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in m.tables]
     return spark.sql(" UNION ALL ".join(parts))
+
+
+# ---------------------------------------------------------------- incremental merge
+
+STAGING_KEYS = {
+    "content_detail": "content_id", "content_person": "content_id", "content_production": "content_id",
+    "content_network": "content_id", "content_genre": "content_id", "content_interest": "content_id",
+    "content_season": "content_id", "content_episode": "content_id", "content_error": "content_id",
+}
+
+
+def touched_titles(validated: DataFrame, batch: DataFrame) -> DataFrame:
+    """Titles whose primary, secondary or season documents appear in a batch of fetches."""
+    valid = validated.select("content_id", "secondary_id")
+    by_primary = batch.filter(F.col("source") == "primary").select(F.col("key").alias("content_id"))
+    by_secondary = batch.filter(F.col("source") == "secondary").select(F.col("key").alias("secondary_id"))
+    by_season = batch.filter(F.col("source") == "season").select(
+        F.substring_index(F.col("key"), "/season/", 1).alias("secondary_id")
+    )
+    seconds = by_secondary.unionByName(by_season)
+    return (
+        valid.join(by_primary, "content_id", "left_semi").select("content_id")
+        .unionByName(valid.join(seconds, "secondary_id", "left_semi").select("content_id"))
+        .distinct()
+    )
+
+
+def upsert_dimensions(spark: SparkSession, raw_root: str, stored_root: str, since, out_root: str, run_ts) -> DataFrame:
+    """Merge documents fetched after ``since`` into stored staging, dimensions and bridges.
+
+    ``stored_root`` holds ``staging/`` and ``gold/`` built from documents fetched at
+    or before ``since``. Only titles touched by the batch are re-enriched (their
+    documents parsed again, against every fetch); their staging rows replace the
+    stored ones. Per-title dimensions (titles, seasons, episodes) and bridges keep
+    every untouched title's rows; shared dimensions (people, companies, networks,
+    genres, interests) are recomputed only for keys that touched titles mention,
+    from the merged staging. The result equals a full rebuild stamped with the same
+    ``run_ts``. Writes a new version under ``out_root`` and returns its ``dim_content``.
+    """
+    inp = model.inputs_from_raw(spark, raw_root)
+    batch = model.all_fetches(spark, raw_root).filter(F.col("fetched_at") > F.lit(since).cast("timestamp"))
+    touched = touched_titles(inp.validated.filter("is_valid"), batch).checkpoint(eager=True)
+    docs = inp.docs.join(touched, "content_id", "left_semi")
+    validated = inp.validated.join(touched, "content_id", "left_semi")
+    fresh = model.staging_from_inputs(model.Inputs(inp.entries, inp.ids, validated, inp.current, docs), run_ts)
+    stored = model.read_staging(spark, f"{stored_root}/staging")
+    counts = {}
+    for name in model.STAGING_NAMES:
+        kept = getattr(stored, name).join(touched, STAGING_KEYS[name], "left_anti")
+        merged = kept.unionByName(getattr(fresh, name).select(*getattr(stored, name).columns))
+        path = table_path(f"{out_root}/staging", name)
+        counts[name] = _observed_write(merged, name, lambda d, o, p=path: write_overwrite(d, p, o))
+    new_stg = model.read_staging(spark, f"{out_root}/staging")
+    old_gold = model.load_model(spark, f"{stored_root}/gold").tables
+    rebuilt = model.gold_tables(new_stg)
+
+    def per_title(name: str) -> DataFrame:
+        kept = old_gold[name].join(touched, "content_id", "left_anti")
+        return kept.unionByName(rebuilt[name].join(touched, "content_id", "left_semi"))
+
+    def shared(name: str, key: str, staging_name: str) -> DataFrame:
+        old_keys = getattr(stored, staging_name).join(touched, "content_id", "left_semi").select(key)
+        new_keys = getattr(fresh, staging_name).select(key)
+        affected = old_keys.unionByName(new_keys).distinct()
+        kept = old_gold[name].join(affected, old_gold[name][key].eqNullSafe(affected[key]), "left_anti")
+        return kept.unionByName(rebuilt[name].join(affected, rebuilt[name][key].eqNullSafe(affected[key]), "left_semi"))
+
+    merged_gold = {
+        "dim_content": per_title("dim_content"),
+        "dim_season": per_title("dim_season"),
+        "dim_episode": per_title("dim_episode"),
+        "dim_person": shared("dim_person", "person_id", "content_person"),
+        "dim_company": shared("dim_company", "company_id", "content_production"),
+        "dim_network": shared("dim_network", "network_id", "content_network"),
+        "dim_genre": shared("dim_genre", "genre_name", "content_genre"),
+        "dim_interest": shared("dim_interest", "interest_name", "content_interest"),
+    }
+    for name in DIMENSIONS:
+        write_overwrite(merged_gold[name], table_path(f"{out_root}/gold", name))
+    dims = model.load_model(spark, f"{out_root}/gold").tables
+    bridges = {
+        "bridge_genre": star.bridge_genre(new_stg.content_genre, dims["dim_content"], dims["dim_genre"]),
+        "bridge_person": star.bridge_person(new_stg.content_person, dims["dim_content"], dims["dim_person"]),
+        "bridge_company": star.bridge_company(new_stg.content_production, dims["dim_content"], dims["dim_company"]),
+        "bridge_interest": star.bridge_interest(new_stg.content_interest, dims["dim_content"], dims["dim_interest"]),
+        "bridge_network": star.bridge_network(new_stg.content_network, dims["dim_content"], dims["dim_network"]),
+    }
+    for name in BRIDGES:
+        kept = old_gold[name].join(touched, "content_id", "left_anti")
+        write_overwrite(kept.unionByName(bridges[name].join(touched, "content_id", "left_semi")),
+                        table_path(f"{out_root}/gold", name))
+    return read_table(spark, table_path(f"{out_root}/gold", "dim_content"), schemas.GOLD["dim_content"])

@@ -44,20 +44,27 @@ def chart_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return entries, read_raw(spark, root, "id_links")
 
 
-def all_fetches(spark: SparkSession, root: str) -> DataFrame:
-    """The three fetch tables tagged with their source."""
-    return (
+def all_fetches(spark: SparkSession, root: str, fetched_until=None) -> DataFrame:
+    """The three fetch tables tagged with their source, optionally as known at a time."""
+    fetches = (
         tag_payloads(read_raw(spark, root, "title_docs"), "primary", "id")
         .unionByName(tag_payloads(read_raw(spark, root, "detail_docs"), "secondary", "secondary_id"))
         .unionByName(tag_payloads(read_raw(spark, root, "season_docs"), "season", "doc_key"))
     )
+    if fetched_until is not None:
+        fetches = fetches.filter(F.col("fetched_at") <= F.lit(fetched_until).cast("timestamp"))
+    return fetches
 
 
-def inputs_from_raw(spark: SparkSession, root: str) -> Inputs:
+def inputs_from_raw(spark: SparkSession, root: str, fetched_until=None) -> Inputs:
+    """Chart entries, content ids, validation, current documents and parsed documents.
+
+    ``fetched_until`` builds the inputs as they were known at that time.
+    """
     entries, links = chart_inputs(spark, root)
     ids = chart.content_ids(entries, links)
     validated = chart.validate_ids(ids)
-    current = current_payloads(all_fetches(spark, root))
+    current = current_payloads(all_fetches(spark, root, fetched_until))
     docs = documents.enriched_docs(validated, current)
     return Inputs(entries, ids, validated, current, docs)
 

@@ -152,3 +152,25 @@ def test_popularity_snapshot_keeps_found_titles(spark):
     found = spark.createDataFrame([("1", 12.5)], "secondary_id string, popularity double")
     rows = chart.popularity_snapshot(ids, found, dt.datetime(2026, 6, 1, 6, 12, 3)).collect()
     assert [(r.id, r.loaded_at) for r in rows] == [("tt1", "2026-06-01T06:12:03.000Z")]
+
+
+def test_upsert_equals_full_rebuild(spark, sf001):
+    from chartlake import schemas
+    from chartlake.plans import jobs
+    from chartlake.session import scratch_path
+    from chartlake.sources.tables import read_table, table_path
+    from tests.compare import normalized
+
+    since = "2026-07-15 00:00:00"
+    run_ts = model.all_fetches(spark, sf001).agg(F.max("fetched_at")).first()[0]
+    stored, merged, full = scratch_path(spark, "s"), scratch_path(spark, "m"), scratch_path(spark, "f")
+    jobs.enrich_titles(spark, sf001, f"{stored}/staging", run_ts, fetched_until=since)
+    jobs.build_star_schema(spark, f"{stored}/staging", f"{stored}/gold")
+    jobs.upsert_dimensions(spark, sf001, stored, since, merged, run_ts)
+    jobs.enrich_titles(spark, sf001, f"{full}/staging", run_ts)
+    jobs.build_star_schema(spark, f"{full}/staging", f"{full}/gold")
+    for name, ddl in schemas.GOLD.items():
+        a = read_table(spark, table_path(f"{merged}/gold", name), ddl)
+        b = read_table(spark, table_path(f"{full}/gold", name), ddl)
+        cols = a.columns
+        assert normalized([r.asDict() for r in a.collect()], cols) == normalized([r.asDict() for r in b.collect()], cols), name
