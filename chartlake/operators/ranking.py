@@ -221,6 +221,23 @@ def fact_of_day(ranked: DataFrame, day: F.Column) -> DataFrame:
     return active.unionByName(leaving).select(*FACT_COLUMNS)
 
 
+def chart_stays(ranked: DataFrame) -> DataFrame:
+    """Each title's stays on the chart: runs of consecutive days on which it was ranked.
+
+    Columns ``content_id, first_day, last_day, days, best_rank``. Consecutive days of a
+    title share ``load_date - row_number``; the window per title holds at most one row
+    per chart day.
+    """
+    w = Window.partitionBy("content_id").orderBy("load_date")
+    keyed = ranked.withColumn("_stay", F.date_sub(F.col("load_date"), F.row_number().over(w).cast("int")))
+    return keyed.groupBy("content_id", "_stay").agg(
+        F.min("load_date").alias("first_day"),
+        F.max("load_date").alias("last_day"),
+        F.count(F.lit(1)).alias("days"),
+        F.min("rank").alias("best_rank"),
+    ).drop("_stay")
+
+
 def chart_movers(fact: DataFrame) -> DataFrame:
     """Who rose, fell, held, joined and left on the latest day of the fact."""
     day = fact.filter(F.col("load_date") == fact.agg(F.max("load_date")).scalar())
@@ -295,3 +312,12 @@ def previous_day_sql(snapshot_sql: str) -> str:
 WITH f AS ({rank_history_sql(snapshot_sql)})
 SELECT content_id, rank AS prev_rank FROM f WHERE load_date = (SELECT max(load_date) FROM f) - 1
 """
+
+
+def chart_stays_sql(snapshot_sql: str) -> str:
+    return f"""
+WITH r AS ({daily_rank_sql(snapshot_sql)}),
+k AS (SELECT *, load_date - CAST(row_number() OVER (PARTITION BY content_id ORDER BY load_date) AS INTEGER) AS stay FROM r)
+SELECT content_id, min(load_date) AS first_day, max(load_date) AS last_day, count(*) AS days, min(rank) AS best_rank
+FROM k GROUP BY content_id, stay
+"""

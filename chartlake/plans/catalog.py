@@ -54,6 +54,11 @@ def rank_history(spark: SparkSession, root: str) -> DataFrame:
     return ranking.rank_history(daily_rank(spark, root))
 
 
+def chart_stays(spark: SparkSession, root: str) -> DataFrame:
+    """Every title's stays on the chart with their length and best rank."""
+    return ranking.chart_stays(daily_rank(spark, root))
+
+
 def _latest_day(spark: SparkSession, root: str):
     snap = daily_snapshot(spark, root)
     return snap, ranking.daily_rank(snap), ranking.day_value(snap)

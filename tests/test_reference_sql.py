@@ -20,6 +20,7 @@ CASES = {
     "rank_history": (catalog.rank_history, ranking.rank_history_sql(SNAP)),
     "previous_day": (catalog.previous_day, ranking.previous_day_sql(SNAP)),
     "chart_movers_latest": (catalog.chart_movers_latest, ranking.chart_movers_sql(SNAP)),
+    "chart_stays": (catalog.chart_stays, ranking.chart_stays_sql(SNAP)),
     "chart_entries": (catalog.chart_entries, chart.CHART_ENTRIES_SQL),
     "map_external_ids": (catalog.map_external_ids, chart.MAP_EXTERNAL_IDS_SQL),
     "content_ids": (catalog.content_ids, chart.CONTENT_IDS_SQL),
