@@ -145,9 +145,13 @@ def rank_history(ranked: DataFrame, seed: DataFrame | None = None, carry_leavers
 
 
 def day_value(snapshot: DataFrame, day=None) -> F.Column:
-    """The day to build: a given date, or the latest date of the snapshot as a scalar subquery."""
+    """The day to build as a date literal: a given date, or the latest date of the snapshot.
+
+    The latest date is one aggregated value read back once, so every later filter
+    is a literal that reaches scans and partition pruning.
+    """
     if day is None:
-        return snapshot.agg(F.max("load_date")).scalar()
+        day = snapshot.agg(F.max("load_date")).first()[0]
     if isinstance(day, str):
         day = _dt.date.fromisoformat(day)
     return F.lit(day).cast("date") if not isinstance(day, F.Column) else day
@@ -209,7 +213,7 @@ def fact_of_day(ranked: DataFrame, day: F.Column) -> DataFrame:
     leaver rows. A day without a snapshot has no rows.
     """
     runs = day_runs(ranked.select("load_date"))
-    start = runs.filter(F.col("load_date") == day).agg(F.max("run_start")).scalar()
+    start = F.lit(runs.filter(F.col("load_date") == day).agg(F.max("run_start")).first()[0]).cast("date")
     today = ranked.filter(F.col("load_date") == day)
     yesterday = ranked.filter(F.col("load_date") == F.date_sub(day, 1)).select(
         "content_id", F.col("rank").alias("prev_rank"), F.col("load_date").alias("prev_date")
@@ -238,9 +242,12 @@ def chart_stays(ranked: DataFrame) -> DataFrame:
     ).drop("_stay")
 
 
-def chart_movers(fact: DataFrame) -> DataFrame:
-    """Who rose, fell, held, joined and left on the latest day of the fact."""
-    day = fact.filter(F.col("load_date") == fact.agg(F.max("load_date")).scalar())
+def chart_movers(fact: DataFrame, single_day: bool = False) -> DataFrame:
+    """Who rose, fell, held, joined and left on the latest day of the fact.
+
+    With ``single_day`` the fact already holds one day and is used as it is.
+    """
+    day = fact if single_day else fact.filter(F.col("load_date") == fact.agg(F.max("load_date")).scalar())
     movement = (
         F.when(F.col("is_new_joiner"), F.lit("joined"))
         .when(F.col("is_leaver"), F.lit("left"))

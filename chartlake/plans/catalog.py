@@ -101,7 +101,7 @@ def chart_movers_latest(spark: SparkSession, root: str) -> DataFrame:
     Only the latest day's fact is built (in closed form), not the whole history.
     """
     _, ranked, day = _latest_day(spark, root)
-    return ranking.chart_movers(ranking.fact_of_day(ranked, day))
+    return ranking.chart_movers(ranking.fact_of_day(ranked, day), single_day=True)
 
 
 # ---------------------------------------------------------------- chart pages and ids

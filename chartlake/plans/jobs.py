@@ -198,7 +198,10 @@ def restate_fact(spark: SparkSession, landed: DataFrame, fact_path: str, from_da
     from_day = _dt.date.fromisoformat(from_day) if isinstance(from_day, str) else from_day
     snap = popularity.daily_snapshot(landed.filter(F.col("load_date") >= F.lit(from_day)))
     seed = read_fact(spark, fact_path).filter(F.col("load_date") == F.lit(from_day - _dt.timedelta(days=1)))
-    rows = ranking.rank_history(ranking.daily_rank(snap), seed=seed)
+    # The ranked snapshot is read twice (day runs and rows); checkpointing it scans
+    # the readings once and keeps the plan's lineage short.
+    ranked = ranking.daily_rank(snap).checkpoint(eager=True)
+    rows = ranking.rank_history(ranked, seed=seed)
     write_partitions(rows, fact_path, "load_date", ("content_id",))
     return read_fact(spark, fact_path).filter(F.col("load_date") >= F.lit(from_day))
 

@@ -271,7 +271,9 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
         out = scratch_path(spark, "model")
         jobs.enrich_titles(spark, root, f"{out}/staging", run_ts)
         jobs.build_star_schema(spark, f"{out}/staging", f"{out}/gold")
-        jobs.write_fact_history(spark, fact_from_raw(spark, root), f"{out}/fact_popularity")
+        landed = popularity.land_popularity(read_raw(spark, root, "popularity_pulls"))
+        ranked = ranking.daily_rank(popularity.daily_snapshot(landed)).checkpoint(eager=True)
+        jobs.write_fact_history(spark, ranking.rank_history(ranked), f"{out}/fact_popularity")
         m = load_model(spark, f"{out}/gold", f"{out}/fact_popularity")
         m.staging = read_staging(spark, f"{out}/staging")
         _BUILT[key] = m
