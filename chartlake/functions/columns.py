@@ -37,8 +37,17 @@ def valid_date(text) -> Column:
     return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def image_url(path, base: str = DEFAULT_IMAGE_BASE) -> Column:
-    """The image base followed by the path; null for a null or empty path."""
+# Image sizes the image service offers besides the default thumbnail width.
+IMAGE_SIZES = ("w92", "w185", "original")
+
+
+def image_url(path, base: str = DEFAULT_IMAGE_BASE, size: str | None = None) -> Column:
+    """The image base followed by the path; null for a null or empty path.
+
+    ``size`` swaps the base's last segment (its width) for another offered size.
+    """
+    if size is not None:
+        base = base.rsplit("/", 1)[0] + "/" + size
     return F.concat(F.lit(base), F.nullif(_col(path), F.lit("")))
 
 

@@ -263,13 +263,18 @@ def network_count(m) -> DataFrame:
     )
 
 
-def company_count(m) -> DataFrame:
-    """Bridge rows per title, shown only when the title has exactly one company."""
+def company_count(m, single_only: bool = True) -> DataFrame:
+    """Bridge rows per title, shown only when the title has exactly one company.
+
+    With ``single_only=False`` it is a plain count of the title's bridge rows (null
+    when it has none).
+    """
     counts = m.bridge_company.groupBy("content_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count_distinct("company_id").alias("_d")
     )
+    shown = F.when(F.col("_d") == 1, F.col("_n")) if single_only else F.col("_n")
     return m.dim_content.select("content_id").join(counts, "content_id", "left").select(
-        "content_id", F.when(F.col("_d") == 1, F.col("_n")).cast("bigint").alias("company_count")
+        "content_id", shown.cast("bigint").alias("company_count")
     )
 
 
@@ -301,14 +306,36 @@ def interest_list(m) -> DataFrame:
     return _name_list(m, m.bridge_interest, "interest_name", "sub_genres")
 
 
-def top_networks(m, n: int = 3) -> DataFrame:
-    """Each title's first ``n`` networks by name (every count within one title is 1)."""
-    return _name_list(m, m.bridge_network, "network_name", "networks", n, m.dim_network.select("network_id", "network_name"), "network_id")
+def _top_by_reach(m, bridge: DataFrame, names: DataFrame, key: str, name_col: str, out: str, n: int) -> DataFrame:
+    """Each title's ``n`` partners with the most titles overall, then by name; ties at the cut kept."""
+    reach = bridge.groupBy(key).agg(F.count_distinct("content_id").alias("_reach"))
+    pairs = bridge.select("content_id", key).distinct().join(names, key).join(reach, key)
+    w = Window.partitionBy("content_id").orderBy(F.col("_reach").desc(), F.col(name_col))
+    kept = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= n)
+    lists = kept.groupBy("content_id").agg(F.sort_array(F.collect_list(F.struct("_r", name_col))).alias("_l"))
+    text = F.array_join(F.transform("_l", lambda x: x[name_col]), ", ")
+    return m.dim_content.select("content_id").join(lists.select("content_id", text.alias(out)), "content_id", "left")
+
+
+def top_networks(m, n: int = 3, weight: str = "title") -> DataFrame:
+    """Each title's first ``n`` networks as one text.
+
+    ``weight="title"`` counts within the title, where every network counts once, so
+    the first names in binary order win; ``"global"`` ranks networks by the number
+    of titles they carry, then by name.
+    """
+    names = m.dim_network.select("network_id", "network_name")
+    if weight == "global":
+        return _top_by_reach(m, m.bridge_network, names, "network_id", "network_name", "networks", n)
+    return _name_list(m, m.bridge_network, "network_name", "networks", n, names, "network_id")
 
 
-def top_companies(m, n: int = 3) -> DataFrame:
-    """Each title's first ``n`` production companies by name."""
-    return _name_list(m, m.bridge_company, "company_name", "production_companies", n, m.dim_company.select("company_id", "company_name"), "company_id")
+def top_companies(m, n: int = 3, weight: str = "title") -> DataFrame:
+    """Each title's first ``n`` production companies as one text (``weight`` as in ``top_networks``)."""
+    names = m.dim_company.select("company_id", "company_name")
+    if weight == "global":
+        return _top_by_reach(m, m.bridge_company, names, "company_id", "company_name", "production_companies", n)
+    return _name_list(m, m.bridge_company, "company_name", "production_companies", n, names, "company_id")
 
 
 def top_cast(m, n: int = 3) -> DataFrame:
@@ -566,6 +593,9 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         "leaderboard": f"WITH t AS ({type_today}), ch AS ({change}), c AS ({g['dim_content']}) "
         "SELECT t.content_id, t.content_type, c.primary_title, t.type_rank_today, ch.type_rank_change, ch.movement_label "
         "FROM t JOIN c USING (content_id) LEFT JOIN ch USING (content_id) WHERE t.type_rank_today <= 10",
+        "overall_top": head + "SELECT t.content_id, c.content_type, c.primary_title, t.rank, t.rank_change, "
+        "CASE WHEN t.rank_change < 0 THEN '+' || CAST(-t.rank_change AS VARCHAR) WHEN t.rank_change > 0 THEN '-' || CAST(t.rank_change AS VARCHAR) ELSE '' END AS movement_label "
+        "FROM (SELECT * FROM today WHERE rank IS NOT NULL ORDER BY rank, content_id LIMIT 10) t LEFT JOIN c USING (content_id)",
         "title_details": f"WITH c AS ({g['dim_content']}), s AS ({g['dim_season']}), e AS ({g['dim_episode']}) "
         "SELECT c.content_id, c.primary_title, s.season_key, s.season_number, s.name AS season_name, e.episode_key, e.episode_number, "
         "e.primary_title AS episode_title FROM c LEFT JOIN s ON s.content_id = c.content_id LEFT JOIN e ON e.season_key = s.season_key "

@@ -142,6 +142,20 @@ def leaderboard(m, n: int = 10) -> DataFrame:
     )
 
 
+def overall_top(m, n: int = 10) -> DataFrame:
+    """The ``n`` best-ranked titles of the latest day across all types, with their movement.
+
+    A top-k report: the limit is the feature. Spark keeps the best ``n`` per task
+    before one final merge, so the whole day is never sorted in one place.
+    """
+    latest = m.fact.filter((F.col("load_date") == m.latest()) & F.col("rank").isNotNull())
+    titles = m.dim_content.select("content_id", "content_type", "primary_title")
+    top = latest.orderBy("rank", "content_id").limit(n)
+    return top.join(titles, "content_id", "left").select(
+        "content_id", "content_type", "primary_title", "rank", "rank_change", movement_label("rank_change").alias("movement_label")
+    )
+
+
 def measure_cards(m) -> DataFrame:
     """Headline figures formatted for display over all titles."""
     totals = m.dim_content.agg(

@@ -313,6 +313,7 @@ season_order = _measure(profile.season_order)
 content_profile = _measure(profile.content_profile)
 leaderboard = _measure(profile.leaderboard)
 measure_cards = _measure(profile.measure_cards)
+overall_top = _measure(profile.overall_top)
 
 # The long daily serial is the usual drill-through example.
 DEFAULT_DETAIL_IDS = ("tt9000000001",)

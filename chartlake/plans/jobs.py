@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
-from chartlake.operators import chart, popularity, ranking, star
+from chartlake.operators import chart, documents, popularity, ranking, star
 from chartlake.plans import model
 from chartlake.sources.tables import (
     path_exists,
@@ -35,6 +35,23 @@ class WriteReport:
     rejected: int = 0
 
 
+def _write_many(tables: dict[str, DataFrame], root: str, parallel: int = 4) -> dict[str, int]:
+    """Overwrite several independent tables under ``root``, as concurrent Spark jobs.
+
+    Each table is its own job; running a few at once keeps executors busy when
+    single tables are small. Returns each table's written row count.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(item):
+        name, df = item
+        path = table_path(root, name)
+        return name, _observed_write(df, name, lambda d, o: write_overwrite(d, path, o))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        return dict(pool.map(one, tables.items()))
+
+
 def _observed_write(df: DataFrame, name: str, writer) -> int:
     """Run ``writer(df, observation)`` and return the number of rows it wrote."""
     obs = Observation(name)
@@ -94,15 +111,12 @@ def enrich_titles(spark: SparkSession, raw_root: str, staging_root: str, run_ts=
     overwritten on every run, also when empty. Returns row counts per table.
     """
     inp = model.inputs_from_raw(spark, raw_root, fetched_until)
-    docs = inp.docs.checkpoint(eager=True)
+    validated = inp.validated.checkpoint(eager=True)
     current = inp.current.checkpoint(eager=True)
-    inp = model.Inputs(inp.entries, inp.ids, inp.validated, current, docs)
+    docs = documents.enriched_docs(validated, current).checkpoint(eager=True)
+    inp = model.Inputs(inp.entries, inp.ids, validated, current, docs)
     stg = model.staging_from_inputs(inp, run_ts)
-    counts = {}
-    for name, df in stg.tables().items():
-        path = table_path(staging_root, name)
-        counts[name] = _observed_write(df, name, lambda d, o, p=path: write_overwrite(d, p, o))
-    return counts
+    return _write_many(stg.tables(), staging_root)
 
 
 def detail_summary(spark: SparkSession, staging_root: str) -> DataFrame:
@@ -125,10 +139,8 @@ def build_star_schema(spark: SparkSession, staging_root: str, gold_root: str) ->
     """
     stg = model.read_staging(spark, staging_root)
     gold = model.gold_tables(stg)
-    counts = []
-    for name in DIMENSIONS:
-        path = table_path(gold_root, name)
-        counts.append((name, _observed_write(gold[name], name, lambda d, o, p=path: write_overwrite(d, p, o))))
+    written = _write_many({name: gold[name] for name in DIMENSIONS}, gold_root)
+    counts = [(name, written[name]) for name in DIMENSIONS]
     dims = {name: read_table(spark, table_path(gold_root, name), schemas.GOLD[name]) for name in DIMENSIONS}
     bridges = {
         "bridge_genre": star.bridge_genre(stg.content_genre, dims["dim_content"], dims["dim_genre"]),
@@ -137,9 +149,8 @@ def build_star_schema(spark: SparkSession, staging_root: str, gold_root: str) ->
         "bridge_interest": star.bridge_interest(stg.content_interest, dims["dim_content"], dims["dim_interest"]),
         "bridge_network": star.bridge_network(stg.content_network, dims["dim_content"], dims["dim_network"]),
     }
-    for name in BRIDGES:
-        path = table_path(gold_root, name)
-        counts.append((name, _observed_write(bridges[name], name, lambda d, o, p=path: write_overwrite(d, p, o))))
+    written = _write_many(bridges, gold_root)
+    counts.extend((name, written[name]) for name in BRIDGES)
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -268,12 +268,21 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
 
     key = (spark.sparkContext.applicationId, root, run_ts)
     if key not in _BUILT:
+        from concurrent.futures import ThreadPoolExecutor
+
         out = scratch_path(spark, "model")
-        jobs.enrich_titles(spark, root, f"{out}/staging", run_ts)
-        jobs.build_star_schema(spark, f"{out}/staging", f"{out}/gold")
-        landed = popularity.land_popularity(read_raw(spark, root, "popularity_pulls"))
-        ranked = ranking.daily_rank(popularity.daily_snapshot(landed)).checkpoint(eager=True)
-        jobs.write_fact_history(spark, ranking.rank_history(ranked), f"{out}/fact_popularity")
+
+        def build_fact() -> None:
+            landed = popularity.land_popularity(read_raw(spark, root, "popularity_pulls"))
+            ranked = ranking.daily_rank(popularity.daily_snapshot(landed)).checkpoint(eager=True)
+            jobs.write_fact_history(spark, ranking.rank_history(ranked), f"{out}/fact_popularity")
+
+        # The fact does not depend on the documents, so both builds run as concurrent jobs.
+        with ThreadPoolExecutor(max_workers=1) as pool:
+            fact_done = pool.submit(build_fact)
+            jobs.enrich_titles(spark, root, f"{out}/staging", run_ts)
+            jobs.build_star_schema(spark, f"{out}/staging", f"{out}/gold")
+            fact_done.result()
         m = load_model(spark, f"{out}/gold", f"{out}/fact_popularity")
         m.staging = read_staging(spark, f"{out}/staging")
         _BUILT[key] = m

@@ -174,3 +174,18 @@ def test_upsert_equals_full_rebuild(spark, sf001):
         b = read_table(spark, table_path(f"{full}/gold", name), ddl)
         cols = a.columns
         assert normalized([r.asDict() for r in a.collect()], cols) == normalized([r.asDict() for r in b.collect()], cols), name
+
+
+def test_options_of_partner_lists_and_counts(spark, sf001):
+    m = catalog._model(spark, sf001)
+    plain = {r.content_id: r.company_count for r in measures.company_count(m, single_only=False).collect()}
+    per_title = {r.content_id: r.n for r in m.bridge_company.groupBy("content_id").agg(F.count("*").alias("n")).collect()}
+    assert {k: v for k, v in plain.items() if v is not None} == per_title
+    glob = {r.content_id: r.networks for r in measures.top_networks(m, weight="global").collect()}
+    reach = {r.network_name: r.n for r in m.bridge_network.join(m.dim_network, "network_id")
+             .groupBy("network_name").agg(F.count_distinct("content_id").alias("n")).collect()}
+    for text in filter(None, glob.values()):
+        names = text.split(", ")
+        assert len(names) <= 3 and [reach[x] for x in names] == sorted((reach[x] for x in names), reverse=True)
+    top = profile.overall_top(m, 5).collect()
+    assert [r.rank for r in top] == [1, 2, 3, 4, 5]
