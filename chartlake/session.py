@@ -31,10 +31,16 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "chart
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, setting a fresh local one only if none is named."""
+    """The session's checkpoint folder.
+
+    A cluster must name shared storage in ``spark.checkpoint.dir``; only a local
+    session without one gets a fresh local folder.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage; jobs write intermediate tables there")
         current = tempfile.mkdtemp(prefix="chartlake-ckpt-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():
