@@ -42,16 +42,28 @@ def _count_by_type(m, flag: F.Column, name: str) -> DataFrame:
     return counted.select("content_type", F.col(name).cast("bigint").alias(name))
 
 
-def strictly_greater_rank(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
+def strictly_greater_rank(df: DataFrame, groups: list[str], value: str, name: str,
+                          max_window_values: int | None = None) -> DataFrame:
     """Adds ``name = 1 + count of rows of the same group with a strictly greater value``.
 
     Rows are first counted per distinct ``(groups, value)``; the running total over
     that histogram gives each value its rank, which is joined back. Equal values
-    (such as a large block of zeros) become a single histogram row.
+    (such as a large block of zeros) become a single histogram row. When the largest
+    group still holds more than ``max_window_values`` distinct values (checked with
+    one small aggregate), rows are numbered across tasks instead and each value
+    takes the number of its first row.
     """
+    from chartlake.operators.numbering import ranged_row_number
+
     hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
+    limit = MAX_WINDOW_VALUES if max_window_values is None else max_window_values
+    widest = hist.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if widest > limit:
+        numbered = ranged_row_number(df.select(*groups, value), groups, [F.col(value).desc()], "_rn")
+        ranks = numbered.groupBy(*groups, value).agg(F.min("_rn").cast("int").alias(name))
+    else:
+        w = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = hist.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
     cond = [df[g].eqNullSafe(ranks[g]) for g in groups] + [df[value].eqNullSafe(ranks[value])]
     return df.join(ranks, cond, "left").select(df["*"], ranks[name])
 
@@ -396,15 +408,26 @@ def type_rank_change(m) -> DataFrame:
     return joined.select("content_id", change.alias("type_rank_change"), movement_label(change).alias("movement_label"))
 
 
-def hidden_gems_rank(m, min_rating: float = 7.0) -> DataFrame:
+# Distinct values ranked in one window before a distributed numbering takes over.
+MAX_WINDOW_VALUES = 2_000_000
+
+
+def hidden_gems_rank(m, min_rating: float = 7.0, max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
     """Dense rank by votes ascending (null as 0) among titles rated at least ``min_rating``.
 
-    Only the distinct vote counts are ranked, then joined back to the titles.
+    Only the distinct vote counts are ranked, then joined back to the titles. The
+    ranking of distinct values has no group to partition by, so when there are more
+    than ``max_window_values`` of them it is numbered across tasks instead of in one.
     """
+    from chartlake.operators.numbering import ranged_row_number
+
     titles = m.dim_content.select("content_id", "average_rating", F.coalesce(F.col("vote_count"), F.lit(0)).alias("_v"))
     gems = titles.filter(F.col("average_rating") >= min_rating)
     values = gems.select("_v").distinct()
-    dense = values.withColumn("hidden_gems_rank", F.dense_rank().over(Window.orderBy("_v")).cast("int"))
+    if values.count() > max_window_values:
+        dense = ranged_row_number(values, [], [F.col("_v").asc()], "hidden_gems_rank")
+    else:
+        dense = values.withColumn("hidden_gems_rank", F.dense_rank().over(Window.orderBy("_v")).cast("int"))
     ranked = gems.join(dense, "_v").select("content_id", "hidden_gems_rank")
     return titles.select("content_id").join(ranked, "content_id", "left")
 

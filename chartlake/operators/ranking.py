@@ -18,6 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartlake.operators.numbering import ranged_row_number
 from chartlake.schemas import FACT_COLUMNS
 
 LEAVER_CHANGE = 999
@@ -52,26 +53,11 @@ def ranged_daily_rank(keyed: DataFrame, partitions: int | None = None) -> DataFr
     """Daily ranks for days too large for one task: a distributed row numbering.
 
     Rows are range-partitioned and sorted on (day, popularity desc, id), so a day,
-    and even a block of equal popularity, spreads over many tasks. The sorted rows
-    are checkpointed (the numbering reads them twice and must see the same
-    partitions), each task's rows per day are counted, and a running sum over that
-    small table (partitions plus days rows, broadcast) gives every task its offset.
+    and even a block of equal popularity, spreads over many tasks
+    (see ``numbering.ranged_row_number``).
     """
-    spark = keyed.sparkSession
-    from chartlake.session import checkpoint_dir
-
-    checkpoint_dir(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    ordered = keyed.repartitionByRange(n, *_rank_order()).sortWithinPartitions(*_rank_order())
-    tagged = ordered.select(
-        "*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")
-    ).checkpoint(eager=True)
-    counts = tagged.groupBy("_pid", "load_date").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_base"))
-    before = Window.partitionBy("load_date").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    ranked = tagged.join(F.broadcast(offsets), ["_pid", "load_date"])
-    rank = (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("int")
-    return ranked.select("load_date", "content_id", rank.alias("rank"), "popularity")
+    ranked = ranged_row_number(keyed, ["load_date"], _rank_order()[1:], "rank", partitions)
+    return ranked.select("load_date", "content_id", "rank", "popularity")
 
 
 def day_runs(days: DataFrame) -> DataFrame:

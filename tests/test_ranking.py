@@ -202,3 +202,24 @@ def test_ranged_rank_spreads_one_huge_tie(spark):
     ranged = sorted(tuple(r) for r in ranking.ranged_daily_rank(keyed, partitions=16).collect())
     window = sorted(tuple(r) for r in ranking.daily_rank(snap, max_window_rows=None).collect())
     assert ranged == window
+
+
+def test_ranged_numbering_without_groups_equals_window(spark, sf001):
+    from chartlake.operators import measures
+    from chartlake.plans import model as model_mod
+
+    m = model_mod.built_model(spark, sf001)
+    window = sorted(tuple(r) for r in measures.hidden_gems_rank(m).collect())
+    ranged = sorted(tuple(r) for r in measures.hidden_gems_rank(m, max_window_values=0).collect())
+    assert ranged == window
+
+
+def test_ranged_type_ranks_equal_window_ranks(spark, sf001):
+    from chartlake.operators import measures
+    from chartlake.plans import model as model_mod
+
+    m = model_mod.built_model(spark, sf001)
+    titles = m.dim_content.select("content_id", "content_type", F.coalesce("vote_count", F.lit(0)).alias("v"))
+    window = sorted(tuple(r) for r in measures.strictly_greater_rank(titles, ["content_type"], "v", "r").collect())
+    ranged = sorted(tuple(r) for r in measures.strictly_greater_rank(titles, ["content_type"], "v", "r", max_window_values=0).collect())
+    assert ranged == window
