@@ -432,6 +432,20 @@ def hidden_gems_rank(m, min_rating: float = 7.0, max_window_values: int = MAX_WI
     return titles.select("content_id").join(ranked, "content_id", "left")
 
 
+def genre_trend(m) -> DataFrame:
+    """Daily popularity per genre over the whole history; a title counts once per genre.
+
+    The genre pairs are distinct before joining the fact, so a title listed twice
+    under one genre is not summed twice.
+    """
+    pairs = m.bridge_genre.select("content_id", "genre_name").distinct()
+    rows = m.fact.select("load_date", "content_id", "popularity", "is_leaver").join(pairs, "content_id")
+    return rows.groupBy("load_date", "genre_name").agg(
+        F.count_distinct(F.when(~F.col("is_leaver"), F.col("content_id"))).cast("bigint").alias("titles"),
+        F.sum("popularity").cast(SUM_POPULARITY).alias("popularity"),
+    )
+
+
 def genre_slice_totals(m) -> DataFrame:
     """Titles, today's popularity and votes per genre; a title counts once in each of its genres."""
     pairs = m.bridge_genre.select("genre_name", "content_id").distinct()
@@ -616,6 +630,9 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         "leaderboard": f"WITH t AS ({type_today}), ch AS ({change}), c AS ({g['dim_content']}) "
         "SELECT t.content_id, t.content_type, c.primary_title, t.type_rank_today, ch.type_rank_change, ch.movement_label "
         "FROM t JOIN c USING (content_id) LEFT JOIN ch USING (content_id) WHERE t.type_rank_today <= 10",
+        "genre_trend": f"WITH fact AS ({fact}), pairs AS (SELECT DISTINCT content_id, genre_name FROM ({g['bridge_genre']}) b) "
+        "SELECT f.load_date, p.genre_name, CAST(count(DISTINCT CASE WHEN NOT f.is_leaver THEN f.content_id END) AS BIGINT) AS titles, "
+        "CAST(sum(f.popularity) AS DECIMAL(20,2)) AS popularity FROM fact f JOIN pairs p USING (content_id) GROUP BY 1, 2",
         "overall_top": head + "SELECT t.content_id, c.content_type, c.primary_title, t.rank, t.rank_change, "
         "CASE WHEN t.rank_change < 0 THEN '+' || CAST(-t.rank_change AS VARCHAR) WHEN t.rank_change > 0 THEN '-' || CAST(t.rank_change AS VARCHAR) ELSE '' END AS movement_label "
         "FROM (SELECT * FROM today WHERE rank IS NOT NULL ORDER BY rank, content_id LIMIT 10) t LEFT JOIN c USING (content_id)",

@@ -64,6 +64,26 @@ def quarantined_popularity(pulls: DataFrame) -> DataFrame:
     return mark_landing(pulls).filter(F.col("reason").isNotNull())
 
 
+def landing_quality(pulls: DataFrame) -> DataFrame:
+    """Per landing day (UTC date of ``ingested_at``): rows landed, rows quarantined by
+    reason, rows stored twice, and rows landing a day or more after their chart day."""
+    marked = mark_landing(pulls).withColumn("landed_on", utc_date("ingested_at"))
+    copies = marked.groupBy("id", "type", "secondary_id", "popularity", "loaded_at", "ingested_at").agg(
+        F.count(F.lit(1)).alias("_k"), F.first("landed_on").alias("landed_on")
+    )
+    repeated = copies.groupBy("landed_on").agg(F.sum(F.col("_k") - 1).cast("bigint").alias("repeated_rows"))
+    counts = marked.groupBy("landed_on").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_if(F.col("reason") == "missing_id").cast("bigint").alias("missing_id"),
+        F.count_if(F.col("reason") == "bad_loaded_at").cast("bigint").alias("bad_loaded_at"),
+        F.count_if(F.col("reason").isNull() & (F.col("landed_on") > F.col("load_date"))).cast("bigint").alias("late_rows"),
+    )
+    return counts.join(repeated, "landed_on", "left").select(
+        "landed_on", "rows", "missing_id", "bad_loaded_at", "late_rows",
+        F.coalesce(F.col("repeated_rows"), F.lit(0).cast("bigint")).alias("repeated_rows"),
+    )
+
+
 def daily_snapshot(landed: DataFrame) -> DataFrame:
     """One reading per title per chart day: the greatest rounded popularity and type.
 
@@ -118,3 +138,30 @@ LATEST_SNAPSHOT_SQL = f"""
 WITH s AS ({DAILY_SNAPSHOT_SQL})
 SELECT load_date, id, popularity FROM s WHERE load_date = (SELECT max(load_date) FROM s)
 """
+
+LANDING_QUALITY_SQL = """
+WITH m AS (
+    SELECT *, CAST(timezone('UTC', ingested_at) AS DATE) AS landed_on,
+           CAST(timezone('UTC', TRY_CAST(NULLIF(trim(loaded_at), '') AS TIMESTAMPTZ)) AS DATE) AS load_date,
+           CASE WHEN id IS NULL OR id = '' THEN 'missing_id'
+                WHEN TRY_CAST(NULLIF(trim(loaded_at), '') AS TIMESTAMPTZ) IS NULL THEN 'bad_loaded_at' END AS reason
+    FROM popularity_pulls
+),
+c AS (
+    SELECT landed_on, count(*) AS rows,
+           count(*) FILTER (WHERE reason = 'missing_id') AS missing_id,
+           count(*) FILTER (WHERE reason = 'bad_loaded_at') AS bad_loaded_at,
+           count(*) FILTER (WHERE reason IS NULL AND landed_on > load_date) AS late_rows
+    FROM m GROUP BY 1
+),
+r AS (
+    SELECT landed_on, sum(k - 1) AS repeated_rows FROM (
+        SELECT min(landed_on) AS landed_on, count(*) AS k FROM m
+        GROUP BY id, type, secondary_id, popularity, loaded_at, ingested_at
+    ) x GROUP BY 1
+)
+SELECT c.landed_on, CAST(c.rows AS BIGINT) AS rows, CAST(c.missing_id AS BIGINT) AS missing_id,
+       CAST(c.bad_loaded_at AS BIGINT) AS bad_loaded_at, CAST(c.late_rows AS BIGINT) AS late_rows,
+       CAST(coalesce(r.repeated_rows, 0) AS BIGINT) AS repeated_rows
+FROM c LEFT JOIN r USING (landed_on)
+"""

@@ -44,6 +44,11 @@ def approx_daily_titles(spark: SparkSession, root: str) -> DataFrame:
     return pop.approx_daily_titles(landed_popularity(spark, root))
 
 
+def landing_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Data-quality report of the popularity landings per landing day."""
+    return pop.landing_quality(read_raw(spark, root, "popularity_pulls"))
+
+
 def daily_rank(spark: SparkSession, root: str) -> DataFrame:
     """Each chart day's titles ranked 1..N."""
     return ranking.daily_rank(daily_snapshot(spark, root))
@@ -314,6 +319,7 @@ content_profile = _measure(profile.content_profile)
 leaderboard = _measure(profile.leaderboard)
 measure_cards = _measure(profile.measure_cards)
 overall_top = _measure(profile.overall_top)
+genre_trend = _measure(measures.genre_trend)
 
 # The long daily serial is the usual drill-through example.
 DEFAULT_DETAIL_IDS = ("tt9000000001",)

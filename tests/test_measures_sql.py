@@ -23,3 +23,9 @@ def test_measure_matches_reference_sql(spark, sf001, name):
 @pytest.mark.parametrize("name", ["type_rank_change", "top_cast", "avg_series_score", "release_countdown", "genre_slice_totals"])
 def test_measure_matches_reference_sql_on_odd_rows(spark, odd, name):
     assert_same(getattr(catalog, name)(spark, odd), odd, SQL[name])
+
+
+def test_landing_quality_matches_reference_sql(spark, odd):
+    from chartlake.operators import popularity as pop
+
+    assert_same(catalog.landing_quality(spark, odd), odd, pop.LANDING_QUALITY_SQL)
