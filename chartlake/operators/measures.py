@@ -43,21 +43,25 @@ def _count_by_type(m, flag: F.Column, name: str) -> DataFrame:
 
 
 def strictly_greater_rank(df: DataFrame, groups: list[str], value: str, name: str,
-                          max_window_values: int | None = None) -> DataFrame:
+                          max_window_values: int | None = None, rows_bound: int | None = None) -> DataFrame:
     """Adds ``name = 1 + count of rows of the same group with a strictly greater value``.
 
     Rows are first counted per distinct ``(groups, value)``; the running total over
     that histogram gives each value its rank, which is joined back. Equal values
     (such as a large block of zeros) become a single histogram row. When the largest
     group still holds more than ``max_window_values`` distinct values (checked with
-    one small aggregate), rows are numbered across tasks instead and each value
-    takes the number of its first row.
+    one small aggregate, skipped when ``rows_bound`` — a known bound on the rows of
+    any group — is within the limit), rows are numbered across tasks instead and
+    each value takes the number of its first row.
     """
     from chartlake.operators.numbering import ranged_row_number
 
     hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
     limit = MAX_WINDOW_VALUES if max_window_values is None else max_window_values
-    widest = hist.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if rows_bound is not None and rows_bound <= limit:
+        widest = 0
+    else:
+        widest = hist.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
     if widest > limit:
         numbered = ranged_row_number(df.select(*groups, value), groups, [F.col(value).desc()], "_rn")
         ranks = numbered.groupBy(*groups, value).agg(F.min("_rn").cast("int").alias(name))
@@ -372,7 +376,7 @@ def type_rank_today(m) -> DataFrame:
     today = _latest_fact(m).groupBy("content_id").agg(F.max("popularity").alias("_p"))
     titles = m.dim_content.select("content_id", "content_type").join(today, "content_id", "left")
     titles = titles.withColumn("_p", F.coalesce(F.col("_p"), F.lit(0).cast("decimal(10,2)")))
-    ranked = strictly_greater_rank(titles, ["content_type"], "_p", "type_rank_today")
+    ranked = strictly_greater_rank(titles, ["content_type"], "_p", "type_rank_today", rows_bound=m.title_count())
     return ranked.select("content_id", "content_type", "type_rank_today")
 
 
@@ -389,7 +393,7 @@ def type_rank_previous(m, missing_rank: int | None = 1) -> DataFrame:
     per_day = before.groupBy("load_date", "content_id", "content_type").agg(
         F.coalesce(F.max("popularity"), F.lit(0).cast("decimal(10,2)")).alias("_p")
     )
-    ranked = strictly_greater_rank(per_day, ["load_date", "content_type"], "_p", "_rank")
+    ranked = strictly_greater_rank(per_day, ["load_date", "content_type"], "_p", "_rank", rows_bound=m.title_count())
     last = ranked.groupBy("content_id").agg(F.max(F.struct("load_date", "_rank")).alias("_l"))
     out = titles.join(last, "content_id", "left")
     return out.select(
@@ -424,7 +428,7 @@ def hidden_gems_rank(m, min_rating: float = 7.0, max_window_values: int = MAX_WI
     titles = m.dim_content.select("content_id", "average_rating", F.coalesce(F.col("vote_count"), F.lit(0)).alias("_v"))
     gems = titles.filter(F.col("average_rating") >= min_rating)
     values = gems.select("_v").distinct()
-    if values.count() > max_window_values:
+    if m.title_count() > max_window_values and values.count() > max_window_values:
         dense = ranged_row_number(values, [], [F.col("_v").asc()], "hidden_gems_rank")
     else:
         dense = values.withColumn("hidden_gems_rank", F.dense_rank().over(Window.orderBy("_v")).cast("int"))

@@ -196,6 +196,16 @@ class Model:
         self.parent = parent
         self.predicates = predicates or {}
 
+    def title_count(self) -> int:
+        """Number of rows of the title dimension, counted once per model.
+
+        It bounds the size of every per-title ranking, so measures can skip sizing
+        checks when it is small.
+        """
+        if "_titles" not in self.__dict__:
+            self.__dict__["_titles"] = self.dim_content.count()
+        return self.__dict__["_titles"]
+
     @property
     def root(self) -> "Model":
         """The unsliced model (itself when not sliced)."""
