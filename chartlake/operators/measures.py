@@ -640,10 +640,10 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         "overall_top": head + "SELECT t.content_id, c.content_type, c.primary_title, t.rank, t.rank_change, "
         "CASE WHEN t.rank_change < 0 THEN '+' || CAST(-t.rank_change AS VARCHAR) WHEN t.rank_change > 0 THEN '-' || CAST(t.rank_change AS VARCHAR) ELSE '' END AS movement_label "
         "FROM (SELECT * FROM today WHERE rank IS NOT NULL ORDER BY rank, content_id LIMIT 10) t LEFT JOIN c USING (content_id)",
-        "title_details": f"WITH c AS ({g['dim_content']}), s AS ({g['dim_season']}), e AS ({g['dim_episode']}) "
+        "title_details": f"WITH fact AS ({fact}), c AS ({g['dim_content']}), s AS ({g['dim_season']}), e AS ({g['dim_episode']}) "
         "SELECT c.content_id, c.primary_title, s.season_key, s.season_number, s.name AS season_name, e.episode_key, e.episode_number, "
         "e.primary_title AS episode_title FROM c LEFT JOIN s ON s.content_id = c.content_id LEFT JOIN e ON e.season_key = s.season_key "
-        "WHERE c.content_id IN ('tt9000000001')",
+        "WHERE c.content_id IN (SELECT content_id FROM fact WHERE rank = 1 AND load_date = (SELECT max(load_date) FROM fact))",
         "with_calendar": f"SELECT f.load_date, f.content_id, CASE WHEN f.load_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN CAST(year(f.load_date) AS INTEGER) END AS year, "
         "CASE WHEN f.load_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN monthname(f.load_date) END AS month_name, "
         f"CASE WHEN f.load_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN CAST(dayofweek(f.load_date) + 1 AS INTEGER) END AS weekday FROM ({fact}) f",

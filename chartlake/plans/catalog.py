@@ -321,13 +321,16 @@ measure_cards = _measure(profile.measure_cards)
 overall_top = _measure(profile.overall_top)
 genre_trend = _measure(measures.genre_trend)
 
-# The long daily serial is the usual drill-through example.
-DEFAULT_DETAIL_IDS = ("tt9000000001",)
+def title_details(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    """Drill-through rows of the chosen titles, their seasons and episodes.
 
-
-def title_details(spark: SparkSession, root: str, ids=DEFAULT_DETAIL_IDS) -> DataFrame:
-    """Drill-through rows of the chosen titles, their seasons and episodes."""
-    return profile.title_details(_model(spark, root), list(ids))
+    Without ``ids`` it drills into the title ranked first on the latest chart day.
+    """
+    m = _model(spark, root)
+    if ids is None:
+        top = m.fact.filter((F.col("load_date") == m.latest()) & (F.col("rank") == 1)).select("content_id")
+        ids = [r.content_id for r in top.collect()]
+    return profile.title_details(m, list(ids))
 
 
 def calendar_for(spark: SparkSession, root: str) -> DataFrame:

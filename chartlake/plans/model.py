@@ -9,7 +9,6 @@ query does not read.
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -258,9 +257,6 @@ def load_model(spark: SparkSession, gold_root: str, fact_path: str | None = None
     return Model(tables)
 
 
-def as_date(value) -> _dt.date:
-    return _dt.date.fromisoformat(value) if isinstance(value, str) else value
-
 
 _BUILT: dict[tuple, "Model"] = {}
 
