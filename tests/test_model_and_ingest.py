@@ -189,3 +189,18 @@ def test_options_of_partner_lists_and_counts(spark, sf001):
         assert len(names) <= 3 and [reach[x] for x in names] == sorted((reach[x] for x in names), reverse=True)
     top = profile.overall_top(m, 5).collect()
     assert [r.rank for r in top] == [1, 2, 3, 4, 5]
+
+
+def test_lazy_model_equals_stored_model(spark, sf0001):
+    from tests.compare import normalized
+
+    lazy = model.model_from_raw(spark, sf0001)
+    stored = model.built_model(spark, sf0001)
+    for name in ["dim_content", "dim_episode", "bridge_person", "dim_person", "fact_popularity"]:
+        a, b = lazy.tables[name], stored.tables[name]
+        cols = a.columns
+        assert normalized([r.asDict() for r in a.collect()], cols) == normalized([r.asDict() for r in b.select(*cols).collect()], cols), name
+    for fn in [measures.type_rank_change, measures.top_cast, measures.genre_slice_totals]:
+        a, b = fn(lazy), fn(stored)
+        cols = a.columns
+        assert normalized([r.asDict() for r in a.collect()], cols) == normalized([r.asDict() for r in b.collect()], cols)
