@@ -169,17 +169,34 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 def build_daily_fact(spark: SparkSession, raw_root: str, fact_path: str) -> DataFrame:
     """Rank the latest snapshot, compare with the stored previous day, replace that day's partition.
 
-    The latest day is taken from the data. It is collected as one scalar so the
-    stored fact is read with a literal partition filter (one partition), and the
-    written partition is the only one touched; a rerun writes the same rows.
+    Reads the raw popularity pulls; ``daily_fact_from_landed`` does the same from the
+    landed table, where the day's readings are one partition.
     """
     landed = popularity.land_popularity(read_raw(spark, raw_root, "popularity_pulls"))
-    snap = popularity.daily_snapshot(landed)
-    latest = snap.agg(F.max("load_date")).first()[0]
+    return daily_fact_from_landed(spark, landed, fact_path)
+
+
+LANDED_POPULARITY = "id STRING, type STRING, secondary_id STRING, popularity DECIMAL(10,2), load_date DATE"
+
+
+def read_landed_popularity(spark: SparkSession, landed_path: str) -> DataFrame:
+    """The landed readings, partitioned by ``load_date``."""
+    return read_table(spark, landed_path, LANDED_POPULARITY)
+
+
+def daily_fact_from_landed(spark: SparkSession, landed: DataFrame, fact_path: str) -> DataFrame:
+    """The daily fact job over landed readings.
+
+    The latest day is taken from the data and collected as one scalar, so both the
+    landed readings and the stored fact are read with literal partition filters
+    (one partition each), and only the latest partition is written; a rerun writes
+    the same rows.
+    """
+    latest = landed.agg(F.max("load_date")).first()[0]
     if latest is None:
         return spark.createDataFrame([], schemas.FACT)
     day = F.lit(latest).cast("date")
-    today = snap.filter(F.col("load_date") == day)
+    today = popularity.daily_snapshot(landed.filter(F.col("load_date") == day))
     ranked = ranking.daily_rank(today)
     stored = read_fact(spark, fact_path).filter(F.col("load_date") == F.lit(latest - _dt.timedelta(days=1)))
     rows = ranking.fact_for_day(today, ranked, stored, day)
@@ -237,7 +254,8 @@ def daily_run(spark: SparkSession, raw_root: str, out_root: str, run_ts=None) ->
         reports.append((name, n))
     gold = build_star_schema(spark, staging, f"{out_root}/gold")
     reports.extend((r["table_name"], r["row_count"]) for r in gold.collect())
-    fact = build_daily_fact(spark, raw_root, f"{out_root}/fact_popularity")
+    landed = read_landed_popularity(spark, table_path(out_root, "landed_popularity"))
+    fact = daily_fact_from_landed(spark, landed, f"{out_root}/fact_popularity")
     reports.append(("fact_popularity", fact.count()))
     return spark.createDataFrame(reports, "table_name string, row_count bigint")
 

@@ -17,20 +17,14 @@ from pyspark.sql.streaming import StreamingQuery
 from chartlake import schemas
 from chartlake.operators import chart, popularity
 from chartlake.plans import jobs
-from chartlake.sources.tables import path_exists, read_table, write_overwrite, write_partitions
+from chartlake.sources.tables import read_table, write_overwrite, write_partitions
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
     return os.path.join(root, f"batch_id={batch_id}")
 
 
-def _read_batches(spark: SparkSession, root: str, schema) -> DataFrame:
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
-
-
-LANDED_POPULARITY = "load_date DATE, id STRING, type STRING, secondary_id STRING, popularity DECIMAL(10,2)"
+LANDED_POPULARITY = "id STRING, type STRING, secondary_id STRING, popularity DECIMAL(10,2), load_date DATE, batch_id BIGINT"
 
 
 def popularity_fact_stream(spark: SparkSession, landing_dir: str, out_root: str, checkpoint: str,
@@ -46,15 +40,20 @@ def popularity_fact_stream(spark: SparkSession, landing_dir: str, out_root: str,
     quarantine_root = os.path.join(out_root, "quarantined_popularity")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        marked = popularity.mark_landing(batch).persist()
-        good = marked.filter(F.col("reason").isNull()).select("load_date", "id", "type", "secondary_id", "popularity")
-        write_overwrite(good, _batch_dir(landed_root, batch_id))
+        marked = popularity.mark_landing(batch).withColumn("batch_id", F.lit(batch_id)).persist()
+        good = marked.filter(F.col("reason").isNull()).select(
+            "load_date", "batch_id", "id", "type", "secondary_id", "popularity"
+        )
+        # Landed rows are stored by chart day and batch: a replayed batch replaces
+        # exactly its own partitions, and a restatement reads only the days it needs.
+        (good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("load_date", "batch_id").parquet(landed_root))
         write_overwrite(marked.filter(F.col("reason").isNotNull()).drop("load_date"), _batch_dir(quarantine_root, batch_id))
         first_day = good.agg(F.min("load_date")).first()[0]
         marked.unpersist()
         if first_day is None:
             return
-        landed = read_table(spark, landed_root, LANDED_POPULARITY)
+        landed = read_table(spark, landed_root, LANDED_POPULARITY).filter(F.col("load_date") >= F.lit(first_day))
         jobs.restate_fact(spark, landed, fact_path, first_day)
 
     stream = (
@@ -67,7 +66,7 @@ def popularity_fact_stream(spark: SparkSession, landing_dir: str, out_root: str,
     return writer.start()
 
 
-LANDED_ENTRIES = "pull_id BIGINT, list_kind STRING, chart_date DATE, position INT, id STRING, type STRING"
+LANDED_ENTRIES = "pull_id BIGINT, list_kind STRING, position INT, id STRING, type STRING, chart_date DATE, batch_id BIGINT"
 
 
 def content_ids_stream(spark: SparkSession, landing_dir: str, id_links: DataFrame, out_root: str, checkpoint: str,
@@ -83,11 +82,17 @@ def content_ids_stream(spark: SparkSession, landing_dir: str, id_links: DataFram
     out_path = os.path.join(out_root, "content_ids")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_overwrite(chart.chart_entries(batch), _batch_dir(entries_root, batch_id))
+        entries = chart.chart_entries(batch).withColumn("batch_id", F.lit(batch_id))
+        # Entries are stored by chart day and batch, so a replayed batch replaces only
+        # its own partitions and a rebuild reads only the touched days.
+        (entries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("chart_date", "batch_id").parquet(entries_root))
         write_overwrite(chart.quarantined_pages(batch), _batch_dir(quarantine_root, batch_id))
         stored = read_table(spark, entries_root, LANDED_ENTRIES)
-        touched = read_table(spark, _batch_dir(entries_root, batch_id), LANDED_ENTRIES).select("chart_date").distinct()
-        days = stored.join(touched, "chart_date", "left_semi")
+        touched = [r[0] for r in stored.filter(F.col("batch_id") == batch_id).select("chart_date").distinct().collect()]
+        if not touched:
+            return
+        days = stored.filter(F.col("chart_date").isin(touched))
         write_partitions(chart.daily_content_ids(days, id_links), out_path, "chart_date", ("id",))
 
     stream = (
