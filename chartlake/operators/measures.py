@@ -482,6 +482,16 @@ DURATION_SQL = (
 )
 
 
+_ONE_DECIMAL_SQL = "CAST(round(CAST({v} AS DECIMAL(38,6)) / {d}, 1) AS DECIMAL(38,1))::VARCHAR"
+_COMPACT_SQL = (
+    "CASE WHEN {v} IS NULL THEN NULL ELSE '{p}' || CASE "
+    "WHEN abs({v}) < 1000 THEN CAST(round(CAST({v} AS DECIMAL(38,6)), 0) AS DECIMAL(38,0))::VARCHAR "
+    "WHEN abs({v}) < 1000000 THEN " + _ONE_DECIMAL_SQL.format(v="{v}", d="1000") + " || 'K' "
+    "WHEN abs({v}) < 1000000000 THEN " + _ONE_DECIMAL_SQL.format(v="{v}", d="1000000") + " || 'M' "
+    "ELSE " + _ONE_DECIMAL_SQL.format(v="{v}", d="1000000000") + " || 'B' END END"
+)
+
+
 def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
     """Reference SQL of the model measures over the gold and fact reference SQL."""
     g = gold
@@ -559,7 +569,29 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         "FROM ({ep}) e LEFT JOIN top USING (content_id) LEFT JOIN c USING (content_id)"
     ).format(ep=g["dim_episode"])
     labelled = head + episode_type
-    return {
+    parts = {
+        "t": per_title("content_type, runtime_minutes, trailer, overview, series_runtime, avg_episode_runtime"),
+        "gl": names("bridge_genre", None, None, "genre_name", "genres", None),
+        "il": names("bridge_interest", None, None, "interest_name", "sub_genres", None),
+        "tn": names("bridge_network", "dim_network", "network_id", "network_name", "networks", 3),
+        "tco": names("bridge_company", "dim_company", "company_id", "company_name", "production_companies", 3),
+        "rc": release,
+    }
+    dur = DURATION_SQL.format
+    profile_sql = (
+        "WITH " + ", ".join(f"{k} AS ({v})" for k, v in parts.items()) + ", tc AS ({top_cast}) "
+        "SELECT t.content_id, CASE WHEN upper(t.content_type) LIKE '%MOVIE%' THEN 'Movie' ELSE 'TV-Series' END AS type_display, "
+        f"{dur(m='t.runtime_minutes')} AS runtime_display, t.series_runtime AS total_runtime_series, "
+        f"{dur(m='t.series_runtime')} AS total_runtime_series_display, t.avg_episode_runtime, "
+        f"{dur(m='t.avg_episode_runtime')} AS avg_episode_runtime_display, "
+        f"{dur(m='coalesce(t.runtime_minutes, t.avg_episode_runtime)')} AS runtime_united, "
+        "gl.genres, il.sub_genres, tc.cast, tn.networks, tco.production_companies, coalesce(tn.networks, '-') AS networks_display, "
+        "coalesce(t.trailer, '-') AS trailer_display, "
+        "CASE WHEN length(t.overview) >= 300 THEN substr(t.overview, 1, 300) || '..' ELSE t.overview END AS overview_short, rc.days_left "
+        "FROM t LEFT JOIN gl USING (content_id) LEFT JOIN il USING (content_id) LEFT JOIN tc USING (content_id) "
+        "LEFT JOIN tn USING (content_id) LEFT JOIN tco USING (content_id) LEFT JOIN rc USING (content_id)"
+    )
+    out = {
         "latest_date": f"SELECT max(load_date) AS latest_date FROM ({fact}) f",
         "popularity_today": fact_by_type("CAST(sum(today.popularity) AS DECIMAL(20,2))", "popularity_today"),
         "rank_today": fact_by_type("CAST(sum(today.rank) AS BIGINT)", "rank_today"),
@@ -637,6 +669,21 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         "genre_trend": f"WITH fact AS ({fact}), pairs AS (SELECT DISTINCT content_id, genre_name FROM ({g['bridge_genre']}) b) "
         "SELECT f.load_date, p.genre_name, CAST(count(DISTINCT CASE WHEN NOT f.is_leaver THEN f.content_id END) AS BIGINT) AS titles, "
         "CAST(sum(f.popularity) AS DECIMAL(20,2)) AS popularity FROM fact f JOIN pairs p USING (content_id) GROUP BY 1, 2",
+        "calendar_for": f"WITH c AS ({g['dim_content']}), r AS (SELECT {VALID_DATE_SQL.format(x='release_date')} AS d FROM c), "
+        "span AS (SELECT min(d) AS lo, max(d) AS hi FROM r WHERE d IS NOT NULL), "
+        "days AS (SELECT CAST(g.x AS DATE) AS date FROM span, generate_series(CAST(make_date(year(lo), 1, 1) AS TIMESTAMP), "
+        "CAST(make_date(year(hi), 12, 31) AS TIMESTAMP), INTERVAL 1 DAY) g(x) WHERE lo IS NOT NULL) "
+        "SELECT date, CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter_no, "
+        "'Qtr ' || CAST(quarter(date) AS VARCHAR) AS quarter, CAST(month(date) AS INTEGER) AS month_no, monthname(date) AS month, "
+        "CAST(day(date) AS INTEGER) AS day FROM days",
+        "measure_cards": head + (
+            ", t AS (SELECT sum(vote_count) AS v, sum(budget) AS b, sum(revenue) AS r, "
+            "CASE WHEN sum(budget) <> 0 THEN (CAST(sum(coalesce(revenue, 0)) AS DOUBLE) - sum(budget)) / sum(budget) END AS roi FROM c) "
+            f"SELECT strftime(L.d, '%d/%m/%Y') AS latest_label, {_COMPACT_SQL.format(v='t.v', p='')} AS votes_label, "
+            f"{_COMPACT_SQL.format(v='t.b', p='$')} AS budget_label, {_COMPACT_SQL.format(v='t.r', p='$')} AS revenue_label, "
+            "CAST(round(CAST(t.roi AS DECIMAL(38,10)), 2) AS DECIMAL(38,2))::VARCHAR AS roi_label, "
+            "CASE WHEN t.roi IS NULL THEN NULL ELSE (CASE WHEN round(CAST(t.roi * 100 AS DECIMAL(38,10)), 1) < 0 THEN '-' ELSE '' END) || '%' || "
+            "CAST(abs(CAST(round(CAST(t.roi * 100 AS DECIMAL(38,10)), 1) AS DECIMAL(38,1))) AS VARCHAR) END AS roi_pct_label FROM t, L"),
         "overall_top": head + "SELECT t.content_id, c.content_type, c.primary_title, t.rank, t.rank_change, "
         "CASE WHEN t.rank_change < 0 THEN '+' || CAST(-t.rank_change AS VARCHAR) WHEN t.rank_change > 0 THEN '-' || CAST(t.rank_change AS VARCHAR) ELSE '' END AS movement_label "
         "FROM (SELECT * FROM today WHERE rank IS NOT NULL ORDER BY rank, content_id LIMIT 10) t LEFT JOIN c USING (content_id)",
@@ -648,3 +695,5 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         "CASE WHEN f.load_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN monthname(f.load_date) END AS month_name, "
         f"CASE WHEN f.load_date BETWEEN DATE '2020-01-01' AND DATE '2030-12-31' THEN CAST(dayofweek(f.load_date) + 1 AS INTEGER) END AS weekday FROM ({fact}) f",
     }
+    out["content_profile"] = profile_sql.replace("{top_cast}", out["top_cast"])
+    return out

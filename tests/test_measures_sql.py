@@ -29,3 +29,11 @@ def test_landing_quality_matches_reference_sql(spark, odd):
     from chartlake.operators import popularity as pop
 
     assert_same(catalog.landing_quality(spark, odd), odd, pop.LANDING_QUALITY_SQL)
+
+
+def test_approximate_daily_titles_within_five_percent(spark, sf001):
+    approx = {r.load_date: r.titles_approx for r in catalog.approx_daily_titles(spark, sf001).collect()}
+    exact = {r.load_date: r.n for r in catalog.daily_snapshot(spark, sf001).groupBy("load_date").count()
+             .withColumnRenamed("count", "n").collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
