@@ -26,6 +26,7 @@ from chartlake.sources.tables import read_raw
 # ---------------------------------------------------------------- popularity and ranks
 
 def landed_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """The good popularity readings, typed, without writing them."""
     return pop.land_popularity(read_raw(spark, root, "popularity_pulls"))
 
 
@@ -154,51 +155,63 @@ def content_detail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Production companies of every enriched title, one row per item, with logo URLs."""
     return _staging(spark, root).content_production
 
 
 def extract_networks(spark: SparkSession, root: str) -> DataFrame:
+    """Broadcasting networks of every enriched title, one row per item, with logo URLs."""
     return _staging(spark, root).content_network
 
 
 def extract_genres(spark: SparkSession, root: str) -> DataFrame:
+    """Genre names of every enriched title, one row per element, exactly as given."""
     return _staging(spark, root).content_genre
 
 
 def extract_interests(spark: SparkSession, root: str) -> DataFrame:
+    """Interest (sub-genre) names of every enriched title, one row per element."""
     return _staging(spark, root).content_interest
 
 
 def extract_directors(spark: SparkSession, root: str) -> DataFrame:
+    """Director credits of every enriched title."""
     return documents.extract_directors(_docs(spark, root).docs)
 
 
 def extract_cast(spark: SparkSession, root: str) -> DataFrame:
+    """Cast and crew credits of every enriched title with role, characters and billing order."""
     return documents.extract_cast(_docs(spark, root).docs)
 
 
 def extract_creators(spark: SparkSession, root: str) -> DataFrame:
+    """Series creator credits of every enriched title."""
     return documents.extract_creators(_docs(spark, root).docs)
 
 
 def extract_seasons(spark: SparkSession, root: str) -> DataFrame:
+    """Seasons of every enriched series, specials included."""
     return _staging(spark, root).content_season
 
 
 def extract_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Episodes of every extracted season, from the season's current document."""
     inp = _docs(spark, root)
     return documents.extract_episodes(documents.extract_seasons(inp.docs), inp.current)
 
 
 def match_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Season-document episodes completed from the first matching primary-document episode."""
     return _staging(spark, root).content_episode
 
 
 def union_credits(spark: SparkSession, root: str) -> DataFrame:
+    """Director, cast and creator credits in one person staging table."""
     return _staging(spark, root).content_person
 
 
 def enrichment_errors(spark: SparkSession, root: str) -> DataFrame:
+    """The enrichment error table: rejected ids, empty or failed and malformed documents."""
     return _staging(spark, root).content_error
 
 
@@ -209,54 +222,67 @@ def _gold(spark: SparkSession, root: str):
 
 
 def dim_content(spark: SparkSession, root: str) -> DataFrame:
+    """Title dimension, one row per content id."""
     return _gold(spark, root)["dim_content"]
 
 
 def dim_person(spark: SparkSession, root: str) -> DataFrame:
+    """Person dimension, one row per person id across all roles."""
     return _gold(spark, root)["dim_person"]
 
 
 def dim_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Genre dimension: distinct genre names."""
     return _gold(spark, root)["dim_genre"]
 
 
 def dim_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Interest dimension: distinct interest names."""
     return _gold(spark, root)["dim_interest"]
 
 
 def dim_company(spark: SparkSession, root: str) -> DataFrame:
+    """Production company dimension, one row per company id."""
     return _gold(spark, root)["dim_company"]
 
 
 def dim_network(spark: SparkSession, root: str) -> DataFrame:
+    """Network dimension, one row per network id."""
     return _gold(spark, root)["dim_network"]
 
 
 def dim_season(spark: SparkSession, root: str) -> DataFrame:
+    """Season dimension with season keys."""
     return _gold(spark, root)["dim_season"]
 
 
 def dim_episode(spark: SparkSession, root: str) -> DataFrame:
+    """Episode dimension with season and episode keys."""
     return _gold(spark, root)["dim_episode"]
 
 
 def bridge_genre(spark: SparkSession, root: str) -> DataFrame:
+    """Title-genre bridge without orphans."""
     return _gold(spark, root)["bridge_genre"]
 
 
 def bridge_company(spark: SparkSession, root: str) -> DataFrame:
+    """Title-company bridge without orphans."""
     return _gold(spark, root)["bridge_company"]
 
 
 def bridge_interest(spark: SparkSession, root: str) -> DataFrame:
+    """Title-interest bridge without orphans."""
     return _gold(spark, root)["bridge_interest"]
 
 
 def bridge_network(spark: SparkSession, root: str) -> DataFrame:
+    """Title-network bridge without orphans."""
     return _gold(spark, root)["bridge_network"]
 
 
 def bridge_person(spark: SparkSession, root: str) -> DataFrame:
+    """Title-person bridge: distinct credits, so one person may hold several roles."""
     return _gold(spark, root)["bridge_person"]
 
 
