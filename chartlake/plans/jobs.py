@@ -356,3 +356,15 @@ def upsert_dimensions(spark: SparkSession, raw_root: str, stored_root: str, sinc
         write_overwrite(kept.unionByName(bridges[name].join(touched, "content_id", "left_semi")),
                         table_path(f"{out_root}/gold", name))
     return read_table(spark, table_path(f"{out_root}/gold", "dim_content"), schemas.GOLD["dim_content"])
+
+
+def write_content_profile(spark: SparkSession, gold_root: str, fact_path: str, out_path: str) -> int:
+    """Materialise the wide title profile from the stored model, so reports read one table.
+
+    The profile joins a dozen per-title aggregates; writing it once after the gold
+    build spares every report from recomputing them. Returns the rows written.
+    """
+    from chartlake.operators import profile
+
+    m = model.load_model(spark, gold_root, fact_path)
+    return _observed_write(profile.content_profile(m), "content_profile", lambda d, o: write_overwrite(d, out_path, o))

@@ -204,3 +204,19 @@ def test_lazy_model_equals_stored_model(spark, sf0001):
         a, b = fn(lazy), fn(stored)
         cols = a.columns
         assert normalized([r.asDict() for r in a.collect()], cols) == normalized([r.asDict() for r in b.collect()], cols)
+
+
+def test_profile_written_as_a_table(spark, sf0001):
+    from chartlake.plans import jobs
+    from chartlake.session import scratch_path
+    from tests.compare import normalized
+
+    out = scratch_path(spark, "run")
+    jobs.daily_run(spark, sf0001, out)
+    jobs.write_fact_history(spark, catalog.rank_history(spark, sf0001), f"{out}/fact_popularity")
+    n = jobs.write_content_profile(spark, f"{out}/gold", f"{out}/fact_popularity", f"{out}/content_profile")
+    written = spark.read.parquet(f"{out}/content_profile")
+    want = catalog.content_profile(spark, sf0001)
+    cols = want.columns
+    assert n == written.count() == want.count()
+    assert normalized([r.asDict() for r in written.collect()], cols) == normalized([r.asDict() for r in want.collect()], cols)
