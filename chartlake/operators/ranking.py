@@ -314,3 +314,26 @@ k AS (SELECT *, load_date - CAST(row_number() OVER (PARTITION BY content_id ORDE
 SELECT content_id, min(load_date) AS first_day, max(load_date) AS last_day, count(*) AS days, min(rank) AS best_rank
 FROM k GROUP BY content_id, stay
 """
+
+
+def latest_fact_sql(snapshot_sql: str, where: str = "TRUE") -> str:
+    """The fact rows of the latest day (optionally filtered), from the whole-history SQL."""
+    return f"""
+WITH f AS ({rank_history_sql(snapshot_sql)})
+SELECT * FROM f WHERE load_date = (SELECT max(load_date) FROM f) AND ({where})
+"""
+
+
+def restated_fact_sql(snapshot_sql: str, late_window_days: int = 10) -> str:
+    """Fact rows from the first chart day touched by the last ``late_window_days`` of landings."""
+    return f"""
+WITH f AS ({rank_history_sql(snapshot_sql)}),
+cut AS (SELECT max(ingested_at) - INTERVAL {late_window_days} DAY AS c FROM popularity_pulls),
+late AS (
+    SELECT min(CAST(timezone('UTC', TRY_CAST(NULLIF(trim(loaded_at), '') AS TIMESTAMPTZ)) AS DATE)) AS d
+    FROM popularity_pulls, cut
+    WHERE ingested_at > cut.c AND id IS NOT NULL AND id <> ''
+      AND TRY_CAST(NULLIF(trim(loaded_at), '') AS TIMESTAMPTZ) IS NOT NULL
+)
+SELECT f.* FROM f, late WHERE f.load_date >= late.d
+"""

@@ -21,6 +21,11 @@ CASES = {
     "previous_day": (catalog.previous_day, ranking.previous_day_sql(SNAP)),
     "chart_movers_latest": (catalog.chart_movers_latest, ranking.chart_movers_sql(SNAP)),
     "chart_stays": (catalog.chart_stays, ranking.chart_stays_sql(SNAP)),
+    "fact_for_day": (catalog.fact_for_day, ranking.latest_fact_sql(SNAP)),
+    "rank_movement": (catalog.rank_movement, ranking.latest_fact_sql(SNAP, "NOT is_leaver")),
+    "leavers": (catalog.leavers, ranking.latest_fact_sql(SNAP, "is_leaver")),
+    "build_daily_fact": (catalog.build_daily_fact, ranking.latest_fact_sql(SNAP)),
+    "restate_fact_from_day": (catalog.restate_fact_from_day, ranking.restated_fact_sql(SNAP)),
     "chart_entries": (catalog.chart_entries, chart.CHART_ENTRIES_SQL),
     "map_external_ids": (catalog.map_external_ids, chart.MAP_EXTERNAL_IDS_SQL),
     "content_ids": (catalog.content_ids, chart.CONTENT_IDS_SQL),
