@@ -110,9 +110,15 @@ def enrich_titles(spark: SparkSession, raw_root: str, staging_root: str, run_ts=
     checkpoint folder and every staging table is derived from it. Every table is
     overwritten on every run, also when empty. Returns row counts per table.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     inp = model.inputs_from_raw(spark, raw_root, fetched_until)
-    validated = inp.validated.checkpoint(eager=True)
-    current = inp.current.checkpoint(eager=True)
+    # Validated ids (from chart pages) and current documents (from fetches) are
+    # independent, so both are materialised as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        validated_f = pool.submit(inp.validated.checkpoint, True)
+        current_f = pool.submit(inp.current.checkpoint, True)
+        validated, current = validated_f.result(), current_f.result()
     docs = documents.enriched_docs(validated, current).checkpoint(eager=True)
     inp = model.Inputs(inp.entries, inp.ids, validated, current, docs)
     stg = model.staging_from_inputs(inp, run_ts)
