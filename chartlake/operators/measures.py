@@ -100,14 +100,38 @@ def rank_change_today(m) -> DataFrame:
     )
 
 
+BRIDGE_PREDICATES = ("genres", "interests", "networks", "companies", "persons")
+
+
+def _without_title_filters(m):
+    """The model with title-column filters lifted and bridge filters kept.
+
+    Filters on the title's own columns (ids, types) do not restrict these measures,
+    while genre, interest, network, company and person filters still do.
+    """
+    from chartlake.plans.model import slice_model
+
+    if getattr(m, "parent", None) is None:
+        return m
+    kept = {k: v for k, v in m.predicates.items() if k in BRIDGE_PREDICATES}
+    return slice_model(m.root, **kept) if kept else m.root
+
+
+def _ranked_then_sliced(m, ranked: DataFrame) -> DataFrame:
+    """Keep only the sliced model's titles of a ranking computed on the whole model."""
+    if getattr(m, "parent", None) is None:
+        return ranked
+    return ranked.join(m.dim_content.select("content_id"), "content_id", "left_semi")
+
+
 def max_popularity_today(m) -> DataFrame:
-    """Highest popularity among all fact rows of the latest day."""
-    return _latest_fact(m).agg(F.max("popularity").alias("max_popularity_today"))
+    """Highest popularity among all fact rows of the latest day; title filters are lifted."""
+    return _latest_fact(_without_title_filters(m)).agg(F.max("popularity").alias("max_popularity_today"))
 
 
 def min_popularity_today(m) -> DataFrame:
-    """Lowest popularity on the latest day among rows that are not leavers."""
-    return _latest_fact(m).agg(
+    """Lowest popularity on the latest day among rows that are not leavers; title filters are lifted."""
+    return _latest_fact(_without_title_filters(m)).agg(
         F.min(F.when(~F.col("is_leaver"), F.col("popularity"))).alias("min_popularity_today")
     )
 
@@ -372,7 +396,12 @@ def top_cast(m, n: int = 3) -> DataFrame:
 # ----------------------------------------------------------------- within-type ranks
 
 def type_rank_today(m) -> DataFrame:
-    """Rank among titles of the same type by popularity on the latest day; ties share."""
+    """Rank among titles of the same type by popularity on the latest day; ties share.
+
+    On a sliced model the ranks are those of the whole model, kept for its titles.
+    """
+    if getattr(m, "parent", None) is not None:
+        return _ranked_then_sliced(m, type_rank_today(m.root))
     today = _latest_fact(m).groupBy("content_id").agg(F.max("popularity").alias("_p"))
     titles = m.dim_content.select("content_id", "content_type").join(today, "content_id", "left")
     titles = titles.withColumn("_p", F.coalesce(F.col("_p"), F.lit(0).cast("decimal(10,2)")))
@@ -385,9 +414,11 @@ def type_rank_previous(m, missing_rank: int | None = 1) -> DataFrame:
 
     On that date a title without a fact row, or with a null popularity, counts as 0,
     which never beats a title's own popularity, so only titles with a row that day
-    are counted. A title with no
-    earlier fact row gets ``missing_rank``.
+    are counted. A title with no earlier fact row gets ``missing_rank``. A sliced
+    model keeps the whole model's ranks.
     """
+    if getattr(m, "parent", None) is not None:
+        return _ranked_then_sliced(m, type_rank_previous(m.root, missing_rank))
     titles = m.dim_content.select("content_id", "content_type")
     before = m.fact.filter(F.col("load_date") < m.latest()).join(titles, "content_id")
     per_day = before.groupBy("load_date", "content_id", "content_type").agg(
@@ -425,6 +456,8 @@ def hidden_gems_rank(m, min_rating: float = 7.0, max_window_values: int = MAX_WI
     """
     from chartlake.operators.numbering import ranged_row_number
 
+    if getattr(m, "parent", None) is not None:
+        return _ranked_then_sliced(m, hidden_gems_rank(m.root, min_rating, max_window_values))
     titles = m.dim_content.select("content_id", "average_rating", F.coalesce(F.col("vote_count"), F.lit(0)).alias("_v"))
     gems = titles.filter(F.col("average_rating") >= min_rating)
     values = gems.select("_v").distinct()

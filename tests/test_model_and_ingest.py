@@ -220,3 +220,24 @@ def test_profile_written_as_a_table(spark, sf0001):
     cols = want.columns
     assert n == written.count() == want.count()
     assert normalized([r.asDict() for r in written.collect()], cols) == normalized([r.asDict() for r in want.collect()], cols)
+
+
+def test_filter_ignoring_measures_on_a_slice(spark, sf001):
+    m = catalog._model(spark, sf001)
+    genre = m.bridge_genre.first().genre_name
+    by_type = model.slice_model(m, types=["movie"])
+    # Title filters are lifted for the day's highest popularity...
+    assert measures.max_popularity_today(by_type).first()[0] == measures.max_popularity_today(m).first()[0]
+    # ...while bridge filters still apply.
+    by_genre = model.slice_model(m, genres=[genre])
+    in_genre = (m.fact.filter(F.col("load_date") == m.latest())
+                .join(m.bridge_genre.filter(F.col("genre_name") == genre), "content_id", "left_semi")
+                .agg(F.max("popularity")).first()[0])
+    assert measures.max_popularity_today(by_genre).first()[0] == in_genre
+    # Ranks are computed on the whole model, then kept for the slice's titles.
+    whole = {r.content_id: r.type_rank_today for r in measures.type_rank_today(m).collect()}
+    sliced = {r.content_id: r.type_rank_today for r in measures.type_rank_today(by_genre).collect()}
+    assert sliced and all(whole[k] == v for k, v in sliced.items())
+    gems = {r.content_id: r.hidden_gems_rank for r in measures.hidden_gems_rank(m).collect()}
+    sliced_gems = {r.content_id: r.hidden_gems_rank for r in measures.hidden_gems_rank(by_type).collect()}
+    assert all(gems[k] == v for k, v in sliced_gems.items())
