@@ -241,3 +241,21 @@ def test_filter_ignoring_measures_on_a_slice(spark, sf001):
     gems = {r.content_id: r.hidden_gems_rank for r in measures.hidden_gems_rank(m).collect()}
     sliced_gems = {r.content_id: r.hidden_gems_rank for r in measures.hidden_gems_rank(by_type).collect()}
     assert all(gems[k] == v for k, v in sliced_gems.items())
+
+
+def test_landing_jobs_report_and_refuse_empty_days(spark, sf0001):
+    from chartlake.plans import jobs
+    from chartlake.session import scratch_path
+
+    out = scratch_path(spark, "landing")
+    report = jobs.land_content_ids(spark, sf0001, f"{out}/ids", errors_path=f"{out}/ids_errors")
+    assert report.location == f"{out}/ids" and report.rows == spark.read.parquet(f"{out}/ids").count()
+    with pytest.raises(ValueError):
+        jobs.land_content_ids(spark, sf0001, f"{out}/ids", days=["2026-06-24"])
+    # A rerun for one day replaces that day only.
+    before = spark.read.parquet(f"{out}/ids").count()
+    jobs.land_content_ids(spark, sf0001, f"{out}/ids", days=["2026-08-29"])
+    assert spark.read.parquet(f"{out}/ids").count() == before
+    pulls = jobs.land_popularity(spark, sf0001, f"{out}/pop", f"{out}/pop_bad")
+    assert pulls.rows == spark.read.parquet(f"{out}/pop").count()
+    assert pulls.rejected == spark.read.parquet(f"{out}/pop_bad").count()
