@@ -32,16 +32,18 @@ def _rank_order() -> list:
     return [F.col("load_date").asc(), F.col("popularity").desc_nulls_last(), F.col("content_id").asc()]
 
 
-def daily_rank(snapshot: DataFrame, max_window_rows: int | None = MAX_WINDOW_ROWS) -> DataFrame:
+def daily_rank(snapshot: DataFrame, max_window_rows: int | None = MAX_WINDOW_ROWS,
+               rows_bound: int | None = None) -> DataFrame:
     """Rank each day's titles 1..N by popularity descending, nulls last, ties by id.
 
     Films and series are ranked together. Days up to ``max_window_rows`` rows are
     ranked in a window per day. When the largest day is bigger (checked with one
-    small aggregate), ``ranged_daily_rank`` numbers rows across many tasks instead.
-    ``None`` skips the check and always uses the window.
+    small aggregate, skipped when ``rows_bound`` — a known bound on the rows of any
+    day, such as the input's row count — is within the limit), ``ranged_daily_rank``
+    numbers rows across many tasks instead. ``None`` always uses the window.
     """
     keyed = snapshot.select("load_date", F.col("id").alias("content_id"), "popularity")
-    if max_window_rows is not None:
+    if max_window_rows is not None and not (rows_bound is not None and rows_bound <= max_window_rows):
         largest = keyed.groupBy("load_date").count().agg(F.max("count")).first()[0] or 0
         if largest > max_window_rows:
             return ranged_daily_rank(keyed)

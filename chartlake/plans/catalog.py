@@ -50,9 +50,14 @@ def landing_quality(spark: SparkSession, root: str) -> DataFrame:
     return pop.landing_quality(read_raw(spark, root, "popularity_pulls"))
 
 
+def _pull_count(spark: SparkSession, root: str) -> int:
+    """Rows of the raw popularity pulls: a bound on the rows of any chart day."""
+    return read_raw(spark, root, "popularity_pulls").count()
+
+
 def daily_rank(spark: SparkSession, root: str) -> DataFrame:
-    """Each chart day's titles ranked 1..N."""
-    return ranking.daily_rank(daily_snapshot(spark, root))
+    """Each chart day's titles ranked 1..N by rounded popularity."""
+    return ranking.daily_rank(daily_snapshot(spark, root), rows_bound=_pull_count(spark, root))
 
 
 def rank_history(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +72,7 @@ def chart_stays(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest_day(spark: SparkSession, root: str):
     snap = daily_snapshot(spark, root)
-    return snap, ranking.daily_rank(snap), ranking.day_value(snap)
+    return snap, ranking.daily_rank(snap, rows_bound=_pull_count(spark, root)), ranking.day_value(snap)
 
 
 def _previous_fact(ranked: DataFrame, day) -> DataFrame:

@@ -279,8 +279,9 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
         out = scratch_path(spark, "model")
 
         def build_fact() -> None:
-            landed = popularity.land_popularity(read_raw(spark, root, "popularity_pulls"))
-            ranked = ranking.daily_rank(popularity.daily_snapshot(landed)).checkpoint(eager=True)
+            pulls = read_raw(spark, root, "popularity_pulls")
+            landed = popularity.land_popularity(pulls)
+            ranked = ranking.daily_rank(popularity.daily_snapshot(landed), rows_bound=pulls.count()).checkpoint(eager=True)
             jobs.write_fact_history(spark, ranking.rank_history(ranked), f"{out}/fact_popularity")
 
         # The fact does not depend on the documents, so both builds run as concurrent jobs.
