@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chartlake.sources.tables import WriteCount, write_overwrite
 
@@ -25,10 +24,11 @@ def ingest_json(spark: SparkSession, source, schema) -> DataFrame:
     inline = isinstance(source, (list, tuple)) and all(isinstance(s, str) and s.lstrip()[:1] in "[{" for s in source)
     if inline:
         texts = spark.createDataFrame([(s,) for s in source], "body string")
-        records = flatten_records(texts, "body", ddl)
     else:
-        struct = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
-        records = spark.read.schema(struct).option("multiLine", True).json(source)
+        # Each landed file is one JSON document (a list page), read whole so that
+        # lists nested inside the top-level list are flattened like inline text.
+        texts = spark.read.option("wholetext", True).text(source).withColumnRenamed("value", "body")
+    records = flatten_records(texts, "body", ddl)
     if records.isEmpty():
         raise ValueError("no records to ingest")
     return records

@@ -259,3 +259,13 @@ def test_landing_jobs_report_and_refuse_empty_days(spark, sf0001):
     pulls = jobs.land_popularity(spark, sf0001, f"{out}/pop", f"{out}/pop_bad")
     assert pulls.rows == spark.read.parquet(f"{out}/pop").count()
     assert pulls.rejected == spark.read.parquet(f"{out}/pop_bad").count()
+
+
+def test_ingest_files_with_nested_lists(spark):
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    with open(os.path.join(folder, "page1.json"), "w") as fh:
+        fh.write('[{"id": "a", "type": "movie"}, [{"id": "b"}, {"id": "c"}]]')
+    with open(os.path.join(folder, "page2.json"), "w") as fh:
+        fh.write('[{"id": "d", "type": "tvSeries"}]')
+    got = sorted(r.id for r in ingest.ingest_json(spark, folder, "id string, type string").collect())
+    assert got == ["a", "b", "c", "d"]
