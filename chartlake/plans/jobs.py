@@ -77,14 +77,18 @@ def land_popularity(spark: SparkSession, raw_root: str, out_path: str, quarantin
 
 
 def land_content_ids(spark: SparkSession, raw_root: str, out_path: str, days: list | None = None,
-                     errors_path: str | None = None) -> WriteReport:
+                     errors_path: str | None = None, quarantine_path: str | None = None) -> WriteReport:
     """Turn chart pages into raw content-id rows per chart day and write them by day.
 
     ``days`` restricts the run to some chart days; a requested day without any
     input record is an error rather than an empty write. Rerunning a day replaces
-    only that day.
+    only that day. Entries without an id go to ``errors_path``; pages whose body is
+    not a JSON array go to ``quarantine_path``.
     """
-    entries = chart.chart_entries(read_raw(spark, raw_root, "chart_pulls"))
+    pages = read_raw(spark, raw_root, "chart_pulls")
+    if quarantine_path:
+        write_overwrite(chart.quarantined_pages(pages), quarantine_path)
+    entries = chart.chart_entries(pages)
     if days:
         wanted = [_dt.date.fromisoformat(d) if isinstance(d, str) else d for d in days]
         entries = entries.filter(F.col("chart_date").isin(wanted))
@@ -250,7 +254,9 @@ def daily_run(spark: SparkSession, raw_root: str, out_root: str, run_ts=None) ->
     A first run (no stored fact) writes the latest day with every title a joiner.
     """
     reports = []
-    ids = land_content_ids(spark, raw_root, table_path(out_root, "landed_content_ids"))
+    ids = land_content_ids(spark, raw_root, table_path(out_root, "landed_content_ids"),
+                           errors_path=table_path(out_root, "rejected_chart_entries"),
+                           quarantine_path=table_path(out_root, "quarantined_chart_pages"))
     reports.append(("landed_content_ids", ids.rows))
     pulls = land_popularity(spark, raw_root, table_path(out_root, "landed_popularity"),
                             table_path(out_root, "quarantined_popularity"))
