@@ -230,6 +230,21 @@ def chart_stays(ranked: DataFrame) -> DataFrame:
     ).drop("_stay")
 
 
+def rank_volatility(fact: DataFrame) -> DataFrame:
+    """Per title, how much its rank swings from one chart day to the next.
+
+    Only active rows that follow an active day count (joiners and leavers carry no
+    day-over-day move). Columns ``content_id, moves, mean_abs_change, max_abs_change``;
+    ``mean_abs_change`` has two decimals, rounded half up.
+    """
+    moves = fact.filter(~F.col("is_leaver") & ~F.col("is_new_joiner"))
+    return moves.groupBy("content_id").agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.round(F.avg(F.abs(F.col("rank_change")).cast("decimal(20,0)")), 2).cast("decimal(20,2)").alias("mean_abs_change"),
+        F.max(F.abs(F.col("rank_change"))).alias("max_abs_change"),
+    )
+
+
 def chart_movers(fact: DataFrame, single_day: bool = False) -> DataFrame:
     """Who rose, fell, held, joined and left on the latest day of the fact.
 
@@ -339,3 +354,13 @@ late AS (
 )
 SELECT f.* FROM f, late WHERE f.load_date >= late.d
 """
+
+
+def rank_volatility_sql(snapshot_sql: str) -> str:
+    return f"""
+WITH f AS ({rank_history_sql(snapshot_sql)})
+SELECT content_id, count(*) AS moves,
+       CAST(round(avg(CAST(abs(rank_change) AS DECIMAL(20,0))), 2) AS DECIMAL(20,2)) AS mean_abs_change,
+       max(abs(rank_change)) AS max_abs_change
+FROM f WHERE NOT is_leaver AND NOT is_new_joiner GROUP BY content_id
+"""

@@ -50,6 +50,11 @@ def landing_quality(spark: SparkSession, root: str) -> DataFrame:
     return pop.landing_quality(read_raw(spark, root, "popularity_pulls"))
 
 
+def rank_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """How much each title's rank swings from one chart day to the next."""
+    return ranking.rank_volatility(rank_history(spark, root))
+
+
 def _pull_count(spark: SparkSession, root: str) -> int:
     """Rows of the raw popularity pulls: a bound on the rows of any chart day."""
     return read_raw(spark, root, "popularity_pulls").count()

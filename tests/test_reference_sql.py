@@ -21,6 +21,7 @@ CASES = {
     "previous_day": (catalog.previous_day, ranking.previous_day_sql(SNAP)),
     "chart_movers_latest": (catalog.chart_movers_latest, ranking.chart_movers_sql(SNAP)),
     "chart_stays": (catalog.chart_stays, ranking.chart_stays_sql(SNAP)),
+    "rank_volatility": (catalog.rank_volatility, ranking.rank_volatility_sql(SNAP)),
     "fact_for_day": (catalog.fact_for_day, ranking.latest_fact_sql(SNAP)),
     "rank_movement": (catalog.rank_movement, ranking.latest_fact_sql(SNAP, "NOT is_leaver")),
     "leavers": (catalog.leavers, ranking.latest_fact_sql(SNAP, "is_leaver")),
