@@ -469,28 +469,37 @@ def hidden_gems_rank(m, min_rating: float = 7.0, max_window_values: int = MAX_WI
     return titles.select("content_id").join(ranked, "content_id", "left")
 
 
-def network_leaderboard(m) -> DataFrame:
-    """Networks ranked by the latest day's popularity of the titles they carry.
-
-    Each title counts once per network. ``titles_on_chart`` counts titles ranked that
-    day (leavers excluded); ``popularity_today`` sums their popularity (null when
-    none charts); ``network_rank`` is 1 + the networks with a strictly greater sum,
-    networks without any charting title ranking last together.
-    """
-    pairs = m.bridge_network.select("network_id", "content_id").distinct()
+def _partner_leaderboard(m, bridge: DataFrame, dim: DataFrame, key: str, name: str, rank_name: str) -> DataFrame:
+    pairs = bridge.select(key, "content_id").distinct()
     today = _latest_fact(m).filter(~F.col("is_leaver")).groupBy("content_id").agg(F.max("popularity").alias("_p"))
-    sums = pairs.join(today, "content_id").groupBy("network_id").agg(
+    sums = pairs.join(today, "content_id").groupBy(key).agg(
         F.count(F.lit(1)).cast("bigint").alias("titles_on_chart"),
         F.sum("_p").cast(SUM_POPULARITY).alias("popularity_today"),
     )
-    networks = m.dim_network.select("network_id", "network_name").join(sums, "network_id", "left").select(
-        "network_id", "network_name",
+    partners = dim.select(key, name).join(sums, key, "left").select(
+        key, name,
         F.coalesce(F.col("titles_on_chart"), F.lit(0).cast("bigint")).alias("titles_on_chart"),
         "popularity_today",
         F.coalesce(F.col("popularity_today"), F.lit(-1).cast(SUM_POPULARITY)).alias("_score"),
     ).withColumn("_all", F.lit(1))
-    ranked = strictly_greater_rank(networks, ["_all"], "_score", "network_rank")
-    return ranked.select("network_id", "network_name", "titles_on_chart", "popularity_today", "network_rank")
+    ranked = strictly_greater_rank(partners, ["_all"], "_score", rank_name)
+    return ranked.select(key, name, "titles_on_chart", "popularity_today", rank_name)
+
+
+def network_leaderboard(m) -> DataFrame:
+    """Networks ranked by the latest day's popularity of the titles they carry.
+
+    Each title counts once per network. ``titles_on_chart`` counts titles ranked that
+    day (leavers excluded); ``popularity_today`` sums their popularity (null when
+    none charts); ``network_rank`` is 1 + the networks with a strictly greater sum,
+    networks without any charting title ranking last together.
+    """
+    return _partner_leaderboard(m, m.bridge_network, m.dim_network, "network_id", "network_name", "network_rank")
+
+
+def company_leaderboard(m) -> DataFrame:
+    """Production companies ranked like ``network_leaderboard``, by their titles' popularity today."""
+    return _partner_leaderboard(m, m.bridge_company, m.dim_company, "company_id", "company_name", "company_rank")
 
 
 def genre_trend(m) -> DataFrame:
@@ -626,6 +635,17 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         "FROM ({ep}) e LEFT JOIN top USING (content_id) LEFT JOIN c USING (content_id)"
     ).format(ep=g["dim_episode"])
     labelled = head + episode_type
+
+    def partner_sql(bridge: str, dim: str, key: str, name: str, rank_name: str) -> str:
+        return head + (
+            f", pairs AS (SELECT DISTINCT {key}, content_id FROM ({g[bridge]}) b), "
+            "tp AS (SELECT content_id, max(popularity) AS p FROM today WHERE NOT is_leaver GROUP BY 1), "
+            f"s AS (SELECT {key}, count(*) AS n, CAST(sum(tp.p) AS DECIMAL(20,2)) AS pop FROM pairs JOIN tp USING (content_id) GROUP BY 1), "
+            f"d AS (SELECT x.{key}, x.{name}, CAST(coalesce(s.n, 0) AS BIGINT) AS titles_on_chart, s.pop AS popularity_today "
+            f"FROM ({g[dim]}) x LEFT JOIN s USING ({key})) "
+            f"SELECT *, CAST(rank() OVER (ORDER BY coalesce(popularity_today, -1) DESC) AS INTEGER) AS {rank_name} FROM d"
+        )
+
     parts = {
         "t": per_title("content_type, runtime_minutes, trailer, overview, series_runtime, avg_episode_runtime"),
         "gl": names("bridge_genre", None, None, "genre_name", "genres", None),
@@ -723,12 +743,8 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         "leaderboard": f"WITH t AS ({type_today}), ch AS ({change}), c AS ({g['dim_content']}) "
         "SELECT t.content_id, t.content_type, c.primary_title, t.type_rank_today, ch.type_rank_change, ch.movement_label "
         "FROM t JOIN c USING (content_id) LEFT JOIN ch USING (content_id) WHERE t.type_rank_today <= 10",
-        "network_leaderboard": head + f", pairs AS (SELECT DISTINCT network_id, content_id FROM ({g['bridge_network']}) b), "
-        "tp AS (SELECT content_id, max(popularity) AS p FROM today WHERE NOT is_leaver GROUP BY 1), "
-        "s AS (SELECT network_id, count(*) AS n, CAST(sum(tp.p) AS DECIMAL(20,2)) AS pop FROM pairs JOIN tp USING (content_id) GROUP BY 1), "
-        f"d AS (SELECT n.network_id, n.network_name, CAST(coalesce(s.n, 0) AS BIGINT) AS titles_on_chart, s.pop AS popularity_today "
-        f"FROM ({g['dim_network']}) n LEFT JOIN s USING (network_id)) "
-        "SELECT *, CAST(rank() OVER (ORDER BY coalesce(popularity_today, -1) DESC) AS INTEGER) AS network_rank FROM d",
+        "network_leaderboard": partner_sql("bridge_network", "dim_network", "network_id", "network_name", "network_rank"),
+        "company_leaderboard": partner_sql("bridge_company", "dim_company", "company_id", "company_name", "company_rank"),
         "genre_trend": f"WITH fact AS ({fact}), pairs AS (SELECT DISTINCT content_id, genre_name FROM ({g['bridge_genre']}) b) "
         "SELECT f.load_date, p.genre_name, CAST(count(DISTINCT CASE WHEN NOT f.is_leaver THEN f.content_id END) AS BIGINT) AS titles, "
         "CAST(sum(f.popularity) AS DECIMAL(20,2)) AS popularity FROM fact f JOIN pairs p USING (content_id) GROUP BY 1, 2",

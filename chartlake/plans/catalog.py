@@ -357,6 +357,7 @@ measure_cards = _measure(profile.measure_cards)
 overall_top = _measure(profile.overall_top)
 genre_trend = _measure(measures.genre_trend)
 network_leaderboard = _measure(measures.network_leaderboard)
+company_leaderboard = _measure(measures.company_leaderboard)
 
 def title_details(spark: SparkSession, root: str, ids=None) -> DataFrame:
     """Drill-through rows of the chosen titles, their seasons and episodes.
