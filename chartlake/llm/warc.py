@@ -197,5 +197,7 @@ def read_records(index: DataFrame) -> DataFrame:
                     found = []
             yield pa.RecordBatch.from_pylist(found, schema=schema)
 
-    placed = index.repartition("bundle", F.floor(F.col("frame") / 16)).sortWithinPartitions("bundle", "frame", "offset")
+    # Index rows are tiny beside the records they name, so the number of tasks is set here and not left to their size.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = index.repartition(tasks, "bundle", F.floor(F.col("frame") / 16)).sortWithinPartitions("bundle", "frame", "offset")
     return placed.mapInArrow(run, RECORD)
