@@ -52,7 +52,7 @@ def shingle_sets(texts: list[str | None], width: int = 5) -> list[np.ndarray]:
     """The distinct hashed shingles of each text, sorted; a shorter text is one shingle, one without words has none."""
     hashes, counts = word_hashes([(t or "").encode("utf-8", "replace") for t in texts])
     whole = hashes.copy()
-    for k in range(1, width):
+    for k in range(1, min(width, len(hashes))):
         whole[: len(hashes) - k] = _mixed(whole[: len(hashes) - k] * _STEP + hashes[k:])
     out, start = [], 0
     for n in counts.tolist():

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,18 +41,21 @@ def features(word: str) -> list[str]:
     return [word + "$", *(word[:n] for n in (3, 4, 5) if len(word) >= n)]
 
 
-def choose_cues(texts: list[tuple[set[str], int, float]], least: int = 3, purity: float = 0.9) -> set[str]:
+def choose_cues(texts: Iterable[tuple[set[str], int, float]], least: int = 3, purity: float = 0.9) -> set[str]:
     """The fewest features that between them occur in nearly every toxic text and hardly in others.
 
     Greedy: take the feature that explains most toxic texts not yet explained, as long as it
     explains `least` of them. So words that merely stand in many copies of one toxic text lose
     to the cue that other toxic texts share.
     """
-    toxic, clean = Counter(), Counter()
+    toxic, clean, toxic_texts = Counter(), Counter(), []
     for found, label, weight in texts:
         (toxic if label else clean).update(dict.fromkeys(found, weight))
+        if label:
+            toxic_texts.append(found)
     pure = {f for f, n in toxic.items() if n >= purity * (n + clean[f])}
-    open_texts = [found & pure for found, label, _ in texts if label]
+    open_texts = [found & pure for found in toxic_texts]
+    del toxic_texts
     left = Counter(f for found in open_texts for f in found)
     where: dict[str, list[int]] = {}
     for i, found in enumerate(open_texts):
@@ -192,12 +195,14 @@ def fit_toxicity(sample: list[tuple[str, int, float]], rounds: int = 40, most_to
         sure = 9.0 if labels == {1} else -9.0
         return ToxicityModel({}, -9.0, np.ones((2, 2)), (sure, 0.0, 0.0))
     known: dict[str, list[str]] = {}
-    texts = [(_words(text), label, weight) for text, label, weight in sample]
+    own: dict[str, str] = {}  # one object for each word and feature, however often it occurs
+    texts = [([own.setdefault(w, w) for w in _words(text)], label, weight) for text, label, weight in sample]
     for words, _, _ in texts:
         for w in words:
             if w not in known:
-                known[w] = features(w)
-    cues = choose_cues([({f for w in set(words) for f in known[w]}, label, weight) for words, label, weight in texts])
+                known[w] = [own.setdefault(f, f) for f in features(w)]
+    del own
+    cues = choose_cues(({f for w in set(words) for f in known[w]}, label, weight) for words, label, weight in texts)
     hits = {w for w, own in known.items() if not cues.isdisjoint(own)}
 
     stretches = [(words[i : i + BLOCK], label) for words, label, _ in texts for i in range(0, len(words), BLOCK)]
