@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 # Base of the image service that serves logos, posters and stills; a path is appended.
 DEFAULT_IMAGE_BASE = "https://img.catalog.example/w92"
 
+# Decimal numbers with an optional exponent; casts alone also take suffixes and hexadecimal digits.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 ISO_DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -27,7 +29,8 @@ def utc_date(ts) -> Column:
 
 def safe_double(c) -> Column:
     """Text (or a number rendered as text) read as a double; null when not a finite number."""
-    casted = F.trim(_col(c)).try_cast("double")
+    text = F.trim(_col(c).cast("string"))
+    casted = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.when(F.isnan(casted) | (F.abs(casted) == float("inf")), F.lit(None).cast("double")).otherwise(casted)
 
 
@@ -148,8 +151,9 @@ def date_label(c, fmt: str = "dd-MM-yyyy") -> Column:
 
 
 def _one_decimal(value: Column, divisor: int) -> Column:
-    scaled = value.cast("decimal(38,6)") / F.lit(divisor)
-    return F.round(scaled, 1).cast("decimal(38,1)").cast("string")
+    """The value in units of ``divisor``, rounded once, before it is divided."""
+    rounded = F.round(value.cast("decimal(32,6)"), 2 - len(str(divisor)))
+    return (rounded / F.lit(divisor)).cast("decimal(38,1)").cast("string")
 
 
 def compact_number(c, prefix: str = "", spaced: bool = False) -> Column:

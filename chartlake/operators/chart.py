@@ -14,24 +14,25 @@ from pyspark.sql import functions as F
 from chartlake.functions import utc_date
 from chartlake.schemas import CHART_ENTRY
 
-# An element is an object when its outermost keys can be read; arrays are read as
-# arrays of raw JSON texts and keep only their object members (one level deep).
-_FLATTEN_ENTRIES = """
-flatten(transform(
-    from_json(body, 'array<string>'),
+# A page is read as the only element of an array, so that text after its end shows. Its
+# members are told apart by their type: objects are entries, inner arrays are flattened
+# one level, and everything else (a quoted text that holds JSON too) is left out.
+_PAGE = "CAST(try_parse_json(concat('[', body, ']')) AS array<variant>)"
+_IS_ARRAY = f"coalesce(size({_PAGE}) = 1 AND startswith(schema_of_variant({_PAGE}[0]), 'ARRAY'), false)"
+_FLATTEN_ENTRIES = f"""
+CASE WHEN {_IS_ARRAY} THEN flatten(transform(
+    CAST({_PAGE}[0] AS array<variant>),
     e -> CASE
-        WHEN json_object_keys(e) IS NOT NULL THEN array(e)
-        WHEN startswith(ltrim(e), '[') AND from_json(e, 'array<string>') IS NOT NULL
-            THEN filter(from_json(e, 'array<string>'), x -> json_object_keys(x) IS NOT NULL)
-        ELSE CAST(array() AS array<string>)
-    END))
+        WHEN startswith(schema_of_variant(e), 'OBJECT') THEN array(e)
+        WHEN startswith(schema_of_variant(e), 'ARRAY')
+            THEN filter(CAST(e AS array<variant>), x -> startswith(schema_of_variant(x), 'OBJECT'))
+        ELSE CAST(array() AS array<variant>)
+    END)) END
 """
 
 
 def _with_parsed_pages(pulls: DataFrame) -> DataFrame:
-    return pulls.withColumn("_entries", F.expr(_FLATTEN_ENTRIES)).withColumn(
-        "_is_array", F.from_json(F.col("body"), "array<string>").isNotNull()
-    )
+    return pulls.withColumn("_entries", F.expr(_FLATTEN_ENTRIES)).withColumn("_is_array", F.expr(_IS_ARRAY))
 
 
 def quarantined_pages(pulls: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def chart_entries(pulls: DataFrame) -> DataFrame:
         utc_date("fetched_at").alias("chart_date"),
         F.posexplode("_entries").alias("pos", "entry"),
     )
-    entry = F.from_json(F.col("entry"), CHART_ENTRY)
+    entry = F.from_json(F.to_json("entry"), CHART_ENTRY)
     return exploded.select(
         "pull_id",
         "list_kind",

@@ -42,32 +42,24 @@ def _count_by_type(m, flag: F.Column, name: str) -> DataFrame:
     return counted.select("content_type", F.col(name).cast("bigint").alias(name))
 
 
-def strictly_greater_rank(df: DataFrame, groups: list[str], value: str, name: str,
-                          max_window_values: int | None = None, rows_bound: int | None = None) -> DataFrame:
+def strictly_greater_rank(df: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
     """Adds ``name = 1 + count of rows of the same group with a strictly greater value``.
 
     Rows are first counted per distinct ``(groups, value)``; the running total over
     that histogram gives each value its rank, which is joined back. Equal values
-    (such as a large block of zeros) become a single histogram row. When the largest
-    group still holds more than ``max_window_values`` distinct values (checked with
-    one small aggregate, skipped when ``rows_bound`` — a known bound on the rows of
-    any group — is within the limit), rows are numbered across tasks instead and
-    each value takes the number of its first row.
+    (such as a large block of zeros) become a single histogram row. Without groups
+    there is one histogram for all rows, so rows are numbered across tasks instead
+    and each value takes the number of its first row.
     """
     from chartlake.operators.numbering import ranged_row_number
 
-    hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
-    limit = MAX_WINDOW_VALUES if max_window_values is None else max_window_values
-    if rows_bound is not None and rows_bound <= limit:
-        widest = 0
-    else:
-        widest = hist.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-    if widest > limit:
-        numbered = ranged_row_number(df.select(*groups, value), groups, [F.col(value).desc()], "_rn")
-        ranks = numbered.groupBy(*groups, value).agg(F.min("_rn").cast("int").alias(name))
-    else:
+    if groups:
+        hist = df.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_n"))
         w = Window.partitionBy(*groups).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
         ranks = hist.withColumn(name, (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
+    else:
+        numbered = ranged_row_number(df.select(value), [], [F.col(value).desc()], "_rn")
+        ranks = numbered.groupBy(value).agg(F.min("_rn").cast("int").alias(name))
     cond = [df[g].eqNullSafe(ranks[g]) for g in groups] + [df[value].eqNullSafe(ranks[value])]
     return df.join(ranks, cond, "left").select(df["*"], ranks[name])
 
@@ -320,15 +312,19 @@ def company_count(m, single_only: bool = True) -> DataFrame:
 
 def _name_list(m, bridge: DataFrame, name_col: str, out: str, limit: int | None = None,
                names: DataFrame | None = None, key: str | None = None) -> DataFrame:
-    """Distinct names per title, sorted ascending (binary order) and joined by ', '.
+    """Names per title, sorted ascending (binary order) and joined by ', '.
+
+    Each partner counts once per title; different partners of one name are listed each.
 
     With ``limit``, only the first names in that order are kept; the cut is applied
     with a per-title window so only the kept names are gathered.
     """
     pairs = bridge
     if names is not None:
-        pairs = bridge.join(names, key).select("content_id", name_col)
-    pairs = pairs.select("content_id", name_col).filter(F.col(name_col).isNotNull()).distinct()
+        pairs = bridge.select("content_id", key).distinct().join(names, key).select("content_id", name_col)
+    else:
+        pairs = pairs.select("content_id", name_col).distinct()
+    pairs = pairs.filter(F.col(name_col).isNotNull())
     if limit is not None:
         w = Window.partitionBy("content_id").orderBy(F.col(name_col))
         pairs = pairs.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= limit)
@@ -405,7 +401,7 @@ def type_rank_today(m) -> DataFrame:
     today = _latest_fact(m).groupBy("content_id").agg(F.max("popularity").alias("_p"))
     titles = m.dim_content.select("content_id", "content_type").join(today, "content_id", "left")
     titles = titles.withColumn("_p", F.coalesce(F.col("_p"), F.lit(0).cast("decimal(10,2)")))
-    ranked = strictly_greater_rank(titles, ["content_type"], "_p", "type_rank_today", rows_bound=m.title_count())
+    ranked = strictly_greater_rank(titles, ["content_type"], "_p", "type_rank_today")
     return ranked.select("content_id", "content_type", "type_rank_today")
 
 
@@ -424,7 +420,7 @@ def type_rank_previous(m, missing_rank: int | None = 1) -> DataFrame:
     per_day = before.groupBy("load_date", "content_id", "content_type").agg(
         F.coalesce(F.max("popularity"), F.lit(0).cast("decimal(10,2)")).alias("_p")
     )
-    ranked = strictly_greater_rank(per_day, ["load_date", "content_type"], "_p", "_rank", rows_bound=m.title_count())
+    ranked = strictly_greater_rank(per_day, ["load_date", "content_type"], "_p", "_rank")
     last = ranked.groupBy("content_id").agg(F.max(F.struct("load_date", "_rank")).alias("_l"))
     out = titles.join(last, "content_id", "left")
     return out.select(
@@ -443,28 +439,20 @@ def type_rank_change(m) -> DataFrame:
     return joined.select("content_id", change.alias("type_rank_change"), movement_label(change).alias("movement_label"))
 
 
-# Distinct values ranked in one window before a distributed numbering takes over.
-MAX_WINDOW_VALUES = 2_000_000
-
-
-def hidden_gems_rank(m, min_rating: float = 7.0, max_window_values: int = MAX_WINDOW_VALUES) -> DataFrame:
+def hidden_gems_rank(m, min_rating: float = 7.0) -> DataFrame:
     """Dense rank by votes ascending (null as 0) among titles rated at least ``min_rating``.
 
-    Only the distinct vote counts are ranked, then joined back to the titles. The
-    ranking of distinct values has no group to partition by, so when there are more
-    than ``max_window_values`` of them it is numbered across tasks instead of in one.
+    Only the distinct vote counts are ranked, then joined back to the titles. Their
+    ranking has no group to partition by, so they are numbered across tasks.
     """
     from chartlake.operators.numbering import ranged_row_number
 
     if getattr(m, "parent", None) is not None:
-        return _ranked_then_sliced(m, hidden_gems_rank(m.root, min_rating, max_window_values))
+        return _ranked_then_sliced(m, hidden_gems_rank(m.root, min_rating))
     titles = m.dim_content.select("content_id", "average_rating", F.coalesce(F.col("vote_count"), F.lit(0)).alias("_v"))
     gems = titles.filter(F.col("average_rating") >= min_rating)
     values = gems.select("_v").distinct()
-    if m.title_count() > max_window_values and values.count() > max_window_values:
-        dense = ranged_row_number(values, [], [F.col("_v").asc()], "hidden_gems_rank")
-    else:
-        dense = values.withColumn("hidden_gems_rank", F.dense_rank().over(Window.orderBy("_v")).cast("int"))
+    dense = ranged_row_number(values, [], [F.col("_v").asc()], "hidden_gems_rank")
     ranked = gems.join(dense, "_v").select("content_id", "hidden_gems_rank")
     return titles.select("content_id").join(ranked, "content_id", "left")
 
@@ -481,8 +469,8 @@ def _partner_leaderboard(m, bridge: DataFrame, dim: DataFrame, key: str, name: s
         F.coalesce(F.col("titles_on_chart"), F.lit(0).cast("bigint")).alias("titles_on_chart"),
         "popularity_today",
         F.coalesce(F.col("popularity_today"), F.lit(-1).cast(SUM_POPULARITY)).alias("_score"),
-    ).withColumn("_all", F.lit(1))
-    ranked = strictly_greater_rank(partners, ["_all"], "_score", rank_name)
+    )
+    ranked = strictly_greater_rank(partners, [], "_score", rank_name)
     return ranked.select(key, name, "titles_on_chart", "popularity_today", rank_name)
 
 
@@ -587,10 +575,10 @@ def measures_sql(gold: dict[str, str], fact: str) -> dict[str, str]:
         return head + f"SELECT c.content_type, {expr} AS {name} FROM today LEFT JOIN c USING (content_id) GROUP BY 1"
 
     def names(bridge: str, dim: str | None, key: str | None, name: str, out: str, limit: int | None) -> str:
-        src = f"SELECT b.content_id, d.{name} FROM ({g[bridge]}) b JOIN ({g[dim]}) d USING ({key})" if dim else f"SELECT content_id, {name} FROM ({g[bridge]}) b"
+        src = f"SELECT b.content_id, {key}, d.{name} FROM ({g[bridge]}) b JOIN ({g[dim]}) d USING ({key})" if dim else f"SELECT content_id, {name} FROM ({g[bridge]}) b"
         lim = f"WHERE rn <= {limit}" if limit else ""
         return head + (
-            f", pairs AS (SELECT DISTINCT content_id, {name} FROM ({src}) x WHERE {name} IS NOT NULL), "
+            f", pairs AS (SELECT DISTINCT * FROM ({src}) x WHERE {name} IS NOT NULL), "
             f"ranked AS (SELECT *, row_number() OVER (PARTITION BY content_id ORDER BY {name}) AS rn FROM pairs), "
             f"lists AS (SELECT content_id, string_agg({name}, ', ' ORDER BY {name}) AS {out} FROM ranked {lim} GROUP BY 1) "
             f"SELECT c.content_id, lists.{out} FROM c LEFT JOIN lists USING (content_id)"

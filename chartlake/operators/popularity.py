@@ -21,8 +21,13 @@ def rounded_popularity(c) -> F.Column:
     return col.try_cast(POPULARITY_TYPE)
 
 
+# A date and a time of day; a cast alone would also complete a year or a time by today's date.
+ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+
+
 def _loaded_ts(df: DataFrame) -> F.Column:
-    return F.try_to_timestamp(F.nullif(F.trim(df["loaded_at"]), F.lit("")))
+    text = F.trim(df["loaded_at"])
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(text))
 
 
 def mark_landing(pulls: DataFrame) -> DataFrame:

@@ -18,48 +18,33 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartlake.operators.numbering import ranged_row_number
 from chartlake.schemas import FACT_COLUMNS
 
 LEAVER_CHANGE = 999
 
 
-# Largest chart day, in rows, that is ranked inside one window partition.
-MAX_WINDOW_ROWS = 5_000_000
-
-
-def _rank_order() -> list:
-    return [F.col("load_date").asc(), F.col("popularity").desc_nulls_last(), F.col("content_id").asc()]
-
-
-def daily_rank(snapshot: DataFrame, max_window_rows: int | None = MAX_WINDOW_ROWS,
-               rows_bound: int | None = None) -> DataFrame:
+def daily_rank(snapshot: DataFrame) -> DataFrame:
     """Rank each day's titles 1..N by popularity descending, nulls last, ties by id.
 
-    Films and series are ranked together. Days up to ``max_window_rows`` rows are
-    ranked in a window per day. When the largest day is bigger (checked with one
-    small aggregate, skipped when ``rows_bound`` — a known bound on the rows of any
-    day, such as the input's row count — is within the limit), ``ranged_daily_rank``
-    numbers rows across many tasks instead. ``None`` always uses the window.
+    Films and series are ranked together. A title's rank is the number of titles with a
+    greater popularity, read off a running total over the day's distinct values, plus its
+    place by id among those with its own. So no task orders all titles of a day.
     """
     keyed = snapshot.select("load_date", F.col("id").alias("content_id"), "popularity")
-    if max_window_rows is not None and not (rows_bound is not None and rows_bound <= max_window_rows):
-        largest = keyed.groupBy("load_date").count().agg(F.max("count")).first()[0] or 0
-        if largest > max_window_rows:
-            return ranged_daily_rank(keyed)
-    w = Window.partitionBy("load_date").orderBy(*_rank_order()[1:])
-    return keyed.withColumn("rank", F.row_number().over(w).cast("int")).select("load_date", "content_id", "rank", "popularity")
-
-
-def ranged_daily_rank(keyed: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Daily ranks for days too large for one task: a distributed row numbering.
-
-    Rows are range-partitioned and sorted on (day, popularity desc, id), so a day,
-    and even a block of equal popularity, spreads over many tasks
-    (see ``numbering.ranged_row_number``).
-    """
-    ranked = ranged_row_number(keyed, ["load_date"], _rank_order()[1:], "rank", partitions)
-    return ranked.select("load_date", "content_id", "rank", "popularity")
+    greater = Window.partitionBy("load_date").orderBy(F.col("popularity").desc_nulls_last())
+    values = (
+        keyed.groupBy("load_date", "popularity").agg(F.count(F.lit(1)).alias("_n"))
+        .select(
+            F.col("load_date").alias("_day"), F.col("popularity").alias("_value"),
+            F.coalesce(F.sum("_n").over(greater.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        )
+    )
+    place = F.row_number().over(Window.partitionBy("load_date", "popularity").orderBy("content_id"))
+    placed = keyed.withColumn("_place", place)
+    same = (placed["load_date"].eqNullSafe(values["_day"])) & (placed["popularity"].eqNullSafe(values["_value"]))
+    return placed.join(values, same).select(
+        "load_date", "content_id", (F.col("_before") + F.col("_place")).cast("int").alias("rank"), "popularity"
+    )
 
 
 def day_runs(days: DataFrame) -> DataFrame:

@@ -55,14 +55,9 @@ def rank_volatility(spark: SparkSession, root: str) -> DataFrame:
     return ranking.rank_volatility(rank_history(spark, root))
 
 
-def _pull_count(spark: SparkSession, root: str) -> int:
-    """Rows of the raw popularity pulls: a bound on the rows of any chart day."""
-    return read_raw(spark, root, "popularity_pulls").count()
-
-
 def daily_rank(spark: SparkSession, root: str) -> DataFrame:
     """Each chart day's titles ranked 1..N by rounded popularity."""
-    return ranking.daily_rank(daily_snapshot(spark, root), rows_bound=_pull_count(spark, root))
+    return ranking.daily_rank(daily_snapshot(spark, root))
 
 
 def rank_history(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +72,7 @@ def chart_stays(spark: SparkSession, root: str) -> DataFrame:
 
 def _latest_day(spark: SparkSession, root: str):
     snap = daily_snapshot(spark, root)
-    return snap, ranking.daily_rank(snap, rows_bound=_pull_count(spark, root)), ranking.day_value(snap)
+    return snap, ranking.daily_rank(snap), ranking.day_value(snap)
 
 
 def _previous_fact(ranked: DataFrame, day) -> DataFrame:
@@ -310,7 +305,13 @@ def _measure(fn):
     return run
 
 
-latest_date = _measure(measures.latest_date)
+
+
+def latest_date(spark: SparkSession, root: str) -> DataFrame:
+    """The latest chart day, which popularity readings alone tell."""
+    return pop.land_popularity(read_raw(spark, root, "popularity_pulls")).agg(F.max("load_date").alias("latest_date"))
+
+
 popularity_today = _measure(measures.popularity_today)
 rank_today = _measure(measures.rank_today)
 rank_change_today = _measure(measures.rank_change_today)

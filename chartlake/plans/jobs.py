@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake import schemas
+from chartlake.functions import utc_date
 from chartlake.operators import chart, documents, popularity, ranking, star
 from chartlake.plans import model
 from chartlake.sources.tables import (
@@ -64,14 +65,14 @@ def land_popularity(spark: SparkSession, raw_root: str, out_path: str, quarantin
     """Validate and type popularity pulls, writing good rows under their chart day.
 
     Only the days present in the input are replaced. Bad rows (no id, unparsable
-    ``loaded_at``) go to the quarantine table.
+    ``loaded_at``) go to the quarantine table, under the day they landed.
     """
     pulls = read_raw(spark, raw_root, "popularity_pulls")
     good = popularity.land_popularity(pulls)
-    rows = _observed_write(good, "landed", lambda d, o: write_partitions(d, out_path, "load_date", ("id",), o))
+    rows = _observed_write(good, "landed", lambda d, o: write_partitions(d, out_path, "load_date", o))
     bad = 0
     if quarantine_path:
-        bad = _observed_write(popularity.quarantined_popularity(pulls), "quarantined", lambda d, o: write_overwrite(d, quarantine_path, o))
+        bad = _observed_write(popularity.quarantined_popularity(pulls).withColumn("landed_on", utc_date("ingested_at")), "quarantined", lambda d, o: write_partitions(d, quarantine_path, "landed_on", o))
     return WriteReport(out_path, rows, bad)
 
 
@@ -79,28 +80,30 @@ def land_content_ids(spark: SparkSession, raw_root: str, out_path: str, days: li
                      errors_path: str | None = None, quarantine_path: str | None = None) -> WriteReport:
     """Turn chart pages into raw content-id rows per chart day and write them by day.
 
-    ``days`` restricts the run to some chart days; a requested day without any
-    input record is an error rather than an empty write. Rerunning a day replaces
-    only that day. Entries without an id go to ``errors_path``; pages whose body is
-    not a JSON array go to ``quarantine_path``.
+    ``days`` restricts the run to some chart days; a requested day without any page
+    is an error rather than an empty write, one without a readable page has no rows.
+    Rerunning a day replaces only that day. Entries without an id go to
+    ``errors_path``; pages whose body is not a JSON array go to ``quarantine_path``,
+    both by chart day.
     """
     pages = read_raw(spark, raw_root, "chart_pulls")
-    if quarantine_path:
-        write_overwrite(chart.quarantined_pages(pages), quarantine_path)
-    entries = chart.chart_entries(pages)
+    page_day = utc_date("fetched_at")
     if days:
         wanted = [_dt.date.fromisoformat(d) if isinstance(d, str) else d for d in days]
-        entries = entries.filter(F.col("chart_date").isin(wanted))
-        found = {r[0] for r in entries.select("chart_date").distinct().collect()}
+        pages = pages.filter(page_day.isin(wanted))
+        found = {r[0] for r in pages.select(page_day).distinct().collect()}
         missing = sorted(set(wanted) - found)
         if missing:
             raise ValueError(f"no chart records for requested days: {missing}")
+    if quarantine_path:
+        write_partitions(chart.quarantined_pages(pages).withColumn("chart_date", page_day), quarantine_path, "chart_date")
+    entries = chart.chart_entries(pages)
     links = read_raw(spark, raw_root, "id_links")
     rows_df = chart.daily_content_ids(entries, links)
-    rows = _observed_write(rows_df, "content_ids", lambda d, o: write_partitions(d, out_path, "chart_date", ("id",), o))
+    rows = _observed_write(rows_df, "content_ids", lambda d, o: write_partitions(d, out_path, "chart_date", o))
     rejected = 0
     if errors_path:
-        rejected = _observed_write(chart.rejected_entries(entries), "rejected", lambda d, o: write_overwrite(d, errors_path, o))
+        rejected = _observed_write(chart.rejected_entries(entries), "rejected", lambda d, o: write_partitions(d, errors_path, "chart_date", o))
     return WriteReport(out_path, rows, rejected)
 
 
@@ -207,13 +210,13 @@ def daily_fact_from_landed(spark: SparkSession, landed: DataFrame, fact_path: st
     ranked = ranking.daily_rank(today)
     stored = read_fact(spark, fact_path).filter(F.col("load_date") == F.lit(latest - _dt.timedelta(days=1)))
     rows = ranking.fact_for_day(today, ranked, stored, day)
-    write_partitions(rows, fact_path, "load_date", ("content_id",))
+    write_partitions(rows, fact_path, "load_date")
     return read_fact(spark, fact_path).filter(F.col("load_date") == F.lit(latest))
 
 
 def write_fact_history(spark: SparkSession, fact: DataFrame, fact_path: str) -> None:
     """Write whole fact days (dynamic overwrite of the days present)."""
-    write_partitions(fact.select(*schemas.FACT_COLUMNS), fact_path, "load_date", ("content_id",))
+    write_partitions(fact.select(*schemas.FACT_COLUMNS), fact_path, "load_date")
 
 
 def restate_fact_from_day(spark: SparkSession, raw_root: str, fact_path: str, from_day) -> DataFrame:
@@ -237,7 +240,7 @@ def restate_fact(spark: SparkSession, landed: DataFrame, fact_path: str, from_da
     # the readings once and keeps the plan's lineage short.
     ranked = ranking.daily_rank(snap).checkpoint(eager=True)
     rows = ranking.rank_history(ranked, seed=seed)
-    write_partitions(rows, fact_path, "load_date", ("content_id",))
+    write_partitions(rows, fact_path, "load_date")
     return read_fact(spark, fact_path).filter(F.col("load_date") >= F.lit(from_day))
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -195,16 +196,6 @@ class Model:
         self.parent = parent
         self.predicates = predicates or {}
 
-    def title_count(self) -> int:
-        """Number of rows of the title dimension, counted once per model.
-
-        It bounds the size of every per-title ranking, so measures can skip sizing
-        checks when it is small.
-        """
-        if "_titles" not in self.__dict__:
-            self.__dict__["_titles"] = self.dim_content.count()
-        return self.__dict__["_titles"]
-
     @property
     def root(self) -> "Model":
         """The unsliced model (itself when not sliced)."""
@@ -258,7 +249,18 @@ def load_model(spark: SparkSession, gold_root: str, fact_path: str | None = None
 
 
 
-_BUILT: dict[tuple, "Model"] = {}
+_BUILT: dict[tuple, tuple] = {}
+
+
+def _raw_state(spark: SparkSession, root: str) -> tuple:
+    """Number, size and latest change of the raw tables' files; differs as soon as new data lands."""
+    names = ("popularity_pulls", "title_docs", "detail_docs", "season_docs", "chart_pulls", "id_links")
+    files = [
+        read_raw(spark, root, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        for name in names
+    ]
+    total = reduce(DataFrame.union, files).agg(F.count(F.lit(1)), F.sum("file_size"), F.max("file_modification_time"))
+    return tuple(total.first())
 
 
 def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
@@ -267,13 +269,14 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
     The enrichment and gold build write their tables under a fresh folder of the
     session's checkpoint folder the first time a session asks for the model of
     ``root``; later queries in the same session read those tables, as reports read
-    the stored gold tables. The fact is written by load date in the same folder.
+    the stored gold tables, until new raw data lands. The fact is written by load date in the same folder.
     """
     from chartlake.plans import jobs
     from chartlake.session import scratch_path
 
     key = (spark.sparkContext.applicationId, root, run_ts)
-    if key not in _BUILT:
+    state = _raw_state(spark, root)
+    if _BUILT.get(key, (None,))[0] != state:
         from concurrent.futures import ThreadPoolExecutor
 
         out = scratch_path(spark, "model")
@@ -281,7 +284,7 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
         def build_fact() -> None:
             pulls = read_raw(spark, root, "popularity_pulls")
             landed = popularity.land_popularity(pulls)
-            ranked = ranking.daily_rank(popularity.daily_snapshot(landed), rows_bound=pulls.count()).checkpoint(eager=True)
+            ranked = ranking.daily_rank(popularity.daily_snapshot(landed)).checkpoint(eager=True)
             jobs.write_fact_history(spark, ranking.rank_history(ranked), f"{out}/fact_popularity")
 
         # The fact does not depend on the documents, so both builds run as concurrent jobs.
@@ -292,8 +295,8 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
             fact_done.result()
         m = load_model(spark, f"{out}/gold", f"{out}/fact_popularity")
         m.staging = read_staging(spark, f"{out}/staging")
-        _BUILT[key] = m
-    return _BUILT[key]
+        _BUILT[key] = state, m
+    return _BUILT[key][1]
 
 
 # Bridge, its dimension and the dimension column each slicing predicate filters on.

@@ -15,10 +15,18 @@ SOURCES = {"primary": ("title_docs", "id"), "secondary": ("detail_docs", "second
 
 
 def payload_status(body) -> F.Column:
-    """``empty`` for ``{}``, ``malformed`` when not a JSON object, else ``ok``."""
+    """``empty`` for ``{}``, ``malformed`` when not valid JSON, else ``ok``.
+
+    The body is read as the only element of an array, because a parser may stop at the
+    end of a first value and overlook what follows.
+    """
     b = F.col(body) if isinstance(body, str) else body
-    keys = F.json_object_keys(b)
-    return F.when(keys.isNull(), F.lit("malformed")).when(F.size(keys) == 0, F.lit("empty")).otherwise(F.lit("ok"))
+    values = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).cast("array<variant>")
+    valid = F.coalesce(F.size(values) == 1, F.lit(False))
+    return (
+        F.when(~valid, F.lit("malformed"))
+        .when(F.size(F.json_object_keys(b)) == 0, F.lit("empty")).otherwise(F.lit("ok"))
+    )
 
 
 def tag_payloads(df: DataFrame, source: str, key_col: str) -> DataFrame:
@@ -65,8 +73,8 @@ ok AS (
 )
 SELECT g.source, g.key, ok.fetched_at,
        CASE WHEN ok.key IS NULL THEN 'failed'
-            WHEN NOT coalesce(json_valid(ok.body), false) OR json_type(ok.body) <> 'OBJECT' THEN 'malformed'
-            WHEN len(json_keys(ok.body)) = 0 THEN 'empty'
+            WHEN NOT coalesce(json_valid(ok.body), false) THEN 'malformed'
+            WHEN json_type(ok.body) = 'OBJECT' AND len(json_keys(ok.body)) = 0 THEN 'empty'
             ELSE 'ok' END AS status,
        g.attempts, ok.body
 FROM g LEFT JOIN ok ON g.source = ok.source AND g.key IS NOT DISTINCT FROM ok.key

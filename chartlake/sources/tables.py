@@ -86,18 +86,14 @@ def write_overwrite(df: DataFrame, path: str, observation=None) -> None:
     df.write.mode("overwrite").option("compression", "snappy").parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str, cluster_by: tuple = (), observation=None,
-                     buckets: int = 8) -> None:
+def write_partitions(df: DataFrame, path: str, partition_col: str, observation=None) -> None:
     """Replace only the partitions present in ``df``; other partitions are untouched.
 
-    With ``cluster_by``, rows are hash-partitioned on the partition column plus a
-    bucket of those columns, so each task writes few files and one very large
-    partition value is still spread over ``buckets`` tasks. An empty ``df`` replaces
-    nothing.
+    Rows are brought together by partition value, so each task writes few files; Spark
+    splits values with many rows over as many tasks as their size asks for. An empty
+    ``df`` replaces nothing.
     """
-    if cluster_by:
-        bucket = F.pmod(F.xxhash64(*[F.col(c) for c in cluster_by]), F.lit(buckets))
-        df = df.repartition(F.col(partition_col), bucket)
+    df = df.hint("rebalance", partition_col)
     if observation is not None:
         df = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     (

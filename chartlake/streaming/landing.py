@@ -93,7 +93,7 @@ def content_ids_stream(spark: SparkSession, landing_dir: str, id_links: DataFram
         if not touched:
             return
         days = stored.filter(F.col("chart_date").isin(touched))
-        write_partitions(chart.daily_content_ids(days, id_links), out_path, "chart_date", ("id",))
+        write_partitions(chart.daily_content_ids(days, id_links), out_path, "chart_date")
 
     stream = (
         spark.readStream.schema(schemas.CHART_PULLS)

@@ -178,7 +178,7 @@ def test_landing_quarantines_bad_rows(spark):
 
 def test_one_day_in_closed_form_equals_history_for_every_day(spark, sf001):
     snap = catalog.daily_snapshot(spark, sf001)
-    ranked = ranking.daily_rank(snap)
+    ranked = ranking.daily_rank(snap).checkpoint()
     history = _rows(ranking.rank_history(ranked))
     days = sorted({r[0] for r in history})
     days_to_check = days + [days[0] - dt.timedelta(days=1), dt.date(2026, 6, 24)]
@@ -187,39 +187,18 @@ def test_one_day_in_closed_form_equals_history_for_every_day(spark, sf001):
         assert got == [r for r in history if r[0] == d], d
 
 
-def test_ranged_rank_equals_window_rank(spark, sf001):
-    snap = catalog.daily_snapshot(spark, sf001)
-    window = sorted(tuple(r) for r in ranking.daily_rank(snap, max_window_rows=None).collect())
-    ranged = sorted(tuple(r) for r in ranking.daily_rank(snap, max_window_rows=0).collect())
-    assert ranged == window
-
-
-def test_ranged_rank_spreads_one_huge_tie(spark):
+def test_rank_counts_better_titles_and_breaks_ties_by_id(spark):
     # Made-up day where most titles share one popularity value.
-    rows = [(D(2024, 1, 1), f"t{i:04d}", 5 if i % 10 else 7) for i in range(2000)] + [(D(2024, 1, 2), "x", None)]
-    snap = _snapshot(spark, rows)
-    keyed = snap.select("load_date", F.col("id").alias("content_id"), "popularity")
-    ranged = sorted(tuple(r) for r in ranking.ranged_daily_rank(keyed, partitions=16).collect())
-    window = sorted(tuple(r) for r in ranking.daily_rank(snap, max_window_rows=None).collect())
-    assert ranged == window
-
-
-def test_ranged_numbering_without_groups_equals_window(spark, sf001):
-    from chartlake.operators import measures
-    from chartlake.plans import model as model_mod
-
-    m = model_mod.built_model(spark, sf001)
-    window = sorted(tuple(r) for r in measures.hidden_gems_rank(m).collect())
-    ranged = sorted(tuple(r) for r in measures.hidden_gems_rank(m, max_window_values=0).collect())
-    assert ranged == window
+    rows = [(D(2024, 1, 1), f"t{i:04d}", 5 if i % 10 else 7) for i in range(2000)] + [(D(2024, 1, 2), "x", None), (D(2024, 1, 2), "y", 0)]
+    got = {(r["load_date"], r["content_id"]): r["rank"] for r in ranking.daily_rank(_snapshot(spark, rows)).collect()}
+    want = sorted(rows, key=lambda r: (r[0], r[2] is None, -(r[2] or 0), r[1]))
+    first = {day: next(i for i, r in enumerate(want) if r[0] == day) for day in {r[0] for r in rows}}
+    assert got == {(day, name): i - first[day] + 1 for i, (day, name, _) in enumerate(want)}
 
 
-def test_ranged_type_ranks_equal_window_ranks(spark, sf001):
+def test_ranks_without_groups_are_numbered_across_tasks(spark):
     from chartlake.operators import measures
-    from chartlake.plans import model as model_mod
 
-    m = model_mod.built_model(spark, sf001)
-    titles = m.dim_content.select("content_id", "content_type", F.coalesce("vote_count", F.lit(0)).alias("v"))
-    window = sorted(tuple(r) for r in measures.strictly_greater_rank(titles, ["content_type"], "v", "r").collect())
-    ranged = sorted(tuple(r) for r in measures.strictly_greater_rank(titles, ["content_type"], "v", "r", max_window_values=0).collect())
-    assert ranged == window
+    rows = spark.createDataFrame([(i, i % 7) for i in range(100)], "id int, v int")
+    got = {r["id"]: r["r"] for r in measures.strictly_greater_rank(rows, [], "v", "r").collect()}
+    assert got == {i: 1 + sum(j % 7 > i % 7 for j in range(100)) for i in range(100)}

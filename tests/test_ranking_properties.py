@@ -24,7 +24,7 @@ histories = st.lists(
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(histories)
 def test_history_equals_replay(spark, rows):
-    ranked = ranking.daily_rank(_snapshot(spark, rows), max_window_rows=None)
+    ranked = ranking.daily_rank(_snapshot(spark, rows))
     fact = _rows(ranking.rank_history(ranked))
     assert fact == _norm(replay(rows))
     last = max(d for d, _, _ in rows)
