@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartlake.functions import utc_date
-from chartlake.schemas import CHART_ENTRY
 
 # A page is read as the only element of an array, so that text after its end shows. Its
 # members are told apart by their type: objects are entries, inner arrays are flattened
 # one level, and everything else (a quoted text that holds JSON too) is left out.
-_PAGE = "CAST(try_parse_json(concat('[', body, ']')) AS array<variant>)"
-_IS_ARRAY = f"coalesce(size({_PAGE}) = 1 AND startswith(schema_of_variant({_PAGE}[0]), 'ARRAY'), false)"
-_FLATTEN_ENTRIES = f"""
-CASE WHEN {_IS_ARRAY} THEN flatten(transform(
-    CAST({_PAGE}[0] AS array<variant>),
+_VALUES = "CAST(try_parse_json(concat('[', body, ']')) AS array<variant>)"
+_IS_ARRAY = "coalesce(size(_values) = 1 AND startswith(schema_of_variant(_values[0]), 'ARRAY'), false)"
+_FLATTEN_ENTRIES = """
+CASE WHEN _is_array THEN flatten(transform(
+    CAST(_values[0] AS array<variant>),
     e -> CASE
         WHEN startswith(schema_of_variant(e), 'OBJECT') THEN array(e)
         WHEN startswith(schema_of_variant(e), 'ARRAY')
@@ -32,7 +31,8 @@ CASE WHEN {_IS_ARRAY} THEN flatten(transform(
 
 
 def _with_parsed_pages(pulls: DataFrame) -> DataFrame:
-    return pulls.withColumn("_entries", F.expr(_FLATTEN_ENTRIES)).withColumn("_is_array", F.expr(_IS_ARRAY))
+    parsed = pulls.withColumn("_values", F.expr(_VALUES)).withColumn("_is_array", F.expr(_IS_ARRAY))
+    return parsed.withColumn("_entries", F.expr(_FLATTEN_ENTRIES)).drop("_values")
 
 
 def quarantined_pages(pulls: DataFrame) -> DataFrame:
@@ -46,14 +46,14 @@ def chart_entries(pulls: DataFrame) -> DataFrame:
     ``position`` is the 1-based place after flattening; ids and types are kept as
     given (null when null or absent). Duplicate pages and titles on both lists stay.
     """
-    parsed = _with_parsed_pages(pulls).filter(F.col("_is_array"))
+    parsed = _with_parsed_pages(pulls)  # a page that is no array has no entries
     exploded = parsed.select(
         "pull_id",
         "list_kind",
         utc_date("fetched_at").alias("chart_date"),
         F.posexplode("_entries").alias("pos", "entry"),
     )
-    entry = F.from_json(F.to_json("entry"), CHART_ENTRY)
+    entry = {name: F.expr(f"try_variant_get(entry, '$.{name}', 'string')") for name in ("id", "type")}
     return exploded.select(
         "pull_id",
         "list_kind",

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from chartlake import schemas
 from chartlake.functions.columns import DEFAULT_IMAGE_BASE
 from chartlake.operators import chart, documents, popularity, ranking, star
 from chartlake.sources.payloads import current_payloads, tag_payloads
-from chartlake.sources.tables import read_optional, read_raw, read_table, table_path
+from chartlake.sources.tables import path_state, read_optional, read_raw, read_table, table_path
 
 STAGING_NAMES = list(schemas.STAGING)
 GOLD_NAMES = list(schemas.GOLD)
@@ -253,14 +252,9 @@ _BUILT: dict[tuple, tuple] = {}
 
 
 def _raw_state(spark: SparkSession, root: str) -> tuple:
-    """Number, size and latest change of the raw tables' files; differs as soon as new data lands."""
+    """Size and latest change of each raw table's files; differs as soon as new data lands."""
     names = ("popularity_pulls", "title_docs", "detail_docs", "season_docs", "chart_pulls", "id_links")
-    files = [
-        read_raw(spark, root, name).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-        for name in names
-    ]
-    total = reduce(DataFrame.union, files).agg(F.count(F.lit(1)), F.sum("file_size"), F.max("file_modification_time"))
-    return tuple(total.first())
+    return tuple(path_state(spark, table_path(root, name)) for name in names)
 
 
 def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":

@@ -68,6 +68,15 @@ def read_optional(spark: SparkSession, path: str, schema) -> DataFrame:
         raise
 
 
+def path_state(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """Bytes below a path and its latest change; None when it is missing."""
+    if not path_exists(spark, path):
+        return None
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getContentSummary(target).getLength(), files.getFileStatus(target).getModificationTime()
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
     jvm = spark.sparkContext._jvm
