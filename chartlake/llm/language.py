@@ -42,10 +42,27 @@ def letter_pieces(path: str | None = None) -> list[str]:
 
 def words_of(token: str) -> list[str]:
     """The runs of letters in a stretch of text, in lower case, none longer than WORD."""
-    runs = "".join(c if c.isalpha() else " " for c in token.lower()).split()
+    token = token.lower()
+    if token.isalpha() and len(token) <= WORD:
+        return [token]
+    runs = "".join(c if c.isalpha() else " " for c in token).split()
     return [run[i : i + WORD] for run in runs for i in range(0, len(run), WORD)]
 
 
+def _letters(words: list[str], width: int) -> np.ndarray:
+    """The code points of the words, a row each, filled up with zeros."""
+    return np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le"), np.uint32).reshape(-1, width)
+
+
+def _hashes(letters: np.ndarray, n: int) -> np.ndarray:
+    """A 64-bit hash of every run of n letters in each row."""
+    count = letters.shape[1] - n + 1
+    out = np.zeros((len(letters), count), dtype=np.uint64)
+    for k in range(n):
+        out = out * np.uint64(0x9E3779B97F4A7C15) + letters[:, k : k + count]
+    return out
+
+
 @dataclass
 class LanguageModel:
     """names: the languages. pieces: to rows of `chance`, whose last row is an unknown letter."""
@@ -55,20 +72,30 @@ class LanguageModel:
     chance: np.ndarray
     memory: dict[str, int] = field(default_factory=dict)
 
+    def __post_init__(self):
+        """Sorted hashes of the pieces of each length, with their rows."""
+        self.tables = []
+        for n in range(1, PIECE + 1):
+            own = [p for p in self.pieces if len(p) == n]
+            keys = _hashes(_letters(own, n), n)[:, 0] if own else np.empty(0, np.uint64)
+            order = np.argsort(keys)
+            self.tables.append((keys[order], np.array([self.pieces[p] for p in own], dtype=np.int32)[order]))
+
     def cuts(self, words: list[str]) -> np.ndarray:
         """[end, length - 1, word]: the row of the piece that ends there, -1 without one."""
         longest = max(map(len, words))
+        letters = _letters(words, longest)
         rows = np.full((longest + 1, PIECE, len(words)), -1, dtype=np.int32)
-        get, unknown = self.pieces.get, len(self.chance) - 1
-        at, found = [], []
-        for k, word in enumerate(words):
-            for end in range(1, len(word) + 1):
-                for n in range(1, min(PIECE, end) + 1):
-                    row = get(word[end - n : end], unknown if n == 1 else -1)
-                    if row >= 0:
-                        at.append((end * PIECE + n - 1) * len(words) + k)
-                        found.append(row)
-        rows.reshape(-1)[at] = found
+        for n in range(1, min(PIECE, longest) + 1):
+            keys, places = self.tables[n - 1]
+            wanted = _hashes(letters, n)
+            found = np.full(wanted.shape, -1, dtype=np.int32)
+            if len(keys):
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                found = np.where(keys[at] == wanted, places[at], -1)
+            if n == 1:  # a letter that is no piece; behind a word's end there is none
+                found = np.where((found < 0) & (letters > 0), len(self.chance) - 1, found)
+            rows[n:, n - 1] = found.T
         return rows
 
     def forward(self, cuts: np.ndarray) -> np.ndarray:
