@@ -8,7 +8,7 @@ higher-order functions, so parsing needs no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.functions import utc_date
@@ -64,6 +64,24 @@ def chart_entries(pulls: DataFrame) -> DataFrame:
     )
 
 
+def raw_lists(pulls: DataFrame) -> DataFrame:
+    """Each day's most-popular lists as records: ``chart_date, list_kind, position, id, type``.
+
+    The latest readable fetch of a page counts (ties to the greatest ``pull_id``), and
+    positions run on from page to page. Titles on both lists and repeats keep every row.
+    """
+    record = "transform(_entries, e -> struct(try_variant_get(e, '$.id', 'string') AS id, try_variant_get(e, '$.type', 'string') AS type))"
+    parsed = _with_parsed_pages(pulls).filter("_is_array")
+    pages = parsed.groupBy(utc_date("fetched_at").alias("chart_date"), "list_kind", "page").agg(
+        F.max(F.struct("fetched_at", "pull_id", F.expr(record).alias("records")))["records"].alias("records")
+    )
+    earlier = Window.partitionBy("chart_date", "list_kind").orderBy("page").rowsBetween(Window.unboundedPreceding, -1)
+    placed = pages.withColumn("_before", F.coalesce(F.sum(F.size("records")).over(earlier), F.lit(0)))
+    return placed.select("chart_date", "list_kind", "_before", F.posexplode("records").alias("_pos", "r")).select(
+        "chart_date", "list_kind", (F.col("_before") + F.col("_pos") + 1).cast("int").alias("position"), "r.id", "r.type"
+    )
+
+
 def id_key(c) -> F.Column:
     """The comparison form of a title id: blanks trimmed, lower case."""
     col = F.col(c) if isinstance(c, str) else c
@@ -208,15 +226,18 @@ def union_charts(movies: DataFrame, series: DataFrame) -> DataFrame:
     return movies.unionByName(series)
 
 
-def popularity_snapshot(ids: DataFrame, found: DataFrame, run_ts) -> DataFrame:
-    """Raw popularity rows of one run: ``id, type, secondary_id, popularity, loaded_at``.
+def popularity_snapshot(ids: DataFrame, lookups: DataFrame, run_ts) -> DataFrame:
+    """Popularity readings of one run: ``id, type, secondary_id, popularity, loaded_at``.
 
-    ``ids`` are the charted titles with their secondary ids, ``found`` the secondary
-    lookups that answered (``secondary_id, popularity``); titles whose lookup failed
-    are dropped. Every row carries the one run time as ISO-8601 UTC text.
+    ``ids`` are the charted titles with their secondary ids, ``lookups`` the answers per
+    secondary id (``key, status, body``). Only answered titles have a reading; its
+    popularity is null where the document holds no number. Every row carries the run time.
     """
-    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.lit(run_ts).cast("timestamp").cast("timestamp_ntz"))
-    stamp = F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
-    return ids.join(found, "secondary_id").select(
-        "id", "type", "secondary_id", F.col("popularity").cast("double"), stamp.alias("loaded_at")
+    answered = lookups.filter("status = 200").select(F.col("key").alias("secondary_id"), "body")
+    value = "try_variant_get(try_parse_json(body), '$.popularity', 'variant')"
+    is_number = f"schema_of_variant({value}) RLIKE '^(BIGINT|DOUBLE|FLOAT|DECIMAL)'"
+    return ids.join(answered, "secondary_id").select(
+        "id", "type", "secondary_id",
+        F.expr(f"CASE WHEN {is_number} THEN try_variant_get(try_parse_json(body), '$.popularity', 'double') END").alias("popularity"),
+        F.lit(run_ts).cast("timestamp").alias("loaded_at"),
     )

@@ -106,7 +106,8 @@ def _without_title_filters(m):
     if getattr(m, "parent", None) is None:
         return m
     kept = {k: v for k, v in m.predicates.items() if k in BRIDGE_PREDICATES}
-    return slice_model(m.root, **kept) if kept else m.root
+    whole = _without_title_filters(m.parent)
+    return slice_model(whole, **kept) if kept else whole
 
 
 def _ranked_then_sliced(m, ranked: DataFrame) -> DataFrame:

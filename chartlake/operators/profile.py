@@ -132,6 +132,36 @@ def content_profile(m) -> DataFrame:
     )
 
 
+def votes_label(c) -> F.Column:
+    """Votes as ``999``, ``1.3 K`` or ``2.5 M``, rounded once, half away from zero."""
+    v = F.col(c).cast("decimal(20,0)")
+
+    def scaled(unit: int, suffix: str) -> F.Column:
+        return F.concat(F.round(v / F.lit(unit), 1).cast("decimal(20,1)").cast("string"), F.lit(suffix))
+
+    return F.when(v < 1000, v.cast("string")).when(v < 1_000_000, scaled(1000, " K")).when(v.isNotNull(), scaled(1_000_000, " M"))
+
+
+def label_positions(m) -> DataFrame:
+    """Runtime labels of every title with their place by length, and the label of its episode votes.
+
+    Reports sort labels by these positions instead of by letters. A label stands for one
+    number of minutes, so the distinct minutes are numbered, across tasks; none comes first.
+    """
+    from chartlake.operators.numbering import ranged_row_number
+
+    stats = measures.episode_stats(m).select("content_id", "avg_episode_runtime", "series_runtime", "episode_votes")
+    rows = m.dim_content.select("content_id", "runtime_minutes").join(stats, "content_id", "left")
+    shown = {"runtime": "runtime_minutes", "avg_episode_runtime": "avg_episode_runtime", "total_runtime_series": "series_runtime"}
+    columns = ["content_id"]
+    for label, minutes in shown.items():
+        place = ranged_row_number(rows.select(minutes).distinct(), [], [F.col(minutes).asc_nulls_first()], f"{label}_position")
+        place = place.withColumnRenamed(minutes, "_minutes")
+        rows = rows.join(place, F.col(minutes).eqNullSafe(F.col("_minutes"))).drop("_minutes")
+        columns += [duration_label(minutes).alias(f"{label}_display"), f"{label}_position"]
+    return rows.select(*columns, votes_label("episode_votes").alias("episode_votes_label"))
+
+
 def leaderboard(m, n: int = 10) -> DataFrame:
     """Titles ranked within their type at ``n`` or better on the latest day, with movement."""
     today = measures.type_rank_today(m).filter(F.col("type_rank_today") <= n)

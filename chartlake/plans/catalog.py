@@ -1,8 +1,8 @@
 """Named queries over a folder of raw tables.
 
-Each function takes ``(spark, root)``, where ``root`` holds the six raw inputs as
-``{name}.parquet`` (``chart_pulls``, ``id_links``, ``popularity_pulls``,
-``title_docs``, ``detail_docs``, ``season_docs``), and returns a lazy DataFrame.
+Each function takes ``(spark, root)``, where ``root`` holds the raw inputs as
+``{name}.parquet`` (``chart_pulls``, ``id_links``, ``popularity_pulls``, ``title_docs``,
+``detail_docs``, ``season_docs``, ``fetch_responses``), and returns a lazy DataFrame.
 Jobs that write tables put them under a fresh folder of the session's checkpoint
 folder and return what they wrote.
 """
@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators import calendar as cal
-from chartlake.operators import chart, documents, measures, profile, ranking
+from chartlake.operators import audit, breakdown, chart, documents, history, measures, profile, ranking
 from chartlake.operators import popularity as pop
 from chartlake.plans import jobs, model
 from chartlake.session import scratch_path
-from chartlake.sources import payloads
+from chartlake.sources import fetch, payloads
 from chartlake.sources.tables import read_raw
 
 
@@ -355,6 +355,8 @@ season_order = _measure(profile.season_order)
 content_profile = _measure(profile.content_profile)
 leaderboard = _measure(profile.leaderboard)
 measure_cards = _measure(profile.measure_cards)
+label_positions = _measure(profile.label_positions)
+measure_breakdown = _measure(breakdown.measure_breakdown)
 overall_top = _measure(profile.overall_top)
 genre_trend = _measure(measures.genre_trend)
 network_leaderboard = _measure(measures.network_leaderboard)
@@ -458,15 +460,53 @@ def load_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """The fetch-with-retry logic replayed over the recorded fetch tables.
+    """Status, document and attempts of every charted title's lookup at both sources, from the recorded answers."""
+    ids = content_ids(spark, root)
+    keys = ids.select(F.lit("primary").alias("source"), F.col("id").alias("key")).unionByName(
+        ids.select(F.lit("secondary").alias("source"), F.col("secondary_id").alias("key"))
+    )
+    return fetch.recorded_lookups(keys.filter("key IS NOT NULL"), read_raw(spark, root, "fetch_responses"))
+
+
+def popularity_snapshot(spark: SparkSession, root: str, run_ts: str = "2026-09-01 06:00:00") -> DataFrame:
+    """Lands the popularity of every charted title as looked up in one run at ``run_ts``; returns the readings."""
+    ids = content_ids(spark, root).filter("secondary_id IS NOT NULL")
+    keys = ids.select(F.lit("secondary").alias("source"), F.col("secondary_id").alias("key"))
+    lookups = fetch.recorded_lookups(keys, read_raw(spark, root, "fetch_responses"))
+    out = scratch_path(spark, "popularity-snapshot")
+    jobs.land_popularity_snapshot(ids, lookups, run_ts, out, out + "-errors")
+    return spark.read.parquet(out).select("id", "type", "secondary_id", "popularity", "loaded_at")
+
+
+def land_raw_lists(spark: SparkSession, root: str) -> DataFrame:
+    """Lands each day's most-popular lists as raw records; returns them."""
+    out = scratch_path(spark, "raw-lists")
+    jobs.land_raw_lists(spark, root, out)
+    return spark.read.parquet(out)
+
+
+def title_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of a title's changing facts across its re-fetched documents."""
+    return history.title_history(read_raw(spark, root, "title_docs"))
 
-    Every title, secondary id and season key is looked up; attempt ``i`` gets the
-    key's ``i``-th recorded answer, so the result shows which keys a five-attempt
-    fetch would have resolved and how many attempts each took.
-    """
-    from chartlake.sources.fetch import replay_recorded
 
-    return replay_recorded(model.all_fetches(spark, root))
+def document_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Every field that the fetched documents carry, to notice changes at the sources."""
+    return audit.document_fields(model.all_fetches(spark, root))
+
+
+def run_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each chart day's titles were linked, enriched and given a reading."""
+    entries, links = model.chart_inputs(spark, root)
+    return audit.run_coverage(chart.daily_content_ids(entries, links), dim_content(spark, root), daily_snapshot(spark, root))
+
+
+def slice_model(spark: SparkSession, root: str, genres=("Drama", "Comedy", "Crime"), days: int = 30) -> DataFrame:
+    """Rows left in each table of the model when a report shows some genres and the latest ``days`` days."""
+    m = _model(spark, root)
+    latest = measures.latest_date(m).first()[0]
+    dates = [] if latest is None else (latest - _dt.timedelta(days=days - 1), latest)
+    return jobs.table_counts(model.slice_model(m, genres=list(genres), dates=dates))
 
 
 def upsert_dimensions(spark: SparkSession, root: str, since: str = "2026-08-01 00:00:00") -> DataFrame:

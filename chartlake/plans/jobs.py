@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as _dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,32 @@ def land_content_ids(spark: SparkSession, raw_root: str, out_path: str, days: li
     return WriteReport(out_path, rows, rejected)
 
 
+def _replace_raw(df: DataFrame, path: str, what: str) -> WriteReport:
+    """Replace a whole raw table; without any row it fails and leaves the old table."""
+    rows = df.checkpoint(eager=True)
+    if rows.isEmpty():
+        raise ValueError(f"no {what} to land")
+    return WriteReport(path, _observed_write(rows, "raw", lambda d, o: write_overwrite(d, path, o)))
+
+
+def land_raw_lists(spark: SparkSession, raw_root: str, out_path: str) -> WriteReport:
+    """Replace the raw table of most-popular lists with the records of all chart pages."""
+    return _replace_raw(chart.raw_lists(read_raw(spark, raw_root, "chart_pulls")), out_path, "chart records")
+
+
+def land_popularity_snapshot(ids: DataFrame, lookups: DataFrame, run_ts, out_path: str, errors_path: str) -> WriteReport:
+    """Replace the raw readings with those of one run's lookups.
+
+    Titles whose lookup failed are written to ``errors_path``; a title that the source
+    doesn't know (404) is no failure.
+    """
+    failed = ids.join(lookups.filter("status IS NULL OR status NOT IN (200, 404)").select(
+        F.col("key").alias("secondary_id"), "status", "attempts"), "secondary_id")
+    rejected = _observed_write(failed, "failed", lambda d, o: write_overwrite(d, errors_path, o))
+    report = _replace_raw(chart.popularity_snapshot(ids, lookups, run_ts), out_path, "popularity readings")
+    return WriteReport(report.location, report.rows, rejected)
+
+
 # ---------------------------------------------------------------- enrichment
 
 def enrich_titles(spark: SparkSession, raw_root: str, staging_root: str, run_ts=None, fetched_until=None) -> dict[str, int]:
@@ -244,14 +271,28 @@ def restate_fact(spark: SparkSession, landed: DataFrame, fact_path: str, from_da
     return read_fact(spark, fact_path).filter(F.col("load_date") >= F.lit(from_day))
 
 
+def write_missing_fact_days(spark: SparkSession, landed: DataFrame, fact_path: str) -> DataFrame:
+    """Bring the stored fact up to the landed readings and return all of it.
+
+    Days are rewritten from the first chart day that the fact lacks, or else the latest
+    one, since every day's movement builds on the day before.
+    """
+    days = landed.select("load_date").distinct()
+    missing = days.join(read_fact(spark, fact_path).select("load_date").distinct(), "load_date", "left_anti")
+    from_day = missing.agg(F.min("load_date")).first()[0] or days.agg(F.max("load_date")).first()[0]
+    if from_day is not None:
+        restate_fact(spark, landed, fact_path, from_day)
+    return read_fact(spark, fact_path)
+
+
 # ---------------------------------------------------------------- the whole run
 
 def daily_run(spark: SparkSession, raw_root: str, out_root: str, run_ts=None) -> DataFrame:
-    """Land lists and pulls, enrich, build the star schema and the day's fact.
+    """Land lists and pulls, enrich, build the star schema and the fact, and expose the model.
 
     Writes ``landed_content_ids``, ``landed_popularity``, ``staging/``, ``gold/`` and
     ``fact_popularity`` under ``out_root``; returns each written table's row count.
-    A first run (no stored fact) writes the latest day with every title a joiner.
+    The fact gets every chart day it lacks, and the gold tables become temporary views.
     """
     reports = []
     ids = land_content_ids(spark, raw_root, table_path(out_root, "landed_content_ids"),
@@ -267,7 +308,8 @@ def daily_run(spark: SparkSession, raw_root: str, out_root: str, run_ts=None) ->
     gold = build_star_schema(spark, staging, f"{out_root}/gold")
     reports.extend((r["table_name"], r["row_count"]) for r in gold.collect())
     landed = read_landed_popularity(spark, table_path(out_root, "landed_popularity"))
-    fact = daily_fact_from_landed(spark, landed, f"{out_root}/fact_popularity")
+    fact = write_missing_fact_days(spark, landed, f"{out_root}/fact_popularity")
+    model.load_model(spark, f"{out_root}/gold", f"{out_root}/fact_popularity").register()
     reports.append(("fact_popularity", fact.count()))
     return spark.createDataFrame(reports, "table_name string, row_count bigint")
 
@@ -278,6 +320,13 @@ def model_inventory(spark: SparkSession, m) -> DataFrame:
     return spark.sql(" UNION ALL ".join(parts))
 
 
+def table_counts(m) -> DataFrame:
+    """Every table of a model with its row count, as one query."""
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in m.tables.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # ---------------------------------------------------------------- incremental merge
 
 STAGING_KEYS = {

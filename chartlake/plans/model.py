@@ -19,7 +19,7 @@ from chartlake import schemas
 from chartlake.functions.columns import DEFAULT_IMAGE_BASE
 from chartlake.operators import chart, documents, popularity, ranking, star
 from chartlake.sources.payloads import current_payloads, tag_payloads
-from chartlake.sources.tables import path_state, read_optional, read_raw, read_table, table_path
+from chartlake.sources.tables import path_exists, path_state, read_optional, read_raw, read_table, table_path
 
 STAGING_NAMES = list(schemas.STAGING)
 GOLD_NAMES = list(schemas.GOLD)
@@ -157,9 +157,18 @@ def read_staging(spark: SparkSession, root: str) -> Staging:
             t[name] = lambda p=path, d=ddl: read_optional(spark, p, d)
         else:
             t[name] = lambda p=path, d=ddl: read_table(spark, p, d)
+    t["content_network"] = lambda: _stored_networks(spark, table_path(root, "content_network"))
     return Staging(t)
 
 
+def _stored_networks(spark: SparkSession, path: str) -> DataFrame:
+    """The networks of titles, without an id column where the stored table has none."""
+    networks = read_optional(spark, path, schemas.STAGING["content_network"])
+    if path_exists(spark, path) and "network_id" not in spark.read.parquet(path).columns:
+        return networks.drop("network_id")
+    return networks
+
+
 def gold_tables(stg: Staging) -> Tables:
     """The eight dimensions and five bridges built from staging, built on first access."""
     g = Tables({})
@@ -314,19 +323,21 @@ def slice_model(m: Model, genres=None, interests=None, networks=None, companies=
     ``(first, last)`` pair of dates). Predicates on different tables intersect: the
     chosen titles are those meeting all of them, found with semi joins, so no title
     is counted twice. The fact, seasons, episodes and bridges keep only the chosen
-    titles; the people and companies left are those linked to them. ``latest`` and
+    titles, a filtered bridge and its dimension only the listed values; the people and companies left are those linked to them. ``latest`` and
     other measures that ignore filters read the unsliced ``root``.
     """
     spark = m.dim_content.sparkSession
     chosen = m.dim_content.select("content_id")
+    listed: dict[str, tuple[str, DataFrame]] = {}
     preds = dict(genres=genres, interests=interests, networks=networks, companies=companies, persons=persons)
     for name, values in preds.items():
         if values is None:
             continue
         bridge, dim, col = SLICE_BRIDGES[name]
         key = SLICE_KEYS[name]
-        picked = m.tables[dim].filter(F.col(col).isin(list(values))).select(key)
-        linked = m.tables[bridge].join(picked, key, "left_semi").select("content_id")
+        picked = m.tables[dim].filter(F.col(col).isin(list(values)))
+        listed[bridge] = listed[dim] = key, picked
+        linked = m.tables[bridge].join(picked.select(key), key, "left_semi").select("content_id")
         chosen = chosen.join(linked, "content_id", "left_semi")
     if titles is not None:
         chosen = chosen.filter(F.col("content_id").isin(list(titles)))
@@ -343,16 +354,22 @@ def slice_model(m: Model, genres=None, interests=None, networks=None, companies=
     def keep(df: DataFrame) -> DataFrame:
         return df.join(chosen, "content_id", "left_semi")
 
+    def only_listed(name: str) -> DataFrame:
+        """A bridge or dimension with the values that its filter lists; all of it without one."""
+        if name not in listed:
+            return m.tables[name]
+        key, picked = listed[name]
+        return m.tables[name].join(picked.select(key), key, "left_semi")
+
     t = Tables({})
     t["dim_content"] = lambda: keep(m.dim_content)
     t["fact_popularity"] = lambda: keep(fact)
     t["dim_season"] = lambda: keep(m.dim_season)
     t["dim_episode"] = lambda: m.dim_episode.join(t["dim_season"].select("season_key"), "season_key", "left_semi")
     for bridge in ("bridge_genre", "bridge_interest", "bridge_network", "bridge_company", "bridge_person"):
-        t[bridge] = lambda b=bridge: keep(m.tables[b])
-    t["dim_genre"] = lambda: m.dim_genre
-    t["dim_interest"] = lambda: m.dim_interest
-    t["dim_network"] = lambda: m.dim_network
+        t[bridge] = lambda b=bridge: keep(only_listed(b))
+    for dim in ("dim_genre", "dim_interest", "dim_network"):
+        t[dim] = lambda d=dim: only_listed(d)
     t["dim_company"] = lambda: m.dim_company.join(t["bridge_company"].select("company_id"), "company_id", "left_semi")
     t["dim_person"] = lambda: m.dim_person.join(t["bridge_person"].select("person_id"), "person_id", "left_semi")
     predicates = {k: v for k, v in dict(preds, titles=titles, types=types, dates=dates).items() if v is not None}

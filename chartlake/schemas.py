@@ -54,7 +54,11 @@ SEASON_DOCS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+# Recorded answers of the web sources, one row per attempt at a key.
+FETCH_RESPONSES = "key STRING, source STRING, attempt INT, http_status INT, body STRING"
+
 RAW_TABLES = {
+    "fetch_responses": FETCH_RESPONSES,
     "chart_pulls": CHART_PULLS,
     "id_links": ID_LINKS,
     "popularity_pulls": POPULARITY_PULLS,

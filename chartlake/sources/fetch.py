@@ -71,38 +71,21 @@ def fetch_payloads(keys: DataFrame, transport: Callable[[], Callable], max_attem
     return spread.mapInPandas(run, FETCH_RESULT)
 
 
-class RecordedTransport:
-    """Replays recorded answers: attempt ``i`` of a key gets its ``i``-th recorded fetch.
+def recorded_lookups(keys: DataFrame, responses: DataFrame, max_attempts: int = 5) -> DataFrame:
+    """The same result as ``fetch_payloads`` from a recorded run: ``source, key, status, body, attempts``.
 
-    ``answers`` maps ``(source, key)`` to the recorded ``(status, body)`` list in fetch
-    order; a key with no further recording answers 404.
+    ``responses`` holds one row per recorded answer (``source, key, attempt, http_status,
+    body``). The first status 200 within ``max_attempts`` decides; otherwise the status is
+    that of the last attempt, null when it got no answer, and there is no body.
     """
-
-    def __init__(self, answers: dict):
-        self.answers = answers
-
-    def __call__(self, source: str, key: str, attempt: int):
-        recorded = self.answers.get((source, key), [])
-        return recorded[attempt - 1] if attempt <= len(recorded) else (404, None)
-
-
-def replay_recorded(fetches: DataFrame, max_attempts: int = 5, max_parallel: int = 8) -> DataFrame:
-    """Run the retry logic over recorded fetch tables, one key group per task batch.
-
-    ``fetches`` is ``source, key, fetched_at, http_status, body``. Each key's recorded
-    answers travel with the key (grouped by key, in fetch order), so no table passes
-    through the driver; attempts beyond the recording answer 404 and nothing sleeps.
-    """
-    grouped = fetches.groupBy("source", "key").agg(
-        F.sort_array(F.collect_list(F.struct("fetched_at", "http_status", "body"))).alias("rec")
-    ).repartition(max_parallel, "source", "key")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for s, k, rec in zip(batch["source"], batch["key"], batch["rec"]):
-                answers = {(s, k): [(int(r["http_status"]), r["body"]) for r in rec]}
-                out.append((s, k, *fetch_with_retry(RecordedTransport(answers), s, k, max_attempts, sleep=lambda _: None)))
-            yield pd.DataFrame(out, columns=["source", "key", "status", "body", "attempts"])
-
-    return grouped.mapInPandas(run, FETCH_RESULT)
+    within = responses.filter(F.col("attempt").between(1, max_attempts))
+    answers = within.groupBy("source", "key").agg(
+        F.min(F.when(F.col("http_status") == 200, F.struct("attempt", "body"))).alias("_ok"),
+        F.max(F.when(F.col("attempt") == max_attempts, F.col("http_status"))).alias("_last"),
+    )
+    return keys.select("source", "key").distinct().join(answers, ["source", "key"], "left").select(
+        "source", "key",
+        F.when(F.col("_ok").isNotNull(), F.lit(200)).otherwise(F.col("_last")).alias("status"),
+        F.col("_ok.body").alias("body"),
+        F.coalesce(F.col("_ok.attempt"), F.lit(max_attempts)).alias("attempts"),
+    )

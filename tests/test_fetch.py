@@ -39,13 +39,3 @@ def test_fetch_payloads_runs_in_tasks(spark):
     out = fetch.fetch_payloads(keys, FlakyTransport, max_parallel=3, sleep=lambda _: None)
     got = {r.key: (r.status, r.attempts) for r in out.collect()}
     assert got == {"a": (200, 3), "b": (503, 5), "c": (200, 2), "d": (200, 1)}
-
-
-def test_replay_of_recorded_fetches(spark, sf0001):
-    from chartlake.plans import catalog
-
-    out = catalog.fetch_payloads(spark, sf0001)
-    current = catalog.current_payloads(spark, sf0001)
-    joined = out.join(current.select("source", "key", "status").withColumnRenamed("status", "cur"), ["source", "key"])
-    # A key with a recorded success resolves; one without never does.
-    assert joined.filter("(cur = 'failed') <> (status <> 200)").count() == 0

@@ -147,13 +147,6 @@ def test_sort_by_value_orders_labels_by_minutes(spark):
     assert got == {"45m": 1, "2h": 2, "2h 5m": 3, "-": 4}
 
 
-def test_popularity_snapshot_keeps_found_titles(spark):
-    ids = spark.createDataFrame([("tt1", "movie", "1"), ("tt2", "movie", "2")], "id string, type string, secondary_id string")
-    found = spark.createDataFrame([("1", 12.5)], "secondary_id string, popularity double")
-    rows = chart.popularity_snapshot(ids, found, dt.datetime(2026, 6, 1, 6, 12, 3)).collect()
-    assert [(r.id, r.loaded_at) for r in rows] == [("tt1", "2026-06-01T06:12:03.000Z")]
-
-
 def test_upsert_equals_full_rebuild(spark, sf001):
     from chartlake import schemas
     from chartlake.plans import jobs
