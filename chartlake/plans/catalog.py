@@ -20,7 +20,7 @@ from chartlake.operators import popularity as pop
 from chartlake.plans import jobs, model
 from chartlake.session import scratch_path
 from chartlake.sources import fetch, payloads
-from chartlake.sources.tables import read_raw
+from chartlake.sources.tables import read_raw, read_table
 
 
 # ---------------------------------------------------------------- popularity and ranks
@@ -396,14 +396,14 @@ def land_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Landing job for popularity readings; returns the landed rows."""
     out = scratch_path(spark, "landed-popularity")
     jobs.land_popularity(spark, root, out, out + "-quarantine")
-    return spark.read.parquet(out).select("load_date", "id", "type", "secondary_id", "popularity")
+    return jobs.read_landed_popularity(spark, out).select("load_date", "id", "type", "secondary_id", "popularity")
 
 
 def land_content_ids(spark: SparkSession, root: str) -> DataFrame:
     """Landing job for chart pages; returns the landed content-id rows."""
     out = scratch_path(spark, "landed-content-ids")
     jobs.land_content_ids(spark, root, out, errors_path=out + "-errors")
-    return spark.read.parquet(out).select("chart_date", "id", "type", "secondary_id")
+    return read_table(spark, out, "id STRING, type STRING, secondary_id STRING, chart_date DATE").select("chart_date", "id", "type", "secondary_id")
 
 
 def enrich_titles(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chartlake.operators import chart, documents, measures, profile
 from chartlake.plans import catalog, model
 from chartlake.sources import ingest, payloads
-from chartlake.sources.tables import read_optional, read_raw
+from chartlake.sources.tables import read_optional, read_raw, read_table
 
 
 def test_ingest_inline_and_files_flatten_one_level(spark):
@@ -243,8 +243,9 @@ def test_landing_jobs_report_and_refuse_empty_days(spark, sf0001):
     out = scratch_path(spark, "landing")
     report = jobs.land_content_ids(spark, sf0001, f"{out}/ids", errors_path=f"{out}/ids_errors",
                                    quarantine_path=f"{out}/bad_pages")
-    quarantined = spark.read.parquet(f"{out}/bad_pages").count()
-    assert quarantined == chart.quarantined_pages(read_raw(spark, sf0001, "chart_pulls")).count()
+    bad = chart.quarantined_pages(read_raw(spark, sf0001, "chart_pulls"))
+    # A partitioned table without rows holds no file to take a schema from, so it is declared.
+    assert read_table(spark, f"{out}/bad_pages", bad.schema).count() == bad.count()
     assert report.location == f"{out}/ids" and report.rows == spark.read.parquet(f"{out}/ids").count()
     with pytest.raises(ValueError):
         jobs.land_content_ids(spark, sf0001, f"{out}/ids", days=["2026-06-24"])
