@@ -28,10 +28,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Encoded words and pieces kept by a worker. Half of them are dropped, those not met for longest,
 #: when there are more, which changes no result.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 100_000
 
 #: Characters of text encoded at a time, so that a worker holds few new words at once.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 
 _NONE = 1 << 62
 
@@ -232,14 +232,12 @@ class Tokenizer:
             tokens = [b""] * (max(shared.value.values()) + 1)
             for token, rank in shared.value.items():
                 tokens[rank] = token
-            sizes, tokens = np.array([len(t) for t in tokens]), np.array(tokens, dtype=object)
+            tokens = np.array(tokens, dtype=object)
             for lists in batches:
                 counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 flat = lists.flatten().to_numpy(zero_copy_only=False)
-                joined = b"".join(tokens[flat])
-                bytes_until = np.concatenate([[0], np.cumsum(sizes[flat])])
-                ends = bytes_until[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)].astype(np.int64)
-                yield pa.array([joined[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())
+                ends = np.cumsum(counts, dtype=np.int64)
+                yield pa.array([b"".join(tokens[flat[a:b]]) for a, b in zip(ends - counts, ends, strict=True)], pa.binary())
 
         return F.arrow_udf(run, "binary").asNondeterministic()(ids)
 
