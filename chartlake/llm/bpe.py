@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 #: Encoded words and pieces kept by a worker. Half of them are dropped, those not met for longest,
 #: when there are more, which changes no result.
-MEMORY_WORDS = 100_000
+MEMORY_WORDS = 250_000
 
 #: Characters of text encoded at a time, so that a worker holds few new words at once.
 CHUNK_CHARS = 250_000
