@@ -1,9 +1,11 @@
 """Near-duplicate vectors by spherical k-means and blocked cosine products.
 
-Cells are fitted on a bounded sample. Every vector lives in its nearest cell and visits the next
-nearest ones, so that pairs across a border meet too. In a cell the residents are compared with
-residents and visitors by cosine in double precision, block by block. A block returns for each
-vector the number of its links, and ties linked vectors to one of them, never all pairs.
+Cells are fitted on a bounded sample. Every vector lives in its nearest cell and visits each earlier
+cell that can hold a vector it links with, so that all linked pairs meet, and meet in one cell. In a
+cell the residents are compared with residents and visitors by cosine in double precision, block by
+block. A block returns for each vector the number of its links, and ties linked vectors to one of
+them, never all pairs. Vectors without clusters visit nearly all cells; then the products grow with
+the square of the rows.
 
 Equal vectors stand as one and count as many, so a vector that very many rows share costs nothing.
 Null, zero and non-finite vectors link with nothing and are kept. Rows that repeat a vec_id with
@@ -16,19 +18,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
 
 from chartlake.llm.components import connected_components
 from chartlake.llm.vectors import matrix, usable, vector_sample
 from chartlake.session import checkpoint_dir
 
 #: Vectors of the sample that k-means is fitted on, vectors of a cell on average, and cells at most.
-SAMPLE, CELL, CELLS = 20_000, 2_000, 2_048
-
-#: Cells in which a vector takes part, its own included.
-VISITS = 6
+SAMPLE, CELL, CELLS = 20_000, 8_000, 2_048
 
 #: Vectors of a block.
-BLOCK = 4_096
+BLOCK = 12_288
 
 
 def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 12, seed: int = 3) -> np.ndarray:
@@ -44,13 +44,34 @@ def spherical_kmeans(vectors: np.ndarray, cells: int, rounds: int = 12, seed: in
     return middles
 
 
-def link_block(left: np.ndarray, right: np.ndarray, same: np.ndarray, weight: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """For residents (left) the weighted number of links to members (right), and for both a common label if linked.
+def cells_to_meet(unit: np.ndarray, middles: np.ndarray, cosine: float) -> list[list[int]]:
+    """For each unit vector its nearest cell, last, and before it the earlier cells it has to visit.
+
+    The plane between two middles parts their cells. A vector at an angle of at most a from one
+    beyond the plane has a distance of at most sin(a) from it.
+    """
+    reach = np.sqrt(max(1 - cosine**2, 0)) if cosine > 0 else np.inf
+    square = (middles**2).sum(axis=1)
+    # Rounding can take 1e-8 from the distance of two close middles.
+    apart = np.sqrt(np.maximum(square[:, None] + square - 2 * middles @ middles.T, 0)) + 1e-7
+    cells = []
+    for start in range(0, len(unit), 1024):
+        product = unit[start : start + 1024] @ middles.T
+        home = product.argmax(axis=1)
+        meets = product.max(axis=1, keepdims=True) - product <= reach * apart[home]
+        cells += [np.nonzero(some[: own + 1])[0].tolist() for some, own in zip(meets, home, strict=True)]
+    return cells
+
+
+def link_block(
+    left: np.ndarray, right: np.ndarray, same: np.ndarray, weights: tuple[np.ndarray, np.ndarray], cosine: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For residents (left) and members (right) the weighted number of links to the other side, and a common label if linked.
 
     same: the row of each resident among the members, -1 without. Labels are member rows and
     spread along the links until nothing changes.
     """
-    count = np.zeros(len(left), dtype=np.int64)
+    count, back = np.zeros(len(left), dtype=np.int64), np.zeros(len(right), dtype=np.int64)
     rows, columns = [], []
     label = np.arange(len(right))
     own = np.full(len(left), len(right))
@@ -58,10 +79,12 @@ def link_block(left: np.ndarray, right: np.ndarray, same: np.ndarray, weight: np
         near = left[start : start + 512] @ right.T >= cosine
         some = same[start : start + 512]
         near[np.nonzero(some >= 0)[0], some[some >= 0]] = False
-        count[start : start + 512] = near @ weight
-        linked = near.any(axis=1)
-        rows.append(start + np.nonzero(linked)[0])
-        columns.append(np.packbits(near[linked], axis=1))
+        linked = np.nonzero(near.any(axis=1))[0]
+        near = near[linked]
+        count[start + linked] = near @ weights[1]
+        back += weights[0][start + linked] @ near
+        rows.append(start + linked)
+        columns.append(np.packbits(near, axis=1))
     row, bits = np.concatenate(rows), np.concatenate(columns) if rows else np.empty((0, 0), np.uint8)
     changed = True
     while changed:
@@ -74,41 +97,43 @@ def link_block(left: np.ndarray, right: np.ndarray, same: np.ndarray, weight: np
             if own[i] != low or (label[to] != low).any():
                 own[i] = label[to] = low
                 changed = True
-    return count, np.concatenate([own, label])
+    return count, back, np.concatenate([own, label])
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """One row per vec_id: n_links, component_id (the smallest vec_id that links lead to) and kept."""
     checkpoint_dir(vectors.sparkSession)
-    rows = vectors.where(F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("v"))
+    kind = "array<float>" if vectors.schema[vector].dataType == ArrayType(FloatType()) else "array<double>"
+    rows = vectors.where(F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast(kind).alias("v"))
     good = rows.where(usable(F.col("v"))).distinct()
     single = good.groupBy("v").agg(F.min("id").alias("lead"), F.count("*").alias("copies")).checkpoint()
     sample = vector_sample(single, "lead", "v", SAMPLE)
     count = single.count()
     middles = spherical_kmeans(sample / np.linalg.norm(sample, axis=1, keepdims=True), min(CELLS, -(-count // CELL))) if count else sample
-    width, visits = middles.shape[1], min(VISITS, len(middles))
+    width = middles.shape[1]
 
     def place(column: pa.Array) -> pa.Array:
-        """The nearest cells, nearest first; vectors of another length than the sample's stand alone."""
-        found = np.full((len(column), visits), -1)
+        """The cells of each vector, its own last; vectors of another length than the sample's stand alone."""
+        found = np.full(len(column), None)
         fits = np.array(column.value_lengths()) == width
         if fits.any():
             own = matrix(column.filter(pa.array(fits)))
-            found[fits] = np.argsort(-(own / np.linalg.norm(own, axis=1, keepdims=True)) @ middles.T, axis=1, kind="stable")[:, :visits]
-        return pa.array(found.tolist(), pa.list_(pa.int32()))
+            cells = cells_to_meet(own / np.linalg.norm(own, axis=1, keepdims=True), middles, cosine)
+            for row, some in zip(np.nonzero(fits)[0], cells, strict=True):
+                found[row] = some
+        return pa.array(found, pa.list_(pa.int32()))
 
-    members = single.select(
-        "lead", "copies", "v", F.posexplode(F.arrow_udf(place, "array<int>").asNondeterministic()("v")).alias("place", "cell")
-    ).where("cell >= 0").checkpoint()
+    placed = single.withColumn("cells", F.arrow_udf(place, "array<int>").asNondeterministic()("v")).checkpoint()
+    members = placed.select("lead", "copies", "v", F.explode("cells").alias("cell"), (F.col("cell") == F.array_max("cells")).alias("lives"))
     # A large cell is dealt in blocks: each block of residents meets each block of members.
     sizes = members.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("place") == 0) / BLOCK).cast("int").alias("homes"), F.ceil(F.count("*") / BLOCK).cast("int").alias("all")
+        F.ceil(F.count_if("lives") / BLOCK).cast("int").alias("homes"), F.ceil(F.count("*") / BLOCK).cast("int").alias("all")
     ).where("homes > 0")
     dealt = members.join(F.broadcast(sizes), "cell")
     draw = F.xxhash64("v", F.lit(29))
     every = lambda column: F.explode(F.sequence(F.lit(0), F.col(column) - 1))
-    here = dealt.where("place = 0").select("cell", F.pmod(draw, "homes").cast("int").alias("i"), every("all").alias("j"), "lead", "copies", "v", F.lit(True).alias("home"))
-    there = dealt.select("cell", every("homes").alias("i"), F.pmod(draw, "all").cast("int").alias("j"), "lead", "copies", "v", F.lit(False).alias("home"))
+    here = dealt.where("lives").select("cell", F.pmod(draw, "homes").cast("int").alias("i"), every("all").alias("j"), "lead", "copies", "v", F.lit(True).alias("home"), "lives")
+    there = dealt.select("cell", every("homes").alias("i"), F.pmod(draw, "all").cast("int").alias("j"), "lead", "copies", "v", F.lit(False).alias("home"), "lives")
 
     def compare(group: pa.Table) -> pa.Table:
         home = group["home"].to_numpy()
@@ -118,10 +143,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id
         same = np.array([at.get(v.tobytes(), -1) for v in own[home]], dtype=int)
         if not home.any() or home.all():
             return pa.table({"id": pa.array([], pa.int64()), "links": pa.array([], pa.int64()), "hub": pa.array([], pa.int64())})
-        links, label = link_block(unit[home], unit[~home], same, copies[~home], cosine)
+        links, back, label = link_block(unit[home], unit[~home], same, (copies[home], copies[~home]), cosine)
         ids = np.concatenate([lead[home], lead[~home]])
         hub = np.concatenate([lead[~home], [-1]])[label]
-        links = np.concatenate([links, np.zeros((~home).sum(), dtype=np.int64)])
+        # Residents have their links from the rows; visitors meet the residents here only.
+        links = np.concatenate([links, np.where(group["lives"].to_numpy()[~home], 0, back)])
         told = (links > 0) | (hub != ids) & (label < (~home).sum())
         return pa.table({"id": ids[told], "links": links[told], "hub": hub[told]})
 

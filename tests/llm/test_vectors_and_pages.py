@@ -7,6 +7,7 @@ import io
 import tempfile
 
 import numpy as np
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -25,8 +26,8 @@ def _vectors(seed: int) -> tuple[list[tuple], np.ndarray]:
     return [(i, v.tolist(), "x") for i, v in enumerate(rows)] + [(1000 + i, v, "x") for i, v in enumerate(odd)], rows.astype(float)
 
 
-def test_near_vectors_equal_brute_force(spark):
-    rows, matrix = _vectors(1)
+def _links(matrix: np.ndarray) -> list[tuple[int, int]]:
+    """Links and smallest reachable row of each vector, by brute force."""
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
     np.fill_diagonal(near, False)
@@ -36,12 +37,30 @@ def test_near_vectors_equal_brute_force(spark):
         if (new == label).all():
             break
         label = new
+    return list(zip(near.sum(axis=1).tolist(), label.tolist()))
+
+
+def test_near_vectors_equal_brute_force(spark):
+    rows, matrix = _vectors(1)
+    links = _links(matrix)
     got = {r["vec_id"]: r for r in near_vectors.near_vectors(spark.createDataFrame(rows, KIND)).collect()}
     assert len(got) == len(rows)
-    assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(len(near))] == list(zip(near.sum(axis=1), label))
+    assert [(got[i]["n_links"], got[i]["component_id"]) for i in range(len(links))] == links
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i in got if i >= 1000)
 
 
+@pytest.mark.parametrize("block", [12_288, 150])
+def test_near_copies_over_many_cells_all_link(spark, monkeypatch, block):
+    monkeypatch.setattr(near_vectors, "CELL", 20)
+    monkeypatch.setattr(near_vectors, "BLOCK", block)
+    draw = np.random.default_rng(4)
+    copies = draw.normal(size=16) + draw.normal(size=(300, 16)) * 0.2
+    matrix = draw.permutation(np.concatenate([copies, draw.normal(size=(600, 16))])).astype(np.float32)
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(matrix)]
+    got = near_vectors.near_vectors(spark.createDataFrame(rows, KIND)).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in got] == _links(matrix.astype(float))
+
+
 def test_neighbours_reach_recall_and_give_exact_scores(spark):
     rows, matrix = _vectors(2)
     matrix[::7] *= 3
