@@ -26,8 +26,8 @@ from chartlake.llm.toxicity import chunks
 
 UNKNOWN = "und"
 
-#: Letters of a piece at most, and letters of a word that are cut together; longer words are cut here first.
-PIECE, WORD = 6, 32
+#: Letters of a word that are cut together; longer words are cut here first.
+WORD = 32
 
 #: Words that a worker remembers; beyond it the memory is emptied.
 MEMORY_WORDS = 400_000
@@ -37,7 +37,7 @@ def letter_pieces(path: str | None = None) -> list[str]:
     """The vocabulary's tokens that are lower-case letters only, by default of the file in TOKENIZER_DIR."""
     ranks = read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     found = {token.decode("utf-8", "ignore").strip().lower() for token in ranks}
-    return sorted(p for p in found if p.isalpha() and len(p) <= PIECE)
+    return sorted(p for p in found if p.isalpha())
 
 
 def words_of(token: str) -> list[str]:
@@ -75,7 +75,7 @@ class LanguageModel:
     def __post_init__(self):
         """Sorted hashes of the pieces of each length, with their rows."""
         self.tables = []
-        for n in range(1, PIECE + 1):
+        for n in range(1, max(map(len, self.pieces), default=1) + 1):
             own = [p for p in self.pieces if len(p) == n]
             keys = _hashes(_letters(own, n), n)[:, 0] if own else np.empty(0, np.uint64)
             order = np.argsort(keys)
@@ -85,8 +85,9 @@ class LanguageModel:
         """[end, length - 1, word]: the row of the piece that ends there, -1 without one."""
         longest = max(map(len, words))
         letters = _letters(words, longest)
-        rows = np.full((longest + 1, PIECE, len(words)), -1, dtype=np.int32)
-        for n in range(1, min(PIECE, longest) + 1):
+        most = min(len(self.tables), longest)
+        rows = np.full((longest + 1, most, len(words)), -1, dtype=np.int32)
+        for n in range(1, most + 1):
             keys, places = self.tables[n - 1]
             wanted = _hashes(letters, n)
             found = np.full(wanted.shape, -1, dtype=np.int32)
@@ -104,7 +105,7 @@ class LanguageModel:
         ahead = np.zeros((cuts.shape[0], cuts.shape[2], len(self.names)))
         ahead[0] = 1
         for end in range(1, len(ahead)):
-            for n in range(1, min(PIECE, end) + 1):
+            for n in range(1, min(cuts.shape[1], end) + 1):
                 ahead[end] += ahead[end - n] * chance[cuts[end, n - 1]]
         return ahead
 
@@ -133,7 +134,7 @@ class LanguageModel:
             each = np.arange(len(some))
             behind[size, each] = counts[some] / (ahead[size, each] + 1e-300)
             for end in range(len(ahead) - 1, 0, -1):
-                for n in range(1, min(PIECE, end) + 1):
+                for n in range(1, min(cuts.shape[1], end) + 1):
                     rows = cuts[end, n - 1]
                     through = chance[rows] * behind[end]
                     for k in range(len(self.names)):

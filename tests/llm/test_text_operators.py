@@ -128,6 +128,12 @@ def test_word_chance_sums_over_all_segmentations():
     assert np.allclose(model.log_chance(words)[:, 0], np.log([every(w) for w in words]))
 
 
+def test_long_pieces_take_part():
+    assert {"international", "the"} <= set(language.letter_pieces())
+    model = language.LanguageModel(["x"], {"a": 0, "aaaaaaaaa": 1}, np.array([[0.1], [0.5], [0.01]]))
+    assert np.allclose(model.log_chance(["a" * 9, "a" * 10])[:, 0], np.log([0.1**9 + 0.5, 0.1**10 + 2 * 0.1 * 0.5]))
+
+
 def test_languages_of_held_out_and_odd_texts(spark):
     draw = random.Random(7)
     make = lambda letters: " ".join("".join(draw.choices(letters, k=6)) for _ in range(20))
