@@ -29,10 +29,20 @@ def keep_civil(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; documents without an id stay."""
-    groups = ngram_join.join_documents(docs)
-    others = groups.where("component_id != doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near-duplicates; those without an id come last.
+
+    Ids can repeat or be missing, so id and text together name a row here. Of rows equal in both one
+    stays, unless their text is too short to be compared.
+    """
+    text = F.col("text").cast("string")
+    keyed = docs.withColumn("_key", F.when(text.isNotNull(), F.xxhash64("doc_id", text)))
+    rows = keyed.groupBy("_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("rows"))
+    groups = ngram_join.join_documents(keyed, "_key").withColumnRenamed("doc_id", "_key").join(rows, "_key").checkpoint()
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "_key")).alias("f")).select("f._key")
+    others = groups.join(first, "_key", "left_anti").select("_key")
+    repeated = groups.where("rows > 1 and n_shingles > 0").join(first, "_key", "left_semi").select("_key")
+    once = keyed.join(others.union(repeated), "_key", "left_anti")
+    return once.union(keyed.join(repeated, "_key", "left_semi").select(once.columns).dropDuplicates(["_key"])).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
