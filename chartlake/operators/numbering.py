@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 
 
 def ranged_row_number(df: DataFrame, groups: list[str], order: list[Column], name: str = "row_number",
-                      partitions: int | None = None) -> DataFrame:
+                      partitions: int | None = None, kind: str = "int") -> DataFrame:
     """``row_number() OVER (PARTITION BY groups ORDER BY order)`` computed over many tasks.
 
+    ``kind`` is the type of the numbers, ``long`` where a group can hold over two billion rows.
+
     The sorted rows are checkpointed to the session's checkpoint folder: the numbering
     reads them twice and both reads must see the same task boundaries. The count table
     has at most (tasks + groups) rows and is broadcast.
@@ -40,5 +42,5 @@ def ranged_row_number(df: DataFrame, groups: list[str], order: list[Column], nam
     )
     cond = [F.col("_pid") == F.col("_opid")] + [F.col(g).eqNullSafe(F.col(f"_og{i}")) for i, g in enumerate(groups)]
     joined = tagged.join(F.broadcast(offsets), cond)
-    number = (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast("int")
+    number = (F.col("_off") + F.col("_mid") - F.col("_base") + 1).cast(kind)
     return joined.select(*df.columns, number.alias(name))
