@@ -15,7 +15,7 @@ import hashlib
 import os
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,16 @@ from pyspark.sql import functions as F
 #: Splits a text into contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Encoded words and pieces kept by a worker. Half of them are dropped, those not met for longest,
-#: when there are more, which changes no result.
+#: Encoded words and pieces kept by a worker. The half learnt first is dropped when there are more,
+#: which changes no result.
 MEMORY_WORDS = 250_000
 
 #: Characters of text encoded at a time, so that a worker holds few new words at once.
 CHUNK_CHARS = 250_000
 
+#: Tokens decoded at a time.
+DECODED_AT_ONCE = 500_000
+
 _NONE = 1 << 62
 
 
@@ -124,22 +127,9 @@ class Merges:
             start = end
 
 
-class Memory(dict):
-    """What was met lately, in two generations: when the young one is full, it becomes the old one."""
-
-    def __init__(self):
-        super().__init__()
-        self.old: dict[str, bytes] = {}
-
-    def new(self, keys: Iterable[str]) -> set[str]:
-        """Those of the keys that aren't known; the others can then be looked up."""
-        if len(self) > MEMORY_WORDS // 2:
-            self.old = dict(self)
-            self.clear()
-        missing = set(keys).difference(self)
-        for key in missing.intersection(self.old):
-            self[key] = self.old[key]
-        return missing.difference(self)
+def _trimmed(memory: dict[str, bytes]) -> dict[str, bytes]:
+    """The memory, without its older half once it holds more than MEMORY_WORDS entries."""
+    return memory if len(memory) <= MEMORY_WORDS else dict(islice(memory.items(), len(memory) // 2, None))
 
 
 class Encoder:
@@ -152,11 +142,13 @@ class Encoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         self.ranks, self.split, self.merge = ranks, regex.compile(pattern).findall, Merges(ranks)
-        self.words, self.pieces = Memory(), Memory()
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
 
     def _learn(self, found: Iterable[str]) -> None:
         """Encodes the pieces that are new."""
-        new = list(self.pieces.new(found))
+        known = self.pieces
+        new = list({piece for piece in found if piece not in known})
         raw = [piece.encode("utf-8") for piece in new]
         whole = [self.ranks.get(r) for r in raw]
         merged = iter(self.merge([r for r, rank in zip(raw, whole, strict=True) if rank is None]))
@@ -165,8 +157,10 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The packed ids of each text; none for a null or an empty one."""
+        known = self.words = _trimmed(self.words)
+        self.pieces = _trimmed(self.pieces)
         cut = [(text or "").split(" ") for text in texts]
-        new = self.words.new(chain.from_iterable(words[1:] for words in cut))
+        new = {word for words in cut for word in words[1:] if word not in known}
         plain = {w: self.split(" " + w) for w in new if w and not w[0].isspace() and not w[-1].isspace()}
         irregular = new.difference(plain)
         firsts = []
@@ -232,12 +226,15 @@ class Tokenizer:
             tokens = [b""] * (max(shared.value.values()) + 1)
             for token, rank in shared.value.items():
                 tokens[rank] = token
+            sizes = np.array([len(token) for token in tokens])
             tokens = np.array(tokens, dtype=object)
             for lists in batches:
                 counts = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 flat = lists.flatten().to_numpy(zero_copy_only=False)
-                ends = np.cumsum(counts, dtype=np.int64)
-                yield pa.array([b"".join(tokens[flat[a:b]]) for a, b in zip(ends - counts, ends, strict=True)], pa.binary())
+                data = b"".join(b"".join(tokens[flat[i : i + DECODED_AT_ONCE]].tolist()) for i in range(0, len(flat), DECODED_AT_ONCE))
+                written = np.concatenate([[0], np.cumsum(sizes[flat])])
+                ends = written[np.concatenate([[0], np.cumsum(counts)])].astype(np.int32)
+                yield pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)])
 
         return F.arrow_udf(run, "binary").asNondeterministic()(ids)
 
