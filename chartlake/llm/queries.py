@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartlake.llm import chat, language, mixing, near_vectors, neighbours, ngram_join, quality, toxicity, warc
+from chartlake.llm import chat, importance, language, mixing, near_vectors, neighbours, ngram_join, packing, quality, toxicity, warc
 from chartlake.llm.bpe import Tokenizer
 from chartlake.llm.samples import in_fold, labelled_texts
 from chartlake.session import checkpoint_dir, scratch_path
@@ -121,3 +121,13 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Number of shingles of every document and its group of near-duplicates."""
     return ngram_join.join_documents(_table(spark, folder, "documents"))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's; every document's weight and rank."""
+    return importance.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document goes in training sequences of 4096 tokens."""
+    return packing.pack_documents(_table(spark, folder, "documents"), with_ids=False)
