@@ -8,6 +8,7 @@ is cut into words once, each word is merged once by the library, and both are re
 from __future__ import annotations
 
 from array import array
+from collections.abc import Callable, Iterable
 from itertools import islice
 
 import numpy as np
@@ -30,8 +31,20 @@ _HIDDEN = [b for b in range(256) if b not in _PRINTABLE]
 _WRITTEN = {b: 256 + i for i, b in enumerate(_HIDDEN)}
 
 
-def _trimmed(memory: dict[str, bytes]) -> dict[str, bytes]:
-    return memory if len(memory) <= MEMORY_WORDS else dict(islice(memory.items(), len(memory) // 2, None))
+class Memory(dict):
+    """What `make` gives for each key that was asked for."""
+
+    def __init__(self, make: Callable[[str], bytes], items: Iterable[tuple[str, bytes]] = ()):
+        super().__init__(items)
+        self.make = make
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.make(key)
+        return value
+
+    def trimmed(self) -> Memory:
+        """The same, without the older half once there are more than MEMORY_WORDS entries."""
+        return self if len(self) <= MEMORY_WORDS else Memory(self.make, islice(self.items(), len(self) // 2, None))
 
 
 class WordEncoder:
@@ -42,31 +55,19 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.merge, self.split = self.tokenizer.model.tokenize, regex.compile(WORD_PATTERN).findall
-        self.stretches: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.stretches, self.words = Memory(self._stretch), Memory(self._word)
 
     def _word(self, word: str) -> bytes:
-        ids = self.words.get(word)
-        if ids is None:
-            written = word.encode().decode("latin-1").translate(_WRITTEN)
-            ids = self.words[word] = array("I", [token.id for token in self.merge(written)]).tobytes()
-        return ids
+        written = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_WRITTEN)
+        return array("I", [token.id for token in self.merge(written)]).tobytes()
 
     def _stretch(self, text: str) -> bytes:
         if not text.isascii() and max(text) > LAST_LATIN:
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         low = text.lower()
-        return self._word(low) if low.isalpha() else b"".join(map(self._word, self.split(low)))
+        return self.words[low] if low.isalpha() else b"".join(map(self.words.__getitem__, self.split(low)))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
-        stretches = text.split(" ")
-        ids = list(map(self.stretches.get, stretches))
-        if None in ids:
-            self.stretches, self.words = _trimmed(self.stretches), _trimmed(self.words)
-            known = self.stretches
-            for stretch in stretches:
-                if stretch not in known:
-                    known[stretch] = self._stretch(stretch)
-            ids = map(known.__getitem__, stretches)
-        return np.frombuffer(b"".join(ids), np.uint32)
+        self.stretches, self.words = self.stretches.trimmed(), self.words.trimmed()
+        return np.frombuffer(b"".join(map(self.stretches.__getitem__, text.split(" "))), np.uint32)
