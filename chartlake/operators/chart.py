@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from chartlake.functions import utc_date
 
-# A page is read as the only element of an array, so that text after its end shows. Its
-# members are told apart by their type: objects are entries, inner arrays are flattened
+# A page is read as the only element of an array and as the only field of an object, so that
+# text after its end shows, a closing bracket too. Its members are told apart by their type: objects are entries, inner arrays are flattened
 # one level, and everything else (a quoted text that holds JSON too) is left out.
 _VALUES = "CAST(try_parse_json(concat('[', body, ']')) AS array<variant>)"
-_IS_ARRAY = "coalesce(size(_values) = 1 AND startswith(schema_of_variant(_values[0]), 'ARRAY'), false)"
+_IS_ARRAY = """coalesce(size(_values) = 1 AND startswith(schema_of_variant(_values[0]), 'ARRAY'), false)
+    AND try_parse_json(concat('{"v":', body, '}')) IS NOT NULL"""
 _FLATTEN_ENTRIES = """
 CASE WHEN _is_array THEN flatten(transform(
     CAST(_values[0] AS array<variant>),

@@ -7,12 +7,24 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import safe_double
+from chartlake.operators.asof import as_of
+from chartlake.operators.popularity import loaded_time, mark_landing
 from chartlake.sources.payloads import payload_status
 
 #: The facts that are followed; a change of any of them begins a version.
 TRACKED = ["primary_title", "release_date", "runtime_minutes", "average_rating", "vote_count"]
 
 
+def read_documents(fetches: DataFrame) -> DataFrame:
+    """``content_id, fetched_at`` and the parsed document ``p`` of every answered, readable fetch.
+
+    Fetches of one title at one time are one fetch, that with the greatest body.
+    """
+    read = fetches.filter((F.col("http_status") == 200) & (payload_status("body") == "ok"))
+    once = read.groupBy("id", "fetched_at").agg(F.max("body").alias("body"))
+    return once.select(F.col("id").alias("content_id"), "fetched_at", F.from_json("body", schemas.PRIMARY_DOC).alias("p"))
+
+
 def title_history(fetches: DataFrame) -> DataFrame:
     """One row per version of a title, with the time it was valid and the fetches it covers.
 
@@ -20,10 +32,7 @@ def title_history(fetches: DataFrame) -> DataFrame:
     fetch, that with the greatest body. A value that changes and returns makes a new
     version; the last version of a title has no end.
     """
-    read = fetches.filter((F.col("http_status") == 200) & (payload_status("body") == "ok"))
-    once = read.groupBy("id", "fetched_at").agg(F.max("body").alias("body"))
-    p = F.from_json("body", schemas.PRIMARY_DOC)
-    facts = once.select(F.col("id").alias("content_id"), "fetched_at", p.alias("p")).select(
+    facts = read_documents(fetches).select(
         "content_id", "fetched_at",
         F.struct(
             F.col("p.primaryTitle").alias("primary_title"), F.col("p.releaseDate").alias("release_date"),
@@ -42,3 +51,37 @@ def title_history(fetches: DataFrame) -> DataFrame:
         "content_id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "fetch_count",
         *[F.col(f"facts.{name}").alias(name) for name in TRACKED],
     )
+
+
+def votes_with_popularity(fetches: DataFrame, pulls: DataFrame) -> DataFrame:
+    """Votes and rating of every fetched title document beside the title's popularity at that moment.
+
+    ``read_at`` and ``popularity`` are those of the last reading at or before the fetch, null
+    without one. Readings without a popularity are passed over.
+    """
+    votes = read_documents(fetches).select(
+        "content_id", "fetched_at", F.col("p.numVotes").alias("vote_count"), safe_double("p.averageRating").alias("average_rating")
+    )
+    readings = mark_landing(pulls).filter("reason IS NULL AND popularity IS NOT NULL").select(
+        F.col("id").alias("content_id"), loaded_time("loaded_at").alias("read_at"), "popularity"
+    )
+    return as_of(votes, readings, "content_id", "fetched_at", "read_at", ["popularity"])
+
+
+# Reference SQL (DuckDB) for votes beside popularity, used by the tests.
+VOTES_WITH_POPULARITY_SQL = """
+WITH v AS (
+    SELECT id, fetched_at, max(body) AS body FROM title_docs
+    WHERE http_status = 200 AND json_valid(body) AND body <> '{}' GROUP BY 1, 2
+),
+r AS (
+    SELECT id, TRY_CAST(NULLIF(trim(loaded_at), '') AS TIMESTAMPTZ) AS read_at,
+           max(CAST(CAST(CAST(popularity AS VARCHAR) AS DECIMAL(18,3)) AS DECIMAL(10,2))) AS popularity
+    FROM popularity_pulls
+    WHERE id <> '' AND popularity IS NOT NULL AND TRY_CAST(NULLIF(trim(loaded_at), '') AS TIMESTAMPTZ) IS NOT NULL
+    GROUP BY 1, 2
+)
+SELECT v.id AS content_id, v.fetched_at, CAST(json_extract_string(v.body, '$.numVotes') AS BIGINT) AS vote_count,
+       TRY_CAST(trim(json_extract_string(v.body, '$.averageRating')) AS DOUBLE) AS average_rating, r.read_at, r.popularity
+FROM v ASOF LEFT JOIN r ON v.id = r.id AND v.fetched_at >= r.read_at
+"""

@@ -25,9 +25,14 @@ def rounded_popularity(c) -> F.Column:
 ISO_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 
-def _loaded_ts(df: DataFrame) -> F.Column:
-    text = F.trim(df["loaded_at"])
-    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(text))
+# A time of day without seconds; the parser wants them before a time zone.
+MINUTES_PATTERN = r"^(.{10}[T ]\d{2}:\d{2})(Z|[+-].*)?$"
+
+
+def loaded_time(loaded_at) -> F.Column:
+    """The time in a reading's ``loaded_at`` text; null unless it is an ISO-8601 timestamp."""
+    text = F.trim(F.col(loaded_at) if isinstance(loaded_at, str) else loaded_at)
+    return F.when(text.rlike(ISO_TIMESTAMP_PATTERN), F.try_to_timestamp(F.regexp_replace(text, MINUTES_PATTERN, "$1:00$2")))
 
 
 def mark_landing(pulls: DataFrame) -> DataFrame:
@@ -36,7 +41,7 @@ def mark_landing(pulls: DataFrame) -> DataFrame:
     A row is bad when its id is null or empty, or ``loaded_at`` is null, empty or not
     an ISO-8601 timestamp.
     """
-    ts = _loaded_ts(pulls)
+    ts = loaded_time(pulls["loaded_at"])
     reason = (
         F.when(pulls["id"].isNull() | (pulls["id"] == ""), F.lit("missing_id"))
         .when(ts.isNull(), F.lit("bad_loaded_at"))

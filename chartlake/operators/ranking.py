@@ -349,3 +349,17 @@ SELECT content_id, count(*) AS moves,
        max(abs(rank_change)) AS max_abs_change
 FROM f WHERE NOT is_leaver AND NOT is_new_joiner GROUP BY content_id
 """
+
+
+def caught_up_fact_sql(snapshot_sql: str, days: int = 7) -> str:
+    """Fact rows that differ between the readings landed up to ``days`` before the last landing and all readings."""
+    known = f"(SELECT * FROM popularity_pulls WHERE ingested_at <= (SELECT max(ingested_at) - INTERVAL {days} DAY FROM popularity_pulls)) pulls"
+    before = rank_history_sql(snapshot_sql.replace("FROM popularity_pulls", f"FROM {known}"))
+    return f"""
+WITH old AS ({before}), new AS ({rank_history_sql(snapshot_sql)})
+SELECT new.load_date, new.content_id, CASE WHEN old.load_date IS NULL THEN 'added' ELSE 'changed' END AS change,
+       new.rank, new.popularity, new.rank_change, new.is_new_joiner, new.is_leaver, old.rank AS old_rank, old.popularity AS old_popularity
+FROM new LEFT JOIN old USING (load_date, content_id)
+WHERE old.load_date IS NULL OR (new.rank, new.popularity, new.rank_change, new.is_new_joiner, new.is_leaver)
+      IS DISTINCT FROM (old.rank, old.popularity, old.rank_change, old.is_new_joiner, old.is_leaver)
+"""

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartlake.operators import calendar as cal
-from chartlake.operators import audit, breakdown, chart, documents, history, measures, profile, ranking
+from chartlake.operators import audit, breakdown, chart, documents, grouped, history, measures, profile, ranking, sketches
 from chartlake.operators import popularity as pop
-from chartlake.plans import jobs, model
+from chartlake.plans import fact, jobs, model
 from chartlake.session import scratch_path
 from chartlake.sources import fetch, payloads
 from chartlake.sources.tables import read_raw, read_table
@@ -382,8 +382,8 @@ def calendar_for(spark: SparkSession, root: str) -> DataFrame:
 
 def with_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Every fact row with the calendar's year, month name and weekday."""
-    fact = model.fact_from_raw(spark, root)
-    out = cal.with_calendar(fact, "load_date", cal.calendar(spark), ["year", "month_name", "weekday"])
+    rows = model.fact_from_raw(spark, root)
+    out = cal.with_calendar(rows, "load_date", cal.calendar(spark), ["year", "month_name", "weekday"])
     return out.select("load_date", "content_id", "year", "month_name", "weekday")
 
 
@@ -445,6 +445,20 @@ def restate_fact_from_day(spark: SparkSession, root: str, late_window_days: int
     return jobs.restate_fact_from_day(spark, root, fact_path, from_day)
 
 
+def catch_up_fact(spark: SparkSession, root: str, since: _dt.datetime | None = None) -> DataFrame:
+    """Fact rows that readings landed after ``since`` add or change, in a fact that took in the earlier ones.
+
+    By default ``since`` is a week before the latest landing.
+    """
+    pulls = read_raw(spark, root, "popularity_pulls")
+    if since is None:
+        since = (pulls.agg(F.max("ingested_at")).first()[0] or _dt.datetime.min) - _dt.timedelta(days=7)
+    out = scratch_path(spark, "caught-up-fact")
+    paths = f"{out}/fact", f"{out}/record", f"{out}/changes"
+    fact.catch_up_fact(spark, pop.land_popularity(pulls.filter(F.col("ingested_at") <= F.lit(since))), *paths)
+    return fact.catch_up_fact(spark, pop.land_popularity(pulls), *paths)
+
+
 def daily_run(spark: SparkSession, root: str) -> DataFrame:
     """The whole daily run into a fresh folder; returns every written table's row count."""
     return jobs.daily_run(spark, root, scratch_path(spark, "daily-run"))
@@ -490,6 +504,24 @@ def title_history(spark: SparkSession, root: str) -> DataFrame:
     return history.title_history(read_raw(spark, root, "title_docs"))
 
 
+def votes_with_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetched vote count and rating beside the title's popularity at that moment."""
+    return history.votes_with_popularity(read_raw(spark, root, "title_docs"), read_raw(spark, root, "popularity_pulls"))
+
+
+def titles_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate number of different ranked titles per day, month and year, in total and per genre, from stored sketches."""
+    m, out = _model(spark, root), scratch_path(spark, "title-sketches")
+    jobs.store_daily_sketches(m.fact.filter("NOT is_leaver"), m.bridge_genre, out)
+    return sketches.titles_by_period(read_table(spark, out, sketches.SKETCHES))
+
+
+def measures_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """The model's measures in total, by type, by genre and by both, each title counted once per group."""
+    by = {"all": [], "type": ["content_type"], "genre": ["genre_name"], "type+genre": ["content_type", "genre_name"]}
+    return grouped.measures_by(_model(spark, root), by)
+
+
 def document_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every field that the fetched documents carry, to notice changes at the sources."""
     return audit.document_fields(model.all_fetches(spark, root))

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import utc_date
-from chartlake.operators import chart, documents, popularity, ranking, star
+from chartlake.operators import chart, documents, popularity, ranking, sketches, star
 from chartlake.plans import model
+from chartlake.plans.fact import catch_up_fact, read_fact
+from chartlake.sources import ingest
 from chartlake.sources.tables import (
-    path_exists,
     read_raw,
     read_table,
+    replace_days,
     table_path,
     write_overwrite,
     write_partitions,
@@ -73,7 +75,9 @@ def land_popularity(spark: SparkSession, raw_root: str, out_path: str, quarantin
     rows = _observed_write(good, "landed", lambda d, o: write_partitions(d, out_path, "load_date", o))
     bad = 0
     if quarantine_path:
-        bad = _observed_write(popularity.quarantined_popularity(pulls).withColumn("landed_on", utc_date("ingested_at")), "quarantined", lambda d, o: write_partitions(d, quarantine_path, "landed_on", o))
+        landed_on = utc_date("ingested_at")
+        covered = [r[0] for r in pulls.select(landed_on).distinct().collect()]
+        bad = replace_days(popularity.quarantined_popularity(pulls).withColumn("landed_on", landed_on), quarantine_path, "landed_on", covered)
     return WriteReport(out_path, rows, bad)
 
 
@@ -83,28 +87,27 @@ def land_content_ids(spark: SparkSession, raw_root: str, out_path: str, days: li
 
     ``days`` restricts the run to some chart days; a requested day without any page
     is an error rather than an empty write, one without a readable page has no rows.
-    Rerunning a day replaces only that day. Entries without an id go to
-    ``errors_path``; pages whose body is not a JSON array go to ``quarantine_path``,
-    both by chart day.
+    Rerunning replaces every day that has a page, also where it now has nothing to store,
+    and no other day. Entries without an id go to ``errors_path``; pages whose body is not a
+    JSON array go to ``quarantine_path``, both by chart day.
     """
     pages = read_raw(spark, raw_root, "chart_pulls")
     page_day = utc_date("fetched_at")
-    if days:
-        wanted = [_dt.date.fromisoformat(d) if isinstance(d, str) else d for d in days]
+    wanted = [_dt.date.fromisoformat(d) if isinstance(d, str) else d for d in days or []]
+    if wanted:
         pages = pages.filter(page_day.isin(wanted))
-        found = {r[0] for r in pages.select(page_day).distinct().collect()}
-        missing = sorted(set(wanted) - found)
-        if missing:
-            raise ValueError(f"no chart records for requested days: {missing}")
+    covered = [r[0] for r in pages.select(page_day).distinct().collect()]
+    missing = sorted(set(wanted) - set(covered))
+    if missing:
+        raise ValueError(f"no chart records for requested days: {missing}")
     if quarantine_path:
-        write_partitions(chart.quarantined_pages(pages).withColumn("chart_date", page_day), quarantine_path, "chart_date")
+        replace_days(chart.quarantined_pages(pages).withColumn("chart_date", page_day), quarantine_path, "chart_date", covered)
     entries = chart.chart_entries(pages)
     links = read_raw(spark, raw_root, "id_links")
-    rows_df = chart.daily_content_ids(entries, links)
-    rows = _observed_write(rows_df, "content_ids", lambda d, o: write_partitions(d, out_path, "chart_date", o))
+    rows = replace_days(chart.daily_content_ids(entries, links), out_path, "chart_date", covered)
     rejected = 0
     if errors_path:
-        rejected = _observed_write(chart.rejected_entries(entries), "rejected", lambda d, o: write_partitions(d, errors_path, "chart_date", o))
+        rejected = replace_days(chart.rejected_entries(entries), errors_path, "chart_date", covered)
     return WriteReport(out_path, rows, rejected)
 
 
@@ -121,6 +124,19 @@ def land_raw_lists(spark: SparkSession, raw_root: str, out_path: str) -> WriteRe
     return _replace_raw(chart.raw_lists(read_raw(spark, raw_root, "chart_pulls")), out_path, "chart records")
 
 
+def convert_json_files(spark: SparkSession, source, schema: str, out_path: str) -> WriteReport:
+    """Replace a raw table with the records of JSON files, lists inside a file's list flattened one level.
+
+    Without any record, or with a file that is no valid JSON, it fails and leaves the old table.
+    """
+    return _replace_raw(ingest.json_file_records(spark, source, schema), out_path, "records")
+
+
+def store_daily_sketches(ranked: DataFrame, genres: DataFrame, out_path: str) -> None:
+    """Add or replace the sketches of the days in ``ranked``; those of other days are neither read nor changed."""
+    write_partitions(sketches.daily_sketches(ranked, genres), out_path, "load_date")
+
+
 def land_popularity_snapshot(ids: DataFrame, lookups: DataFrame, run_ts, out_path: str, errors_path: str) -> WriteReport:
     """Replace the raw readings with those of one run's lookups.
 
@@ -193,16 +209,6 @@ def build_star_schema(spark: SparkSession, staging_root: str, gold_root: str) ->
 
 # ---------------------------------------------------------------- the fact
 
-def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
-    """The stored fact with ``load_date`` discovered from its partition folders.
-
-    Only a missing table reads as empty (a first run); other failures raise.
-    """
-    if not path_exists(spark, fact_path):
-        return spark.createDataFrame([], schemas.FACT)
-    return spark.read.schema(schemas.FACT).parquet(fact_path).select(*schemas.FACT_COLUMNS)
-
-
 def build_daily_fact(spark: SparkSession, raw_root: str, fact_path: str) -> DataFrame:
     """Rank the latest snapshot, compare with the stored previous day, replace that day's partition.
 
@@ -271,20 +277,6 @@ def restate_fact(spark: SparkSession, landed: DataFrame, fact_path: str, from_da
     return read_fact(spark, fact_path).filter(F.col("load_date") >= F.lit(from_day))
 
 
-def write_missing_fact_days(spark: SparkSession, landed: DataFrame, fact_path: str) -> DataFrame:
-    """Bring the stored fact up to the landed readings and return all of it.
-
-    Days are rewritten from the first chart day that the fact lacks, or else the latest
-    one, since every day's movement builds on the day before.
-    """
-    days = landed.select("load_date").distinct()
-    missing = days.join(read_fact(spark, fact_path).select("load_date").distinct(), "load_date", "left_anti")
-    from_day = missing.agg(F.min("load_date")).first()[0] or days.agg(F.max("load_date")).first()[0]
-    if from_day is not None:
-        restate_fact(spark, landed, fact_path, from_day)
-    return read_fact(spark, fact_path)
-
-
 # ---------------------------------------------------------------- the whole run
 
 def daily_run(spark: SparkSession, raw_root: str, out_root: str, run_ts=None) -> DataFrame:
@@ -292,7 +284,7 @@ def daily_run(spark: SparkSession, raw_root: str, out_root: str, run_ts=None) ->
 
     Writes ``landed_content_ids``, ``landed_popularity``, ``staging/``, ``gold/`` and
     ``fact_popularity`` under ``out_root``; returns each written table's row count.
-    The fact gets every chart day it lacks, and the gold tables become temporary views.
+    The fact takes in all readings that an earlier run didn't have, and the gold tables become temporary views.
     """
     reports = []
     ids = land_content_ids(spark, raw_root, table_path(out_root, "landed_content_ids"),
@@ -308,9 +300,9 @@ def daily_run(spark: SparkSession, raw_root: str, out_root: str, run_ts=None) ->
     gold = build_star_schema(spark, staging, f"{out_root}/gold")
     reports.extend((r["table_name"], r["row_count"]) for r in gold.collect())
     landed = read_landed_popularity(spark, table_path(out_root, "landed_popularity"))
-    fact = write_missing_fact_days(spark, landed, f"{out_root}/fact_popularity")
+    catch_up_fact(spark, landed, f"{out_root}/fact_popularity", f"{out_root}/fact_record", f"{out_root}/fact_changes")
     model.load_model(spark, f"{out_root}/gold", f"{out_root}/fact_popularity").register()
-    reports.append(("fact_popularity", fact.count()))
+    reports.append(("fact_popularity", read_fact(spark, f"{out_root}/fact_popularity").count()))
     return spark.createDataFrame(reports, "table_name string, row_count bigint")
 
 

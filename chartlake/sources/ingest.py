@@ -27,7 +27,7 @@ def ingest_json(spark: SparkSession, source, schema) -> DataFrame:
     else:
         # Each landed file is one JSON document (a list page), read whole so that
         # lists nested inside the top-level list are flattened like inline text.
-        texts = spark.read.option("wholetext", True).text(source).withColumnRenamed("value", "body")
+        texts = spark.read.text(source, wholetext=True).withColumnRenamed("value", "body")
     records = flatten_records(texts, "body", ddl)
     if records.isEmpty():
         raise ValueError("no records to ingest")
@@ -51,6 +51,19 @@ def flatten_records(df: DataFrame, col: str, schema: str) -> DataFrame:
     return exploded.select(*others, parsed.alias("_r")).select(*others, "_r.*")
 
 
+def json_file_records(spark: SparkSession, source, schema: str) -> DataFrame:
+    """The records of JSON files that each hold one list, or one record; reading fails on a file that is no valid JSON.
+
+    Each file is parsed as the only element of an array and as the only field of an object: text after
+    its end passes one of them at most.
+    """
+    files = spark.read.text(source, wholetext=True).select("value", F.input_file_name().alias("file"))
+    alone = F.size(F.from_json(F.concat(F.lit("["), "value", F.lit("]")), "array<string>")) == 1
+    field = F.from_json(F.concat(F.lit('{"v":'), "value", F.lit("}")), "v string")["v"].isNotNull()
+    wrong = F.raise_error(F.concat(F.lit("not valid JSON: "), "file")).cast("string")
+    return flatten_records(files.select(F.when(alone & field, F.col("value")).otherwise(wrong).alias("value")), "value", schema)
+
+
 def write_raw(df: DataFrame, path: str) -> WriteCount:
     """Replace a raw table with Snappy Parquet; reports the location and record count."""
     from pyspark.sql import Observation

@@ -18,11 +18,13 @@ def payload_status(body) -> F.Column:
     """``empty`` for ``{}``, ``malformed`` when not valid JSON, else ``ok``.
 
     The body is read as the only element of an array, because a parser may stop at the
-    end of a first value and overlook what follows.
+    end of a first value and overlook what follows, and as the only field of an object,
+    because a bracket in it could close that array. No other text passes both.
     """
     b = F.col(body) if isinstance(body, str) else body
     values = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]"))).cast("array<variant>")
-    valid = F.coalesce(F.size(values) == 1, F.lit(False))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), b, F.lit("}")))
+    valid = F.coalesce(F.size(values) == 1, F.lit(False)) & field.isNotNull()
     return (
         F.when(~valid, F.lit("malformed"))
         .when(F.size(F.json_object_keys(b)) == 0, F.lit("empty")).otherwise(F.lit("ok"))

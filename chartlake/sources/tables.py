@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartlake import schemas
+from chartlake.session import checkpoint_dir
 
 
 @dataclass
@@ -112,3 +113,21 @@ def write_partitions(df: DataFrame, path: str, partition_col: str, observation=N
         .partitionBy(partition_col)
         .parquet(path)
     )
+
+
+def replace_days(df: DataFrame, path: str, day_col: str, covered: list) -> int:
+    """Replace the partitions of all ``covered`` days by the rows of ``df``; returns the rows written.
+
+    A covered day without rows becomes empty, however many it had before. The rows are
+    stored once first, since the days that they hold must be known as well.
+    """
+    checkpoint_dir(df.sparkSession)
+    rows = df.checkpoint()
+    held = {r[0]: r[1] for r in rows.groupBy(day_col).count().collect()}  # one row a day
+    write_partitions(rows, path, day_col)
+    nothing = rows.drop(day_col).limit(0)
+    for day in sorted(set(covered) - set(held)):
+        partition = f"{path}/{day_col}={day}"
+        if path_exists(df.sparkSession, partition):
+            write_overwrite(nothing, partition)
+    return sum(held.values())

@@ -80,12 +80,13 @@ def test_numbers_payloads_and_timestamps_are_read_strictly(spark):
     assert [r[0] for r in texts.select(safe_double("t")).collect()] == [7.5, None, None, -300.0, 0.5, None]
     money = spark.createDataFrame([(1_049_999_999,), (1_050_000_000,), (1_250,), (999,)], "v long")
     assert [r[0] for r in money.select(compact_number("v", "$")).collect()] == ["$1.0B", "$1.1B", "$1.3K", "$999"]
-    bodies = spark.createDataFrame([(b,) for b in ('{"a":1}', '{"a":1} junk', "{}", "[]", '{"a"', "")], "b string")
-    assert [r[0] for r in bodies.select(payload_status("b")).collect()] == ["ok", "malformed", "empty", "ok", "malformed", "malformed"]
-    times = ("2026-06-01T06:12:03.120Z", "2026-06-01T06:12:03+00:00", "2026", "06:12:03", "")
+    bodies = spark.createDataFrame([(b,) for b in ('{"a":1}', '{"a":1} junk', "{}", "[]", '{"a"', "", '{"a":1}]', '{"a":1}}', '1,"b":2')], "b string")
+    assert [r[0] for r in bodies.select(payload_status("b")).collect()] == ["ok", "malformed", "empty", "ok"] + 5 * ["malformed"]
+    times = ("2026-06-01T06:12:03.120Z", "2026-06-01T06:12:03+00:00", "2026-06-01T06:12Z", "2026-06-01 06:12", "2026-06-01T23:12-0200", "2026", "06:12:03", "")
     pulls = spark.createDataFrame([("t", "movie", "1", 1.0, t, None) for t in times],
                                   "id string, type string, secondary_id string, popularity double, loaded_at string, ingested_at timestamp")
-    assert [r["reason"] for r in mark_landing(pulls).collect()] == [None, None, "bad_loaded_at", "bad_loaded_at", "bad_loaded_at"]
+    assert [r["reason"] for r in mark_landing(pulls).collect()] == [None] * 5 + ["bad_loaded_at"] * 3
+    assert [r["load_date"].day for r in mark_landing(pulls).where("reason IS NULL").collect()] == [1, 1, 1, 1, 2]
 
 
 def test_chart_pages_keep_objects_only(spark):
@@ -94,8 +95,8 @@ def test_chart_pages_keep_objects_only(spark):
 
     from chartlake.operators import chart
 
-    bodies = ['[{"id": "a", "type": "movie"}, "{\\"id\\": \\"b\\"}", [{"id": "c"}, 3], null]', '[{"id": "d"}] junk', '{"id": "e"}', "[]"]
+    bodies = ['[{"id": "a", "type": "movie"}, "{\\"id\\": \\"b\\"}", [{"id": "c"}, 3], null]', '[{"id": "d"}] junk', '{"id": "e"}', "[]", '[{"id": "f"}]] junk']
     pulls = spark.createDataFrame([(i, "movies", dt.datetime(2026, 6, 1, 5), b) for i, b in enumerate(bodies)],
                                   "pull_id long, list_kind string, fetched_at timestamp, body string")
     assert sorted((r["position"], r["id"], r["type"]) for r in chart.chart_entries(pulls).collect()) == [(1, "a", "movie"), (2, "c", None)]
-    assert sorted(r["pull_id"] for r in chart.quarantined_pages(pulls).collect()) == [1, 2]
+    assert sorted(r["pull_id"] for r in chart.quarantined_pages(pulls).collect()) == [1, 2, 4]

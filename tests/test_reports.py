@@ -142,17 +142,6 @@ def test_recorded_lookups_and_their_readings(spark):
     assert spark.read.parquet(out).count() == 3
 
 
-def test_fact_catches_up_with_missing_days(spark, sf0001):
-    landed = catalog.landed_popularity(spark, sf0001)
-    out = scratch_path(spark, "fact")
-    want = catalog.rank_history(spark, sf0001)
-    first = landed.agg(F.min("load_date")).first()[0]
-    early = landed.filter(F.col("load_date") < F.lit(first + dt.timedelta(days=20)))
-    jobs.write_missing_fact_days(spark, early, out)
-    got = jobs.write_missing_fact_days(spark, landed, out)
-    assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).isEmpty()
-
-
 def test_networks_without_ids(spark):
     out = scratch_path(spark, "staging")
     spark.createDataFrame([("c1", "N"), ("c2", "N"), ("c2", "M"), ("c2", "M")], "content_id string, network_name string").write.parquet(
