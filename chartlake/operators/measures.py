@@ -2,7 +2,7 @@
 
 Every measure aggregates each table at its own grain and joins the results on keys,
 so bridges never multiply rows. "Latest" is the greatest load date of the whole
-fact, held as a scalar subquery, and fact rows without a title row are never
+fact, read once per model, and fact rows without a title row are never
 dropped from fact totals (they form the null type group).
 
 Ranks of the form "1 + the number of rows with a strictly greater value" are built

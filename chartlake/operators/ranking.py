@@ -117,19 +117,6 @@ def rank_history(ranked: DataFrame, seed: DataFrame | None = None, carry_leavers
     return actives.unionByName(leavers).select(*FACT_COLUMNS)
 
 
-def day_value(snapshot: DataFrame, day=None) -> F.Column:
-    """The day to build as a date literal: a given date, or the latest date of the snapshot.
-
-    The latest date is one aggregated value read back once, so every later filter
-    is a literal that reaches scans and partition pruning.
-    """
-    if day is None:
-        day = snapshot.agg(F.max("load_date")).first()[0]
-    if isinstance(day, str):
-        day = _dt.date.fromisoformat(day)
-    return F.lit(day).cast("date") if not isinstance(day, F.Column) else day
-
-
 def previous_day(fact: DataFrame, day: F.Column) -> DataFrame:
     """Ranks of calendar day ``day - 1`` from the fact, leaver rows included (rank null).
 
@@ -176,26 +163,38 @@ def fact_for_day(snapshot: DataFrame, ranked: DataFrame, fact: DataFrame, day: F
     return rank_movement(ranked, prev, day).unionByName(leavers(snapshot, prev, day)).select(*FACT_COLUMNS)
 
 
-def fact_of_day(ranked: DataFrame, day: F.Column) -> DataFrame:
-    """The complete fact of one day in closed form, without building earlier days.
+def ranks_on(readings: DataFrame, day: _dt.date) -> DataFrame:
+    """``daily_rank`` of one day, from readings of which a title may have several."""
+    today = readings.filter(F.col("load_date") == F.lit(day))
+    return daily_rank(today.groupBy("load_date", "id").agg(F.max("popularity").alias("popularity")))
 
-    Within the run of consecutive chart days that holds ``day``, a title is a leaver
-    on ``day`` exactly when it was ranked on some earlier day of the run and is not
-    ranked on ``day``; an active title's previous rank is its rank on ``day - 1``.
-    So the day needs only a distinct set of ids over its run, not the history of
-    leaver rows. A day without a snapshot has no rows.
+
+def ranks_before(readings: DataFrame, day: _dt.date, days: set[_dt.date]) -> DataFrame:
+    """``previous_day`` of a day's fact without building any fact.
+
+    Within the run of consecutive chart days that ends the day before, the fact of that day
+    holds every title seen so far: with its rank, or as a leaver without one. ``days`` are the
+    chart days of the readings. Only ids are read of the days before the last.
     """
-    runs = day_runs(ranked.select("load_date"))
-    start = F.lit(runs.filter(F.col("load_date") == day).agg(F.max("run_start")).first()[0]).cast("date")
-    today = ranked.filter(F.col("load_date") == day)
-    yesterday = ranked.filter(F.col("load_date") == F.date_sub(day, 1)).select(
-        "content_id", F.col("rank").alias("prev_rank"), F.col("load_date").alias("prev_date")
-    )
-    active = rank_movement(today, yesterday, day)
-    seen = ranked.filter((F.col("load_date") >= start) & (F.col("load_date") < day)).select("content_id").distinct()
-    gone = seen.join(today.select("content_id"), "content_id", "left_anti")
-    leaving = gone.select(*_leaver_rows(day, F.col("content_id")))
-    return active.unionByName(leaving).select(*FACT_COLUMNS)
+    first, before = day, day - _dt.timedelta(days=1)
+    while first - _dt.timedelta(days=1) in days:
+        first -= _dt.timedelta(days=1)
+    seen = readings.filter((F.col("load_date") >= F.lit(first)) & (F.col("load_date") < F.lit(day))).select(F.col("id").alias("content_id")).distinct()
+    ranks = ranks_on(readings, before).select("content_id", F.col("rank").alias("prev_rank"))
+    return seen.join(ranks, "content_id", "left").withColumn("prev_date", F.lit(before))
+
+
+def chart_days(readings: DataFrame) -> set[_dt.date]:
+    """The days that have readings, one value a day."""
+    return {row[0] for row in readings.select("load_date").distinct().collect()}
+
+
+def fact_of_day(readings: DataFrame, day: _dt.date) -> DataFrame:
+    """The complete fact of one day, without building earlier days; a day without readings has no rows."""
+    days = chart_days(readings)
+    ranked, before = ranks_on(readings, day), ranks_before(readings, day, days if day in days else set())
+    gone = leavers(ranked.withColumnRenamed("content_id", "id"), before, F.lit(day))
+    return rank_movement(ranked, before, F.lit(day)).unionByName(gone).select(*FACT_COLUMNS)
 
 
 def chart_stays(ranked: DataFrame) -> DataFrame:

@@ -70,49 +70,42 @@ def chart_stays(spark: SparkSession, root: str) -> DataFrame:
     return ranking.chart_stays(daily_rank(spark, root))
 
 
-def _latest_day(spark: SparkSession, root: str):
-    snap = daily_snapshot(spark, root)
-    return snap, ranking.daily_rank(snap), ranking.day_value(snap)
-
-
-def _previous_fact(ranked: DataFrame, day) -> DataFrame:
-    """The fact of ``day - 1`` as ``content_id, prev_rank, prev_date``."""
-    prev = ranking.fact_of_day(ranked, F.date_sub(day, 1))
-    return ranking.previous_day(prev, day)
+def _latest_day(spark: SparkSession, root: str) -> tuple[DataFrame, _dt.date, set[_dt.date]]:
+    """The landed readings, their latest day and all their days."""
+    landed = landed_popularity(spark, root)
+    days = ranking.chart_days(landed)
+    return landed, max(days, default=_dt.date(1970, 1, 1)), days
 
 
 def previous_day(spark: SparkSession, root: str) -> DataFrame:
     """The fact's ranks of the calendar day before the latest chart day."""
-    _, ranked, day = _latest_day(spark, root)
-    return _previous_fact(ranked, day).select("content_id", "prev_rank")
+    return ranking.ranks_before(*_latest_day(spark, root)).select("content_id", "prev_rank")
 
 
 def rank_movement(spark: SparkSession, root: str) -> DataFrame:
     """Active rows of the latest day compared with the day before."""
-    _, ranked, day = _latest_day(spark, root)
-    return ranking.rank_movement(ranked, _previous_fact(ranked, day), day)
+    landed, day, days = _latest_day(spark, root)
+    return ranking.rank_movement(ranking.ranks_on(landed, day), ranking.ranks_before(landed, day, days), F.lit(day))
 
 
 def leavers(spark: SparkSession, root: str) -> DataFrame:
     """Leaver rows of the latest day."""
-    snap, ranked, day = _latest_day(spark, root)
-    return ranking.leavers(snap, _previous_fact(ranked, day), day)
+    landed, day, days = _latest_day(spark, root)
+    return ranking.leavers(landed, ranking.ranks_before(landed, day, days), F.lit(day))
 
 
 def fact_for_day(spark: SparkSession, root: str) -> DataFrame:
     """The latest day's complete fact partition, against the previous day's fact."""
-    snap, ranked, day = _latest_day(spark, root)
-    prev_fact = ranking.fact_of_day(ranked, F.date_sub(day, 1))
-    return ranking.fact_for_day(snap, ranked, prev_fact, day)
+    landed, day, _ = _latest_day(spark, root)
+    return ranking.fact_of_day(landed, day)
 
 
 def chart_movers_latest(spark: SparkSession, root: str) -> DataFrame:
     """Who rose, fell, held, joined and left on the latest chart day.
 
-    Only the latest day's fact is built (in closed form), not the whole history.
+    Only the latest day's fact is built, not the whole history.
     """
-    _, ranked, day = _latest_day(spark, root)
-    return ranking.chart_movers(ranking.fact_of_day(ranked, day), single_day=True)
+    return ranking.chart_movers(fact_for_day(spark, root), single_day=True)
 
 
 # ---------------------------------------------------------------- chart pages and ids

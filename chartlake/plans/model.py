@@ -203,6 +203,7 @@ class Model:
         self.staging = staging
         self.parent = parent
         self.predicates = predicates or {}
+        self._latest: list = []
 
     @property
     def root(self) -> "Model":
@@ -222,8 +223,14 @@ class Model:
         return self.tables["fact_popularity"]
 
     def latest(self) -> F.Column:
-        """The greatest load date of the whole (unsliced) fact, as a scalar subquery."""
-        return self.root.fact.agg(F.max("load_date")).scalar()
+        """The greatest load date of the whole (unsliced) fact.
+
+        It is read once per model, so that every use is a literal that reaches the stored fact's partitions.
+        """
+        root = self.root
+        if not root._latest:
+            root._latest.append(root.fact.agg(F.max("load_date")).first()[0])
+        return F.lit(root._latest[0]).cast("date")
 
     def register(self, prefix: str = "") -> None:
         """Expose every table as a temporary view for SQL."""

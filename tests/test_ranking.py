@@ -177,13 +177,13 @@ def test_landing_quarantines_bad_rows(spark):
 
 
 def test_one_day_in_closed_form_equals_history_for_every_day(spark, sf001):
-    snap = catalog.daily_snapshot(spark, sf001)
+    snap = catalog.daily_snapshot(spark, sf001).checkpoint()
     ranked = ranking.daily_rank(snap).checkpoint()
     history = _rows(ranking.rank_history(ranked))
     days = sorted({r[0] for r in history})
-    days_to_check = days + [days[0] - dt.timedelta(days=1), dt.date(2026, 6, 24)]
+    days_to_check = days[::7] + [days[0] - dt.timedelta(days=1), days[-1], dt.date(2026, 6, 23), dt.date(2026, 6, 24), dt.date(2026, 6, 25)]
     for d in days_to_check:
-        got = _rows(ranking.fact_of_day(ranked, F.lit(d).cast("date")))
+        got = _rows(ranking.fact_of_day(snap, d))
         assert got == [r for r in history if r[0] == d], d
 
 

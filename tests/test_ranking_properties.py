@@ -24,11 +24,12 @@ histories = st.lists(
 @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
 @given(histories)
 def test_history_equals_replay(spark, rows):
-    ranked = ranking.daily_rank(_snapshot(spark, rows))
+    snap = _snapshot(spark, rows)
+    ranked = ranking.daily_rank(snap)
     fact = _rows(ranking.rank_history(ranked))
     assert fact == _norm(replay(rows))
     last = max(d for d, _, _ in rows)
-    assert _rows(ranking.fact_of_day(ranked, F.lit(last).cast("date"))) == [r for r in fact if r[0] == last]
+    assert _rows(ranking.fact_of_day(snap, last)) == [r for r in fact if r[0] == last]
 
 
 # Random rows of a small dimension: repeated keys, null keys and nulls in every column.
