@@ -68,6 +68,37 @@ def votes_with_popularity(fetches: DataFrame, pulls: DataFrame) -> DataFrame:
     return as_of(votes, readings, "content_id", "fetched_at", "read_at", ["popularity"])
 
 
+def _known_documents(fetches: DataFrame, key: str, fields: dict[str, F.Column], schema: str) -> DataFrame:
+    """``_id, _at``, whether the document is readable and its ``fields``, for every answered fetch of a key and time."""
+    once = fetches.filter("http_status = 200").groupBy(F.col(key).alias("_id"), F.col("fetched_at").alias("_at")).agg(F.max("body").alias("body"))
+    ok = payload_status("body") == "ok"
+    return once.select("_id", "_at", ok.alias("_ok"), F.when(ok, F.from_json("body", schema)).alias("d")).select(
+        "_id", "_at", "_ok", *[value.alias(name) for name, value in fields.items()]
+    )
+
+
+def titles_of_runs(listed: DataFrame, title_docs: DataFrame, detail_docs: DataFrame) -> DataFrame:
+    """The titles of every past run as it would have stored them: only documents fetched by the end of its day count.
+
+    ``listed`` holds the runs' titles (``chart_date, id, type, secondary_id``). As in a run, the latest answered
+    fetch decides; a title without a readable primary document is left out, and one without a readable secondary
+    document has none of its fields.
+    """
+    valid = listed.filter("id <> '' AND type <> '' AND secondary_id <> ''").select(
+        F.col("chart_date").alias("run_date"), F.col("id").alias("content_id"), F.col("type").alias("content_type"), "secondary_id",
+        F.expr("CAST(chart_date + 1 AS TIMESTAMP) - INTERVAL 1 MICROSECOND").alias("_end"),
+    )
+    primary = {
+        "primary_title": F.col("d.primaryTitle"), "release_date": F.col("d.releaseDate"), "runtime_minutes": F.col("d.runtimeMinutes"),
+        "average_rating": safe_double("d.averageRating"), "vote_count": F.col("d.numVotes"),
+    }
+    secondary = {name: F.col(f"d.{name}") for name in ("status", "budget", "revenue")}
+    with_title = as_of(valid, _known_documents(title_docs, "id", primary, schemas.PRIMARY_DOC).withColumnRenamed("_id", "content_id"),
+                       "content_id", "_end", "_at", ["_ok", *primary]).filter("_ok").drop("_ok", "_at")
+    details = _known_documents(detail_docs, "secondary_id", secondary, schemas.SECONDARY_DOC).withColumnRenamed("_id", "secondary_id")
+    return as_of(with_title, details, "secondary_id", "_end", "_at", ["_ok", *secondary]).select("run_date", "content_id", "content_type", *primary, *secondary)
+
+
 # Reference SQL (DuckDB) for votes beside popularity, used by the tests.
 VOTES_WITH_POPULARITY_SQL = """
 WITH v AS (
@@ -85,3 +116,23 @@ SELECT v.id AS content_id, v.fetched_at, CAST(json_extract_string(v.body, '$.num
        TRY_CAST(trim(json_extract_string(v.body, '$.averageRating')) AS DOUBLE) AS average_rating, r.read_at, r.popularity
 FROM v ASOF LEFT JOIN r ON v.id = r.id AND v.fetched_at >= r.read_at
 """
+
+
+def titles_of_runs_sql(listed_sql: str) -> str:
+    """Reference SQL (DuckDB) for the titles of past runs over that of the runs' listed titles, used by the tests."""
+    def known(table: str, key: str) -> str:
+        return (f"(SELECT max_by(struct_pack(b := d.b), d.fetched_at).b FROM (SELECT {key} AS k, fetched_at, max(body) AS b FROM {table} "
+                "WHERE http_status = 200 GROUP BY 1, 2) d WHERE d.k = l.{0} AND timezone('UTC', d.fetched_at) < l.chart_date + 1)")
+
+    readable = "json_valid({0}) AND {0} <> '{{}}'"
+    return f"""
+WITH l AS (SELECT * FROM ({listed_sql}) x WHERE id <> '' AND type <> '' AND secondary_id <> ''),
+j AS (SELECT l.*, {known('title_docs', 'id').format('id')} AS p, {known('detail_docs', 'secondary_id').format('secondary_id')} AS found FROM l),
+k AS (SELECT *, CASE WHEN {readable.format('found')} THEN found END AS s FROM j WHERE {readable.format('p')})
+SELECT chart_date AS run_date, id AS content_id, type AS content_type, json_extract_string(p, '$.primaryTitle') AS primary_title,
+       json_extract_string(p, '$.releaseDate') AS release_date, CAST(json_extract_string(p, '$.runtimeMinutes') AS BIGINT) AS runtime_minutes,
+       TRY_CAST(trim(json_extract_string(p, '$.averageRating')) AS DOUBLE) AS average_rating,
+       CAST(json_extract_string(p, '$.numVotes') AS BIGINT) AS vote_count, json_extract_string(s, '$.status') AS status,
+       CAST(json_extract_string(s, '$.budget') AS BIGINT) AS budget, CAST(json_extract_string(s, '$.revenue') AS BIGINT) AS revenue
+FROM k
+"""

@@ -14,6 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartlake import schemas
 from chartlake.operators import calendar as cal
 from chartlake.operators import audit, breakdown, chart, documents, grouped, history, measures, profile, ranking, sketches
 from chartlake.operators import popularity as pop
@@ -515,6 +516,18 @@ def measures_by_group(spark: SparkSession, root: str) -> DataFrame:
     return grouped.measures_by(_model(spark, root), by)
 
 
+def replay_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Every past day's titles as that day's run would have stored them."""
+    out = scratch_path(spark, "replayed-runs")
+    jobs.replay_runs(spark, root, out)
+    return read_table(spark, out, schemas.RUN_TITLES)
+
+
+def check_model(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, unmatched and repeated keys of the reporting model's relationships."""
+    return jobs.check_model(_model(spark, root), scratch_path(spark, "unmatched-keys"))
+
+
 def document_fields(spark: SparkSession, root: str) -> DataFrame:
     """Every field that the fetched documents carry, to notice changes at the sources."""
     return audit.document_fields(model.all_fetches(spark, root))

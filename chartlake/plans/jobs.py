@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from chartlake import schemas
 from chartlake.functions import utc_date
-from chartlake.operators import chart, documents, popularity, ranking, sketches, star
+from chartlake.operators import chart, documents, history, integrity, popularity, ranking, sketches, star
 from chartlake.plans import model
 from chartlake.plans.fact import catch_up_fact, read_fact
 from chartlake.sources import ingest
@@ -306,6 +306,27 @@ def daily_run(spark: SparkSession, raw_root: str, out_root: str, run_ts=None) ->
     return spark.createDataFrame(reports, "table_name string, row_count bigint")
 
 
+def replay_runs(spark: SparkSession, raw_root: str, out_path: str, days: list[_dt.date] | None = None) -> WriteReport:
+    """Write the titles of past runs, as each run would have stored them, under their ``run_date``.
+
+    ``days`` replays some days alone; the others stay as they are.
+    """
+    entries, links = model.chart_inputs(spark, raw_root)
+    listed = chart.daily_content_ids(entries, links)
+    if days is not None:
+        listed = listed.filter(F.col("chart_date").isin(days))
+    covered = days if days is not None else [r[0] for r in entries.select("chart_date").distinct().collect()]
+    titles = history.titles_of_runs(listed, read_raw(spark, raw_root, "title_docs"), read_raw(spark, raw_root, "detail_docs"))
+    return WriteReport(out_path, replace_days(titles, out_path, "run_date", covered))
+
+
+def check_model(m: model.Model, unmatched_path: str) -> DataFrame:
+    """Counts of missing, unmatched and repeated keys per relationship; the unmatched keys are written to a table."""
+    usage = integrity.key_usage(m).checkpoint()
+    write_overwrite(integrity.unmatched_keys(usage), unmatched_path)
+    return integrity.relationship_report(usage)
+
+
 def model_inventory(spark: SparkSession, m) -> DataFrame:
     """Every registered model table with its row count, through SQL over the views."""
     parts = [f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in m.tables]

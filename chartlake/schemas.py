@@ -165,6 +165,12 @@ FACT = (
     "is_new_joiner BOOLEAN, is_leaver BOOLEAN"
 )
 
+# Titles as each past run would have stored them.
+RUN_TITLES = (
+    "run_date DATE, content_id STRING, content_type STRING, primary_title STRING, release_date STRING, runtime_minutes BIGINT, "
+    "average_rating DOUBLE, vote_count BIGINT, status STRING, budget BIGINT, revenue BIGINT"
+)
+
 FACT_COLUMNS = ["load_date", "content_id", "rank", "popularity", "rank_change", "is_new_joiner", "is_leaver"]
 
 GOLD = {
