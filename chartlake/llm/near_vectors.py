@@ -101,7 +101,10 @@ def link_block(
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id", vector: str = "embedding") -> DataFrame:
-    """One row per vec_id: n_links, component_id (the smallest vec_id that links lead to) and kept."""
+    """One row per vec_id: n_links, component_id (the smallest vec_id that links lead to) and kept.
+
+    A vector without an id can't be named by others: it gets a row of its own, without links, and is kept.
+    """
     checkpoint_dir(vectors.sparkSession)
     kind = "array<float>" if vectors.schema[vector].dataType == ArrayType(FloatType()) else "array<double>"
     rows = vectors.where(F.col(vec_id).isNotNull()).select(F.col(vec_id).cast("long").alias("id"), F.col(vector).cast(kind).alias("v"))
@@ -162,7 +165,11 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, vec_id: str = "vec_id
         .groupBy("id").agg(F.sum(F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"))
     )
     component = F.coalesce("component", "id")
+    nameless = vectors.where(F.col(vec_id).isNull()).selectExpr(
+        "CAST(NULL AS BIGINT) AS vec_id", "0L AS n_links", "CAST(NULL AS BIGINT) AS component_id", "true AS kept"
+    )
     return (
         rows.select("id").distinct().join(counts, "id", "left").join(linked, F.col("id") == F.col("node"), "left")
         .select(F.col("id").alias("vec_id"), F.coalesce("n", F.lit(0)).alias("n_links"), component.alias("component_id"), (F.col("id") == component).alias("kept"))
+        .union(nameless)
     )

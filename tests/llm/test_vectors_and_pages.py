@@ -84,6 +84,12 @@ def test_vector_operators_on_empty_tables(spark):
     assert neighbours.search(empty, F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_vectors_without_an_id_have_rows_of_their_own(spark):
+    rows = [(None, [1.0, 0.0], "x"), (None, [1.0, 0.0], "x"), (3, [1.0, 0.0], "x"), (2, [1.0, 0.01], "x")]
+    got = sorted(map(tuple, near_vectors.near_vectors(spark.createDataFrame(rows, KIND)).collect()), key=str)
+    assert got == [(2, 1, 2, True), (3, 1, 2, False), (None, 0, None, True), (None, 0, None, True)]
+
+
 def test_archives_give_back_every_page(spark, monkeypatch):
     # Made up for the test: equal pages above and below the size for revisits, a null and a line break in a url.
     pages = [(1, "u1", "é" * 200), (2, "u2", "é" * 200), (3, "u\n3", "short"), (4, "u4", "short"), (5, None, None), (6, "u6", "x" * 3_000_000)]
