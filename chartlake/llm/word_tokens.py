@@ -18,8 +18,11 @@ from tokenizers import Tokenizer
 #: Cuts a lower-case text into contractions, words, digits and symbols.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+#: Marks that often follow a word; such a stretch is cut without the pattern.
+MARKS = frozenset(".,;:!?")
+
 #: Stretches and words kept by a worker. The half learnt first is dropped when there are more, which changes no result.
-MEMORY_WORDS = 400_000
+MEMORY_WORDS = 600_000
 
 #: Up to this letter no accents have to be composed, and Python and the library agree on lower case and on what
 #: a letter is. Stretches with later characters are left to the library as a whole.
@@ -65,7 +68,11 @@ class WordEncoder:
         if not text.isascii() and max(text) > LAST_LATIN:
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         low = text.lower()
-        return self.words[low] if low.isalpha() else b"".join(map(self.words.__getitem__, self.split(low)))
+        if low.isalpha():
+            return self.words[low]
+        if low[-1:] in MARKS and low[:-1].isalpha():
+            return self.words[low[:-1]] + self.words[low[-1]]
+        return b"".join(map(self.words.__getitem__, self.split(low)))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
