@@ -22,7 +22,7 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 MARKS = frozenset(".,;:!?")
 
 #: Stretches and words kept by a worker. The half learnt first is dropped when there are more, which changes no result.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 800_000
 
 #: Up to this letter no accents have to be composed, and Python and the library agree on lower case and on what
 #: a letter is. Stretches with later characters are left to the library as a whole.
@@ -58,23 +58,25 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.tokenizer.encode_special_tokens = True
         self.merge, self.split = self.tokenizer.model.tokenize, regex.compile(WORD_PATTERN).findall
-        self.stretches, self.words = Memory(self._stretch), Memory(self._word)
+        self.known = Memory(self._ids)
 
-    def _word(self, word: str) -> bytes:
+    def _merged(self, word: str) -> bytes:
         written = word if word.isascii() and word.isprintable() else word.encode().decode("latin-1").translate(_WRITTEN)
         return array("I", [token.id for token in self.merge(written)]).tobytes()
 
-    def _stretch(self, text: str) -> bytes:
+    def _ids(self, text: str) -> bytes:
+        """The packed ids of a stretch, put together from those of its words; a word is a stretch as well."""
         if not text.isascii() and max(text) > LAST_LATIN:
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         low = text.lower()
         if low.isalpha():
-            return self.words[low]
+            return self._merged(low) if low == text else self.known[low]
         if low[-1:] in MARKS and low[:-1].isalpha():
-            return self.words[low[:-1]] + self.words[low[-1]]
-        return b"".join(map(self.words.__getitem__, self.split(low)))
+            return self.known[low[:-1]] + self.known[low[-1]]
+        words = self.split(low)
+        return self._merged(text) if words == [text] else b"".join(map(self.known.__getitem__, words))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text as unsigned 32-bit integers."""
-        self.stretches, self.words = self.stretches.trimmed(), self.words.trimmed()
-        return np.frombuffer(b"".join(map(self.stretches.__getitem__, text.split(" "))), np.uint32)
+        self.known = self.known.trimmed()
+        return np.frombuffer(b"".join(map(self.known.__getitem__, text.split(" "))), np.uint32)
