@@ -3,7 +3,9 @@
 Documents come labelled as a whole, so fitting has two steps. First the fewest cues (words or
 word beginnings) that explain the toxic documents are chosen, and the tokens they match become
 the labelled tokens. Then a chain over the states clean and toxic is fitted to these tokens by
-its likelihood, with weights for the word, its beginnings and the moves between states.
+its likelihood, with weights for the word, its beginnings, whether such a word stands near it
+again, and the moves between states. Words that clean texts use now and then can so be toxic where
+they pile up.
 
 A document's tokens get their marginal probability from the forward and backward passes; the
 highest one and the expected number of toxic tokens give the document's score, and runs of
@@ -17,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,9 @@ from pyspark.sql import functions as F
 #: Tokens of a chain that are worked through in step; longer texts are joined from such blocks.
 BLOCK = 64
 
+#: Words with the same first four letters count as repeated if at most this many words apart.
+NEAR = 64
+
 #: Potentials of words that a worker remembers; beyond it the memory is emptied.
 MEMORY_WORDS = 400_000
 
@@ -36,9 +42,31 @@ _words = re.compile(r"\w+").findall
 
 
 def features(word: str) -> list[str]:
-    """What the chain knows of a word: itself and its beginnings, in lower case."""
-    word = word.lower()
-    return [word + "$", *(word[:n] for n in (3, 4, 5) if len(word) >= n)]
+    """What the chain knows of a word: itself and its beginnings, in lower case.
+
+    A blank after the word says that it is repeated nearby, and becomes a feature with its first four letters.
+    """
+    repeated = word[-1] == " "
+    word = word.lower().rstrip(" ")
+    return [word + "$", *(word[:n] for n in (3, 4, 5) if len(word) >= n), *([word[:4] + " "] if repeated else [])]
+
+
+def repeated_nearby(families: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Which tokens have one of the same family in the same text at most `NEAR` tokens away; family -1 has none."""
+    at = np.nonzero(families >= 0)[0]
+    at = at[np.argsort(families[at], kind="stable")]
+    near = (np.diff(families[at]) == 0) & (np.diff(texts[at]) == 0) & (np.diff(at) <= NEAR)
+    found = np.zeros(len(families), dtype=bool)
+    found[at[1:][near]] = found[at[:-1][near]] = True
+    return found
+
+
+def mark_repeated(words: list[str]) -> list[str]:
+    """The words of a text, those repeated nearby with a blank at their end."""
+    numbers: dict[str, int] = {}
+    families = np.array([numbers.setdefault(w[:4].lower(), len(numbers)) if len(w) > 3 else -1 for w in words], dtype=np.int64)
+    again = repeated_nearby(families, np.zeros(len(words), dtype=np.int64))
+    return [w + " " if r else w for w, r in zip(words, again, strict=True)]
 
 
 def choose_cues(texts: Iterable[tuple[set[str], int, float]], least: int = 3, purity: float = 0.9) -> set[str]:
@@ -76,14 +104,34 @@ def choose_cues(texts: Iterable[tuple[set[str], int, float]], least: int = 3, pu
 
 
 def chain_marginals(potential: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> np.ndarray:
-    """Probability of the toxic state at every token of many chains laid end to end.
+    """Probability of the toxic state at every token of many chains laid end to end."""
+    ahead, behind = chain_messages(potential, sizes, moves)
+    odds = np.exp(np.clip(potential, -30, 30)) * ahead / (1 - ahead) * behind / (1 - behind)
+    return odds / (1 + odds)
+
+
+def expected_moves(potential: np.ndarray, sizes: np.ndarray, moves: np.ndarray, messages: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """How often the chains are expected to go from each state to each, as a 2 x 2 array."""
+    ahead, behind = messages
+    last = np.zeros(len(potential), dtype=bool)
+    last[(np.cumsum(sizes) - 1)[sizes > 0]] = True
+    here = np.nonzero(~last)[0]
+    own = np.exp(np.clip(potential, -30, 30))
+    left = np.stack([1 - ahead[here], ahead[here] * own[here]])
+    right = np.stack([1 - behind[here + 1], behind[here + 1] * own[here + 1]])
+    pairs = left[:, None] * moves[:, :, None] * right[None]
+    return (pairs / pairs.sum(axis=(0, 1))).sum(axis=2)
+
+
+def chain_messages(potential: np.ndarray, sizes: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Share of the toxic state in what reaches every token from its left and from its right.
 
     potential: log odds of each token by itself. moves: 2 x 2 factors from state to state. Each
     chain is cut into blocks. Matrix products over a block, all blocks in step, tell how a block
     carries a message; messages then pass from block to block, and at last within the blocks.
     """
     if not len(potential):
-        return np.empty(0)
+        return np.empty(0), np.empty(0)
     blocks = -(-sizes // BLOCK)
     first = np.cumsum(blocks) - blocks
     start = np.cumsum(sizes) - sizes
@@ -127,8 +175,7 @@ def chain_marginals(potential: np.ndarray, sizes: np.ndarray, moves: np.ndarray)
     ahead = messages(toxic, used, first, 1, moves)
     # Backwards the same chain runs from right to left; a token's own potential is left out here too.
     behind = messages(toxic[:, ::-1], used[:, ::-1], first + blocks - 1, -1, moves.T)[:, ::-1]
-    odds = toxic * ahead / (1 - ahead) * behind / (1 - behind)
-    return (odds / (1 + odds))[row, column]
+    return ahead[row, column], behind[row, column]
 
 
 @dataclass
@@ -143,14 +190,26 @@ class ToxicityModel:
     def potential(self, word: str) -> float:
         return self.bias + sum(self.weights.get(f, 0.0) for f in features(word))
 
-    def tokens(self, texts: list[str | None], memory: dict[str, float]) -> tuple[np.ndarray, np.ndarray]:
-        """The marginals of all tokens of the texts, and the number of tokens of each text."""
+    @cached_property
+    def families(self) -> dict[str, int]:
+        """Numbers of the beginnings that weigh differently where they are repeated."""
+        return {f[:-1]: i for i, f in enumerate(f for f in self.weights if f[-1] == " ")}
+
+    def tokens(self, texts: list[str | None], memory: dict[str, tuple[float, int]]) -> tuple[np.ndarray, np.ndarray]:
+        """The marginals of all tokens of the texts, and the number of tokens of each text.
+
+        `memory` keeps the potential and the family of words, for later calls.
+        """
         found = [_words(text) if text else [] for text in texts]
         for word in set().union(*found).difference(memory):
-            memory[word] = self.potential(word)
-        flat = np.array([memory[w] for words in found for w in words], dtype=float)
+            memory[word] = self.potential(word), self.families.get(word[:4].lower(), -1) if len(word) > 3 else -1
+        known = np.array([memory[w] for words in found for w in words], dtype=float).reshape(-1, 2)
+        potential, families = known[:, 0].copy(), known[:, 1].astype(np.int64)
         sizes = np.array([len(words) for words in found], dtype=np.int64)
-        return chain_marginals(flat, sizes, self.moves), sizes
+        again = repeated_nearby(families, np.repeat(np.arange(len(sizes)), sizes))
+        extra = np.array([self.weights[f + " "] for f in self.families] or [0.0])
+        potential[again] += extra[families[again]]
+        return chain_marginals(potential, sizes, self.moves), sizes
 
     def summary(self, marginals: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Per text the log odds of its most toxic token and the log of the expected number of toxic ones."""
@@ -188,7 +247,7 @@ def fit_toxicity(sample: list[tuple[str, int, float]], rounds: int = 40, most_to
 
     Without rows of both classes every text scores the share of toxic rows (0 without rows).
     `most_tokens` bounds the tokens that the chain is fitted on: all stretches with a toxic token
-    come first, then the others in the order of the sample.
+    or one like it come first, then the others in the order of the sample.
     """
     labels = {label for _, label, _ in sample}
     if labels != {0, 1}:
@@ -196,7 +255,7 @@ def fit_toxicity(sample: list[tuple[str, int, float]], rounds: int = 40, most_to
         return ToxicityModel({}, -9.0, np.ones((2, 2)), (sure, 0.0, 0.0))
     known: dict[str, list[str]] = {}
     own: dict[str, str] = {}  # one object for each word and feature, however often it occurs
-    texts = [([own.setdefault(w, w) for w in _words(text)], label, weight) for text, label, weight in sample]
+    texts = [([own.setdefault(w, w) for w in mark_repeated(_words(text))], label, weight) for text, label, weight in sample]
     for words, _, _ in texts:
         for w in words:
             if w not in known:
@@ -206,7 +265,10 @@ def fit_toxicity(sample: list[tuple[str, int, float]], rounds: int = 40, most_to
     hits = {w for w, own in known.items() if not cues.isdisjoint(own)}
 
     stretches = [(words[i : i + BLOCK], label) for words, label, _ in texts for i in range(0, len(words), BLOCK)]
-    stretches.sort(key=lambda s: hits.isdisjoint(s[0]))  # stable
+    # Tokens that resemble the labelled ones but aren't repeated show the chain what repetition means.
+    alike = {cue.rstrip(" ") for cue in cues}
+    telling = {w for w, own in known.items() if not alike.isdisjoint(own)}
+    stretches.sort(key=lambda s: telling.isdisjoint(s[0]))  # stable
     stretches = stretches[: max(1, most_tokens // BLOCK)]
     flat = [w for words, _ in stretches for w in words]
     y = np.array([label == 1 and w in hits for words, label in stretches for w in words], dtype=float)
@@ -217,19 +279,25 @@ def fit_toxicity(sample: list[tuple[str, int, float]], rounds: int = 40, most_to
     feature = np.array([names.get(f, -1) for w in flat for f in known[w]])
     token, feature = token[feature >= 0], feature[feature >= 0]
 
-    # Moves are counted from the labelled chains; potentials follow the gradient of the likelihood.
+    # All weights follow the gradient of the likelihood; the moves start from those of the labelled chains.
     pairs = np.ones((2, 2))
     follows = np.ones(len(flat), dtype=bool)
     follows[np.cumsum(sizes) - sizes] = False
     np.add.at(pairs, (y[:-1][follows[1:]].astype(int), y[1:][follows[1:]].astype(int)), 1)
     moves = pairs / pairs.sum(axis=1, keepdims=True)
     moves = moves / moves.sum(axis=0, keepdims=True)
+    seen, past_moves = pairs - 1, np.full((2, 2), 1e-3)
     weights, bias = np.zeros(len(names)), -2.0
     past = np.full(len(names), 1e-3)
     past_bias = 1e-3
     for _ in range(rounds):
         potential = bias + np.bincount(token, weights[feature], len(flat))
-        wrong = chain_marginals(potential, sizes, moves) - y
+        messages = chain_messages(potential, sizes, moves)
+        odds = np.exp(np.clip(potential, -30, 30)) * messages[0] / (1 - messages[0]) * messages[1] / (1 - messages[1])
+        wrong = odds / (1 + odds) - y
+        slope = expected_moves(potential, sizes, moves, messages) - seen + 0.02 * np.log(moves)
+        past_moves += slope**2
+        moves = moves * np.exp(-0.2 * slope / np.sqrt(past_moves))
         slope = np.bincount(feature, wrong[token], len(names)) + 0.02 * weights
         past += slope**2
         weights -= 1.0 * slope / np.sqrt(past)
@@ -238,8 +306,10 @@ def fit_toxicity(sample: list[tuple[str, int, float]], rounds: int = 40, most_to
     model = ToxicityModel(
         {f: float(weights[i]) for f, i in names.items() if abs(weights[i]) > 0.05}, float(bias), moves, (0, 0, 0)
     )
-    memory: dict[str, float] = {}
-    found = np.concatenate([model.summary(*model.tokens([text], memory)) for text, _, _ in sample])
+    memory: dict[str, tuple[float, int]] = {}
+    found = np.concatenate(
+        [model.summary(*model.tokens([text for text, _, _ in sample[i : i + 16]], memory)) for i in range(0, len(sample), 16)]
+    )
     w = _logistic(
         np.column_stack([np.ones(len(found)), found]),
         np.array([label for _, label, _ in sample], dtype=float), np.array([weight for _, _, weight in sample]),

@@ -51,6 +51,44 @@ def test_chain_marginals_equal_the_sum_over_all_labelings(monkeypatch, block):
     assert np.allclose(got[:7], want / total)
 
 
+def test_expected_moves_equal_the_sum_over_all_labelings():
+    draw = np.random.default_rng(3)
+    potential, moves = draw.normal(size=6), draw.random((2, 2)) + 0.1
+    want, total, end = np.zeros((2, 2)), 0.0, moves.sum(axis=1)
+    for y in itertools.product((0, 1), repeat=6):
+        weight = np.exp(potential @ y) * np.prod([moves[a, b] for a, b in zip(y, y[1:])]) * moves[:, y[0]].sum() * end[y[-1]]
+        total += weight
+        for a, b in zip(y, y[1:]):
+            want[a, b] += weight
+    sizes = np.array([0, 6, 0, 1])
+    flat = np.r_[potential, 0.5]
+    got = toxicity.expected_moves(flat, sizes, moves, toxicity.chain_messages(flat, sizes, moves))
+    assert np.allclose(got, want / total)
+
+
+def test_words_are_repeated_within_reach_and_in_one_text(monkeypatch):
+    monkeypatch.setattr(toxicity, "NEAR", 2)
+    assert toxicity.mark_repeated(["abcde", "x", "ABCDx", "y", "y", "abcdz"]) == ["abcde ", "x", "ABCDx ", "y", "y", "abcdz"]
+    assert toxicity.mark_repeated([]) == []
+    families, texts = np.array([4, 4, -1, -1, 4]), np.array([0, 1, 1, 1, 1])
+    assert not toxicity.repeated_nearby(families, texts).any()
+
+
+def test_words_that_are_toxic_only_where_they_pile_up():
+    """Made up for the test: every text has an invented word family once; toxic ones repeat it."""
+    draw = random.Random(9)
+    words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(2, 8))) for _ in range(400)]
+    rows = []
+    for i in range(600):
+        text = draw.choices(words, k=draw.randint(30, 150))
+        for at in draw.sample(range(25), 3 if i % 3 == 0 else 1):
+            text[at] = "zgrump" + draw.choice(words)
+        rows.append((" ".join(text), int(i % 3 == 0), 1.0))
+    model = toxicity.fit_toxicity(rows[:300])
+    score = model.score(model.summary(*model.tokens([t for t, _, _ in rows[300:]], {})))
+    assert np.mean((score >= 0.3) == [y == 1 for _, y, _ in rows[300:]]) > 0.97
+
+
 def _labelled(count: int, seed: int) -> list[tuple[str, int, float]]:
     """Made up for the test: a third of the texts hold an invented insult."""
     draw = random.Random(seed)
