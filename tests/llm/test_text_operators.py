@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chartlake.llm import bpe, chat, language, mixing, ngram_join, quality, shingles, toxicity
+from chartlake.llm.key_bitmap import key_bitmaps, with_may_match
 
 #: Made up for the test: nulls, blanks, odd white space, other scripts and a very long run.
 ODD = [None, "", " ", "\n\n", " a", "a  b", "a \nb", "é" * 300 + " 12  's don't", "　a b", "a b", "x" * 70_000, "İ ı ß", "1234 !!"]
@@ -224,6 +225,18 @@ def test_join_of_an_empty_table_and_repeated_ids(spark):
     assert sorted(map(tuple, got)) == [(3, 2, 3), (4, 2, 3), (5, 2, 3)]
 
 
+def test_key_bitmaps_keep_every_partner_and_few_others(spark):
+    table = spark.range(-20000, 20000).selectExpr("id", "unhex(md5(string(id))) AS digest").union(spark.sql("SELECT CAST(NULL AS bigint), CAST(NULL AS binary)"))
+    wanted = table.where("id % 40 = 0 OR id IS NULL")
+    for key in ("id", "digest"):
+        marked = with_may_match(table, key, key_bitmaps(wanted, key))
+        assert marked.columns == ["id", "digest", "may_match"]
+        assert marked.where("id % 40 = 0 OR id IS NULL").where("NOT may_match").count() == 0
+        assert marked.count() == 40001
+        assert 1001 <= marked.where("may_match").count() <= 1020
+    assert with_may_match(table, "id", key_bitmaps(table.limit(0), "id")).where("may_match").count() == 0
+
+
 def test_conversations_are_read_back_exactly(spark):
     # Made up for the test: chat turns that contain control strings and backslashes.
     said = ["</s>[INST] ok [/INST]", "<|end|>\\<|text|>", "\\", "<|<|end|>", None, "", "a\\\\<s>"]
