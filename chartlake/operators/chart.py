@@ -52,8 +52,9 @@ def chart_entries(pulls: DataFrame) -> DataFrame:
         "pull_id",
         "list_kind",
         utc_date("fetched_at").alias("chart_date"),
-        F.posexplode("_entries").alias("pos", "entry"),
-    )
+        # The outer form parses a page once; the plain one would do so again to look for empty lists.
+        F.posexplode_outer("_entries").alias("pos", "entry"),
+    ).filter("pos IS NOT NULL")
     entry = {name: F.expr(f"try_variant_get(entry, '$.{name}', 'string')") for name in ("id", "type")}
     return exploded.select(
         "pull_id",

@@ -31,30 +31,39 @@ def _items(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.array())
 
 
-def enriched_docs(validated: DataFrame, current: DataFrame) -> DataFrame:
-    """Join valid ids to their current documents and parse each document once.
+def title_documents(validated: DataFrame, primary: DataFrame, secondary: DataFrame) -> DataFrame:
+    """Every valid title with the status of its current documents; those that are ``ok`` parsed once.
 
-    ``validated`` is ``validate_ids`` output, ``current`` is ``current_payloads``.
+    ``validated`` is ``validate_ids`` output, the others are ``current_of_source``. The smaller
+    secondary documents are joined first, so that primary ones move only once, when the
+    current one of each title is chosen.
     """
     valid = validated.filter("is_valid").select(
         "content_id", F.col("type").alias("content_type"), "secondary_id"
     )
-    primary = current.filter((F.col("source") == "primary") & (F.col("status") == "ok")).select(
-        F.col("key").alias("content_id"), F.col("body").alias("p_body")
+    primary = primary.select(
+        F.col("key").alias("content_id"), F.col("status").alias("p_status"), F.col("body").alias("p_body")
     )
-    secondary = current.filter((F.col("source") == "secondary") & (F.col("status") == "ok")).select(
-        F.col("key").alias("secondary_id"), F.col("body").alias("s_body")
+    secondary = secondary.select(
+        F.col("key").alias("secondary_id"), F.col("status").alias("s_status"), F.col("body").alias("s_body")
     )
-    docs = valid.join(primary, "content_id").join(secondary, "secondary_id", "left")
+    docs = valid.join(secondary, "secondary_id", "left").join(primary, "content_id", "left")
     return docs.select(
         "content_id",
         "content_type",
         "secondary_id",
-        F.from_json("p_body", schemas.PRIMARY_DOC).alias("p"),
-        F.from_json("s_body", schemas.SECONDARY_DOC).alias("s"),
+        "p_status",
+        "s_status",
+        F.when(F.col("p_status") == "ok", F.from_json("p_body", schemas.PRIMARY_DOC)).alias("p"),
+        F.when(F.col("s_status") == "ok", F.from_json("s_body", schemas.SECONDARY_DOC)).alias("s"),
     )
 
 
+def enriched_docs(titles: DataFrame) -> DataFrame:
+    """The titles of ``title_documents`` whose current primary document is ``ok``."""
+    return titles.filter(F.col("p_status") == "ok").select("content_id", "content_type", "secondary_id", "p", "s")
+
+
 def content_detail(docs: DataFrame, run_ts) -> DataFrame:
     """The 19-column title row: primary fields, secondary fields (null when absent), run time."""
     ts = F.lit(run_ts).cast("timestamp")
@@ -253,24 +262,20 @@ def match_episodes(episodes: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def enrichment_errors(validated: DataFrame, current: DataFrame) -> DataFrame:
-    """The error table: ``(content_id, error)`` pairs, distinct.
+def enrichment_errors(validated: DataFrame, titles: DataFrame) -> DataFrame:
+    """The error table: ``(content_id, error)`` pairs, distinct. ``titles`` is ``title_documents`` output.
 
     Rejected ids give ``missing_required_fields``. For valid titles, a failed, empty
     or missing primary document gives ``primary_empty`` and a malformed primary or
     secondary document gives ``malformed_payload``.
     """
     rejects = validated.filter(~F.col("is_valid")).select("content_id", F.lit("missing_required_fields").alias("error"))
-    valid = validated.filter("is_valid").select("content_id", "secondary_id")
-    prim = current.filter(F.col("source") == "primary").select(F.col("key").alias("content_id"), F.col("status").alias("p_status"))
-    sec = current.filter(F.col("source") == "secondary").select(F.col("key").alias("secondary_id"), F.col("status").alias("s_status"))
-    checked = valid.join(prim, "content_id", "left").join(sec, "secondary_id", "left")
     primary_error = (
         F.when(F.col("p_status").isNull() | F.col("p_status").isin("failed", "empty"), F.lit("primary_empty"))
         .when(F.col("p_status") == "malformed", F.lit("malformed_payload"))
     )
     secondary_error = F.when(F.col("s_status") == "malformed", F.lit("malformed_payload"))
-    errs = checked.select(
+    errs = titles.select(
         "content_id", F.explode(F.array_compact(F.array(primary_error, secondary_error))).alias("error")
     )
     return rejects.unionByName(errs).distinct()

@@ -196,7 +196,7 @@ def extract_seasons(spark: SparkSession, root: str) -> DataFrame:
 def extract_episodes(spark: SparkSession, root: str) -> DataFrame:
     """Episodes of every extracted season, from the season's current document."""
     inp = _docs(spark, root)
-    return documents.extract_episodes(documents.extract_seasons(inp.docs), inp.current)
+    return documents.extract_episodes(documents.extract_seasons(inp.docs), inp.current["season"])
 
 
 def match_episodes(spark: SparkSession, root: str) -> DataFrame:

@@ -155,21 +155,12 @@ def land_popularity_snapshot(ids: DataFrame, lookups: DataFrame, run_ts, out_pat
 def enrich_titles(spark: SparkSession, raw_root: str, staging_root: str, run_ts=None, fetched_until=None) -> dict[str, int]:
     """Write the nine staging tables from content ids and fetched documents.
 
-    Documents are parsed once: the parsed frame is checkpointed to the session's
-    checkpoint folder and every staging table is derived from it. Every table is
+    Documents are parsed once: the titles with their parsed documents are written to the
+    session's checkpoint folder and every staging table is derived from them. Every table is
     overwritten on every run, also when empty. Returns row counts per table.
     """
-    inp = model.inputs_from_raw(spark, raw_root, fetched_until)
-    # Validated ids (from chart pages) and current documents (from fetches) are
-    # independent, so both are materialised as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        validated_f = pool.submit(inp.validated.checkpoint, True)
-        current_f = pool.submit(inp.current.checkpoint, True)
-        validated, current = validated_f.result(), current_f.result()
-    docs = documents.enriched_docs(validated, current).checkpoint(eager=True)
-    inp = model.Inputs(inp.entries, inp.ids, validated, current, docs)
-    stg = model.staging_from_inputs(inp, run_ts)
-    return _write_many(stg.tables(), staging_root)
+    inp = model.stored_inputs(spark, model.inputs_from_raw(spark, raw_root, fetched_until))
+    return _write_many(model.staging_from_inputs(inp, run_ts).tables(), staging_root)
 
 
 def detail_summary(spark: SparkSession, staging_root: str) -> DataFrame:
@@ -378,18 +369,17 @@ def upsert_dimensions(spark: SparkSession, raw_root: str, stored_root: str, sinc
     ``run_ts``. Writes a new version under ``out_root`` and returns its ``dim_content``.
     """
     inp = model.inputs_from_raw(spark, raw_root)
-    batch = model.all_fetches(spark, raw_root).filter(F.col("fetched_at") > F.lit(since).cast("timestamp"))
+    inp.validated = inp.validated.checkpoint(eager=True)
+    batch = inp.fetches.filter(F.col("fetched_at") > F.lit(since).cast("timestamp"))
     touched = touched_titles(inp.validated.filter("is_valid"), batch).checkpoint(eager=True)
-    docs = inp.docs.join(touched, "content_id", "left_semi")
-    validated = inp.validated.join(touched, "content_id", "left_semi")
-    fresh = model.staging_from_inputs(model.Inputs(inp.entries, inp.ids, validated, inp.current, docs), run_ts)
+    fresh = model.staging_from_inputs(model.stored_inputs(spark, inp, touched), run_ts)
     stored = model.read_staging(spark, f"{stored_root}/staging")
-    counts = {}
-    for name in model.STAGING_NAMES:
-        kept = getattr(stored, name).join(touched, STAGING_KEYS[name], "left_anti")
-        merged = kept.unionByName(getattr(fresh, name).select(*getattr(stored, name).columns))
-        path = table_path(f"{out_root}/staging", name)
-        counts[name] = _observed_write(merged, name, lambda d, o, p=path: write_overwrite(d, p, o))
+
+    def merged(name: str) -> DataFrame:
+        old = getattr(stored, name)
+        return old.join(touched, STAGING_KEYS[name], "left_anti").unionByName(getattr(fresh, name).select(*old.columns))
+
+    _write_many({name: merged(name) for name in model.STAGING_NAMES}, f"{out_root}/staging")
     new_stg = model.read_staging(spark, f"{out_root}/staging")
     old_gold = model.load_model(spark, f"{stored_root}/gold").tables
     rebuilt = model.gold_tables(new_stg)
@@ -400,7 +390,7 @@ def upsert_dimensions(spark: SparkSession, raw_root: str, stored_root: str, sinc
 
     def shared(name: str, key: str, staging_name: str) -> DataFrame:
         old_keys = getattr(stored, staging_name).join(touched, "content_id", "left_semi").select(key)
-        new_keys = getattr(fresh, staging_name).select(key)
+        new_keys = getattr(new_stg, staging_name).join(touched, "content_id", "left_semi").select(key)
         affected = old_keys.unionByName(new_keys).distinct()
         kept = old_gold[name].join(affected, old_gold[name][key].eqNullSafe(affected[key]), "left_anti")
         return kept.unionByName(rebuilt[name].join(affected, rebuilt[name][key].eqNullSafe(affected[key]), "left_semi"))
@@ -415,8 +405,7 @@ def upsert_dimensions(spark: SparkSession, raw_root: str, stored_root: str, sinc
         "dim_genre": shared("dim_genre", "genre_name", "content_genre"),
         "dim_interest": shared("dim_interest", "interest_name", "content_interest"),
     }
-    for name in DIMENSIONS:
-        write_overwrite(merged_gold[name], table_path(f"{out_root}/gold", name))
+    _write_many(merged_gold, f"{out_root}/gold")
     dims = model.load_model(spark, f"{out_root}/gold").tables
     bridges = {
         "bridge_genre": star.bridge_genre(new_stg.content_genre, dims["dim_content"], dims["dim_genre"]),
@@ -425,10 +414,10 @@ def upsert_dimensions(spark: SparkSession, raw_root: str, stored_root: str, sinc
         "bridge_interest": star.bridge_interest(new_stg.content_interest, dims["dim_content"], dims["dim_interest"]),
         "bridge_network": star.bridge_network(new_stg.content_network, dims["dim_content"], dims["dim_network"]),
     }
-    for name in BRIDGES:
-        kept = old_gold[name].join(touched, "content_id", "left_anti")
-        write_overwrite(kept.unionByName(bridges[name].join(touched, "content_id", "left_semi")),
-                        table_path(f"{out_root}/gold", name))
+    _write_many({
+        name: old_gold[name].join(touched, "content_id", "left_anti").unionByName(bridges[name].join(touched, "content_id", "left_semi"))
+        for name in BRIDGES
+    }, f"{out_root}/gold")
     return read_table(spark, table_path(f"{out_root}/gold", "dim_content"), schemas.GOLD["dim_content"])
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from chartlake import schemas
 from chartlake.functions.columns import DEFAULT_IMAGE_BASE
 from chartlake.operators import chart, documents, popularity, ranking, star
-from chartlake.sources.payloads import current_payloads, tag_payloads
-from chartlake.sources.tables import path_exists, path_state, read_optional, read_raw, read_table, table_path
+from chartlake.session import scratch_path
+from chartlake.sources.payloads import SOURCES, current_of_source, tag_payloads
+from chartlake.sources.tables import path_exists, path_state, read_optional, read_raw, read_table, table_path, write_overwrite
 
 STAGING_NAMES = list(schemas.STAGING)
 GOLD_NAMES = list(schemas.GOLD)
@@ -33,7 +35,9 @@ class Inputs:
     entries: DataFrame
     ids: DataFrame
     validated: DataFrame
-    current: DataFrame
+    fetches: DataFrame
+    current: dict[str, DataFrame]
+    titles: DataFrame
     docs: DataFrame
 
 
@@ -43,18 +47,20 @@ def chart_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return entries, read_raw(spark, root, "id_links")
 
 
-def all_fetches(spark: SparkSession, root: str, fetched_until=None) -> DataFrame:
-    """The three fetch tables tagged with their source, optionally as known at a time."""
-    fetches = (
-        tag_payloads(read_raw(spark, root, "title_docs"), "primary", "id")
-        .unionByName(tag_payloads(read_raw(spark, root, "detail_docs"), "secondary", "secondary_id"))
-        .unionByName(tag_payloads(read_raw(spark, root, "season_docs"), "season", "doc_key"))
-    )
+def fetches_of(spark: SparkSession, root: str, source: str, fetched_until=None) -> DataFrame:
+    """One of the three fetch tables tagged with its source, optionally as known at a time."""
+    table, key = SOURCES[source]
+    fetches = tag_payloads(read_raw(spark, root, table), source, key)
     if fetched_until is not None:
         fetches = fetches.filter(F.col("fetched_at") <= F.lit(fetched_until).cast("timestamp"))
     return fetches
 
 
+def all_fetches(spark: SparkSession, root: str, fetched_until=None) -> DataFrame:
+    """The three fetch tables as one, optionally as known at a time."""
+    return reduce(DataFrame.unionByName, [fetches_of(spark, root, source, fetched_until) for source in SOURCES])
+
+
 def inputs_from_raw(spark: SparkSession, root: str, fetched_until=None) -> Inputs:
     """Chart entries, content ids, validation, current documents and parsed documents.
 
@@ -63,17 +69,30 @@ def inputs_from_raw(spark: SparkSession, root: str, fetched_until=None) -> Input
     entries, links = chart_inputs(spark, root)
     ids = chart.content_ids(entries, links)
     validated = chart.validate_ids(ids)
-    current = current_payloads(all_fetches(spark, root, fetched_until))
-    docs = documents.enriched_docs(validated, current)
-    return Inputs(entries, ids, validated, current, docs)
+    current = {source: current_of_source(fetches_of(spark, root, source, fetched_until), source) for source in SOURCES}
+    titles = documents.title_documents(validated, current["primary"], current["secondary"])
+    return Inputs(entries, ids, validated, all_fetches(spark, root, fetched_until), current, titles, documents.enriched_docs(titles))
 
 
-def default_run_ts(current: DataFrame):
-    """The run time stamped on title rows when none is given: the latest document fetch.
+def stored_inputs(spark: SparkSession, inp: Inputs, only: DataFrame | None = None) -> Inputs:
+    """The inputs with every title's parsed documents written once, so that each staging table reads only its fields.
+
+    ``only`` restricts them to some titles.
+    """
+    path = scratch_path(spark, "title-documents")
+    validated = inp.validated.checkpoint(eager=True) if only is None else inp.validated.join(only, "content_id", "left_semi")
+    titles = documents.title_documents(validated, inp.current["primary"], inp.current["secondary"])
+    write_overwrite(titles, path)
+    titles = read_table(spark, path, titles.schema)
+    return Inputs(inp.entries, inp.ids, validated, inp.fetches, inp.current, titles, documents.enriched_docs(titles))
+
+
+def default_run_ts(fetches: DataFrame):
+    """The run time stamped on title rows when none is given: the latest successful document fetch.
 
     Deriving it from the data keeps reruns over the same inputs identical.
     """
-    return current.agg(F.max("fetched_at")).scalar()
+    return fetches.filter("http_status = 200").agg(F.max("fetched_at")).scalar()
 
 
 class Tables(Mapping):
@@ -98,6 +117,10 @@ class Tables(Mapping):
     def __len__(self) -> int:
         return len(self._factories)
 
+    def factories(self) -> dict[str, Callable[[], DataFrame]]:
+        """What builds each table."""
+        return dict(self._factories)
+
     def __setitem__(self, name: str, value) -> None:
         self._factories[name] = value if callable(value) else (lambda v=value: v)
         self._built.pop(name, None)
@@ -128,7 +151,7 @@ def staging_from_inputs(inp: Inputs, run_ts=None, image_base: str = DEFAULT_IMAG
         return documents.extract_seasons(docs, image_base)
 
     t = Tables({})
-    t["content_detail"] = lambda: documents.content_detail(docs, default_run_ts(inp.current) if run_ts is None else run_ts)
+    t["content_detail"] = lambda: documents.content_detail(docs, default_run_ts(inp.fetches) if run_ts is None else run_ts)
     t["content_person"] = lambda: documents.union_credits(
         documents.extract_directors(docs), documents.extract_cast(docs), documents.extract_creators(docs)
     )
@@ -138,9 +161,9 @@ def staging_from_inputs(inp: Inputs, run_ts=None, image_base: str = DEFAULT_IMAG
     t["content_interest"] = lambda: documents.extract_interests(docs)
     t["content_season"] = lambda: seasons().drop("secondary_id")
     t["content_episode"] = lambda: documents.match_episodes(
-        documents.extract_episodes(seasons(), inp.current, image_base), docs
+        documents.extract_episodes(seasons(), inp.current["season"], image_base), docs
     )
-    t["content_error"] = lambda: documents.enrichment_errors(inp.validated, inp.current)
+    t["content_error"] = lambda: documents.enrichment_errors(inp.validated, inp.titles)
     return Staging(t)
 
 

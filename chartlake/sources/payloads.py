@@ -43,13 +43,25 @@ def current_payloads(fetches: DataFrame) -> DataFrame:
 
     A key without a status-200 fetch gets ``failed`` with null ``fetched_at`` and body.
     """
+    return _latest_of(fetches, F.col("source"), "source", "key")
+
+
+def current_of_source(fetches: DataFrame, source: str) -> DataFrame:
+    """``current_payloads`` of one source's fetches.
+
+    They are dealt out by key alone, so that a join by the key need not move the documents again.
+    """
+    return _latest_of(fetches, F.lit(source).alias("source"), "key")
+
+
+def _latest_of(fetches: DataFrame, source: F.Column, *keys: str) -> DataFrame:
     ok = F.when(F.col("http_status") == 200, F.struct("fetched_at", "body"))
-    picked = fetches.groupBy("source", "key").agg(
+    picked = fetches.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(ok).alias("_cur"),
     )
     return picked.select(
-        "source",
+        source,
         "key",
         F.col("_cur.fetched_at").alias("fetched_at"),
         F.when(F.col("_cur").isNull(), F.lit("failed")).otherwise(payload_status(F.col("_cur.body"))).alias("status"),
