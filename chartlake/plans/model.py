@@ -121,6 +121,10 @@ class Tables(Mapping):
         """What builds each table."""
         return dict(self._factories)
 
+    def built(self) -> list[str]:
+        """Names of the tables built so far."""
+        return list(self._built)
+
     def __setitem__(self, name: str, value) -> None:
         self._factories[name] = value if callable(value) else (lambda v=value: v)
         self._built.pop(name, None)
@@ -297,38 +301,46 @@ def _raw_state(spark: SparkSession, root: str) -> tuple:
 
 
 def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
-    """The model as the daily jobs store it: staging and gold written once, then read.
+    """The model as the daily jobs store it: every table written once, then read.
 
-    The enrichment and gold build write their tables under a fresh folder of the
-    session's checkpoint folder the first time a session asks for the model of
-    ``root``; later queries in the same session read those tables, as reports read
-    the stored gold tables, until new raw data lands. The fact is written by load date in the same folder.
+    A staging, gold or fact table is written under a fresh folder of the session's
+    checkpoint folder when it is first read, with those that it is made from; so a
+    report costs the tables that it shows. Later queries in the same session read the
+    stored tables, until new raw data lands. The fact is stored by load date.
     """
     from chartlake.plans import jobs
-    from chartlake.session import scratch_path
 
     key = (spark.sparkContext.applicationId, root, run_ts)
     state = _raw_state(spark, root)
     if _BUILT.get(key, (None,))[0] != state:
-        from concurrent.futures import ThreadPoolExecutor
-
         out = scratch_path(spark, "model")
+        inputs: list = []
 
-        def build_fact() -> None:
-            pulls = read_raw(spark, root, "popularity_pulls")
-            landed = popularity.land_popularity(pulls)
-            ranked = ranking.daily_rank(popularity.daily_snapshot(landed)).checkpoint(eager=True)
-            jobs.write_fact_history(spark, ranking.rank_history(ranked), f"{out}/fact_popularity")
+        def landed() -> DataFrame:
+            return popularity.land_popularity(read_raw(spark, root, "popularity_pulls"))
 
-        # The fact does not depend on the documents, so both builds run as concurrent jobs.
-        with ThreadPoolExecutor(max_workers=1) as pool:
-            fact_done = pool.submit(build_fact)
-            jobs.enrich_titles(spark, root, f"{out}/staging", run_ts)
-            jobs.build_star_schema(spark, f"{out}/staging", f"{out}/gold")
-            fact_done.result()
-        m = load_model(spark, f"{out}/gold", f"{out}/fact_popularity")
-        m.staging = read_staging(spark, f"{out}/staging")
-        _BUILT[key] = state, m
+        def staging() -> Staging:
+            if not inputs:
+                inputs.append(staging_from_inputs(stored_inputs(spark, inputs_from_raw(spark, root)), run_ts))
+            return inputs[0]
+
+        def stored(path: str, ddl: str, factory: Callable[[], DataFrame]) -> DataFrame:
+            write_overwrite(factory(), path)
+            return read_table(spark, path, ddl)
+
+        def stored_fact() -> DataFrame:
+            ranked = ranking.daily_rank(popularity.daily_snapshot(landed())).checkpoint(eager=True)
+            jobs.write_fact_history(spark, ranking.rank_history(ranked), f"{out}/fact_popularity")
+            return load_model(spark, out, f"{out}/fact_popularity").fact
+
+        stg = Staging(Tables({
+            n: (lambda n=n, d=d: stored(table_path(f"{out}/staging", n), d, lambda: getattr(staging(), n))) for n, d in schemas.STAGING.items()
+        }))
+        gold = gold_tables(stg)
+        for name, make in gold.factories().items():
+            gold[name] = lambda n=name, f=make: stored(table_path(f"{out}/gold", n), schemas.GOLD[n], f)
+        gold["fact_popularity"] = stored_fact
+        _BUILT[key] = state, Model(gold, stg)
     return _BUILT[key][1]
 
 
