@@ -225,12 +225,13 @@ class Model:
     """The fourteen gold tables that measures read, by name."""
 
     def __init__(self, tables: Mapping, staging: "Staging | None" = None, parent: "Model | None" = None,
-                 predicates: dict | None = None):
+                 predicates: dict | None = None, latest_day: Callable | None = None):
         self.tables = tables
         self.staging = staging
         self.parent = parent
         self.predicates = predicates or {}
         self._latest: list = []
+        self._latest_day = latest_day or (lambda: self.fact.agg(F.max("load_date")).first()[0])
 
     @property
     def root(self) -> "Model":
@@ -256,7 +257,7 @@ class Model:
         """
         root = self.root
         if not root._latest:
-            root._latest.append(root.fact.agg(F.max("load_date")).first()[0])
+            root._latest.append(root._latest_day())
         return F.lit(root._latest[0]).cast("date")
 
     def register(self, prefix: str = "") -> None:
@@ -340,7 +341,8 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
         for name, make in gold.factories().items():
             gold[name] = lambda n=name, f=make: stored(table_path(f"{out}/gold", n), schemas.GOLD[n], f)
         gold["fact_popularity"] = stored_fact
-        _BUILT[key] = state, Model(gold, stg)
+        # Every day with readings is in the fact, so its latest day needs no fact.
+        _BUILT[key] = state, Model(gold, stg, latest_day=lambda: landed().agg(F.max("load_date")).first()[0])
     return _BUILT[key][1]
 
 
