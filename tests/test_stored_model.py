@@ -48,6 +48,7 @@ def test_merged_titles_equal_a_full_build(spark):
 @pytest.mark.parametrize("name, expected, unread", [
     ("leaderboard", [("a", "movie", "F", 1), ("b", "tvSeries", "S", 1)], ["dim_episode", "bridge_person"]),
     ("measure_cards", [("02/01/2026", "1.5K", "$100", "$250")], ["fact_popularity", "dim_episode"]),
+    ("label_positions", [("a",), ("b",)], ["fact_popularity", "bridge_person"]),
 ])
 def test_reports_write_only_tables_that_they_read(spark, name, expected, unread):
     root = small_raw(spark)
