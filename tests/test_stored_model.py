@@ -50,6 +50,7 @@ def test_merged_titles_equal_a_full_build(spark):
     ("measure_cards", [("02/01/2026", "1.5K", "$100", "$250")], ["fact_popularity", "dim_episode"]),
     ("label_positions", [("a",), ("b",)], ["fact_popularity", "bridge_person"]),
     ("titles_by_period", [("day", dt.date(2026, 1, 1), "Drama")], ["dim_episode", "bridge_person"]),
+    ("series_runtime", [("a", None), ("b", 43)], ["fact_popularity", "bridge_person"]),
 ])
 def test_reports_write_only_tables_that_they_read(spark, name, expected, unread):
     root = small_raw(spark)
