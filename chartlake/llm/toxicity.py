@@ -69,37 +69,60 @@ def mark_repeated(words: list[str]) -> list[str]:
     return [w + " " if r else w for w, r in zip(words, again, strict=True)]
 
 
-def choose_cues(texts: Iterable[tuple[set[str], int, float]], least: int = 3, purity: float = 0.9) -> set[str]:
+class Vocabulary:
+    """The words of many texts by number, and the features of each word by number.
+
+    Texts are so held as arrays of numbers, which take a tenth of the room of their words.
+    """
+
+    def __init__(self, texts: Iterable[str]):
+        words: dict[str, int] = {}
+        self.texts = [np.array([words.setdefault(w, len(words)) for w in mark_repeated(_words(text))], dtype=np.int32) for text in texts]
+        names: dict[str, int] = {}
+        self._size = np.fromiter((len(features(w)) for w in words), np.int64, len(words))
+        self._own = np.fromiter((names.setdefault(f, len(names)) for w in words for f in features(w)), np.int32, self._size.sum())
+        self._end = np.cumsum(self._size)
+        self.names = list(names)
+
+    def features_of(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The features of the words one after another, and for each the place of its word."""
+        size = self._size[words]
+        at = np.repeat(self._end[words] - np.cumsum(size), size) + np.arange(size.sum())
+        return self._own[at], np.repeat(np.arange(len(words)), size)
+
+    def with_any(self, chosen: set[str]) -> np.ndarray:
+        """Which words have at least one of the chosen features."""
+        wanted = np.fromiter((name in chosen for name in self.names), bool, len(self.names))
+        return np.logical_or.reduceat(wanted[self._own], self._end - self._size)
+
+
+def choose_cues(words: Vocabulary, labels: list[int], weights: list[float], least: int = 3, purity: float = 0.9) -> set[str]:
     """The fewest features that between them occur in nearly every toxic text and hardly in others.
 
     Greedy: take the feature that explains most toxic texts not yet explained, as long as it
     explains `least` of them. So words that merely stand in many copies of one toxic text lose
     to the cue that other toxic texts share.
     """
-    toxic, clean, toxic_texts = Counter(), Counter(), []
-    for found, label, weight in texts:
-        (toxic if label else clean).update(dict.fromkeys(found, weight))
+    toxic, clean, found = np.zeros(len(words.names)), np.zeros(len(words.names)), []
+    for text, label, weight in zip(words.texts, labels, weights, strict=True):
+        own = np.unique(words.features_of(np.unique(text))[0])
+        (toxic if label else clean)[own] += weight
         if label:
-            toxic_texts.append(found)
-    pure = {f for f, n in toxic.items() if n >= purity * (n + clean[f])}
-    open_texts = [found & pure for found in toxic_texts]
-    del toxic_texts
-    left = Counter(f for found in open_texts for f in found)
-    where: dict[str, list[int]] = {}
-    for i, found in enumerate(open_texts):
-        for f in found:
-            where.setdefault(f, []).append(i)
-    cues, done = set(), [False] * len(open_texts)
-    while left:
-        cue = max(left, key=lambda f: (left[f], -clean[f], len(f), f))
-        if left[cue] < least:
+            found.append(own)
+    pure = toxic >= purity * (toxic + clean)
+    found = [own[pure[own]] for own in found]
+    # The pure features of the toxic texts not yet explained, and the text of each.
+    feature, text = np.concatenate(found), np.repeat(np.arange(len(found)), [len(own) for own in found])
+    cues: set[str] = set()
+    while len(feature):
+        explains = np.bincount(feature)
+        if explains.max() < least:
             break
-        cues.add(cue)
-        for i in where[cue]:
-            if not done[i]:
-                done[i] = True
-                left.subtract(open_texts[i])
-        del left[cue]
+        best = np.nonzero(explains == explains.max())[0]
+        cue = max(best, key=lambda f: (-clean[f], len(words.names[f]), words.names[f]))
+        cues.add(words.names[cue])
+        still = ~np.isin(text, text[feature == cue])
+        feature, text = feature[still], text[still]
     return cues
 
 
@@ -253,31 +276,23 @@ def fit_toxicity(sample: list[tuple[str, int, float]], rounds: int = 40, most_to
     if labels != {0, 1}:
         sure = 9.0 if labels == {1} else -9.0
         return ToxicityModel({}, -9.0, np.ones((2, 2)), (sure, 0.0, 0.0))
-    known: dict[str, list[str]] = {}
-    own: dict[str, str] = {}  # one object for each word and feature, however often it occurs
-    texts = [([own.setdefault(w, w) for w in mark_repeated(_words(text))], label, weight) for text, label, weight in sample]
-    for words, _, _ in texts:
-        for w in words:
-            if w not in known:
-                known[w] = [own.setdefault(f, f) for f in features(w)]
-    del own
-    cues = choose_cues(({f for w in set(words) for f in known[w]}, label, weight) for words, label, weight in texts)
-    hits = {w for w, own in known.items() if not cues.isdisjoint(own)}
-
-    stretches = [(words[i : i + BLOCK], label) for words, label, _ in texts for i in range(0, len(words), BLOCK)]
+    words = Vocabulary(text for text, _, _ in sample)
+    cues = choose_cues(words, [label for _, label, _ in sample], [weight for _, _, weight in sample])
+    hits = words.with_any(cues)
     # Tokens that resemble the labelled ones but aren't repeated show the chain what repetition means.
-    alike = {cue.rstrip(" ") for cue in cues}
-    telling = {w for w, own in known.items() if not alike.isdisjoint(own)}
-    stretches.sort(key=lambda s: telling.isdisjoint(s[0]))  # stable
+    telling = words.with_any({cue.rstrip(" ") for cue in cues})
+
+    stretches = [(text[i : i + BLOCK], label) for text, (_, label, _) in zip(words.texts, sample, strict=True) for i in range(0, len(text), BLOCK)]
+    stretches.sort(key=lambda s: not telling[s[0]].any())  # stable
     stretches = stretches[: max(1, most_tokens // BLOCK)]
-    flat = [w for words, _ in stretches for w in words]
-    y = np.array([label == 1 and w in hits for words, label in stretches for w in words], dtype=float)
-    sizes = np.array([len(words) for words, _ in stretches])
-    common = Counter(f for w in flat for f in known[w])
-    names = {f: i for i, f in enumerate(f for f, n in common.items() if n >= 2)}
-    token = np.repeat(np.arange(len(flat)), [len(known[w]) for w in flat])
-    feature = np.array([names.get(f, -1) for w in flat for f in known[w]])
-    token, feature = token[feature >= 0], feature[feature >= 0]
+    flat = np.concatenate([text for text, _ in stretches])
+    sizes = np.array([len(text) for text, _ in stretches])
+    y = (hits[flat] & np.repeat([label == 1 for _, label in stretches], sizes)).astype(float)
+    feature, token = words.features_of(flat)
+    common = np.bincount(feature, minlength=len(words.names)) >= 2
+    names = [name for name, often in zip(words.names, common, strict=True) if often]
+    token, feature = token[common[feature]], (np.cumsum(common) - 1)[feature[common[feature]]]
+    del words, stretches, hits, telling
 
     # All weights follow the gradient of the likelihood; the moves start from those of the labelled chains.
     pairs = np.ones((2, 2))
@@ -304,7 +319,7 @@ def fit_toxicity(sample: list[tuple[str, int, float]], rounds: int = 40, most_to
         past_bias += wrong.sum() ** 2
         bias -= 0.5 * wrong.sum() / np.sqrt(past_bias)
     model = ToxicityModel(
-        {f: float(weights[i]) for f, i in names.items() if abs(weights[i]) > 0.05}, float(bias), moves, (0, 0, 0)
+        {f: float(w) for f, w in zip(names, weights, strict=True) if abs(w) > 0.05}, float(bias), moves, (0, 0, 0)
     )
     memory: dict[str, tuple[float, int]] = {}
     found = np.concatenate(

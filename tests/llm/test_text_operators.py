@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -103,6 +104,20 @@ def _labelled(count: int, seed: int) -> list[tuple[str, int, float]]:
     return rows
 
 
+def test_fitting_toxicity_holds_words_as_numbers():
+    """Made up for the test: long texts of invented words, half of them with an invented insult."""
+    draw = random.Random(6)
+    words = ["".join(draw.choices("aeioulmnrst", k=draw.randint(5, 9))) for _ in range(8000)]
+    rows = [(" ".join([*draw.choices(words, k=1000), *["zgrump"] * (i % 2)]), i % 2, 1.0) for i in range(300)]
+    tracemalloc.start()
+    try:
+        model = toxicity.fit_toxicity(rows, rounds=1, most_tokens=6400)
+        assert tracemalloc.get_traced_memory()[1] < 15e6
+    finally:
+        tracemalloc.stop()
+    assert "zgrump$" in model.weights
+
+
 def test_toxic_spans_and_scores_on_held_out_texts(spark):
     rows = _labelled(600, 3)
     model = toxicity.fit_toxicity(rows[:300])
