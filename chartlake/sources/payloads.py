@@ -3,7 +3,8 @@
 Documents are fetched again every few weeks, failed fetches are retried seconds
 later and some fetches are stored twice. The current document of a key is its
 latest status-200 fetch. Selection is a plain aggregation with a map-side partial
-phase, so a key fetched many times never piles up in one task.
+phase, so a key fetched many times never piles up in one task. Bodies of earlier
+fetches are left out before it, so that they are neither sorted nor shuffled.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartlake.operators.key_bitmap import key_bitmaps, with_may_match
+
 SOURCES = {"primary": ("title_docs", "id"), "secondary": ("detail_docs", "secondary_id"), "season": ("season_docs", "doc_key")}
 
 
@@ -54,9 +57,20 @@ def current_of_source(fetches: DataFrame, source: str) -> DataFrame:
     return _latest_of(fetches, F.lit(source).alias("source"), "key")
 
 
+def without_outdated_bodies(fetches: DataFrame, *keys: str) -> DataFrame:
+    """The fetches with only those bodies that can be current; the latest status-200 fetch of a key keeps its own.
+
+    The latest times are found without reading any body. A few outdated bodies may stay.
+    """
+    fetch = F.struct(*keys, "fetched_at").alias("_fetch")
+    latest = fetches.filter("http_status = 200").groupBy(*keys).agg(F.max("fetched_at").alias("fetched_at"))
+    marked = with_may_match(fetches.select("*", fetch), "_fetch", key_bitmaps(latest.select(fetch), "_fetch"))
+    return marked.withColumn("body", F.when(F.col("may_match") & (F.col("http_status") == 200), F.col("body"))).select(*fetches.columns)
+
+
 def _latest_of(fetches: DataFrame, source: F.Column, *keys: str) -> DataFrame:
     ok = F.when(F.col("http_status") == 200, F.struct("fetched_at", "body"))
-    picked = fetches.groupBy(*keys).agg(
+    picked = without_outdated_bodies(fetches, *keys).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("attempts"),
         F.max(ok).alias("_cur"),
     )

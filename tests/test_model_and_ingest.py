@@ -82,6 +82,19 @@ def test_current_payload_status(spark):
                    "d": ("ok", 2, '{"v":2}'), "e": ("failed", 2, None)}
 
 
+def test_outdated_bodies_are_left_out_before_documents_are_grouped(spark):
+    # Made-up fetches: a re-fetch, a failed last try, two texts at the same time, only a failure.
+    t = dt.datetime(2026, 6, 1, 6, 0)
+    later = t + dt.timedelta(days=20)
+    rows = [("a", t, 200, "old"), ("a", later, 200, "new"), ("b", t, 200, "good"), ("b", later, 500, "error page"),
+            ("c", t, 200, "one"), ("c", t, 200, "two"), ("d", t, 404, "not found")]
+    df = spark.createDataFrame(rows, "key string, fetched_at timestamp, http_status int, body string")
+    kept = payloads.without_outdated_bodies(df, "key")
+    assert kept.columns == df.columns and kept.count() == len(rows)
+    assert {r.body for r in kept.collect()} == {"new", "good", "one", "two", None}
+    assert {r.key: r.body for r in payloads.current_of_source(df, "primary").collect()} == {"a": "new", "b": "good", "c": "two", "d": None}
+
+
 def test_shredding_odd_documents(spark):
     # Made-up documents: null arrays, a director who also acts, a numeric creator id, repeated episodes.
     primary = json.dumps({
