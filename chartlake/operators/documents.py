@@ -9,7 +9,7 @@ counts as empty, so no title fails part way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake import schemas
@@ -220,45 +220,33 @@ def extract_episodes(seasons: DataFrame, current: DataFrame, image_base: str = D
     )
 
 
-def primary_episodes(docs: DataFrame) -> DataFrame:
-    """The first primary-document episode per title, season and number (array order).
-
-    A ``min`` over ``(position, fields)`` is a partial aggregate, so a title listing
-    thousands of episodes is combined before the shuffle.
-    """
-    items = docs.select("content_id", F.posexplode(_items("p.episodes")).alias("pos", "e"))
-    return items.groupBy(
-        "content_id",
-        F.col("e.seasonNumber").alias("season_number"),
-        F.col("e.episodeNumber").alias("episode_number"),
-    ).agg(F.min(F.struct("pos", "e")).alias("m"))
-
-
 def match_episodes(episodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """Complete each season-document episode from its first matching primary episode.
+    """Complete each season-document episode from its first matching primary episode (array order).
 
     Seasons and numbers match with null equal to null. Primary episodes without a
     season-document episode are dropped; no match leaves the primary fields null.
+    Both lists are dealt out together by title, season and number, and the result stays
+    dealt out so, which spares the episode dimension a shuffle.
     """
-    prim = primary_episodes(docs)
-    cond = (
-        (episodes["content_id"] == prim["content_id"])
-        & episodes["season_number"].eqNullSafe(prim["season_number"])
-        & episodes["episode_number"].eqNullSafe(prim["episode_number"])
+    keys = ["content_id", "season_number", "episode_number"]
+    fields = ["still_path", "episode_type", "air_date"]
+    found = ["primaryTitle", "originalTitle", "runtimeMinutes", "averageRating", "numVotes"]
+    listed = docs.select("content_id", F.posexplode(_items("p.episodes")).alias("pos", "e")).select(
+        "content_id",
+        F.col("e.seasonNumber").alias("season_number"),
+        F.col("e.episodeNumber").alias("episode_number"),
+        F.struct("pos", *[f"e.{name}" for name in found]).alias("m"),
     )
-    joined = episodes.join(prim, cond, "left")
-    return joined.select(
-        episodes["content_id"],
-        episodes["season_number"],
-        episodes["episode_number"],
-        F.col("m.e.primaryTitle").alias("primary_title"),
-        F.col("m.e.originalTitle").alias("original_title"),
-        F.col("m.e.runtimeMinutes").alias("runtime_minutes"),
-        safe_double("m.e.averageRating").alias("average_rating"),
-        F.col("m.e.numVotes").alias("vote_count"),
-        episodes["still_path"],
-        episodes["episode_type"],
-        episodes["air_date"],
+    both = episodes.select(*keys, F.struct(*fields).alias("d")).unionByName(listed, allowMissingColumns=True)
+    first = both.withColumn("m", F.min("m").over(Window.partitionBy(*keys))).filter("d IS NOT NULL")
+    return first.select(
+        *keys,
+        F.col("m.primaryTitle").alias("primary_title"),
+        F.col("m.originalTitle").alias("original_title"),
+        F.col("m.runtimeMinutes").alias("runtime_minutes"),
+        safe_double("m.averageRating").alias("average_rating"),
+        F.col("m.numVotes").alias("vote_count"),
+        *[F.col(f"d.{name}").alias(name) for name in fields],
     )
 
 

@@ -338,6 +338,8 @@ def built_model(spark: SparkSession, root: str, run_ts=None) -> "Model":
             n: (lambda n=n, d=d: stored(table_path(f"{out}/staging", n), d, lambda: getattr(staging(), n))) for n, d in schemas.STAGING.items()
         }))
         gold = gold_tables(stg)
+        # Matched episodes are dealt out by the key of their dimension already, so they go there without being stored first.
+        gold["dim_episode"] = lambda: star.dim_episode(staging().content_episode)
         for name, make in gold.factories().items():
             gold[name] = lambda n=name, f=make: stored(table_path(f"{out}/gold", n), schemas.GOLD[n], f)
         gold["fact_popularity"] = stored_fact

@@ -9,7 +9,7 @@ import pytest
 
 from chartlake.plans import catalog, model
 from chartlake.session import scratch_path
-from chartlake.sources.tables import table_path
+from chartlake.sources.tables import path_exists, table_path
 
 
 def small_raw(spark) -> str:
@@ -57,3 +57,12 @@ def test_reports_write_only_tables_that_they_read(spark, name, expected, unread)
     rows = getattr(catalog, name)(spark, root).collect()
     assert {tuple(r)[:len(expected[0])] for r in rows} >= set(expected)
     assert not set(unread) & set(model.built_model(spark, root).tables.built())
+
+
+def test_matched_episodes_reach_their_dimension_without_being_stored_first(spark):
+    root = small_raw(spark)
+    assert {(r.content_id, r.series_runtime) for r in catalog.series_runtime(spark, root).collect()} == {("a", None), ("b", 43)}
+    built = model.built_model(spark, root)
+    folder = built.dim_episode.inputFiles()[0].split("/gold/")[0]
+    assert path_exists(spark, table_path(f"{folder}/staging", "content_season"))
+    assert not path_exists(spark, table_path(f"{folder}/staging", "content_episode"))
