@@ -31,32 +31,32 @@ def _items(c: str) -> F.Column:
     return F.coalesce(F.col(c), F.array())
 
 
-def title_documents(validated: DataFrame, primary: DataFrame, secondary: DataFrame) -> DataFrame:
-    """Every valid title with the status of its current documents; those that are ``ok`` parsed once.
+def parsed_documents(current: DataFrame, schema: str) -> DataFrame:
+    """``key, status, doc`` of current documents; those that are ``ok`` parsed once."""
+    return current.select("key", "status", F.when(F.col("status") == "ok", F.from_json("body", schema)).alias("doc"))
+
 
-    ``validated`` is ``validate_ids`` output, the others are ``current_of_source``. The smaller
-    secondary documents are joined first, so that primary ones move only once, when the
-    current one of each title is chosen.
+def titles_with(validated: DataFrame, primary: DataFrame, secondary: DataFrame) -> DataFrame:
+    """Every valid title with the status and the ``doc`` of its documents, as ``p`` and ``s``.
+
+    ``validated`` is ``validate_ids`` output, the others have ``key, status, doc``. A reader of stored
+    ``parsed_documents`` moves only the fields that it uses. The smaller secondary documents are
+    joined first, so that primary ones move once at most.
     """
-    valid = validated.filter("is_valid").select(
-        "content_id", F.col("type").alias("content_type"), "secondary_id"
-    )
-    primary = primary.select(
-        F.col("key").alias("content_id"), F.col("status").alias("p_status"), F.col("body").alias("p_body")
-    )
-    secondary = secondary.select(
-        F.col("key").alias("secondary_id"), F.col("status").alias("s_status"), F.col("body").alias("s_body")
-    )
+    valid = validated.filter("is_valid").select("content_id", F.col("type").alias("content_type"), "secondary_id")
+    primary = primary.select(F.col("key").alias("content_id"), F.col("status").alias("p_status"), F.col("doc").alias("p"))
+    secondary = secondary.select(F.col("key").alias("secondary_id"), F.col("status").alias("s_status"), F.col("doc").alias("s"))
     docs = valid.join(secondary, "secondary_id", "left").join(primary, "content_id", "left")
-    return docs.select(
-        "content_id",
-        "content_type",
-        "secondary_id",
-        "p_status",
-        "s_status",
-        F.when(F.col("p_status") == "ok", F.from_json("p_body", schemas.PRIMARY_DOC)).alias("p"),
-        F.when(F.col("s_status") == "ok", F.from_json("s_body", schemas.SECONDARY_DOC)).alias("s"),
-    )
+    return docs.select("content_id", "content_type", "secondary_id", "p_status", "s_status", "p", "s")
+
+
+def title_documents(validated: DataFrame, primary: DataFrame, secondary: DataFrame) -> DataFrame:
+    """``titles_with`` documents from ``current_of_source``; only those of the given titles are parsed."""
+    titles = titles_with(validated, primary.withColumnRenamed("body", "doc"), secondary.withColumnRenamed("body", "doc"))
+    return titles.withColumns({
+        "p": F.when(F.col("p_status") == "ok", F.from_json("p", schemas.PRIMARY_DOC)),
+        "s": F.when(F.col("s_status") == "ok", F.from_json("s", schemas.SECONDARY_DOC)),
+    })
 
 
 def enriched_docs(titles: DataFrame) -> DataFrame:
@@ -224,8 +224,8 @@ def match_episodes(episodes: DataFrame, docs: DataFrame) -> DataFrame:
     """Complete each season-document episode from its first matching primary episode (array order).
 
     Seasons and numbers match with null equal to null. Primary episodes without a
-    season-document episode are dropped; no match leaves the primary fields null.
-    Both lists are dealt out together by title, season and number, and the result stays
+    season-document episode are dropped, so ``docs`` may hold more titles; no match leaves
+    the primary fields null. Both lists are dealt out together by title, season and number, and the result stays
     dealt out so, which spares the episode dimension a shuffle.
     """
     keys = ["content_id", "season_number", "episode_number"]

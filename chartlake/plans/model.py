@@ -20,7 +20,7 @@ from chartlake import schemas
 from chartlake.functions.columns import DEFAULT_IMAGE_BASE
 from chartlake.operators import chart, documents, popularity, ranking, star
 from chartlake.session import scratch_path
-from chartlake.sources.payloads import SOURCES, current_of_source, tag_payloads
+from chartlake.sources.payloads import SOURCES, current_of_source, documents_in_place, tag_payloads
 from chartlake.sources.tables import path_exists, path_state, read_optional, read_raw, read_table, table_path, write_overwrite
 
 STAGING_NAMES = list(schemas.STAGING)
@@ -39,6 +39,8 @@ class Inputs:
     current: dict[str, DataFrame]
     titles: DataFrame
     docs: DataFrame
+    #: ``content_id, p`` of all parsed primary documents, where they are stored by themselves.
+    primary: DataFrame | None = None
 
 
 def chart_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -75,16 +77,28 @@ def inputs_from_raw(spark: SparkSession, root: str, fetched_until=None) -> Input
 
 
 def stored_inputs(spark: SparkSession, inp: Inputs, only: DataFrame | None = None) -> Inputs:
-    """The inputs with every title's parsed documents written once, so that each staging table reads only its fields.
+    """The inputs with every document parsed and written once, so that each staging table reads only its fields.
 
-    ``only`` restricts them to some titles.
+    ``only`` restricts them to some titles, whose documents alone are parsed.
     """
     path = scratch_path(spark, "title-documents")
-    validated = inp.validated.checkpoint(eager=True) if only is None else inp.validated.join(only, "content_id", "left_semi")
-    titles = documents.title_documents(validated, inp.current["primary"], inp.current["secondary"])
-    write_overwrite(titles, path)
-    titles = read_table(spark, path, titles.schema)
-    return Inputs(inp.entries, inp.ids, validated, inp.fetches, inp.current, titles, documents.enriched_docs(titles))
+    if only is None:
+        validated = inp.validated.checkpoint(eager=True)
+        stored = []
+        for source, schema in (("primary", schemas.PRIMARY_DOC), ("secondary", schemas.SECONDARY_DOC)):
+            fetches = inp.fetches.filter(F.col("source") == source)
+            parsed = documents.parsed_documents(documents_in_place(fetches), schema)
+            write_overwrite(parsed, f"{path}/{source}")
+            stored.append(read_table(spark, f"{path}/{source}", parsed.schema))
+        titles = documents.titles_with(validated, *stored)
+        primary = stored[0].select(F.col("key").alias("content_id"), F.col("doc").alias("p"))
+    else:
+        primary = None
+        validated = inp.validated.join(only, "content_id", "left_semi")
+        titles = documents.title_documents(validated, inp.current["primary"], inp.current["secondary"])
+        write_overwrite(titles, path)
+        titles = read_table(spark, path, titles.schema)
+    return Inputs(inp.entries, inp.ids, validated, inp.fetches, inp.current, titles, documents.enriched_docs(titles), primary)
 
 
 def default_run_ts(fetches: DataFrame):
@@ -165,7 +179,7 @@ def staging_from_inputs(inp: Inputs, run_ts=None, image_base: str = DEFAULT_IMAG
     t["content_interest"] = lambda: documents.extract_interests(docs)
     t["content_season"] = lambda: seasons().drop("secondary_id")
     t["content_episode"] = lambda: documents.match_episodes(
-        documents.extract_episodes(seasons(), inp.current["season"], image_base), docs
+        documents.extract_episodes(seasons(), inp.current["season"], image_base), docs if inp.primary is None else inp.primary
     )
     t["content_error"] = lambda: documents.enrichment_errors(inp.validated, inp.titles)
     return Staging(t)

@@ -9,7 +9,7 @@ fetches are left out before it, so that they are neither sorted nor shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartlake.operators.key_bitmap import key_bitmaps, with_may_match
@@ -68,6 +68,28 @@ def without_outdated_bodies(fetches: DataFrame, *keys: str) -> DataFrame:
     return marked.withColumn("body", F.when(F.col("may_match") & (F.col("http_status") == 200), F.col("body"))).select(*fetches.columns)
 
 
+def documents_in_place(fetches: DataFrame) -> DataFrame:
+    """``key, status, body`` of the latest status-200 fetch of each of one source's keys.
+
+    Most bodies stay in the task that reads them: a fetch whose bit isn't among those of the earlier and the
+    repeated ones is the current one for certain. Only the few others are grouped by their key to decide.
+    """
+    fetched = fetches.filter("http_status = 200").select("key", "fetched_at", "body", F.struct("key", "fetched_at").alias("_fetch"))
+    times = fetched.groupBy("key", "fetched_at").agg(F.count(F.lit(1)).alias("_times")).withColumn(
+        "_latest", F.max("fetched_at").over(Window.partitionBy("key"))
+    ).withColumn("_is_latest", F.col("fetched_at").eqNullSafe(F.col("_latest")))
+    latest = times.filter("_is_latest")
+    unclear = times.filter("NOT _is_latest OR _times > 1").select(F.struct("key", "fetched_at").alias("_fetch"))
+    marked = with_may_match(fetched, "_fetch", key_bitmaps(unclear, "_fetch"))
+    rest = marked.filter("may_match").drop("may_match")
+    rest = with_may_match(rest, "_fetch", key_bitmaps(latest.select(F.struct("key", "fetched_at").alias("_fetch")), "_fetch")).filter("may_match")
+    rest = rest.groupBy("key").agg(F.max(F.struct("fetched_at", "body")).alias("_cur"))
+    current = latest.select(F.col("key").alias("_key"), "_latest")
+    decided = rest.join(current, F.col("key").eqNullSafe(F.col("_key")) & F.col("_cur.fetched_at").eqNullSafe(F.col("_latest")), "left_semi")
+    picked = marked.filter("NOT may_match").select("key", "body").unionByName(decided.select("key", "_cur.body"))
+    return picked.select("key", payload_status("body").alias("status"), "body")
+
+
 def _latest_of(fetches: DataFrame, source: F.Column, *keys: str) -> DataFrame:
     ok = F.when(F.col("http_status") == 200, F.struct("fetched_at", "body"))
     picked = without_outdated_bodies(fetches, *keys).groupBy(*keys).agg(

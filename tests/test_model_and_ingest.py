@@ -95,6 +95,20 @@ def test_outdated_bodies_are_left_out_before_documents_are_grouped(spark):
     assert {r.key: r.body for r in payloads.current_of_source(df, "primary").collect()} == {"a": "new", "b": "good", "c": "two", "d": None}
 
 
+def test_documents_chosen_in_place_are_the_current_ones(spark):
+    # Made-up fetches: re-fetches, a failed last try, two texts at the same time, a fetch stored twice, only a failure.
+    t = dt.datetime(2026, 6, 1, 6, 0)
+    later = t + dt.timedelta(days=20)
+    rows = [("a", t, 200, '{"v":1}'), ("a", later, 200, '{"v":2}'), ("b", t, 200, '{"v":3}'), ("b", later, 500, "error page"),
+            ("c", t, 200, '{"v":4}'), ("c", t, 200, '{"v":5}'), ("d", t, 200, "{"), ("d", t, 200, "{"), ("e", t, 404, "not found"), ("f", t, 200, None)]
+    rows += [(f"k{i}", t + dt.timedelta(days=n), 200, f'{{"v":{n}}}') for i in range(300) for n in range(i % 4 + 1)]
+    df = spark.createDataFrame(rows, "key string, fetched_at timestamp, http_status int, body string")
+    found = payloads.documents_in_place(df)
+    expected = payloads.current_of_source(df, "primary").filter("status <> 'failed'").select("key", "status", "body")
+    assert sorted(found.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert {r.key: r.body for r in found.collect() if r.key < "k"} == {"a": '{"v":2}', "b": '{"v":3}', "c": '{"v":5}', "d": "{", "f": None}
+
+
 def test_shredding_odd_documents(spark):
     # Made-up documents: null arrays, a director who also acts, a numeric creator id, repeated episodes.
     primary = json.dumps({
